@@ -27,6 +27,9 @@ BASKET_ITEMS = Limit("spark.starbasket.basketItems", 512)
 # The item occurrences that one task mines in memory. Larger subproblems are split by Spark.
 TASK_CELLS = Limit("spark.starbasket.taskCells", 2_000_000)
 
+# Pairs of up to this many items are counted in a square matrix of 8-byte cells in each task.
+MATRIX_ITEMS = Limit("spark.starbasket.matrixItems", 4_096)
+
 # A JSON report with more bytes than this stays in ordered parts instead of becoming one file.
 REPORT_BYTES = Limit("spark.starbasket.reportBytes", 2**30)
 

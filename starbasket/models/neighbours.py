@@ -32,8 +32,7 @@ CHART_PAGE = 32
 def train(edges: DataFrame, model: Store) -> None:
     """Learn from stored edges, and publish the model."""
     with model.publishing():
-        items = item_supports(edges).withColumn("chart", F.lit(0))
-        chart = with_running_total(items, ["chart"], [F.desc("support"), "item"])
+        chart = with_running_total(item_supports(edges), [], [F.desc("support"), "item"])
         chart = model.replace("chart", chart.selectExpr("item", "support AS n_users", "running AS place"))
         pairs = lookup_join(in_both_directions(frequent_pairs(edges, MIN_SHARED_USERS)), chart, ["item"])
         share = f"CAST(support / (n_users + {DAMPING}) AS decimal(8, 7)) AS share"

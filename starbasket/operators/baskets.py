@@ -68,6 +68,11 @@ def sizes_in_both_cases(pairs: DataFrame) -> DataFrame:
     )
 
 
+def with_frequent_items(edges: DataFrame, support: int) -> DataFrame:
+    """The edges of the items that at least ``support`` baskets hold."""
+    return with_group_size(edges, ["item"], "support", support).drop("support")
+
+
 def pruned(edges: DataFrame, survivors: DataFrame) -> DataFrame:
     """The edges whose ``item`` is among the survivors, once per survivor row and with its columns."""
     return lookup_join(edges, survivors, ["item"])

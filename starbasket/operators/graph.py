@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starbasket.operators.skew import lookup_join, with_group_size
-from starbasket.sources.scratch import measure
+from starbasket.sources.scratch import measure, reusable
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -36,6 +36,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie all the smaller neighbours of each node to the smallest of them."""
+    links = reusable(links)
     retied = lookup_join(links, _smallest_neighbour(links, "high"), ["high"]).selectExpr(
         "if(low = smallest, high, low) AS high", "smallest AS low", "moved OR low != smallest AS moved"
     )

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 
 class Cells(NamedTuple):
-    """Parallel arrays sorted by ``tail`` and ``place``. ``pattern`` is what the item would extend."""
+    """Parallel arrays. ``place`` orders the cells of a tail, and ``pattern`` is what the item would extend."""
 
     pattern: np.ndarray
     tail: np.ndarray
@@ -50,7 +50,6 @@ class Grower(NamedTuple):
         cells = Cells(subproblem[row], _number_rows(tails, basket_keys)[0][row], place, item, part)
 
         roots = np.arange(len(example_row))[:, None]
-        cells = cells.take(np.lexsort((cells.place, cells.tail)))
         for paths, counts in self._grow(roots, cells):
             found = tails.select(self.keys).take(example_row[paths[:, 0]])
             items = names.dictionary.take(paths[:, 1:].ravel())
@@ -82,6 +81,8 @@ class Grower(NamedTuple):
     def _next_cells(self, cells: Cells) -> Iterator[Cells]:
         """Give each cell the later cells of its tail as a new tail, a bounded batch at a time."""
         order = cells.tail * (cells.place.max() + 1) + cells.place
+        by_order = np.argsort(order, kind="stable")
+        cells, order = cells.take(by_order), order[by_order]
         start = np.searchsorted(order, order, side="right")
         length = np.searchsorted(cells.tail, cells.tail, side="right") - start
         batch_of = (np.cumsum(np.bincount(cells.pattern, length)) // self.max_cells)[cells.pattern]

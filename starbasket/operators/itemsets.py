@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from starbasket.limits import TASK_CELLS, require_at_least
 from starbasket.operators import growth
-from starbasket.operators.projection import project
+from starbasket.operators.projection import Projection
 from starbasket.operators.skew import lookup_join
 from starbasket.operators.threshold import Threshold
 from starbasket.sources.scratch import measure
@@ -48,25 +48,22 @@ def frequent_sequences(edges: DataFrame, support: int) -> DataFrame:
 
 
 def _mine(edges: DataFrame, threshold: Threshold, scope: list[str], max_size: float) -> DataFrame:
-    projection = project(edges, threshold, scope)
+    projection = Projection(edges, threshold, scope)
     counts = threshold.count_columns
     singles = projection.items.selectExpr(*scope, "array(item) AS items", *counts)
-    if max_size == 1 or projection.n_cells == 0:
+    if max_size == 1:
         return singles
 
     anchor = f"anchor_{len(scope)}"
     keys = [*scope, anchor]
-    timed = "step" in edges.columns
-    tails = projection.tails.withColumnRenamed("anchor", anchor)
-    small, large = _split_by_load(tails, keys, projection.n_cells)
-    rest = _finish_in_tasks(small, keys, threshold, max_size - 1, projection.n_cells, timed)
+    tails, n_cells = projection.tails()
+    small, large = _split_by_load(tails.withColumnRenamed("anchor", anchor), keys, n_cells)
+    rest = _finish_in_tasks(small, keys, threshold, max_size - 1, n_cells, projection.timed)
     if large is not None:
         inner_edges = large.selectExpr("* EXCEPT (tail)", "inline(tail) AS (step, item)")
-        inner_edges = inner_edges if timed else inner_edges.drop("step")
+        inner_edges = inner_edges if projection.timed else inner_edges.drop("step")
         rest = rest.unionByName(_mine(inner_edges, threshold, keys, max_size - 1))
-    return singles.unionByName(
-        rest.selectExpr(*scope, f"concat(array({anchor}), items) AS items", *counts)
-    )
+    return singles.unionByName(rest.selectExpr(*scope, f"concat(array({anchor}), items) AS items", *counts))
 
 
 def _split_by_load(tails: DataFrame, keys: list[str], n_cells: int) -> tuple[DataFrame, DataFrame | None]:
@@ -84,10 +81,12 @@ def _split_by_load(tails: DataFrame, keys: list[str], n_cells: int) -> tuple[Dat
 def _finish_in_tasks(
     tails: DataFrame, keys: list[str], threshold: Threshold, max_items: float, n_cells: int, timed: bool
 ) -> DataFrame:
-    """Deal the subproblems into batches of about the cell limit, and grow each batch in a task."""
+    """Deal the subproblems into batches of about the cell limit, and grow one batch at a time."""
     spark = tails.sparkSession
     limit = TASK_CELLS.of(spark)
-    n_batches = max(spark.sparkContext.defaultParallelism, math.ceil(n_cells / limit))
+    n_cores = spark.sparkContext.defaultParallelism
+    n_batches = n_cores * max(1, math.ceil(n_cells / limit / n_cores))
+    n_tasks = min(n_batches, max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     schema = StructType([tails.schema[key] for key in keys]).toNullable()
     schema.add("items", ArrayType(StringType())).add("support", LongType())
     if threshold.per_part:
@@ -99,8 +98,9 @@ def _finish_in_tasks(
             "tail.item AS items",
             *(["tail.place AS steps"] if timed else []),
             f"int(pmod(xxhash64({', '.join(keys)}), {n_batches})) AS batch",
+            f"batch % {n_tasks} AS task",
         )
-        .repartitionById(n_batches, "batch")
-        .groupBy("batch")
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "batch")
         .applyInArrow(growth.task_function(grower), schema)
     )

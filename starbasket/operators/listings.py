@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starbasket.functions.fields import category_list
-from starbasket.operators.baskets import basket_edges
+from starbasket.operators.baskets import basket_edges, memberships
 from starbasket.operators.skew import lookup_join
 
 
@@ -21,10 +21,7 @@ def locations(businesses: DataFrame, state: str | None = None) -> DataFrame:
 
 def reviews_by_state(reviews: DataFrame, businesses: DataFrame, state: str | None = None) -> DataFrame:
     """``state``, ``user_id`` and ``business_id`` for each review with a user and each such listing."""
-    # Repeats stay here. The source partition lets the salt tell many copies of one review apart.
-    pairs = reviews.where("user_id IS NOT NULL AND business_id IS NOT NULL").select(
-        "user_id", "business_id", F.spark_partition_id().alias("source")
-    )
+    pairs = reviews.select("user_id", "business_id").where("user_id IS NOT NULL AND business_id IS NOT NULL")
     located = lookup_join(pairs, locations(businesses, state), ["business_id"])
     return located.select("state", "user_id", "business_id")
 
@@ -32,4 +29,4 @@ def reviews_by_state(reviews: DataFrame, businesses: DataFrame, state: str | Non
 def state_edges(reviews: DataFrame, businesses: DataFrame, state: str | None = None) -> DataFrame:
     """The edges of each user's basket of businesses, separately for every ``state``."""
     states = locations(businesses, state).distinct().withColumnRenamed("business_id", "item")
-    return lookup_join(basket_edges(reviews), states, ["item"])
+    return lookup_join(basket_edges(reviews), states, ["item"], skewed_like=memberships(reviews))

@@ -6,27 +6,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starbasket.operators.skew import lookup_join
+from starbasket.sources.scratch import reusable
 
 
 def latest_per_key(records: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The ``columns`` of the record with the greatest ``arrival`` for each non-null key."""
-    latest = F.max_by(F.struct(*columns), "arrival").alias("latest")
-    return records.where(F.isnotnull(key)).groupBy(key).agg(latest).select("latest.*")
-
-
-def with_action(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Add ``action``: inserted, unchanged if every stored row of the key is equal, else updated."""
-    content = F.struct(*delivered.columns)
-    verdicts = (
-        lookup_join(stored, delivered.select(key, content.alias("delivered")), [key])
-        .groupBy(key)
-        .agg(F.bool_and(content.eqNullSafe(F.col("delivered"))).alias("same"))
+    """The ``columns``, key first, of the record with the greatest ``arrival`` for each non-null key."""
+    latest = F.max_by(F.struct(*(column for column in columns if column != key)), "arrival").alias("latest")
+    return records.where(F.isnotnull(key)).groupBy(key).agg(latest).select(key, "latest.*")
+
+
+def merge_unique(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """Merge into a table whose rows of one key are copies. Each side is shuffled once, by the key.
+
+    One row per key comes out, with ``_action``: inserted, updated or unchanged.
+    """
+    row = F.struct(*stored.columns)
+    old = stored.groupBy(key).agg(F.any_value(row).alias("old"))
+    action = """
+        CASE WHEN old IS NULL THEN 'inserted'
+             WHEN new IS NULL OR new <=> old THEN 'unchanged'
+             ELSE 'updated' END AS _action
+    """
+    both = old.join(delivered.select(key, row.alias("new")), key, "full")
+    return both.selectExpr("coalesce(new, old) AS row", action).select("row.*", "_action")
+
+
+def merge_repeating(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """Merge into a table that may hold different rows for a key; a delivered row replaces them all.
+
+    ``_action`` is inserted, updated, or unchanged if every stored row of the key was equal. The distinct
+    rows of a key that is not delivered are kept.
+    """
+    delivered, row = reusable(delivered), F.struct(*stored.columns)
+    compared = reusable(
+        lookup_join(stored, delivered.select(key, row.alias("new")), [key], "left")
+        .select(*stored.columns, F.when(F.isnotnull("new"), row.eqNullSafe(F.col("new"))).alias("same"))
+        .distinct()
     )
+    kept = compared.where("same IS NULL").selectExpr(*stored.columns, "'kept' AS _action")
+    verdicts = compared.groupBy(key).agg(F.bool_and("same").alias("same"))
     action = "CASE WHEN same THEN 'unchanged' WHEN NOT same THEN 'updated' ELSE 'inserted' END"
-    return delivered.join(verdicts, key, "left").selectExpr(*delivered.columns, f"{action} AS action")
-
-
-def replace_keys(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """The stored rows, with those of each delivered key replaced by the delivered row."""
-    untouched = lookup_join(stored, delivered.select(key), [key], "left_anti")
-    return delivered.select(*stored.columns).unionByName(untouched)
+    return kept.union(delivered.join(verdicts, key, "left").selectExpr(*stored.columns, action))

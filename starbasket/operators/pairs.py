@@ -1,26 +1,55 @@
-"""Frequent pairs, counted in the JVM from the projected baskets."""
+"""Frequent pairs."""
 
+import json
 import math
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starbasket.limits import require_at_least
-from starbasket.operators.projection import project
+from starbasket.limits import MATRIX_ITEMS, require_at_least
+from starbasket.operators import pair_matrix
+from starbasket.operators.baskets import pruned
+from starbasket.operators.projection import Projection
 from starbasket.operators.skew import lookup_join
 from starbasket.operators.threshold import Threshold
 
-
-def _occurrences(edges: DataFrame, threshold: Threshold) -> DataFrame:
-    tails = project(edges, threshold).tails
-    return tails.selectExpr(*threshold.part_columns, "basket", "anchor", "explode(tail.item) AS item")
+# Sent along with the tasks, so the executors need no copy of this package.
+cloudpickle.register_pickle_by_value(pair_matrix)
 
 
 def frequent_pairs(edges: DataFrame, threshold: int | Threshold) -> DataFrame:
     """Every pair that meets the threshold: its rarer member ``anchor``, ``item`` and ``support``."""
-    threshold = Threshold.of(threshold)
-    counts = _occurrences(edges, threshold).groupBy("anchor", "item").agg(*threshold.counts())
-    return counts.where(threshold.is_met())
+    return Projection(edges, Threshold.of(threshold)).pairs()
+
+
+def frequent_pairs_in_arrays(baskets: DataFrame, wanted: DataFrame, support: int) -> DataFrame:
+    """The frequent pairs of the ``wanted`` items, for rows of a ``basket`` and its distinct ``items``.
+
+    While the wanted items are few, every task adds up its own baskets in a matrix and only the
+    matrices are merged, so neither baskets nor pairs are shuffled. More items take the general way.
+    The members of a pair come in no particular order.
+    """
+    limit = MATRIX_ITEMS.of(baskets.sparkSession)
+    vocabulary = [row.item for row in wanted.limit(limit + 1).collect()]
+    if len(vocabulary) > limit:
+        edges = baskets.selectExpr("basket", "explode(items) AS item")
+        return frequent_pairs(pruned(edges, wanted.select("item")), support)
+
+    names = F.from_json(F.lit(json.dumps(vocabulary)), "array<string>")
+    return (
+        baskets.select("items")
+        .mapInArrow(partial(pair_matrix.count_pairs, vocabulary), "cell bigint, n bigint")
+        .groupBy("cell")
+        .agg(F.sum("n").alias("support"))
+        .where(f"support >= {support}")
+        .select(
+            names[F.expr(f"cell DIV {len(vocabulary)}")].alias("anchor"),
+            names[F.expr(f"cell % {len(vocabulary)}")].alias("item"),
+            "support",
+        )
+    )
 
 
 def in_both_directions(pairs: DataFrame) -> DataFrame:
@@ -67,10 +96,9 @@ class PairBuckets:
     def frequent_pairs(self, edges: DataFrame, full_buckets: DataFrame, support: int) -> DataFrame:
         """The frequent pairs with their bucket, counting only the pairs in ``full_buckets``."""
         bucket = self._bucket(self._slot("anchor"), self._slot("item"))
-        occurrences = _occurrences(edges, Threshold(support)).select("*", bucket)
-        return (
-            lookup_join(occurrences, full_buckets, ["bucket"])
-            .groupBy("anchor", "item", "bucket", "bucket_total")
-            .agg(F.count("*").alias("support"))
-            .where(f"support >= {support}")
-        )
+
+        def screen(occurrences: DataFrame) -> DataFrame:
+            return lookup_join(occurrences.select("*", bucket), full_buckets, ["bucket"], "left_semi")
+
+        pairs = Projection(edges, Threshold(support)).pairs(screen)
+        return lookup_join(pairs.select("*", bucket), full_buckets, ["bucket"])

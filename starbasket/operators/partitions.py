@@ -45,8 +45,7 @@ def balanced_placement(weights: DataFrame, key: str, weight: str, n_partitions:
     level = _fill_level(loads, total)
     ends = F.lit(list(accumulate(max(0, level - load) for load in loads)))
     start = F.col("running") - F.col(weight)
-    light = weights.where(~is_heavy).withColumn("queue", F.lit(0))
-    poured = with_running_total(light, ["queue"], [key], weight).select(
+    poured = with_running_total(weights.where(~is_heavy), [], [key], weight).select(
         key, weight, F.size(F.filter(ends, lambda end: end <= start)).alias("partition_id")
     )
     schema = f"{weights.schema.toDDL()}, partition_id int"

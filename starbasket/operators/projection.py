@@ -12,8 +12,7 @@ Two things keep the tails far smaller than all pairs of every basket:
   possible partners in the others, and looks up only those partners in the ones set aside.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,125 +21,143 @@ from starbasket.limits import BASKET_ITEMS
 from starbasket.operators.ranking import top_per_group
 from starbasket.operators.skew import lookup_join
 from starbasket.operators.threshold import Threshold
-from starbasket.sources.scratch import measure
+from starbasket.sources.scratch import materialize, measure, reusable
 
 # Every basket set aside costs one lookup per partner. Further long ones are read by segment.
 MAX_SET_ASIDE = 64
 
 
-@dataclass(frozen=True)
 class Projection:
-    """``items``: the frequent items with their counts.
+    """The edges projected on each frequent item, separately for each value of the ``scope`` columns."""
 
-    ``tails``: rows of the basket's keys, ``anchor`` and ``tail``, an array of ``(place, item)``. The
-    tail of a long basket comes in several rows, and may omit items that cannot be frequent with
-    the anchor. ``n_cells`` is at least the total length of the tails.
-    """
-
-    items: DataFrame
-    tails: DataFrame
-    n_cells: int
-
-
-def project(edges: DataFrame, threshold: Threshold, scope: Sequence[str] = ()) -> Projection:
-    """Project the edges on each frequent item, separately for each value of the ``scope`` columns."""
-    return _Projector(edges, threshold, list(scope)).run()
-
-
-class _Projector:
-    def __init__(self, edges: DataFrame, threshold: Threshold, scope: list[str]):
-        self.edges = edges
+    def __init__(self, edges: DataFrame, threshold: Threshold, scope: Sequence[str] = ()):
         self.threshold = threshold
-        self.by_item = [*scope, "item"]
-        self.by_anchor = [*scope, "anchor"]
-        self.by_basket = [*scope, *threshold.part_columns, "basket"]
         self.timed = "step" in edges.columns
+        self._by_item = [*scope, "item"]
+        self._by_anchor = [*scope, "anchor"]
+        self._by_basket = [*scope, *threshold.part_columns, "basket"]
         # Whether `member` may follow `head`. Among sets the item breaks ties; in time nothing does.
-        self.follows = "member.place > head.place" if self.timed else "member > head"
+        self._follows = "member.place > head.place" if self.timed else "member > head"
 
-    def run(self) -> Projection:
-        segments, sizes = measure(
-            self._segments(),
-            n_long=F.expr("count_if(n_segments > 1)"),
-            n_cells=F.expr("sum(if(n_segments = 1, size(members) * (size(members) - 1L) DIV 2, 0))"),
+        cells = "n_segments * size(members) * size(members) DIV 2"
+        segments, found = measure(
+            self._segments(reusable(edges)),
+            short_cells=F.expr(f"coalesce(sum(if(n_segments = 1, {cells}, 0)), 0)"),
+            long_cells=F.expr(f"coalesce(sum(if(n_segments > 1, double({cells}), 0)), 0)"),
         )
-        tails = self._short_tails(segments.where("n_segments = 1"))
-        n_cells = sizes["n_cells"] or 0
-        if sizes["n_long"]:
-            long_tails = self._long_tails(segments.where("n_segments > 1"), tails)
-            long_tails, sizes = measure(long_tails, n_cells=F.expr("sum(size(tail))"))
-            tails = tails.unionByName(long_tails)
-            n_cells += sizes["n_cells"] or 0
-        items = self._frequent(segments.selectExpr(*self.by_basket, "inline(members)"))
-        return Projection(items, tails, n_cells)
-
-    def _frequent(self, edges: DataFrame) -> DataFrame:
-        counts = edges.groupBy(*self.by_item).agg(*self.threshold.counts())
-        return counts.where(self.threshold.is_met())
-
-    def _segments(self) -> DataFrame:
+        self._long = segments.where("n_segments > 1")
+        self._short_tails = self._tails_of_short(segments.where("n_segments = 1"))
+        self._n_cells = found["short_cells"]
+        self._long_tails = self._aside = None
+        if found["long_cells"] > found["short_cells"]:
+            self._aside = self._longest_per_anchor()
+            kept = self._long_heads().join(self._aside, [*self._by_basket, "anchor"], "left_anti")
+            self._long_tails = self._tails_of_long(kept)
+        elif found["long_cells"]:
+            # Reading these long baskets costs less than the short ones do, and less than sparing them.
+            self._long_tails = self._tails_of_long(self._long_heads())
+            self._n_cells += int(found["long_cells"])
+        self.items = self._frequent(segments.selectExpr(*self._by_basket, "inline(members)"), self._by_item)
+
+    def tails(self) -> tuple[DataFrame, int]:
+        """Rows of the basket's keys, ``anchor`` and ``tail``, and about how many items the tails hold.
+
+        A tail is an array of ``(place, item)``. That of a long basket comes in several rows, and may
+        omit items that cannot be frequent with the anchor.
+        """
+        if self._aside is None:
+            return self._open_tails(), self._n_cells
+        partners = self._possible_pairs(self._occurrences(self._with_credit("inner")))
+        looked_up = self._look_up(partners).selectExpr(*self._by_basket, "anchor", "array(member) AS tail")
+        n_cells = F.expr("coalesce(sum(size(tail)), 0)")
+        long_tails, found = measure(self._long_tails.unionByName(looked_up), n_cells=n_cells)
+        return self._short_tails.unionByName(long_tails), self._n_cells + found["n_cells"]
+
+    def pairs(self, screen: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """``anchor``, ``item`` and the counts of each pair that meets the threshold.
+
+        ``screen`` may drop the occurrences of pairs that it knows to be rare before they are counted.
+        """
+        tails = self._open_tails() if self._aside is None else self._with_credit("left")
+        occurrences = self._occurrences(tails) if screen is None else screen(self._occurrences(tails))
+        by_pair = [*self._by_anchor, "item"]
+        if self._aside is None:
+            return self._frequent(occurrences, by_pair)
+        seen = materialize(self._possible_pairs(occurrences))
+        looked_up = self._look_up(seen).selectExpr(*by_pair, *self.threshold.part_columns, "1 AS n")
+        both = seen.select(*by_pair, self.threshold.counts_as_rows()).unionByName(looked_up)
+        return self._frequent(both, by_pair, weight="n")
+
+    def _frequent(self, rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+        return rows.groupBy(*keys).agg(*self.threshold.counts(weight)).where(self.threshold.is_met())
+
+    def _segments(self, edges: DataFrame) -> DataFrame:
         """The frequent items of each basket in order, as one array or, if it is long, as several."""
-        width = BASKET_ITEMS.of(self.edges.sparkSession)
-        frequent = self._frequent(self.edges).select(*self.by_item, "support")
+        frequent = self._frequent(edges, self._by_item).select(*self._by_item, "support")
         long_baskets = (
-            self.edges.groupBy(*self.by_basket)
-            .agg(F.expr(f"ceil(count(*) / {width})").alias("n_segments"))
+            edges.groupBy(*self._by_basket)
+            .agg(F.expr(f"ceil(count(*) / {BASKET_ITEMS.of(edges.sparkSession)}) AS n_segments"))
             .where("n_segments > 1")
         )
-        members = lookup_join(self.edges, frequent, self.by_item)
-        members = lookup_join(members, long_baskets, self.by_basket, "left", skewed_like=self.edges)
+        members = lookup_join(edges, long_baskets, self._by_basket, "left")
         return (
-            members.selectExpr(
-                *self.by_basket,
+            lookup_join(members, frequent, self._by_item, skewed_like=edges)
+            .selectExpr(
+                *self._by_basket,
                 "coalesce(n_segments, 1) AS n_segments",
                 "coalesce(pmod(xxhash64(item), n_segments), 0) AS segment",
                 f"struct({'step' if self.timed else 'support'} AS place, item) AS member",
             )
-            .groupBy(*self.by_basket, "n_segments", "segment")
-            .agg(F.expr("sort_array(collect_list(member))").alias("members"))
+            .groupBy(*self._by_basket, "n_segments", "segment")
+            .agg(F.expr("sort_array(collect_list(member)) AS members"))
         )
 
-    def _short_tails(self, baskets: DataFrame) -> DataFrame:
+    def _tails_of_short(self, baskets: DataFrame) -> DataFrame:
         tail = "slice(members, position + 2, size(members))"
         if self.timed:
-            tail = f"filter({tail}, member -> {self.follows})"
-        heads = "posexplode(slice(members, 1, size(members) - 1)) AS (position, head)"
-        return baskets.selectExpr("*", heads).selectExpr(
-            *self.by_basket, "head.item AS anchor", f"{tail} AS tail"
-        )
+            tail = f"filter({tail}, member -> {self._follows})"
+        heads = baskets.selectExpr("*", "posexplode(slice(members, 1, size(members) - 1)) AS (position, head)")
+        return heads.selectExpr(*self._by_basket, "head.item AS anchor", f"{tail} AS tail")
+
+    def _long_heads(self) -> DataFrame:
+        heads = self._long.selectExpr(*self._by_basket, "n_segments", "explode(members) AS head")
+        return heads.selectExpr("*", "head.item AS anchor")
 
-    def _long_tails(self, segments: DataFrame, short_tails: DataFrame) -> DataFrame:
-        heads = segments.selectExpr(*self.by_basket, "n_segments", "explode(members) AS head")
-        heads = heads.selectExpr("*", "head.item AS anchor")
-        longest_first = [F.desc("n_segments"), *self.by_basket]
+    def _longest_per_anchor(self) -> DataFrame:
+        longest_first = [F.desc("n_segments"), *self._by_basket]
         n_aside = min(self.threshold.support - 1, MAX_SET_ASIDE)
-        aside = top_per_group(heads, self.by_anchor, longest_first, n_aside)
-
-        # An anchor with more long baskets than it may set aside reads the rest, segment by segment.
-        read_tails = (
-            heads.join(aside, [*self.by_basket, "anchor"], "left_anti")
-            .selectExpr("*", "explode(sequence(0, n_segments - 1)) AS segment")
-            .join(segments.hint("shuffle_hash"), [*self.by_basket, "segment"])
-            .selectExpr(*self.by_basket, "anchor", f"filter(members, member -> {self.follows}) AS tail")
-        )
-        partners = self._possible_partners(short_tails.unionByName(read_tails), aside, short_tails)
-        held = heads.selectExpr(*self.by_basket, "anchor AS item", "head AS member")
-        looked_up_tails = (
-            lookup_join(partners, aside, self.by_anchor, skewed_like=short_tails)
-            .join(held, [*self.by_basket, "item"])
-            .where(self.follows)
-            .selectExpr(*self.by_basket, "anchor", "array(member) AS tail")
-        )
-        return read_tails.unionByName(looked_up_tails)
+        return reusable(top_per_group(self._long_heads(), self._by_anchor, longest_first, n_aside))
 
-    def _possible_partners(self, tails: DataFrame, aside: DataFrame, skewed_like: DataFrame) -> DataFrame:
-        """The items that would be frequent with an anchor if all its set-aside baskets held them."""
-        credit = aside.groupBy(*self.by_anchor).agg(F.count("*").alias("n_aside"))
+    def _tails_of_long(self, heads: DataFrame) -> DataFrame:
+        """Each head meets each segment of its basket, and different segments lie in different tasks."""
         return (
-            lookup_join(tails, credit, self.by_anchor, skewed_like=skewed_like)
-            .selectExpr(*self.by_anchor, "n_aside", "explode(tail.item) AS item")
-            .groupBy(*self.by_anchor, "n_aside", "item")
-            .count()
-            .where(f"count + n_aside >= {self.threshold.support}")
-            .select(*self.by_anchor, "item")
+            heads.selectExpr("*", "explode(sequence(0, n_segments - 1)) AS segment")
+            .join(self._long.hint("shuffle_hash"), [*self._by_basket, "segment"])
+            .selectExpr(*self._by_basket, "anchor", f"filter(members, member -> {self._follows}) AS tail")
         )
+
+    def _open_tails(self) -> DataFrame:
+        """The tails of all baskets that are not set aside."""
+        if self._long_tails is None:
+            return self._short_tails
+        return self._short_tails.unionByName(self._long_tails)
+
+    def _with_credit(self, how: str) -> DataFrame:
+        """The open tails with ``n_aside``, the number of baskets that their anchor has set aside."""
+        credit = self._aside.groupBy(*self._by_anchor).agg(F.count("*").alias("n_aside"))
+        return lookup_join(self._open_tails(), credit, self._by_anchor, how, skewed_like=self._short_tails)
+
+    @staticmethod
+    def _occurrences(tails: DataFrame) -> DataFrame:
+        return tails.selectExpr("* EXCEPT (tail)", "explode(tail.item) AS item")
+
+    def _possible_pairs(self, occurrences: DataFrame) -> DataFrame:
+        """The pairs that would be frequent if every basket set aside by their anchor held them."""
+        counts = occurrences.groupBy(*self._by_anchor, "item", "n_aside").agg(*self.threshold.counts())
+        return counts.where(f"support + coalesce(n_aside, 0) >= {self.threshold.support}")
+
+    def _look_up(self, pairs: DataFrame) -> DataFrame:
+        """One row for each pair and each set-aside basket that holds it, with the item as ``member``."""
+        held = self._long_heads().selectExpr(*self._by_basket, "anchor AS item", "head AS member")
+        wanted = lookup_join(pairs, self._aside, self._by_anchor, skewed_like=self._short_tails)
+        return wanted.join(held, [*self._by_basket, "item"]).where(self._follows)

@@ -44,8 +44,8 @@ def nearest_items(edges: DataFrame, n: int) -> DataFrame:
         pairs = pairs.union(proposed).groupBy("item", "other").agg(F.sum("support").alias("support"))
 
     others = items.selectExpr("item AS other", "n AS other_n", "mask AS other_mask")
-    pairs = lookup_join(lookup_join(pairs, others, ["other"]), items, ["item"], skewed_like=pairs)
-    scored = pairs.selectExpr(
+    pairs = lookup_join(pairs, others, ["other"], skewed_like=edges.selectExpr("item AS other"))
+    scored = lookup_join(pairs, items, ["item"], skewed_like=edges).selectExpr(
         "item",
         "other",
         "support + bit_count(mask & other_mask) AS n_shared",

@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starbasket.limits import HOT_KEY_ROWS
+from starbasket.sources.scratch import reusable
+from starbasket.sources.sizes import fits_broadcast, reads_little
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/20,000 of the rows.
-MAX_HOT_KEYS = 20_000
+# Bounds the list of hot keys. A key beyond it holds under a thousandth of the rows.
+MAX_HOT_KEYS = 1_000
 MAX_SALTS = 20_000
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark sizes the rows at no more than ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return limit > 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+# Hot keys are spotted in a sample so thin that a barely hot key shows up about this often.
+SIGHTINGS = 100
 
 
 def lookup_join(
@@ -29,42 +28,48 @@ def lookup_join(
 
     A lookup that passes the size check is broadcast. Otherwise the rows of each hot key are dealt
     over as many salts as they need, and only the lookup rows of those keys are repeated. Adaptive
-    execution alone is not enough here: it cannot split a join whose lookup was just aggregated on
-    the same key.
+    execution alone is not enough: with thousands of partitions it sees only their average size.
 
-    Hot keys are counted in ``rows``, or in ``skewed_like`` if that is cheaper to read and has the
-    same keys. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Hot keys are looked for in ``rows``, or in ``skewed_like`` if that is cheaper to read and has the
+    same hot keys. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    on = list(on)
+    # The planner cannot foresee how small an aggregate comes out, but it knows once that is stored.
+    lookup = reusable(lookup)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-
-    key = F.xxhash64(*on).alias("_key")
-    hot = (
-        (rows if skewed_like is None else skewed_like)
-        .groupBy(key)
-        .agg(F.ceil(F.count("*") / HOT_KEY_ROWS.of(rows.sparkSession)).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(MAX_HOT_KEYS)
-    )
-    n_salts = F.expr(f"least(coalesce(_salts, 1), {MAX_SALTS})")
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.select("*", key).join(F.broadcast(hot), "_key", "left")
-
-    # The salt depends on the row alone, so a retried task deals its rows the same way.
-    dealt = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), n_salts).alias("_salt"))
-    repeated = with_salts(lookup).select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
-    )
+        return rows.join(F.broadcast(lookup), on, how)
+    if skewed_like is None:
+        skewed_like = rows = reusable(rows)
+    salts = {} if reads_little(skewed_like) else _salts_of_hot_keys(skewed_like, on)
+    if not salts:
+        return rows.join(lookup, on, how)
+
+    types = dict(rows.dtypes)
+    key = "xxhash64({})".format(", ".join(f"CAST(`{name}` AS {types[name]})" for name in on))
+    hashes = ", ".join(f"{hashed}L" for hashed in salts)
+    entries = ", ".join(f"{hashed}L, {n}" for hashed, n in salts.items())
+    n_salts = f"if({key} IN ({hashes}), map({entries})[{key}], 1)"
+    # The salt is the row's source partition. It parts even identical rows, and a retry repeats it.
+    dealt = rows.selectExpr("*", f"spark_partition_id() % {n_salts} AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The number of salts for the hash of each hot key. It steers the layout, never the result."""
+    limit = HOT_KEY_ROWS.of(rows.sparkSession)
+    fraction = min(1.0, SIGHTINGS / limit)
+    n_salts = F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(MAX_SALTS)).alias("n_salts")
+    counts = rows.select(F.xxhash64(*on).alias("key")).sample(fraction, 0).groupBy("key").agg(n_salts)
+    return dict(counts.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(MAX_HOT_KEYS).collect())
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, at_least: int = 1) -> DataFrame:
     """Add the number of rows that share each row's non-null keys, and drop the smaller groups.
 
     Unlike a window, this never brings a group together in one task.
     """
+    rows = reusable(rows)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias(name)).where(f"{name} >= {at_least}")
     return lookup_join(rows, sizes, keys)
 

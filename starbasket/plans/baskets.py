@@ -16,6 +16,7 @@ from starbasket.operators.baskets import (
 from starbasket.operators.listings import reviews_by_state
 from starbasket.operators.pairs import frequent_pairs
 from starbasket.plans.defaults import QUALIFIED_ABOVE, STATE, SUPPORT
+from starbasket.sources.scratch import reusable
 from starbasket.sources.tables import read_table
 
 
@@ -69,7 +70,7 @@ def frequent_items(spark: SparkSession, data_dir: str, support: int = SUPPORT) -
 
 def pruned_baskets(spark: SparkSession, data_dir: str, support: int = SUPPORT) -> DataFrame:
     """Trim each user's basket to the frequent businesses (level 1) and those in a frequent pair (2)."""
-    edges = basket_edges(read_table(spark, data_dir, "interactions"))
+    edges = reusable(basket_edges(read_table(spark, data_dir, "interactions")))
     frequent = item_supports(edges, support).selectExpr("1 AS level", "item")
     paired = frequent_pairs(edges, support).selectExpr("2 AS level", "explode(array(anchor, item))")
     baskets = basket_lists(pruned(edges, frequent.union(paired.distinct())), scope=["level"])

@@ -67,7 +67,9 @@ def approx_heavy_words(spark: SparkSession, data_dir: str, one_in: int = 1000) -
         occurrences.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {n_counters}) AS sketch"), F.count("*").alias("n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch", "sum(n) AS total")
+        # One group rather than none, because combining fails where there is no sketch at all.
+        .groupBy(F.expr("n > 0"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.sum("n").alias("total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (word, n_estimate)")
         .where(f"4 * {one_in} * n_estimate >= 3 * total")
         .drop("total")

@@ -47,9 +47,8 @@ def balanced_business_partitions(
         placement = store.replace("placement", placement)
         # Arrays that hold null compare equal, so the reviews without a business are placed too.
         key = F.array("business_id").alias("key")
-        keyed = reviews.select("*", key, F.spark_partition_id().alias("source"))
-        placed = lookup_join(keyed, placement.select(key, "partition_id"), ["key"]).drop("key", "source")
-        placed.write.partitionBy("partition_id").parquet(store.new_folder("reviews"))
+        placed = lookup_join(reviews.select("*", key), placement.select(key, "partition_id"), ["key"])
+        placed.drop("key").write.partitionBy("partition_id").parquet(store.new_folder("reviews"))
 
         loads = placement.groupBy("partition_id").agg(
             F.count("*").alias("n_businesses"), F.sum("n_reviews").alias("n_reviews")

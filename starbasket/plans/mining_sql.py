@@ -59,6 +59,7 @@ WATCH_SET_MATCHES = f"""
     GROUP BY set_id, basket, items
 """
 
+INTERACTION_PAIRS = f"SELECT item_a, item_b, support FROM {pairs(_BY_USER)}"
 BUSINESS_PAIRS = f"SELECT item_a, item_b, support FROM {pairs(edges('reviews'))}"
 
 USER_PAIRS = f"""
@@ -90,6 +91,9 @@ PAIR_YEAR_SHIFT = f"""
 BUSINESS_SETS = f"SELECT {LABEL_AND_SIZE}, support FROM {itemsets(_BY_USER)}"
 USER_SETS = f"SELECT {LABEL_AND_SIZE}, support FROM {itemsets(_BY_BUSINESS)}"
 
+# The true supports of all the sets that a sampled preview can list.
+REVIEWED_SETS = f"SELECT array_to_string(items, ',') AS itemset, support FROM {itemsets(edges('reviews'), '10')}"
+
 LEVEL_ACCOUNTS = f"""
     WITH frequent AS {itemsets(_BY_USER)},
          unions AS (

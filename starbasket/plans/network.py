@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starbasket.operators.baskets import USERS_PER_BUSINESS, basket_edges, item_supports, pruned
+from starbasket.operators.baskets import USERS_PER_BUSINESS, basket_edges, with_frequent_items
 from starbasket.operators.graph import connected_components, dense_core
 from starbasket.operators.pairs import frequent_pairs
 from starbasket.operators.similarity import nearest_items, similar_baskets
@@ -17,7 +17,7 @@ def similar_businesses(
 ) -> DataFrame:
     """For each business with many users, list the n such businesses whose users overlap most."""
     edges = basket_edges(read_table(spark, data_dir, "reviews"))
-    popular = pruned(edges, item_supports(edges, popular_above + 1).select("item"))
+    popular = with_frequent_items(edges, popular_above + 1)
     return nearest_items(popular, n).selectExpr(
         "item AS business_id", "rank", "other AS other_id", "n_shared", "similarity"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starbasket.functions.fields import mentions_year
 from starbasket.functions.sets import pair_members
-from starbasket.operators.baskets import USERS_PER_BUSINESS, basket_edges, item_supports, pruned
+from starbasket.operators.baskets import USERS_PER_BUSINESS, basket_edges, with_frequent_items
 from starbasket.operators.candidates import next_candidates
 from starbasket.operators.pairs import PairBuckets, frequent_pairs
 from starbasket.operators.threshold import Threshold
@@ -46,7 +46,7 @@ def hash_filtered_pairs(
     """
     buckets = PairBuckets(n_buckets)
     edges = basket_edges(read_table(spark, data_dir, "interactions"))
-    edges = materialize(pruned(edges, item_supports(edges, support).select("item")))
+    edges = materialize(with_frequent_items(edges, support))
     full, found = measure(buckets.totals(edges).where(F.col("bucket_total") >= support), n=F.count("*"))
     log.info("%d of %d buckets reach support %d", found["n"], n_buckets, support)
     report = {"n_buckets": n_buckets, "n_frequent_buckets": found["n"]}

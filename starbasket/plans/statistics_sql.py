@@ -94,3 +94,11 @@ WORD_PAIRS = f"""
     SELECT item_a AS word_a, item_b AS word_b, support FROM {pairs("(FROM used)")}
     WHERE 1000 * support >= (SELECT count(DISTINCT basket) FROM used)
 """
+
+DISTINCT_USERS = f"""
+    SELECT category, period, count(DISTINCT user_id) AS n_users
+    FROM (SELECT *, unnest([coalesce(nullif(regexp_extract(date, '[0-9]{{4}}'), ''), 'unknown'), 'all']) AS period
+          FROM reviews WHERE user_id IS NOT NULL)
+         JOIN {BUSINESS_CATEGORIES} USING (business_id)
+    GROUP BY category, period
+"""

@@ -1,18 +1,17 @@
 """Merge deliveries into the review and business tables.
 
 The first merge into an output folder starts from the stored table; later ones start from the table
-published there. A merge publishes the table, its ``changes`` and its ``quarantine`` together, so a
-stop leaves the earlier ones in force. Delivered rows replace whole rows, so a repeat changes nothing.
+published there. A merge publishes the table and its ``quarantine`` together, so a stop leaves the
+earlier ones in force. Delivered rows replace whole rows, so a repeat changes nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbasket.operators.merge import latest_per_key, replace_keys, with_action
-from starbasket.operators.skew import lookup_join
+from starbasket.operators.merge import latest_per_key, merge_repeating, merge_unique
 from starbasket.plans.outputs import output_folder
 from starbasket.sources.lines import read_lines
 from starbasket.sources.records import BUSINESS_FIELDS, REVIEW_FIELDS, parse_json_lines
@@ -24,12 +23,12 @@ from starbasket.sources.tables import SCHEMAS, table_path
 class Target(NamedTuple):
     fields: Mapping[str, str]
     key: str
-    action_if_not_delivered: str
+    merge: Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 TARGETS = {
-    "reviews": Target(REVIEW_FIELDS, "review_id", "unchanged"),
-    "businesses": Target(BUSINESS_FIELDS, "business_id", "kept"),
+    "reviews": Target(REVIEW_FIELDS, "review_id", merge_unique),
+    "businesses": Target(BUSINESS_FIELDS, "business_id", merge_repeating),
 }
 
 
@@ -42,21 +41,16 @@ def run_upsert(
     """
     if table not in TARGETS:
         raise ValueError(f"table must be one of {sorted(TARGETS)}, got {table!r}")
-    fields, key, default_action = TARGETS[table]
+    fields, key, merge = TARGETS[table]
     store = Store(spark, output_path)
-    if table in store:
-        stored = store.read(table)
-    else:
-        stored = spark.read.schema(SCHEMAS[table]).parquet(stored_path).distinct()
+    stored = store.read(table) if table in store else spark.read.schema(SCHEMAS[table]).parquet(stored_path)
 
     lines = parse_json_lines(read_lines(spark, input_path), fields)
     lines = materialize(lines.withColumn("line", F.when(F.isnull(key), F.col("line"))))
     with store.publishing():
         store.replace("quarantine", lines.where(F.isnull(key)).select("file_name", "line"))
-        changes = store.replace("changes", with_action(latest_per_key(lines, key, list(fields)), stored, key))
-        merged = store.replace(table, replace_keys(stored, changes, key))
-    actions = changes.select(key, "action")
-    return lookup_join(merged, actions, [key], "left").fillna({"action": default_action})
+        merged = store.replace(table, merge(stored, latest_per_key(lines, key, list(fields)), key))
+    return merged.withColumnRenamed("_action", "action")
 
 
 def review_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

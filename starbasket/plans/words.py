@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starbasket.functions.sets import pair_members
 from starbasket.functions.text import words
-from starbasket.operators.baskets import basket_count
+from starbasket.operators.baskets import basket_count, item_supports
 from starbasket.operators.listings import business_categories
-from starbasket.operators.pairs import frequent_pairs
+from starbasket.operators.pairs import frequent_pairs_in_arrays
 from starbasket.operators.ranking import top_per_group
 from starbasket.operators.skew import lookup_join
 from starbasket.operators.words import count_words, distinct_words, most_used_first, without_stopwords
@@ -47,12 +47,11 @@ def top_words_by_category(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
 
     Words are counted per business first, so a text is split once however many categories it serves.
     """
-    per_business = count_words(
-        read_review_texts(spark, data_dir), stored_stopwords(spark, data_dir), by=["business_id"]
-    )
+    reviews = read_review_texts(spark, data_dir)
+    per_business = count_words(reviews, stored_stopwords(spark, data_dir), by=["business_id"])
     categories = business_categories(read_table(spark, data_dir, "businesses"))
     counts = (
-        lookup_join(per_business, categories, ["business_id"])
+        lookup_join(per_business, categories, ["business_id"], skewed_like=reviews)
         .groupBy("category", "word")
         .agg(F.sum("n").alias("n"))
     )
@@ -62,10 +61,16 @@ def top_words_by_category(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
 def frequent_word_pairs(
     spark: SparkSession, data_dir: str, support: int = SUPPORT, per_mille: int = 1
 ) -> DataFrame:
-    """Find the pairs of words that share enough reviews, both in number and per thousand reviews."""
+    """Find the pairs of words that share enough reviews, both in number and per thousand reviews.
+
+    Because the threshold grows with the reviews, the frequent words stay few however many there are.
+    """
+    stopwords = stored_stopwords(spark, data_dir)
     reviews = read_table(spark, data_dir, "reviews").select("review_id", "text").distinct()
-    used = without_stopwords(distinct_words(reviews, ["review_id"]), stored_stopwords(spark, data_dir))
-    edges = materialize(used.selectExpr("review_id AS basket", "word AS item"))
-    n_baskets = basket_count(edges).first().n_baskets
-    pairs = frequent_pairs(edges, max(support, (n_baskets * per_mille + 999) // 1000))
+    baskets = materialize(reviews.select("review_id", F.array_distinct(words())).toDF("basket", "items"))
+    used = without_stopwords(baskets.selectExpr("basket", "explode(items) AS word"), stopwords)
+    edges = used.withColumnRenamed("word", "item")
+
+    support = max(support, (basket_count(edges).first().n_baskets * per_mille + 999) // 1000)
+    pairs = frequent_pairs_in_arrays(baskets, item_supports(edges, support), support)
     return pairs.select(*pair_members("word_a", "word_b"), "support")

@@ -21,8 +21,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Text files count as delivered in the order of their names.
     """
     if is_landing_table(path):
-        lines = spark.read.schema(LINE_SCHEMA).parquet(path)
-        return on_all_cores(lines.selectExpr("file_name", "line", "line_id AS arrival"), path)
+        lines = on_all_cores(spark.read.schema(LINE_SCHEMA).parquet(path), path)
+        return lines.selectExpr("file_name", "line", "line_id AS arrival")
     position = F.struct(
         "_metadata.file_path",
         "_metadata.file_block_start",

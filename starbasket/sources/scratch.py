@@ -6,12 +6,14 @@ executor, is read column by column, and tells the planner its true size.
 
 import tempfile
 import uuid
-from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starbasket.sources.files import Location
+from starbasket.sources.sizes import needs_exchange, reads_little
+
+_application_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,14 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
-def _session_folder(spark: SparkSession) -> str:
-    return Location(spark, shared_folder(spark)).make_temporary_folder()
-
-
 def scratch_path(spark: SparkSession, purpose: str = "table") -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        _application_folders[application] = Location(spark, shared_folder(spark)).make_temporary_folder()
+    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -48,6 +48,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession))
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read again: materialized, unless small or a mere scan."""
+    return materialize(rows) if not reads_little(rows) and needs_exchange(rows) else rows
+
+
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next write computes on the way, without a pass of their own."""
     observation = Observation()

@@ -51,7 +51,10 @@ class Store:
         return [f"{self.root}/{folder}" for folder in self._tables[name]["folders"]]
 
     def read(self, name: str, if_absent: StructType | str | None = None) -> DataFrame:
-        """A Parquet table; without one, an empty table of the schema ``if_absent``."""
+        """A Parquet table; without one, an empty table of the schema ``if_absent``.
+
+        Columns that start with an underscore are notes of the job that wrote them, and are left out.
+        """
         if name not in self and if_absent is not None:
             return self.spark.createDataFrame([], if_absent).limit(0)
         rows = self._scan(name, self.folders(name))
@@ -59,7 +62,7 @@ class Store:
         if keys and len(self.folders(name)) > 1:
             newest = F.max_by(F.struct(*rows.columns), F.zeroifnull("_version")).alias("row")
             rows = rows.groupBy(*keys).agg(newest).select("row.*")
-        return rows.drop("_version")
+        return rows.drop(*(column for column in rows.columns if column.startswith("_")))
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])

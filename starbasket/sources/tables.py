@@ -43,14 +43,16 @@ def table_versions(spark: SparkSession, data_dir: str, *names: str) -> list[list
     return [[place.path, *place.usage(), place.modified_at()] for place in places]
 
 
-def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+def on_all_cores(scan: DataFrame, path: str) -> DataFrame:
     """Deal out the rows of a Parquet table that has too few row groups to occupy the cores.
 
     This pays before costly work per row, such as parsing. A large table is never shuffled for it.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_files, n_bytes = Location(rows.sparkSession, path).usage()
-    return rows.repartition(cores) if 2 * max(n_files, n_bytes / ROW_GROUP_BYTES) < cores else rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    n_files, n_bytes = Location(scan.sparkSession, path).usage()
+    if 2 * max(n_files, n_bytes / ROW_GROUP_BYTES) >= cores:
+        return scan
+    return scan.repartition(cores, "_metadata.row_index")
 
 
 def read_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:

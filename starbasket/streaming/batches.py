@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starbasket.sources.files import Location
 from starbasket.sources.lines import is_landing_table
 from starbasket.sources.store import Store
-from starbasket.sources.tables import LINE_SCHEMA, SCHEMAS, table_path
+from starbasket.sources.tables import LINE_SCHEMA, SCHEMAS, on_all_cores, table_path
 
 # A backlog is taken in batches of this many files, so a stop loses at most one batch of work.
 FILES_PER_BATCH = 10_000
@@ -37,7 +37,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
     """``file_name`` and ``line`` of a raw delivery, with ``line_id`` if it is a landing table."""
     if is_landing_table(path):
-        return _watch(spark, path, "parquet", LINE_SCHEMA, files_per_batch)
+        return on_all_cores(_watch(spark, path, "parquet", LINE_SCHEMA, files_per_batch), path)
     return _watch(spark, path, "text", "line string", files_per_batch).selectExpr(
         "CAST(NULL AS bigint) AS line_id", "_metadata.file_path AS file_name", "line"
     )

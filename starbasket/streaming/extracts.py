@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbasket.operators.listings import locations
-from starbasket.operators.skew import fits_broadcast
 from starbasket.plans.defaults import STATE
 from starbasket.plans.outputs import output_folder
 from starbasket.sources.extracts import CSV_OPTIONS, EXTRACT, read_extract
+from starbasket.sources.sizes import fits_broadcast
 from starbasket.sources.tables import read_table
 from starbasket.streaming.batches import FILES_PER_BATCH, run_until_current, stream_table
 

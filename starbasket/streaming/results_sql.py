@@ -1,7 +1,7 @@
 """SQL definitions of what the stream jobs hold once every file has arrived."""
 
-from starbasket.plans import deliveries_sql
-from starbasket.plans.sql_fragments import DAY, NEVADA_PAIRS, basket_lists, edges, pairs, qualified, rank
+from starbasket.plans import deliveries_sql, mining_sql
+from starbasket.plans.sql_fragments import DAY, NEVADA_PAIRS, basket_lists, edges, qualified, rank
 from starbasket.plans.statistics_sql import CATEGORY_RATINGS, WORD_COUNTS
 
 REVIEW_SUMMARY = deliveries_sql.user_summary("reviews")
@@ -10,7 +10,7 @@ CATEGORY_MEANS = f"SELECT category, n_ratings, avg_stars FROM ({CATEGORY_RATINGS
 TOP_WORDS = f"SELECT {rank('n DESC, word')}, word, n FROM ({WORD_COUNTS}) QUALIFY rank <= 10"
 STATE_EXTRACT = f"SELECT user_id, business_id FROM {NEVADA_PAIRS}"
 QUALIFIED_BASKETS = basket_lists(qualified(edges("interactions")), "user_id")
-FREQUENT_PAIRS = f"SELECT item_a, item_b, support FROM {pairs(edges('interactions'))}"
+FREQUENT_PAIRS = mining_sql.INTERACTION_PAIRS
 
 MONTHLY_REVIEWS = f"""
     SELECT business_id, if({DAY} IS NULL, NULL, date[1:7]) AS month, count(*) AS n_reviews,
