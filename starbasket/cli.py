@@ -95,6 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--rows_path", help="write the result rows as Parquet instead of showing some")
+        command.add_argument("--conf", action="append", default=[], help="a Spark setting as KEY=VALUE")
         command.set_defaults(job=job)
     return parser
 
@@ -105,7 +106,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("starbasket").setLevel(logging.INFO)
 
-    result = job(build_session(f"starbasket {job.__name__}"), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = job(build_session(f"starbasket {job.__name__}", settings), **options)
     if isinstance(result, JobResult):
         print(f"skipped lines: {result.skipped_lines}")
         result = result.rows

@@ -1,4 +1,4 @@
-"""Size limits that steer how work is split. None of them changes a result.
+"""Limits that steer how work is split. None of them changes a result.
 
 Each limit is a Spark setting, so a cluster can tune it without touching code, for example
 ``--conf spark.starbasket.taskCells=8000000``.
@@ -33,6 +33,12 @@ MATRIX_ITEMS = Limit("spark.starbasket.matrixItems", 4_096)
 # A JSON report with more bytes than this stays in ordered parts instead of becoming one file.
 REPORT_BYTES = Limit("spark.starbasket.reportBytes", 2**30)
 
+# A stream takes a backlog in batches of this many files, so a stop loses at most one batch of work.
+FILES_PER_BATCH = Limit("spark.starbasket.filesPerBatch", 10_000)
+
+# How long a stream waits before it looks for new files again. With 0 it returns once it has caught up.
+POLL_SECONDS = Limit("spark.starbasket.pollSeconds", 0)
+
 
 def require_at_least(minimum: int, **arguments: int) -> None:
     """Reject a bad argument by name before any Spark work starts."""

@@ -7,6 +7,7 @@ from starbasket.limits import require_at_least
 from starbasket.operators.itemsets import frequent_itemsets
 from starbasket.operators.skew import lookup_join
 from starbasket.operators.threshold import Threshold
+from starbasket.sources.scratch import reusable
 
 # Below about this support within a chunk, chance overlaps multiply the false candidates.
 MIN_CHUNK_SUPPORT = 8
@@ -62,7 +63,7 @@ def chunk_candidates(
         return frequent_itemsets(edges, support).selectExpr("items", "1 AS n_chunks", "support")
 
     chunk_key = F.xxhash64("basket") if chunk_key is None else chunk_key
-    edges = edges.withColumn("part", F.pmod(chunk_key, F.lit(n_chunks)).cast("int"))
+    edges = reusable(edges).withColumn("part", F.pmod(chunk_key, F.lit(n_chunks)).cast("int"))
     sizes = dict(edges.groupBy("part").agg(F.count_distinct("basket")).collect())
     n_baskets = sum(sizes.values())
     # Shares are taken up to the next integer. Nothing passes in an empty chunk, whatever it asks.

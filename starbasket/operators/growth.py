@@ -21,6 +21,7 @@ class Cells(NamedTuple):
     place: np.ndarray
     item: np.ndarray
     part: np.ndarray
+    weight: np.ndarray
 
     def take(self, index: np.ndarray) -> "Cells":
         return Cells(*(column[index] for column in self))
@@ -47,7 +48,8 @@ class Grower(NamedTuple):
         if "steps" in tails.column_names:
             place = np.unique(pc.list_flatten(tails["steps"]).to_numpy(), return_inverse=True)[1]
         part = tails["part"].to_numpy()[row] if self.per_part else np.zeros(len(row), np.int8)
-        cells = Cells(subproblem[row], _number_rows(tails, basket_keys)[0][row], place, item, part)
+        tail = _number_rows(tails, basket_keys)[0][row]
+        cells = Cells(subproblem[row], tail, place, item, part, tails["weight"].to_numpy()[row])
 
         roots = np.arange(len(example_row))[:, None]
         for paths, counts in self._grow(roots, cells):
@@ -65,8 +67,8 @@ class Grower(NamedTuple):
             return
         n_items, n_parts = cells.item.max() + 1, len(self.per_part) or 1
         grown, child = np.unique(cells.pattern * n_items + cells.item, return_inverse=True)
-        counts = np.bincount(child * n_parts + cells.part, minlength=len(grown) * n_parts)
-        counts = counts.reshape(-1, n_parts)
+        counts = np.bincount(child * n_parts + cells.part, cells.weight, minlength=len(grown) * n_parts)
+        counts = counts.astype(np.int64).reshape(-1, n_parts)
         frequent = (counts.sum(axis=1) >= self.support) & (counts >= (self.per_part or 0)).any(axis=1)
         if not frequent.any():
             return

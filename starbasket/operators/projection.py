@@ -4,9 +4,10 @@ Items are ordered from rare to common, or by time when the edges carry a ``step`
 to its first item, the *anchor*. To count the patterns of an anchor it is enough to know, for each
 basket that holds it, the *tail* of frequent items that come after it.
 
-Two things keep the tails far smaller than all pairs of every basket:
+Three things keep the tails far smaller than all pairs of every basket:
 
 * A hot item comes last among sets, so its many baskets have next to no tail.
+* Baskets with the same frequent items become one basket with a ``weight``.
 * A long basket is not expanded. A pattern with support ``s`` still shows up when any ``s - 1`` of
   its anchor's baskets are left out, so each anchor sets aside its longest baskets, finds its
   possible partners in the others, and looks up only those partners in the ones set aside.
@@ -22,6 +23,7 @@ from starbasket.operators.ranking import top_per_group
 from starbasket.operators.skew import lookup_join
 from starbasket.operators.threshold import Threshold
 from starbasket.sources.scratch import materialize, measure, reusable
+from starbasket.sources.sizes import reads_little
 
 # Every basket set aside costs one lookup per partner. Further long ones are read by segment.
 MAX_SET_ASIDE = 64
@@ -35,13 +37,16 @@ class Projection:
         self.timed = "step" in edges.columns
         self._by_item = [*scope, "item"]
         self._by_anchor = [*scope, "anchor"]
-        self._by_basket = [*scope, *threshold.part_columns, "basket"]
+        self._by_part = [*scope, *threshold.part_columns]
+        self._by_basket = [*self._by_part, "basket", "weight"]
         # Whether `member` may follow `head`. Among sets the item breaks ties; in time nothing does.
         self._follows = "member.place > head.place" if self.timed else "member > head"
 
+        edges = reusable(edges)
+        segments = self._segments(edges if "weight" in edges.columns else edges.selectExpr("*", "1L AS weight"))
         cells = "n_segments * size(members) * size(members) DIV 2"
         segments, found = measure(
-            self._segments(reusable(edges)),
+            segments if reads_little(edges) else self._with_equals_merged(segments),
             short_cells=F.expr(f"coalesce(sum(if(n_segments = 1, {cells}, 0)), 0)"),
             long_cells=F.expr(f"coalesce(sum(if(n_segments > 1, double({cells}), 0)), 0)"),
         )
@@ -84,12 +89,12 @@ class Projection:
         if self._aside is None:
             return self._frequent(occurrences, by_pair)
         seen = materialize(self._possible_pairs(occurrences))
-        looked_up = self._look_up(seen).selectExpr(*by_pair, *self.threshold.part_columns, "1 AS n")
+        looked_up = self._look_up(seen).selectExpr(*by_pair, *self.threshold.part_columns, "weight")
         both = seen.select(*by_pair, self.threshold.counts_as_rows()).unionByName(looked_up)
-        return self._frequent(both, by_pair, weight="n")
+        return self._frequent(both, by_pair)
 
-    def _frequent(self, rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
-        return rows.groupBy(*keys).agg(*self.threshold.counts(weight)).where(self.threshold.is_met())
+    def _frequent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(*self.threshold.counts()).where(self.threshold.is_met())
 
     def _segments(self, edges: DataFrame) -> DataFrame:
         """The frequent items of each basket in order, as one array or, if it is long, as several."""
@@ -112,6 +117,15 @@ class Projection:
             .agg(F.expr("sort_array(collect_list(member)) AS members"))
         )
 
+    def _with_equals_merged(self, segments: DataFrame) -> DataFrame:
+        """One row, under a new name, for all short baskets with the same members."""
+        own_name = F.expr("if(n_segments > 1, concat('#', basket), NULL)").alias("basket")
+        return (
+            segments.groupBy(*self._by_part, own_name, "n_segments", "segment", "members")
+            .agg(F.sum("weight").alias("weight"))
+            .withColumn("basket", F.expr("coalesce(basket, string(monotonically_increasing_id()))"))
+        )
+
     def _tails_of_short(self, baskets: DataFrame) -> DataFrame:
         tail = "slice(members, position + 2, size(members))"
         if self.timed:

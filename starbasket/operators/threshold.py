@@ -39,17 +39,17 @@ class Threshold:
     def count_columns(self) -> list[str]:
         return ["support", "supports"] if self.per_part else ["support"]
 
-    def counts(self, weight: str = "1") -> list[Column]:
+    def counts(self) -> list[Column]:
         """The aggregates behind ``count_columns``, over rows that stand for ``weight`` baskets each."""
-        counts = [F.expr(f"sum({weight}) AS support")]
+        counts = [F.expr("sum(weight) AS support")]
         if self.per_part:
-            each = ", ".join(f"sum(if(part = {part}, {weight}, 0))" for part in range(len(self.per_part)))
+            each = ", ".join(f"sum(if(part = {part}, weight, 0))" for part in range(len(self.per_part)))
             counts.append(F.expr(f"array({each}) AS supports"))
         return counts
 
     def counts_as_rows(self) -> Column:
-        """Turns counts back into rows of weight ``n``, to which further baskets can be added."""
-        return F.expr("posexplode(supports) AS (part, n)" if self.per_part else "support AS n")
+        """Turns counts back into weighted rows, to which further baskets can be added."""
+        return F.expr("posexplode(supports) AS (part, weight)" if self.per_part else "support AS weight")
 
     def parts_reached(self) -> Column:
         """In how many parts a pattern reaches that part's number."""

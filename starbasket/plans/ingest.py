@@ -16,7 +16,7 @@ from starbasket.plans.outputs import output_folder
 from starbasket.sources.records import BUSINESS_FIELDS, REVIEW_FIELDS, parse_json_lines, parse_pair_lines
 from starbasket.sources.store import Store
 from starbasket.sources.tables import table_path
-from starbasket.streaming.batches import FILES_PER_BATCH, publish_batches, stream_lines
+from starbasket.streaming.batches import publish_batches, stream_lines
 
 
 class BadLineError(ValueError):
@@ -63,7 +63,6 @@ def run_ingest(
     input_path: str,
     output_path: str,
     strict: bool = False,
-    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load the new files of a delivery into the table of reviews, businesses or interactions.
 
@@ -73,7 +72,7 @@ def run_ingest(
     if table not in FEEDS:
         raise ValueError(f"table must be one of {sorted(FEEDS)}, got {table!r}")
     feed, store = FEEDS[table], Store(spark, output_path)
-    lines = feed.validate(stream_lines(spark, input_path, None if strict else files_per_batch)).selectExpr(
+    lines = feed.validate(stream_lines(spark, input_path, one_batch=strict)).selectExpr(
         "line_id", "status", *feed.columns, "file_name", "if(status = 'ok', NULL, line) AS line"
     )
     publish_batches(lines, store, partial(_route, feed, store, strict))

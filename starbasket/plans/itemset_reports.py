@@ -34,8 +34,9 @@ def run_itemsets(
     """Report the business sets that users share (case 1) or the user sets that businesses share (2)."""
     require_case(case)
     require_at_least(1, support=support)
+    started = time.monotonic()
     edges = basket_edges(read_extract_or_delivery(spark, input_path), case)
-    return _mine_and_report(edges, output_path, support, n_chunks)
+    return _mine_and_report(edges, output_path, support, n_chunks, started)
 
 
 def run_qualified_itemsets(
@@ -48,14 +49,16 @@ def run_qualified_itemsets(
 ) -> DataFrame:
     """Report the business sets shared by users who have more than k distinct businesses."""
     require_at_least(1, support=support)
-    edges = qualified(basket_edges(read_extract_or_delivery(spark, input_path)), k)
-    return _mine_and_report(edges, output_path, support, n_chunks)
+    started = time.monotonic()
+    edges = materialize(qualified(basket_edges(read_extract_or_delivery(spark, input_path)), k))
+    return _mine_and_report(edges, output_path, support, n_chunks, started)
 
 
-def _mine_and_report(edges: DataFrame, output_path: str, support: int, n_chunks: int | None) -> DataFrame:
-    started = time.monotonic()
+def _mine_and_report(
+    edges: DataFrame, output_path: str, support: int, n_chunks: int | None, started: float
+) -> DataFrame:
     n_chunks = default_chunk_count(support) if n_chunks is None else n_chunks
-    candidates = materialize(chunk_candidates(materialize(edges), support, n_chunks))
+    candidates = materialize(chunk_candidates(edges, support, n_chunks))
     frequent = candidates.where(f"support >= {support}")
     report = {
         "Candidates": _grouped_by_size(candidates),

@@ -34,7 +34,7 @@ from starbasket.sources.records import (
     review_fields,
 )
 from starbasket.sources.scratch import materialize
-from starbasket.sources.tables import table_path
+from starbasket.sources.tables import literal_rows, table_path
 
 
 def run_review_summary(
@@ -139,7 +139,7 @@ def run_popular_businesses(
         "n_reviews",
         F.lit(len(n_items)).alias("n_partitions"),
         "partition_id",
-        F.get(F.lit(n_items), "partition_id").cast("bigint").alias("n_items"),
+        F.get(literal_rows(zip(n_items), "n bigint"), "partition_id")["n"].alias("n_items"),
     )
     return JobResult(rows, skipped)
 

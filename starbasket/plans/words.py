@@ -10,7 +10,7 @@ from starbasket.operators.listings import business_categories
 from starbasket.operators.pairs import frequent_pairs_in_arrays
 from starbasket.operators.ranking import top_per_group
 from starbasket.operators.skew import lookup_join
-from starbasket.operators.words import count_words, distinct_words, most_used_first, without_stopwords
+from starbasket.operators.words import count_words, most_used_first, without_stopwords
 from starbasket.plans.defaults import SUPPORT, TOP_N
 from starbasket.sources.lines import stored_stopwords
 from starbasket.sources.scratch import materialize
@@ -67,7 +67,8 @@ def frequent_word_pairs(
     """
     stopwords = stored_stopwords(spark, data_dir)
     reviews = read_table(spark, data_dir, "reviews").select("review_id", "text").distinct()
-    baskets = materialize(reviews.select("review_id", F.array_distinct(words())).toDF("basket", "items"))
+    baskets = reviews.select(F.monotonically_increasing_id(), F.array_distinct(words()))
+    baskets = materialize(baskets.toDF("basket", "items"))
     used = without_stopwords(baskets.selectExpr("basket", "explode(items) AS word"), stopwords)
     edges = used.withColumnRenamed("word", "item")
 

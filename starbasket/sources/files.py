@@ -32,6 +32,9 @@ class Location:
     def modified_at(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 
+    def matches(self) -> list[str]:
+        return [match.getPath().toString() for match in self._fs.globStatus(self._path) or []]
+
     def last_match(self) -> str | None:
         """The path that sorts last among those that match this pattern."""
         matches = self._fs.globStatus(self._path)
@@ -39,12 +42,24 @@ class Location:
 
     def make_temporary_folder(self) -> str:
         """Create a new folder inside this one, to be removed when the application ends."""
-        name = f"starbasket-{uuid.uuid4().hex}"
-        folder = self._hadoop("fs.Path")(self._path, name)
-        self._fs.mkdirs(folder)
+        folder = self._new_folder()
         self._fs.deleteOnExit(folder)
         return folder.toString()
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Create a new folder inside this one, and remove it again after the block."""
+        folder = self._new_folder()
+        try:
+            yield folder.toString()
+        finally:
+            self._fs.delete(folder, True)
+
+    def _new_folder(self) -> JavaObject:
+        folder = self._hadoop("fs.Path")(self._path, f"starbasket-{uuid.uuid4().hex}")
+        self._fs.mkdirs(folder)
+        return folder
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as source:
             return bytes(self._hadoop("io.IOUtils").readFullyToByteArray(source)).decode()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starbasket.limits import REPORT_BYTES
 from starbasket.sources.files import Location
 from starbasket.sources.scratch import scratch_path
-from starbasket.sources.tables import literal_table
+from starbasket.sources.tables import literal_rows, literal_table
 
 # Where a line stands in the document. Nulls sort first, which puts brackets before their elements.
 _PLACE = "list int, group int, position array<string>"
@@ -90,12 +90,11 @@ def _fragments(glue: list[str], lists: list[JsonList]) -> tuple[DataFrame, int]:
         if groups and source.group is not None:
             marks += [(index, group, None, "],[" if group > groups[0] else "[") for group in groups]
             marks.append((index, groups[-1] + 1, None, "]"))
-    firsts = literal_table(spark, [span[:3] for span in spans], _PLACE).withColumn("first", F.lit(True))
-    punctuated = elements.join(F.broadcast(firsts), ["list", "group", "position"], "left").selectExpr(
-        "list", "group", "position", "if(first, text, concat(',', text)) AS text"
-    )
+    place = ["list", "group", "position"]
+    is_first = F.array_contains(literal_rows([span[:3] for span in spans], _PLACE), F.struct(*place))
+    punctuated = elements.withColumn("text", F.concat(F.when(is_first, "").otherwise(","), "text"))
     lines = punctuated.union(literal_table(spark, marks, f"{_PLACE}, text string"))
-    return lines.orderBy("list", "group", "position").select("text"), sum(span.n_bytes for span in spans)
+    return lines.orderBy(*place).select("text"), sum(span.n_bytes for span in spans)
 
 
 def _elements(index: int, source: JsonList) -> DataFrame:

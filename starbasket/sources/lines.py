@@ -15,13 +15,14 @@ def is_landing_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, costly_to_parse: bool = True) -> DataFrame:
     """``file_name``, ``line`` and ``arrival``, which sorts the lines in order of delivery.
 
     Text files count as delivered in the order of their names.
     """
     if is_landing_table(path):
-        lines = on_all_cores(spark.read.schema(LINE_SCHEMA).parquet(path), path)
+        lines = spark.read.schema(LINE_SCHEMA).parquet(path)
+        lines = on_all_cores(lines, path) if costly_to_parse else lines
         return lines.selectExpr("file_name", "line", "line_id AS arrival")
     position = F.struct(
         "_metadata.file_path",

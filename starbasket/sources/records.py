@@ -34,6 +34,11 @@ def business_fields(*names: str) -> dict[str, str]:
     return {name: BUSINESS_FIELDS[name] for name in names}
 
 
+def _computed_once(value: Column) -> Column:
+    """Put a costly value behind a generator, or every later filter would get its own copy of it."""
+    return F.explode(F.array(value))
+
+
 def with_raw_record(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add ``record``: the declared fields as variants, or null unless the line is one JSON object.
 
@@ -44,9 +49,8 @@ def with_raw_record(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     declared = ", ".join(f"`{name}`: variant" for name in fields)
     framed = F.concat(F.lit("["), "line", F.lit(f',{{"{_END}":true}}]'))
     values = F.from_json(framed, f"array<struct<{declared}, {_END}: boolean>>", _STRICT_JSON)
-    # Behind a generator the line is parsed once; a filter would otherwise get its own copy.
     return (
-        lines.withColumn("_values", F.explode(F.array(values)))
+        lines.withColumn("_values", _computed_once(values))
         .withColumn("record", F.expr(f"if(get(_values, 1).{_END}, _values[0], NULL)"))
         .drop("_values")
     )
@@ -54,9 +58,12 @@ def with_raw_record(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
 def typed_field(name: str, data_type: str) -> Column:
     """A field of ``record``; null if it is absent, null or of another JSON type."""
-    kinds = "= 'STRING'" if data_type == "string" else "NOT IN ('STRING', 'BOOLEAN')"
     value = f"record.`{name}`"
-    return F.expr(f"if(schema_of_variant({value}) {kinds}, try_cast({value} AS {data_type}), NULL)")
+    if data_type == "string":
+        # Every JSON value can be cast to a string, but only a string to bytes.
+        return F.expr(f"CAST(try_cast({value} AS binary) AS string)")
+    not_a_number = f"schema_of_variant({value}) IN ('STRING', 'BOOLEAN')"
+    return F.expr(f"if({not_a_number}, NULL, try_cast({value} AS {data_type}))")
 
 
 def parse_json_lines(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -82,7 +89,7 @@ def parse_pair_lines(lines: DataFrame) -> DataFrame:
              ELSE 'malformed' END
     """
     return (
-        lines.withColumn("_cells", F.split("line", ","))
+        lines.withColumn("_cells", _computed_once(F.split("line", ",")))
         .withColumn("status", F.expr(status))
         .selectExpr(
             "* EXCEPT (_cells)",
@@ -94,7 +101,7 @@ def parse_pair_lines(lines: DataFrame) -> DataFrame:
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """The ``user_id`` and ``business_id`` of every good line of a CSV delivery."""
-    parsed = parse_pair_lines(read_lines(spark, path))
+    parsed = parse_pair_lines(read_lines(spark, path, costly_to_parse=False))
     return parsed.where("status = 'ok'").select("user_id", "business_id")
 
 

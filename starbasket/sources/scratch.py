@@ -6,6 +6,9 @@ executor, is read column by column, and tells the planner its true size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +17,7 @@ from starbasket.sources.files import Location
 from starbasket.sources.sizes import needs_exchange, reads_little
 
 _application_folders: dict[str, str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,12 +33,27 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_path(spark: SparkSession, purpose: str = "table") -> str:
-    """An unused path in the shared folder. What is written there lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         _application_folders[application] = Location(spark, shared_folder(spark)).make_temporary_folder()
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+    return _application_folders[application]
+
+
+def scratch_path(spark: SparkSession, purpose: str = "table") -> str:
+    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch paths of the block last only as long as the block, as endless jobs require."""
+    with Location(spark, _application_folder(spark)).temporary_folder() as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -50,6 +50,12 @@ class Store:
             raise FileNotFoundError(f"no table {name!r} has been published in {self.root}")
         return [f"{self.root}/{folder}" for folder in self._tables[name]["folders"]]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and stopped runs, which may go while no job is writing."""
+        current = tuple(f"/{folder}" for table in self._tables.values() for folder in table["folders"])
+        written = Location(self.spark, f"{self.root}/*/{'[0-9]' * 10}-*").matches()
+        return [folder for folder in written if not folder.endswith(current)]
+
     def read(self, name: str, if_absent: StructType | str | None = None) -> DataFrame:
         """A Parquet table; without one, an empty table of the schema ``if_absent``.
 

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -60,8 +60,13 @@ def read_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "reviews"), table_path(data_dir, "reviews"))
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A handful of rows as a constant of the plan, which needs no Python worker to be read."""
+def literal_rows(rows: Iterable[Sequence], schema: str) -> Column:
+    """A handful of rows as a constant array of structs."""
     struct = StructType.fromDDL(schema)
     text = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(struct))))
+    return F.from_json(F.lit(text), ArrayType(struct))
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of rows as a constant of the plan, which needs no Python worker to be read."""
+    return spark.range(1, numPartitions=1).select(F.inline(literal_rows(rows, schema)))

@@ -13,7 +13,7 @@ from starbasket.operators.pairs import frequent_pairs
 from starbasket.plans.defaults import QUALIFIED_ABOVE, SUPPORT
 from starbasket.plans.outputs import open_store
 from starbasket.sources.scratch import materialize
-from starbasket.streaming.batches import FILES_PER_BATCH, publish_batches, stream_table
+from starbasket.streaming.batches import publish_batches, stream_table
 
 
 def stream_qualified_baskets(
@@ -21,10 +21,9 @@ def stream_qualified_baskets(
     data_dir: str,
     output_dir: str | None = None,
     k: int = QUALIFIED_ABOVE,
-    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the ``baskets`` of the users with more than k distinct businesses current."""
-    new_edges = basket_edges(stream_table(spark, data_dir, "interactions", files_per_batch))
+    new_edges = basket_edges(stream_table(spark, data_dir, "interactions"))
     store = open_store(spark, output_dir)
 
     def absorb(batch: DataFrame) -> None:
@@ -41,14 +40,13 @@ def stream_frequent_pairs(
     data_dir: str,
     output_dir: str | None = None,
     support: int = SUPPORT,
-    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the table of frequent business ``pairs`` current.
 
     A running count for every pair would grow with the square of the basket lengths. Instead the
     businesses in the baskets that grew are recounted. Supports never fall, so no pair has to go.
     """
-    new_edges = basket_edges(stream_table(spark, data_dir, "interactions", files_per_batch))
+    new_edges = basket_edges(stream_table(spark, data_dir, "interactions"))
     store = open_store(spark, output_dir)
 
     def absorb(batch: DataFrame) -> None:

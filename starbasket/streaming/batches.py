@@ -1,7 +1,8 @@
 """Read files as they arrive, and publish the effect of every batch exactly once.
 
-A stream job works off what has arrived and returns; run it again, or on a schedule, to take in more.
-Its progress and state lie in ``_checkpoint`` inside its output folder, next to the tables they match.
+A stream job works off what has arrived and returns, so it can run on a schedule. With ``POLL_SECONDS``
+set it keeps running instead. Its progress and state lie in ``_checkpoint`` inside its output folder,
+next to the tables that they match.
 """
 
 import posixpath
@@ -11,41 +12,45 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from starbasket.limits import FILES_PER_BATCH, POLL_SECONDS
 from starbasket.sources.files import Location
 from starbasket.sources.lines import is_landing_table
+from starbasket.sources.scratch import short_lived_scratch
 from starbasket.sources.store import Store
 from starbasket.sources.tables import LINE_SCHEMA, SCHEMAS, on_all_cores, table_path
 
-# A backlog is taken in batches of this many files, so a stop loses at most one batch of work.
-FILES_PER_BATCH = 10_000
 
-
-def _watch(spark: SparkSession, path: str, source: str, schema: str, files_per_batch: int | None) -> DataFrame:
+def _watch(spark: SparkSession, path: str, source: str, schema: str, one_batch: bool = False) -> DataFrame:
     if Location(spark, path).is_file():
         # A file stream takes folders and patterns only, so a single file is named by a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.load(path, source, schema, **options)
+    # By default Spark passes over a file that arrives with a time a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if not one_batch:
+        reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH.of(spark))
+    return reader.load(path, source, schema)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows of a stored table, as its files arrive."""
-    return _watch(spark, table_path(data_dir, name), "parquet", SCHEMAS[name], files_per_batch)
+    return _watch(spark, table_path(data_dir, name), "parquet", SCHEMAS[name])
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, one_batch: bool = False) -> DataFrame:
     """``file_name`` and ``line`` of a raw delivery, with ``line_id`` if it is a landing table."""
     if is_landing_table(path):
-        return on_all_cores(_watch(spark, path, "parquet", LINE_SCHEMA, files_per_batch), path)
-    return _watch(spark, path, "text", "line string", files_per_batch).selectExpr(
+        return on_all_cores(_watch(spark, path, "parquet", LINE_SCHEMA, one_batch), path)
+    return _watch(spark, path, "text", "line string", one_batch).selectExpr(
         "CAST(NULL AS bigint) AS line_id", "_metadata.file_path AS file_name", "line"
     )
 
 
-def run_until_current(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process every file that has arrived, resuming from the checkpoint."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> None:
+    """Process every file that has arrived, resuming where the last run in the output folder ended."""
+    seconds = POLL_SECONDS.of(spark)
+    trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+    query = writer.option("checkpointLocation", f"{output_dir}/_checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -62,20 +67,25 @@ def publish_batches(
     """
     failures = []
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        if number <= store.facts.get("batch", -1):
+    def publish(batch: DataFrame, number: int) -> None:
+        published = store.facts.get("batch", -1)
+        if number == published:
             batch.write.format("noop").mode("append").save()
-            return
-        try:
-            with store.publishing(batch=number):
+        elif number == published + 1:
+            with short_lived_scratch(store.spark), store.publishing(batch=number):
                 absorb(batch)
+        else:
+            raise RuntimeError(f"{store.root} is at batch {published}, but its checkpoint at {number}")
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        try:
+            publish(batch, number)
         except Exception as failure:
             failures.append(failure)
             raise
 
     try:
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-        run_until_current(writer, f"{store.root}/_checkpoint")
+        run_stream(store.spark, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), store.root)
     except StreamingQueryException:
         if failures:
             raise failures[0] from None

@@ -9,7 +9,7 @@ from starbasket.plans.outputs import output_folder
 from starbasket.sources.extracts import CSV_OPTIONS, EXTRACT, read_extract
 from starbasket.sources.sizes import fits_broadcast
 from starbasket.sources.tables import read_table
-from starbasket.streaming.batches import FILES_PER_BATCH, run_until_current, stream_table
+from starbasket.streaming.batches import run_stream, stream_table
 
 # A stream cannot know its hot businesses in advance, so every business gets this many salts.
 N_SALTS = 32
@@ -20,14 +20,13 @@ def stream_state_extract(
     data_dir: str,
     output_dir: str | None = None,
     state: str = STATE,
-    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append the user and business of each arriving review in a state to the CSV folder ``extract``.
 
     Spark's file sink logs the files of each finished batch and its readers see only those, so a batch
     that is replayed after a stop still appears once.
     """
-    reviews = stream_table(spark, data_dir, "reviews", files_per_batch).where("user_id IS NOT NULL")
+    reviews = stream_table(spark, data_dir, "reviews").where("user_id IS NOT NULL")
     listed = locations(read_table(spark, data_dir, "businesses"), state).select("business_id")
     if fits_broadcast(listed):
         pairs = reviews.join(F.broadcast(listed), "business_id")
@@ -38,5 +37,5 @@ def stream_state_extract(
 
     root = output_folder(spark, output_dir)
     writer = pairs.select("user_id", "business_id").writeStream.format("csv")
-    run_until_current(writer.options(path=f"{root}/{EXTRACT}", **CSV_OPTIONS), f"{root}/_checkpoint")
+    run_stream(spark, writer.options(path=f"{root}/{EXTRACT}", **CSV_OPTIONS), root)
     return read_extract(spark, f"{root}/{EXTRACT}")

@@ -25,8 +25,8 @@ from starbasket.plans.outputs import open_store
 from starbasket.sources.lines import stored_stopwords
 from starbasket.sources.records import parse_json_lines, review_fields
 from starbasket.sources.scratch import materialize, measure
-from starbasket.sources.tables import read_table, table_path
-from starbasket.streaming.batches import FILES_PER_BATCH, publish_batches, stream_lines, stream_table
+from starbasket.sources.tables import on_all_cores, read_table, table_path
+from starbasket.streaming.batches import publish_batches, stream_lines, stream_table
 
 
 def _contenders(earlier_top: DataFrame, changed: DataFrame, key: str) -> DataFrame:
@@ -41,7 +41,6 @@ def stream_review_summary(
     output_dir: str | None = None,
     year: int = YEAR,
     n_users: int = TOP_N,
-    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the ``summary`` of review count, count in a year, distinct users and top users current.
 
@@ -49,7 +48,7 @@ def stream_review_summary(
     """
     # Each review counts for its user and for the total. `seen` is the time of its batch.
     tallies = (
-        stream_table(spark, data_dir, "reviews", files_per_batch)
+        stream_table(spark, data_dir, "reviews")
         .withColumns({"in_year": mentions_year(year), "seen": F.current_timestamp()})
         .selectExpr("in_year", "seen", "stack(2, true, user_id, false, NULL) AS (is_user, label)")
         .groupBy("is_user", "label")
@@ -85,10 +84,9 @@ def stream_top_words(
     data_dir: str,
     output_dir: str | None = None,
     n: int = TOP_N,
-    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the table of ``word_counts`` and the list of ``top_words`` current."""
-    reviews = stream_table(spark, data_dir, "reviews", files_per_batch)
+    reviews = on_all_cores(stream_table(spark, data_dir, "reviews"), table_path(data_dir, "reviews"))
     store = open_store(spark, output_dir)
 
     def top_words() -> DataFrame:
@@ -104,12 +102,12 @@ def stream_top_words(
 
 
 def stream_monthly_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each business's ``months`` right: a copy counts once and a late review corrects its month."""
     keys = ["business_id", "month"]
     months = (
-        stream_table(spark, data_dir, "reviews", files_per_batch)
+        stream_table(spark, data_dir, "reviews")
         .select("review_id", "business_id", calendar_month().alias("month"), finite_stars().alias("stars"))
         .dropDuplicates(["review_id"])
         .groupBy(*keys)
@@ -121,14 +119,14 @@ def stream_monthly_reviews(
 
 
 def stream_category_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the ``ratings`` of every category current against a fixed business listing.
 
     Each batch is totalled per business before it meets the listing, which a stream-to-table join
     could not do for a hot business. The totals are then added to the stored ones.
     """
-    reviews = stream_table(spark, data_dir, "reviews", files_per_batch).select("business_id", "stars")
+    reviews = stream_table(spark, data_dir, "reviews").select("business_id", "stars")
     listing = read_table(spark, data_dir, "businesses").drop("state")
     store = open_store(spark, output_dir)
 
@@ -151,14 +149,13 @@ def stream_popular_businesses(
     output_dir: str | None = None,
     delivery_path: str | None = None,
     n: int = POPULAR_ABOVE,
-    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Watch raw review files and keep the table of ``popular`` businesses, above n reviews, current.
 
     Lines that are not one JSON object go to ``quarantine``. The running ``counts`` are a table of the
     same store, so a batch is parsed once and its counts and bad lines are published together.
     """
-    lines = stream_lines(spark, delivery_path or table_path(data_dir, "review_lines"), files_per_batch)
+    lines = stream_lines(spark, delivery_path or table_path(data_dir, "review_lines"))
     parsed = parse_json_lines(lines, review_fields("business_id")).selectExpr(
         "business_id", "if(is_record, NULL, struct(file_name, line_id, line)) AS skipped"
     )

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starbasket.limits import BASKET_ITEMS, HOT_KEY_ROWS, MATRIX_ITEMS, TASK_CELLS
-from starbasket.session import build_session
+from starbasket.limits import BASKET_ITEMS, FILES_PER_BATCH, HOT_KEY_ROWS, MATRIX_ITEMS, TASK_CELLS
+from starbasket.session import PREFERRED_SETTINGS, build_session
 from starbasket.sources.files import Location
 from tests.tables import awkward_tables, write_tables
 
@@ -19,6 +19,10 @@ def spark() -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # The tests run thousands of tiny, different jobs, for which only the quick compiler pays off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+        ),
         "spark.sql.codegen.cache.maxEntries": "5000",
     }
     return build_session("starbasket tests", settings)
@@ -34,6 +38,16 @@ def strained(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def file_by_file(spark) -> SparkSession:
+    """A session whose streams take one file per batch."""
+    session = spark.newSession()
+    for key, value in (PREFERRED_SETTINGS | {FILES_PER_BATCH.key: "1"}).items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

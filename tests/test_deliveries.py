@@ -19,34 +19,34 @@ from tests.tables import json_line, write_lines, write_tables
 
 
 @pytest.mark.parametrize("after", [False, True], ids=["before publishing", "after publishing"])
-def test_a_restarted_load_takes_every_file_exactly_once(spark, tmp_path, out, stopped_at, after):
+def test_a_restarted_load_takes_every_file_exactly_once(file_by_file, tmp_path, out, stopped_at, after):
     inbox = tmp_path / "inbox"
     for name in "abc":
         write_lines(inbox / f"{name}.csv", ["user_id,business_id", f"{name},1", f"{name},1", f"{name};2", ""])
-    stopped_at(2, run_ingest, spark, "interactions", str(inbox), out, files_per_batch=1, after=after)
+    stopped_at(2, run_ingest, file_by_file, "interactions", str(inbox), out, after=after)
     write_lines(inbox / "d.csv", ["d,1", "d,1", "d;2"])
 
-    statuses = Counter(row.status for row in run_ingest(spark, "interactions", str(inbox), out).collect())
-    store = Store(spark, out)
+    statuses = Counter(row.status for row in run_ingest(file_by_file, "interactions", str(inbox), out).collect())
+    store = Store(file_by_file, out)
     assert statuses == {"ok": 8, "malformed": 4, "header": 3, "blank": 3}
     assert Counter(row.user_id for row in store.read("interactions").collect()) == dict.fromkeys("abcd", 2)
     quarantined = sorted((row.file_name[-5:], row.line, row.status) for row in store.read("quarantine").collect())
     assert quarantined == [(f"{name}.csv", f"{name};2", "malformed") for name in "abcd"]
 
 
-def test_a_strict_load_publishes_nothing_until_the_bad_line_is_accepted(spark, tmp_path, out):
+def test_a_strict_load_publishes_nothing_until_the_bad_line_is_accepted(file_by_file, tmp_path, out):
     inbox = tmp_path / "inbox"
     write_lines(inbox / "first.json", ['{"business_id": "a"}'])
-    assert run_ingest(spark, "businesses", str(inbox), out, strict=True).count() == 1
+    assert run_ingest(file_by_file, "businesses", str(inbox), out, strict=True).count() == 1
 
     write_lines(inbox / "good.json", ['{"business_id": "b"}'])
     write_lines(inbox / "worse.json", ['{"business_id": "c"}', '{"business_id": 7}'])
     with pytest.raises(BadLineError, match="incomplete line in .*worse.json"):
-        run_ingest(spark, "businesses", str(inbox), out, strict=True, files_per_batch=1)
-    assert [row.business_id for row in Store(spark, out).read("businesses").collect()] == ["a"]
+        run_ingest(file_by_file, "businesses", str(inbox), out, strict=True)
+    assert [row.business_id for row in Store(file_by_file, out).read("businesses").collect()] == ["a"]
 
-    run_ingest(spark, "businesses", str(inbox), out)
-    assert sorted(row.business_id for row in Store(spark, out).read("businesses").collect()) == ["a", "b", "c"]
+    run_ingest(file_by_file, "businesses", str(inbox), out)
+    assert sorted(row.business_id for row in Store(file_by_file, out).read("businesses").collect()) == ["a", "b", "c"]
 
 
 @pytest.mark.parametrize(("job", "table"), [(review_upsert, "reviews"), (business_upsert, "businesses")])

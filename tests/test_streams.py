@@ -31,28 +31,28 @@ def in_three_files(data: Path, table: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("job", "table", "sql"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS])
-def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, out, stopped_at, job, table, sql):
+def test_a_stream_resumes_without_losing_or_repeating_rows(file_by_file, tmp_path, out, stopped_at, job, table, sql):
     data = tmp_path / "data"
     late = in_three_files(data, table)
     # The first batch is published and will be replayed. The second is computed but not published.
-    stopped_at(1, job, spark, str(data), out, files_per_batch=1, after=True)
-    stopped_at(1, job, spark, str(data), out, files_per_batch=1)
+    stopped_at(1, job, file_by_file, str(data), out, after=True)
+    stopped_at(1, job, file_by_file, str(data), out)
     add_rows(data, table, late)
 
-    assert_same_rows(job(spark, str(data), out, files_per_batch=1), run_sql(sql, str(data)))
-    assert Store(spark, out).facts["batch"] == 2
+    assert_same_rows(job(file_by_file, str(data), out), run_sql(sql, str(data)))
+    assert Store(file_by_file, out).facts["batch"] == 2
 
 
-def test_a_replayed_batch_is_not_appended_to_the_extract_again(spark, tmp_path, out):
+def test_a_replayed_batch_is_not_appended_to_the_extract_again(file_by_file, tmp_path, out):
     data = tmp_path / "data"
     late = in_three_files(data, "reviews")
-    extracts.stream_state_extract(spark, str(data), out, files_per_batch=1)
+    extracts.stream_state_extract(file_by_file, str(data), out)
     # As if the job had stopped after writing its last batch but before noting that.
     for note in ("1", ".1.crc"):
         Path(out, "_checkpoint", "commits", note).unlink()
     add_rows(data, "reviews", late)
 
-    extract = extracts.stream_state_extract(spark, str(data), out, files_per_batch=1)
+    extract = extracts.stream_state_extract(file_by_file, str(data), out)
     assert_same_rows(extract, run_sql(results_sql.STATE_EXTRACT, str(data)))
     headers = {part.read_text().partition("\n")[0] for part in Path(out, "extract").glob("*.csv")}
     assert headers == {"user_id,business_id"}

@@ -24,7 +24,8 @@ def test_growth_equals_brute_force_for_any_cell_limit(tails, support, max_cells)
     ]
     schema = pa.schema({"anchor": pa.string(), "basket": pa.int64(), "items": pa.list_(pa.string())})
     batches = Grower(["anchor"], support, (), math.inf, max_cells).mine(pa.Table.from_pylist(rows, schema))
-    found = [(row["anchor"], tuple(sorted(row["items"])), row["support"]) for batch in batches for row in batch.to_pylist()]
+    mined = [row for batch in batches for row in batch.to_pylist()]
+    found = [(row["anchor"], tuple(sorted(row["items"])), row["support"]) for row in mined]
 
     expected = []
     for wanted in "xy":
