@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbasket.operators.skew import lookup_join, with_group_size
+from starbasket.operators.baskets import basket_sizes, item_supports
+from starbasket.operators.skew import lookup_join
 from starbasket.sources.scratch import measure, reusable
 
 
@@ -49,10 +50,17 @@ def dense_core(edges: DataFrame, min_items: int, min_support: int) -> DataFrame:
     Rows have the basket's ``n_items`` and the item's ``support`` inside the core. Dropping a weak
     basket can weaken an item and the reverse, so both are peeled off until a pass removes nothing.
     """
-    n_edges = None
-    while True:
-        kept = with_group_size(edges.select("basket", "item"), ["basket"], "n_items", min_items)
-        edges, now = measure(with_group_size(kept, ["item"], "support", min_support), n=F.count("*"))
-        if now["n"] in (n_edges, 0):
-            return edges
-        n_edges = now["n"]
+    n_before, n_edges = None, -1
+    while n_edges not in (n_before, 0):
+        peeled = _without_weak(_without_weak(edges, "basket", min_items), "item", min_support)
+        edges, now = measure(peeled, n=F.count("*"))
+        n_before, n_edges = n_edges, now["n"]
+    sized = lookup_join(edges, basket_sizes(edges), ["basket"])
+    return lookup_join(sized, item_supports(edges), ["item"], skewed_like=edges)
+
+
+def _without_weak(edges: DataFrame, side: str, minimum: int) -> DataFrame:
+    """After the first passes the weak are few, so they are broadcast and the edges stay where they are."""
+    edges = reusable(edges)
+    weak = edges.groupBy(side).count().where(f"count < {minimum}")
+    return lookup_join(edges, weak, [side], "left_anti")

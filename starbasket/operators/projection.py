@@ -99,14 +99,14 @@ class Projection:
     def _segments(self, edges: DataFrame) -> DataFrame:
         """The frequent items of each basket in order, as one array or, if it is long, as several."""
         frequent = self._frequent(edges, self._by_item).select(*self._by_item, "support")
+        members = reusable(lookup_join(edges, frequent, self._by_item))
         long_baskets = (
-            edges.groupBy(*self._by_basket)
+            members.groupBy(*self._by_basket)
             .agg(F.expr(f"ceil(count(*) / {BASKET_ITEMS.of(edges.sparkSession)}) AS n_segments"))
             .where("n_segments > 1")
         )
-        members = lookup_join(edges, long_baskets, self._by_basket, "left")
         return (
-            lookup_join(members, frequent, self._by_item, skewed_like=edges)
+            lookup_join(members, long_baskets, self._by_basket, "left")
             .selectExpr(
                 *self._by_basket,
                 "coalesce(n_segments, 1) AS n_segments",

@@ -16,7 +16,7 @@ from starbasket.sources.scratch import materialize, measure
 N_TRACKED_BASKETS = 63
 
 # How many rare items two baskets must share before their overlap is counted in full.
-N_RARE_SHARED = 2
+N_RARE_SHARED = 3
 
 
 def nearest_items(edges: DataFrame, n: int) -> DataFrame:

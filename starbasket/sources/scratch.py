@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starbasket.sources.files import Location
-from starbasket.sources.sizes import needs_exchange, reads_little
+from starbasket.sources.sizes import needs_shuffle, reads_little
 
 _application_folders: dict[str, str] = {}
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
@@ -68,8 +68,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """The rows in a form that is cheap to read again: materialized, unless small or a mere scan."""
-    return materialize(rows) if not reads_little(rows) and needs_exchange(rows) else rows
+    """The rows in a form that is cheap to read again: materialized, unless small or made without a shuffle."""
+    return materialize(rows) if not reads_little(rows) and needs_shuffle(rows) else rows
 
 
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:

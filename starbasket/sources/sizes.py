@@ -3,6 +3,8 @@
 "Small" is what the session allows to be broadcast, ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
@@ -22,6 +24,5 @@ def reads_little(rows: DataFrame) -> bool:
     return all(_is_small(rows, tables.apply(index)) for index in range(tables.size()))
 
 
-def needs_exchange(rows: DataFrame) -> bool:
-    """Whether computing the rows moves data between tasks."""
-    return "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+def needs_shuffle(rows: DataFrame) -> bool:
+    return re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()) is not None

@@ -66,8 +66,9 @@ class Store:
         rows = self._scan(name, self.folders(name))
         keys = self._tables[name].get("keys")
         if keys and len(self.folders(name)) > 1:
-            newest = F.max_by(F.struct(*rows.columns), F.zeroifnull("_version")).alias("row")
-            rows = rows.groupBy(*keys).agg(newest).select("row.*")
+            values = F.struct(*(column for column in rows.columns if column not in keys))
+            newest = rows.groupBy(*keys).agg(F.max_by(values, F.zeroifnull("_version")).alias("newest"))
+            rows = newest.select(*keys, "newest.*").select(*rows.columns)
         return rows.drop(*(column for column in rows.columns if column.startswith("_")))
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:

@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbasket.functions.sets import pair_members
-from starbasket.operators.baskets import basket_edges, basket_lists, edges_near, grown_baskets
+from starbasket.operators.baskets import basket_lists, edges_near, grown_baskets, memberships
 from starbasket.operators.pairs import frequent_pairs
 from starbasket.plans.defaults import QUALIFIED_ABOVE, SUPPORT
 from starbasket.plans.outputs import open_store
 from starbasket.sources.scratch import materialize
 from starbasket.streaming.batches import publish_batches, stream_table
+from starbasket.streaming.state import first_arrivals
+
+
+def _new_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_arrivals(memberships(stream_table(spark, data_dir, "interactions")), ["basket", "item"])
 
 
 def stream_qualified_baskets(
@@ -23,7 +28,6 @@ def stream_qualified_baskets(
     k: int = QUALIFIED_ABOVE,
 ) -> DataFrame:
     """Keep the ``baskets`` of the users with more than k distinct businesses current."""
-    new_edges = basket_edges(stream_table(spark, data_dir, "interactions"))
     store = open_store(spark, output_dir)
 
     def absorb(batch: DataFrame) -> None:
@@ -31,7 +35,7 @@ def stream_qualified_baskets(
         grown = basket_lists(grown_baskets(store.read("edges"), added)).where(F.col("n_items") > k)
         store.upsert("baskets", grown.withColumnRenamed("basket", "user_id"), ["user_id"])
 
-    publish_batches(new_edges, store, absorb)
+    publish_batches(_new_edges(spark, data_dir), store, absorb)
     return store.read("baskets", if_absent="user_id string, items string, n_items bigint")
 
 
@@ -46,7 +50,6 @@ def stream_frequent_pairs(
     A running count for every pair would grow with the square of the basket lengths. Instead the
     businesses in the baskets that grew are recounted. Supports never fall, so no pair has to go.
     """
-    new_edges = basket_edges(stream_table(spark, data_dir, "interactions"))
     store = open_store(spark, output_dir)
 
     def absorb(batch: DataFrame) -> None:
@@ -54,5 +57,5 @@ def stream_frequent_pairs(
         pairs = frequent_pairs(materialize(edges_near(store.read("edges"), added)), support)
         store.upsert("pairs", pairs.select(*pair_members(), "support"), ["item_a", "item_b"])
 
-    publish_batches(new_edges, store, absorb)
+    publish_batches(_new_edges(spark, data_dir), store, absorb)
     return store.read("pairs", if_absent="item_a string, item_b string, support bigint")

@@ -31,7 +31,7 @@ def stream_state_extract(
     if fits_broadcast(listed):
         pairs = reviews.join(F.broadcast(listed), "business_id")
     else:
-        dealt = reviews.withColumn("salt", F.expr(f"pmod(hash(review_id), {N_SALTS})"))
+        dealt = reviews.withColumn("salt", F.spark_partition_id() % N_SALTS)
         repeated = listed.withColumn("salt", F.expr(f"explode(sequence(0, {N_SALTS - 1}))"))
         pairs = dealt.join(repeated, ["business_id", "salt"])
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starbasket.functions.fields import calendar_month, finite_stars, mentions_year
 from starbasket.operators.ranking import top_rows
-from starbasket.operators.ratings import add_up, category_totals
+from starbasket.operators.ratings import category_totals
 from starbasket.operators.summary import (
     SUMMARY_SCHEMA,
     TOP_USERS,
@@ -27,6 +27,7 @@ from starbasket.sources.records import parse_json_lines, review_fields
 from starbasket.sources.scratch import materialize, measure
 from starbasket.sources.tables import on_all_cores, read_table, table_path
 from starbasket.streaming.batches import publish_batches, stream_lines, stream_table
+from starbasket.streaming.state import add_to_totals, first_arrivals
 
 
 def _contenders(earlier_top: DataFrame, changed: DataFrame, key: str) -> DataFrame:
@@ -106,10 +107,11 @@ def stream_monthly_reviews(
 ) -> DataFrame:
     """Keep each business's ``months`` right: a copy counts once and a late review corrects its month."""
     keys = ["business_id", "month"]
+    reviews = stream_table(spark, data_dir, "reviews").select(
+        "review_id", "business_id", calendar_month().alias("month"), finite_stars().alias("stars")
+    )
     months = (
-        stream_table(spark, data_dir, "reviews")
-        .select("review_id", "business_id", calendar_month().alias("month"), finite_stars().alias("stars"))
-        .dropDuplicates(["review_id"])
+        first_arrivals(reviews, ["review_id"])
         .groupBy(*keys)
         .agg(F.count("*").alias("n_reviews"), F.avg("stars").alias("avg_stars"))
     )
@@ -130,17 +132,14 @@ def stream_category_ratings(
     listing = read_table(spark, data_dir, "businesses").drop("state")
     store = open_store(spark, output_dir)
 
-    def ratings() -> DataFrame:
-        schema = "category string, n_ratings bigint, sum_stars double, avg_stars double"
-        return store.read("ratings", if_absent=schema)
-
     def absorb(batch: DataFrame) -> None:
-        added = materialize(category_totals(batch, listing))
-        earlier = ratings().join(added, "category", "left_semi")
-        store.upsert("ratings", add_up(earlier.unionByName(added), ["category"]), ["category"])
+        added = category_totals(batch, listing).drop("avg_stars")
+        changed = add_to_totals(store, "totals", added, "category")
+        means = changed.selectExpr("category", "n_ratings", "sum_stars / n_ratings AS avg_stars")
+        store.upsert("ratings", means, ["category"])
 
     publish_batches(reviews, store, absorb)
-    return ratings().drop("sum_stars")
+    return store.read("ratings", if_absent="category string, n_ratings bigint, avg_stars double")
 
 
 def stream_popular_businesses(
@@ -160,18 +159,13 @@ def stream_popular_businesses(
         "business_id", "if(is_record, NULL, struct(file_name, line_id, line)) AS skipped"
     )
     store = open_store(spark, output_dir)
-    schema = "business_id string, n_reviews bigint"
 
     def absorb(batch: DataFrame) -> None:
         batch = materialize(batch)
         store.append("quarantine", batch.where("skipped IS NOT NULL").select("skipped.*"))
-        added = batch.where("skipped IS NULL").groupBy("business_id").count()
-        earlier = store.read("counts", if_absent=schema).withColumnRenamed("business_id", "known_id")
-        changed = added.join(earlier, F.expr("business_id <=> known_id"), "left").selectExpr(
-            "business_id", "count + coalesce(n_reviews, 0) AS n_reviews"
-        )
-        changed = store.upsert("counts", changed, ["business_id"])
+        added = batch.where("skipped IS NULL").groupBy("business_id").agg(F.count("*").alias("n_reviews"))
+        changed = add_to_totals(store, "counts", added, "business_id")
         store.upsert("popular", changed.where(F.col("n_reviews") > n), ["business_id"])
 
     publish_batches(parsed, store, absorb)
-    return store.read("popular", if_absent=schema)
+    return store.read("popular", if_absent="business_id string, n_reviews bigint")

@@ -22,6 +22,7 @@ def test_a_failed_block_publishes_none_of_its_tables(spark, out):
 
     for view in (store, Store(spark, out)):
         assert (view.facts, rows_of(view.read("numbers")), "others" in view) == ({"step": 1}, [(0,)], False)
+    assert spark.read.parquet(*store.unused_folders()).count() == 5
 
 
 def test_upserts_replace_rows_by_key_before_and_after_compaction(spark, out, monkeypatch):

@@ -11,25 +11,28 @@ from starbasket.operators.pair_matrix import count_pairs
 from tests import brute_force
 
 ITEMS = st.sets(st.sampled_from(["", "a", "b", "c", "d", "e", "😀"]))
+WEIGHTED_TAILS = st.tuples(st.sampled_from("xy"), ITEMS, st.integers(1, 3))
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.sampled_from("xy"), ITEMS), min_size=1), st.integers(1, 4), st.integers(1, 30))
+@given(st.lists(WEIGHTED_TAILS, min_size=1), st.integers(1, 6), st.integers(1, 30))
 def test_growth_equals_brute_force_for_any_cell_limit(tails, support, max_cells):
     # Each tail is cut into two rows, as the tails of long baskets are.
     rows = [
-        {"anchor": anchor, "basket": number, "items": sorted(items)[half::2]}
+        {"anchor": anchor, "basket": number, "weight": weight, "items": sorted(items)[half::2]}
         for half in (0, 1)
-        for number, (anchor, items) in enumerate(tails)
+        for number, (anchor, items, weight) in enumerate(tails)
     ]
-    schema = pa.schema({"anchor": pa.string(), "basket": pa.int64(), "items": pa.list_(pa.string())})
+    text, count = pa.string(), pa.int64()
+    schema = pa.schema({"anchor": text, "basket": count, "weight": count, "items": pa.list_(text)})
     batches = Grower(["anchor"], support, (), math.inf, max_cells).mine(pa.Table.from_pylist(rows, schema))
     mined = [row for batch in batches for row in batch.to_pylist()]
     found = [(row["anchor"], tuple(sorted(row["items"])), row["support"]) for row in mined]
 
     expected = []
     for wanted in "xy":
-        baskets = {str(number): items for number, (anchor, items) in enumerate(tails) if anchor == wanted}
+        copies = [items for anchor, items, weight in tails if anchor == wanted for _ in range(weight)]
+        baskets = {str(number): items for number, items in enumerate(copies)}
         expected += [(wanted, *entry) for entry in brute_force.frequent(baskets, support).items()]
     assert sorted(found) == sorted(expected)
 
