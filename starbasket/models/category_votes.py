@@ -13,7 +13,7 @@ from starbasket.operators.ranking import top_per_group
 from starbasket.operators.skew import lookup_join
 from starbasket.operators.words import word_occurrences
 from starbasket.plans.outputs import open_store
-from starbasket.sources.scratch import materialize
+from starbasket.sources.scratch import materialize, measure, reusable
 from starbasket.sources.store import Store
 from starbasket.sources.tables import read_review_texts, read_table
 
@@ -32,16 +32,17 @@ def business_words(reviews: DataFrame) -> DataFrame:
 def train(words: DataFrame, labels: DataFrame, model: Store) -> None:
     """Learn from business words and distinct ``business_id`` and ``category`` rows; publish the model."""
     labelled = labels.select("business_id").distinct()
-    n_businesses = labelled.count()
-    shares = materialize(labels.groupBy("category").agg((F.count("*") / n_businesses).alias("share")))
+    share = F.count("*") / labelled.agg(F.count("*")).scalar()
+    shares, commonest = measure(
+        labels.groupBy("category").agg(share.alias("share")), fallback=F.expr("min(struct(-share, category)).category")
+    )
     usage = lookup_join(words, labelled, ["business_id"]).groupBy("word").agg(F.count("*").alias("n"))
-    together = lookup_join(words, labels, ["business_id"]).groupBy("word", "category").count()
+    together = reusable(lookup_join(words, labels, ["business_id"]).groupBy("word", "category").count())
 
     evidence = lookup_join(lookup_join(together, shares, ["category"]), usage, ["word"], skewed_like=together)
     gains = evidence.selectExpr("word", "category", f"(count - n * share) / (n + {DAMPING}) AS gain")
     votes = top_per_group(gains.where("gain > 0"), ["word"], [F.desc("gain"), "category"], 1)
-    commonest = shares.orderBy(F.desc("share"), "category").first()
-    with model.publishing(fallback=commonest.category if commonest else None):
+    with model.publishing(**commonest):
         model.replace("votes", votes.drop("rank"))
 
 

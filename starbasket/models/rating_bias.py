@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starbasket.models.holdout import HELD_OUT_YEAR, mean_stars, on_star_scale, rated_once, split_by_year
 from starbasket.operators.skew import lookup_join
 from starbasket.plans.outputs import open_store
-from starbasket.sources.scratch import measure
+from starbasket.sources.scratch import measure, reusable
 from starbasket.sources.store import Store
 from starbasket.sources.tables import read_table
 
@@ -39,6 +39,7 @@ def train(ratings: DataFrame, model: Store) -> None:
 
 def predict(pairs: DataFrame, model: Store) -> DataFrame:
     """Add ``predicted_stars`` to rows of ``user_id`` and ``business_id``. Unknown ids have no bias."""
+    pairs = reusable(pairs)
     biased = lookup_join(pairs, model.read("businesses"), ["business_id"], "left")
     biased = lookup_join(biased, model.read("users"), ["user_id"], "left", skewed_like=pairs)
     score = model.facts["mean"] + F.zeroifnull("business_bias") + F.zeroifnull("user_bias")

@@ -13,7 +13,7 @@ from starbasket.operators.skew import lookup_join
 from starbasket.operators.words import distinct_words, without_stopwords
 from starbasket.plans.outputs import open_store
 from starbasket.sources.lines import stored_stopwords
-from starbasket.sources.scratch import materialize
+from starbasket.sources.scratch import materialize, reusable
 from starbasket.sources.store import Store
 from starbasket.sources.tables import read_table
 
@@ -52,6 +52,7 @@ def train(reviews: DataFrame, stopwords: DataFrame, model: Store) -> None:
 
 def predict(reviews: DataFrame, model: Store) -> DataFrame:
     """Add ``predicted_stars`` to rows with a unique ``review_id`` and a ``text``."""
+    reviews = reusable(reviews)
     known = lookup_join(distinct_words(reviews, ["review_id"]), model.read("words"), ["word"])
     scores = known.groupBy("review_id").agg(_score(F.col("total") / (F.col("n") + DAMPING)))
     stars = model.facts["intercept"] + model.facts["slope"] * F.zeroifnull("score")

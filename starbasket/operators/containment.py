@@ -43,9 +43,9 @@ def holders(sets: DataFrame, edges: DataFrame) -> DataFrame:
     # A set with too few items for a step repeats its last one there.
     second = F.expr("element_at(items, least(2, size(items)))")
     has_second = has_first.withColumn("item", second).join(edges, by_edge, "left_semi")
+    rest = "explode(slice(items, least(3, size(items)), size(items))) AS item"
     return (
-        has_second.withColumn("rest", F.expr("slice(items, least(3, size(items)), size(items))"))
-        .selectExpr("set_key", "basket", "size(rest) AS n_wanted", "explode(rest) AS item")
+        has_second.selectExpr("set_key", "basket", "greatest(1, size(items) - 2) AS n_wanted", rest)
         .join(edges, by_edge, "left_semi")
         .groupBy("set_key", "basket", "n_wanted")
         .count()

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starbasket.functions.fields import category_list
-from starbasket.operators.baskets import basket_edges, memberships
-from starbasket.operators.skew import lookup_join
+from starbasket.operators.baskets import memberships
+from starbasket.operators.skew import lookup_join, repeating_join
 
 
 def business_categories(businesses: DataFrame) -> DataFrame:
@@ -22,11 +22,11 @@ def locations(businesses: DataFrame, state: str | None = None) -> DataFrame:
 def reviews_by_state(reviews: DataFrame, businesses: DataFrame, state: str | None = None) -> DataFrame:
     """``state``, ``user_id`` and ``business_id`` for each review with a user and each such listing."""
     pairs = reviews.select("user_id", "business_id").where("user_id IS NOT NULL AND business_id IS NOT NULL")
-    located = lookup_join(pairs, locations(businesses, state), ["business_id"])
+    located = repeating_join(pairs, locations(businesses, state), ["business_id"])
     return located.select("state", "user_id", "business_id")
 
 
-def state_edges(reviews: DataFrame, businesses: DataFrame, state: str | None = None) -> DataFrame:
-    """The edges of each user's basket of businesses, separately for every ``state``."""
+def state_memberships(reviews: DataFrame, businesses: DataFrame, state: str | None = None) -> DataFrame:
+    """``basket``, ``item`` and ``state`` once for each review and each state in which its business lies."""
     states = locations(businesses, state).distinct().withColumnRenamed("business_id", "item")
-    return lookup_join(basket_edges(reviews), states, ["item"], skewed_like=memberships(reviews))
+    return lookup_join(memberships(reviews), states, ["item"])

@@ -14,6 +14,7 @@ from starbasket.operators.baskets import pruned
 from starbasket.operators.projection import Projection
 from starbasket.operators.skew import lookup_join
 from starbasket.operators.threshold import Threshold
+from starbasket.sources.sizes import fits_broadcast
 
 # Sent along with the tasks, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(pair_matrix)
@@ -94,11 +95,15 @@ class PairBuckets:
         )
 
     def frequent_pairs(self, edges: DataFrame, full_buckets: DataFrame, support: int) -> DataFrame:
-        """The frequent pairs with their bucket, counting only the pairs in ``full_buckets``."""
+        """The frequent pairs with their bucket, counting only the pairs in the stored ``full_buckets``.
+
+        Buckets too many to broadcast are joined after the counting, since a shuffle would save nothing.
+        """
         bucket = self._bucket(self._slot("anchor"), self._slot("item"))
+        passing = full_buckets.select("bucket")
 
         def screen(occurrences: DataFrame) -> DataFrame:
-            return lookup_join(occurrences.select("*", bucket), full_buckets, ["bucket"], "left_semi")
+            return occurrences.select("*", bucket).join(F.broadcast(passing), "bucket", "left_semi")
 
-        pairs = Projection(edges, Threshold(support)).pairs(screen)
+        pairs = Projection(edges, Threshold(support)).pairs(screen if fits_broadcast(passing) else None)
         return lookup_join(pairs.select("*", bucket), full_buckets, ["bucket"])

@@ -163,7 +163,8 @@ class Projection:
 
     @staticmethod
     def _occurrences(tails: DataFrame) -> DataFrame:
-        return tails.selectExpr("* EXCEPT (tail)", "explode(tail.item) AS item")
+        # A plain explode would make Spark build each tail twice more, to filter out empty ones.
+        return tails.selectExpr("* EXCEPT (tail)", "explode_outer(tail.item) AS item").where("item IS NOT NULL")
 
     def _possible_pairs(self, occurrences: DataFrame) -> DataFrame:
         """The pairs that would be frequent if every basket set aside by their anchor held them."""

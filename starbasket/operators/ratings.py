@@ -13,12 +13,14 @@ from starbasket.functions.fields import category_list, finite_stars
 from starbasket.operators.skew import lookup_join
 
 
+def star_totals() -> list[Column]:
+    """The aggregates ``n_ratings`` and ``sum_stars`` of the finite stars."""
+    return [F.count(finite_stars()).alias("n_ratings"), F.sum(finite_stars()).alias("sum_stars")]
+
+
 def business_totals(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``n_ratings`` and ``sum_stars`` of the finite stars, per business and the ``by`` columns."""
-    rated = reviews.where(F.isnotnull("business_id") & finite_stars().isNotNull())
-    return rated.groupBy("business_id", *by).agg(
-        F.count("*").alias("n_ratings"), F.sum("stars").alias("sum_stars")
-    )
+    """The star totals of each rated business, per value of the ``by`` columns."""
+    return reviews.groupBy("business_id", *by).agg(*star_totals()).where("n_ratings > 0")
 
 
 def per_listed_category(totals: DataFrame, businesses: DataFrame) -> DataFrame:

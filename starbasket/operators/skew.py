@@ -40,23 +40,26 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), on, how)
     if skewed_like is None:
         skewed_like = rows = reusable(rows)
-    salts = {} if reads_little(skewed_like) else _salts_of_hot_keys(skewed_like, on)
-    if not salts:
-        return rows.join(lookup, on, how)
+    rows, lookup, salt = _salted(rows, lookup, on, _salts_of_hot_keys(skewed_like, on), "_salt")
+    return rows.join(lookup, on + salt, how).drop(*salt)
 
-    types = dict(rows.dtypes)
-    key = "xxhash64({})".format(", ".join(f"CAST(`{name}` AS {types[name]})" for name in on))
-    hashes = ", ".join(f"{hashed}L" for hashed in salts)
-    entries = ", ".join(f"{hashed}L, {n}" for hashed, n in salts.items())
-    n_salts = f"if({key} IN ({hashes}), map({entries})[{key}], 1)"
-    # The salt is the row's source partition. It parts even identical rows, and a retry repeats it.
-    dealt = rows.selectExpr("*", f"spark_partition_id() % {n_salts} AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+def repeating_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side or on both. ``right`` is the smaller side."""
+    on, right = list(on), reusable(right)
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), on)
+    left = reusable(left)
+    hot_left, hot_right = _salts_of_hot_keys(left, on), _salts_of_hot_keys(right, on)
+    left, right, left_salt = _salted(left, right, on, hot_left, "_left_salt")
+    right, left, right_salt = _salted(right, left, on, hot_right, "_right_salt")
+    return left.join(right, on + left_salt + right_salt).drop(*left_salt, *right_salt)
 
 
 def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The number of salts for the hash of each hot key. It steers the layout, never the result."""
+    if reads_little(rows):
+        return {}
     limit = HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, SIGHTINGS / limit)
     n_salts = F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(MAX_SALTS)).alias("n_salts")
@@ -64,6 +67,25 @@ def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return dict(counts.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(MAX_HOT_KEYS).collect())
 
 
+def _salted(
+    dealt: DataFrame, repeated: DataFrame, on: Sequence[str], salts: dict[int, int], name: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides with a further join column that parts the hot keys of ``dealt``, if there are any."""
+    if not salts:
+        return dealt, repeated, []
+    types = dict(dealt.dtypes)
+    key = "xxhash64({})".format(", ".join(f"CAST(`{column}` AS {types[column]})" for column in on))
+    hashes = ", ".join(f"{hashed}L" for hashed in salts)
+    entries = ", ".join(f"{hashed}L, {n}" for hashed, n in salts.items())
+    n_salts = f"if({key} IN ({hashes}), map({entries})[{key}], 1)"
+    # The salt is the row's source partition. It parts even identical rows, and a retry repeats it.
+    return (
+        dealt.selectExpr("*", f"spark_partition_id() % {n_salts} AS {name}"),
+        repeated.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {name}"),
+        [name],
+    )
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, at_least: int = 1) -> DataFrame:
     """Add the number of rows that share each row's non-null keys, and drop the smaller groups.
 

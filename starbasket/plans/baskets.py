@@ -13,7 +13,7 @@ from starbasket.operators.baskets import (
     pruned,
     sizes_in_both_cases,
 )
-from starbasket.operators.listings import reviews_by_state
+from starbasket.operators.listings import state_memberships
 from starbasket.operators.pairs import frequent_pairs
 from starbasket.plans.defaults import QUALIFIED_ABOVE, STATE, SUPPORT
 from starbasket.sources.scratch import reusable
@@ -37,7 +37,7 @@ def qualified_state_baskets(
 ) -> DataFrame:
     """List the businesses of each user who reviewed more than k distinct ones in a state."""
     reviews, businesses = (read_table(spark, data_dir, name) for name in ("reviews", "businesses"))
-    baskets = basket_lists(memberships(reviews_by_state(reviews, businesses, state)))
+    baskets = basket_lists(state_memberships(reviews, businesses, state))
     return baskets.where(F.col("n_items") > k).withColumnRenamed("basket", "user_id")
 
 

@@ -10,7 +10,7 @@ from starbasket.functions.sets import label_and_size
 from starbasket.operators import candidates
 from starbasket.operators.baskets import USERS_PER_BUSINESS, basket_edges, memberships, qualified
 from starbasket.operators.itemsets import frequent_itemsets, frequent_sequences
-from starbasket.operators.listings import business_categories, state_edges
+from starbasket.operators.listings import business_categories, state_memberships
 from starbasket.operators.ranking import with_running_total
 from starbasket.operators.rules import closed_sets
 from starbasket.operators.threshold import Threshold
@@ -96,7 +96,8 @@ def itemsets_by_state(
     spark: SparkSession, data_dir: str, k: int = QUALIFIED_ABOVE, support: int = QUALIFIED_SUPPORT
 ) -> DataFrame:
     """Mine every state for the business sets of the users who are qualified in that state."""
-    edges = state_edges(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "businesses"))
+    reviews, businesses = (read_table(spark, data_dir, name) for name in ("reviews", "businesses"))
+    edges = state_memberships(reviews, businesses).distinct()
     itemsets = frequent_itemsets(materialize(qualified(edges, k, ["state"])), support, ["state"])
     return itemsets.select("state", *label_and_size(), "support")
 

@@ -12,7 +12,7 @@ from starbasket.functions.text import words
 from starbasket.limits import require_at_least
 from starbasket.operators.partitions import profile_partitions
 from starbasket.operators.ranking import top_rows
-from starbasket.operators.ratings import best_rated_first, category_totals
+from starbasket.operators.ratings import add_up, best_rated_first, per_listed_category, star_totals
 from starbasket.operators.summary import (
     COUNT_SECTIONS,
     TOP_USERS,
@@ -88,9 +88,15 @@ def run_top_categories(
 ) -> JobResult:
     """Report the n categories with the highest mean stars as [category, mean] pairs."""
     require_at_least(0, n=n)
-    reviews, bad_reviews = read_records(spark, review_path, review_fields("business_id", "stars"))
+    parsed = parse_json_lines(read_lines(spark, review_path), review_fields("business_id", "stars"))
+    totals, bad_reviews = keep_records(
+        parsed.groupBy("is_record", "business_id").agg(F.count("*").alias("n_lines"), *star_totals()),
+        review_path,
+        n_lines="n_lines",
+    )
     listing, bad_listings = read_records(spark, business_path, business_fields("business_id", "categories"))
-    top = top_rows(category_totals(reviews, listing), best_rated_first(), n)
+    ratings = add_up(per_listed_category(totals.where("n_ratings > 0"), listing), ["category"])
+    top = top_rows(ratings, best_rated_first(), n)
     top = materialize(top.select("rank", "category", "n_ratings", "avg_stars"))
     result = [[row.category, row.avg_stars] for row in sorted(top.collect())]
     write_report(spark, output_path, {"result": result})

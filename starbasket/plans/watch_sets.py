@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starbasket.functions.sets import canonical
 from starbasket.operators.baskets import basket_count, basket_edges, basket_sizes
 from starbasket.operators.containment import containing_baskets, count_holders, with_set_key
-from starbasket.operators.skew import lookup_join
+from starbasket.operators.skew import lookup_join, repeating_join
 from starbasket.plans.defaults import SUPPORT
 from starbasket.sources.scratch import materialize
 from starbasket.sources.tables import read_table
@@ -33,7 +33,6 @@ def watch_set_support(spark: SparkSession, data_dir: str, support: int = SUPPORT
 def watch_set_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the users whose baskets contain each watched set, and how many other businesses they have."""
     sets, edges = _sets_and_edges(spark, data_dir)
-    matches = containing_baskets(sets, edges)
-    sized = lookup_join(matches, basket_sizes(edges), ["basket"])
-    named = lookup_join(sized, sets.select("set_id", "set_key", "size"), ["set_key"], skewed_like=matches)
+    matches = lookup_join(containing_baskets(sets, edges), basket_sizes(edges), ["basket"])
+    named = repeating_join(matches, sets.select("set_id", "set_key", "size"), ["set_key"])
     return named.selectExpr("set_id", "basket AS user_id", "n_items - size AS n_other")

@@ -23,7 +23,9 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     occurrences = (
         read_review_texts(spark, data_dir)
         .select(F.sort_array(words()).alias("words"))
-        .selectExpr("words", "posexplode(words) AS (position, word)")
+        # A plain explode would make Spark split each text twice more, to filter out empty ones.
+        .selectExpr("words", "posexplode_outer(words) AS (position, word)")
+        .where("word IS NOT NULL")
         .selectExpr("word", "position = 0 OR word != get(words, position - 1) AS is_first")
     )
     return (

@@ -21,6 +21,9 @@ class Location:
     def _hadoop(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 

@@ -49,7 +49,9 @@ def on_all_cores(scan: DataFrame, path: str) -> DataFrame:
     This pays before costly work per row, such as parsing. A large table is never shuffled for it.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    n_files, n_bytes = Location(scan.sparkSession, path).usage()
+    table = Location(scan.sparkSession, path)
+    # A pattern does not exist as such. It is taken to match enough files.
+    n_files, n_bytes = table.usage() if table.exists() else (cores, 0)
     if 2 * max(n_files, n_bytes / ROW_GROUP_BYTES) >= cores:
         return scan
     return scan.repartition(cores, "_metadata.row_index")

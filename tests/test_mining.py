@@ -56,6 +56,14 @@ def test_support_is_inclusive_and_items_sort_as_text(spark):
     assert by_items(frequent_itemsets(edges, 26)) == {}
 
 
+def test_equal_baskets_are_mined_once_with_their_weight(strained):
+    baskets = skewed_baskets(6, n_long=1) | {f"copy{number}": {"90", "91", "92", "hot"} for number in range(200)}
+    edges = edges_of(strained, baskets)
+    tails, _ = Projection(edges, Threshold(5)).tails()
+    assert tails.where("weight >= 200").count() == 3
+    assert by_items(frequent_itemsets(edges, 5)) == brute_force.frequent(baskets, 5)
+
+
 def test_scopes_are_mined_apart(cramped):
     scopes = {"NV": skewed_baskets(1, 1), "nv": skewed_baskets(2, 1)}
     rows = [(state, basket, item) for state in scopes for basket in scopes[state] for item in scopes[state][basket]]
@@ -118,7 +126,7 @@ def test_chunk_candidates_pass_a_local_share_and_carry_the_global_support(reques
     assert found.keys() >= brute_force.frequent(baskets, threshold).keys()
 
 
-@pytest.mark.parametrize(("session", "n_buckets"), [("spark", 1), ("spark", 10**6), ("strained", 400)])
+@pytest.mark.parametrize(("session", "n_buckets"), [("spark", 1), ("spark", 10**6), ("cramped", 400), ("strained", 7)])
 def test_bucket_filter_loses_no_pair_and_totals_all_pairs(request, session, n_buckets):
     baskets, buckets = skewed_baskets(4), PairBuckets(n_buckets)
     edges = edges_of(request.getfixturevalue(session), baskets)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starbasket.limits import HOT_KEY_ROWS
 from starbasket.operators.partitions import balanced_placement
 from starbasket.operators.ranking import with_running_total
-from starbasket.operators.skew import lookup_join
+from starbasket.operators.skew import lookup_join, repeating_join
 from starbasket.plans import activity, categories, layout, pairs, watch_sets, words
 from starbasket.sources.store import Store
 from starbasket.sources.tables import read_table
@@ -27,6 +27,10 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def largest_task(rows: DataFrame) -> int:
+    return max(row.n for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect())
+
+
 @pytest.fixture(scope="module")
 def unaided(spark):
     """A session in which neither broadcasts nor adaptive execution hide a lopsided shuffle."""
@@ -50,14 +54,22 @@ def test_salted_join_equals_a_plain_one(unaided, how):
 def test_identical_rows_of_a_hot_key_are_spread(unaided, hot):
     rows = unaided.range(0, 30_000, 1, 32).selectExpr(f"if(id % 3 = 0, {hot}, id) AS key")
     lookup = unaided.range(0, 30_000, 1, 2).selectExpr("id AS key", "-id AS value")
-
-    def largest_task(joined: DataFrame) -> int:
-        return max(row.n for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect())
-
     assert largest_task(rows.join(lookup, "key", "left")) > 10_000
     assert largest_task(lookup_join(rows, lookup, ["key"], "left")) < 4_000
 
 
+def test_keys_that_are_hot_on_either_side_or_both_are_spread(unaided):
+    left = unaided.range(0, 3000, 1, 8).selectExpr("id AS a", "CASE WHEN id % 5 < 2 THEN id % 5 ELSE id END AS key")
+    right = unaided.range(0, 3000, 1, 8).selectExpr("id AS b", "CASE WHEN id % 3 < 2 THEN id % 3 + 1 ELSE 0 END AS key")
+    joined, plain = repeating_join(left, right, ["key"]), left.join(right, "key")
+
+    def digest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(F.count("*"), F.sum(F.hash("a", "b")))
+
+    assert_same_rows(digest(joined), digest(plain))
+    assert largest_task(joined) < largest_task(plain) / 2
+
+
 def test_only_a_lookup_that_passes_the_size_check_is_broadcast(spark):
     rows = spark.range(10**9)
     assert "BroadcastHashJoin" in plan_of(lookup_join(rows, spark.range(10), ["id"]))

@@ -1,12 +1,17 @@
 """Batch boundaries, arrival order, stops and replays do not change what a stream job ends up with."""
 
+import os
 import random
 from pathlib import Path
 
 import pytest
 
+from starbasket.limits import POLL_SECONDS
+from starbasket.sources.files import Location
+from starbasket.sources.scratch import materialize
 from starbasket.sources.store import Store
 from starbasket.streaming import baskets, extracts, results_sql, reviews
+from starbasket.streaming.batches import publish_batches, stream_lines
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.tables import add_rows, awkward_tables, write_lines, write_tables
 
@@ -74,3 +79,36 @@ def test_a_summary_exists_before_any_file_has_arrived(spark, tmp_path, out):
     (tmp_path / "reviews.parquet").mkdir()
     summary = reviews.stream_review_summary(spark, str(tmp_path), out)
     assert rows_of(summary) == [(section, 1, None, 0) for section in "ABC"]
+
+
+def test_a_file_with_an_old_timestamp_is_not_passed_over(spark, empty_dir, tmp_path, out):
+    inbox = tmp_path / "inbox"
+    write_lines(inbox / "new.jsonl", ['{"business_id": "b"}'])
+    reviews.stream_popular_businesses(spark, empty_dir, out, str(inbox), n=0)
+    os.utime(write_lines(inbox / "restored.jsonl", ['{"business_id": "b"}']), (10**9, 10**9))
+    assert rows_of(reviews.stream_popular_businesses(spark, empty_dir, out, str(inbox), n=0)) == [("b", 2)]
+
+
+def test_a_polling_stream_takes_later_files_and_keeps_no_scratch_tables(spark, tmp_path, out):
+    session = spark.newSession()
+    session.conf.set(POLL_SECONDS.key, "1")
+    inbox, scratch_files = tmp_path / "inbox", []
+    write_lines(inbox / "first", ["one"])
+
+    def absorb(batch) -> None:
+        batch = materialize(batch)
+        scratch_files.extend(batch.inputFiles())
+        if batch.first().line == "two":
+            raise InterruptedError
+        Path(write_lines(tmp_path / "second", ["two"])).rename(inbox / "second")
+
+    with pytest.raises(InterruptedError):
+        publish_batches(stream_lines(session, str(inbox)), Store(session, out), absorb)
+    assert scratch_files and not any(Location(session, file).exists() for file in scratch_files)
+
+
+def test_a_stream_refuses_tables_that_its_checkpoint_does_not_match(spark, awkward_dir, out):
+    with Store(spark, out).publishing(batch=5):
+        pass
+    with pytest.raises(RuntimeError, match="at batch 5"):
+        reviews.stream_category_ratings(spark, awkward_dir, out)
