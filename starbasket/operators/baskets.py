@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbasket.operators.skew import lookup_join, with_group_size
+from starbasket.operators.skew import lookup_join, split_off_hot_keys, with_group_size
 
 # The basket column and the item column of each direction.
 BUSINESSES_PER_USER = 1
@@ -91,16 +91,18 @@ def edges_near(edges: DataFrame, added: DataFrame) -> DataFrame:
 def basket_lists(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per basket: ``items`` in code point order, joined by commas, and ``n_items``.
 
-    The rows may repeat. Items that start alike are neighbours in the order, so a long basket is
-    deduplicated, sorted and joined in many independent runs; its last task only glues their text.
+    The rows may repeat. A hot basket is deduplicated, sorted and joined range by range in many tasks,
+    and its last task only glues those texts together.
     """
     keys = [*scope, "basket"]
-    runs = (
-        rows.groupBy(*keys, F.substring("item", 1, 3).alias("lead"))
-        .agg(F.sort_array(F.collect_set("item")).alias("run"))
-        .selectExpr(*keys, "struct(lead, array_join(run, ',') AS text) AS run", "size(run) AS n")
-    )
-    return runs.groupBy(*keys).agg(
-        F.expr("array_join(sort_array(collect_list(run)).text, ',')").alias("items"),
-        F.sum("n").alias("n_items"),
-    )
+    ordinary, hot = split_off_hot_keys(rows.select(*keys, "item"), keys)
+    if hot is None:
+        return _listed(ordinary, keys)
+    ranges = hot.distinct().repartitionByRange(*keys, "item").withColumn("range", F.spark_partition_id())
+    glued = F.expr("array_join(sort_array(collect_list(struct(range, items))).items, ',')")
+    return _listed(ordinary, keys).union(_listed(ranges, [*keys, "range"]).groupBy(*keys).agg(glued, F.sum("n_items")))
+
+
+def _listed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    members = rows.groupBy(*keys).agg(F.sort_array(F.collect_set("item")).alias("members"))
+    return members.selectExpr(*keys, "array_join(members, ',') AS items", "bigint(size(members)) AS n_items")

@@ -67,17 +67,22 @@ def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     return dict(counts.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(MAX_HOT_KEYS).collect())
 
 
+def _salt_count(rows: DataFrame, on: Sequence[str], salts: dict[int, int]) -> str:
+    """SQL for the number of salts of a row's key. It hashes the key in the types that ``rows`` gives it."""
+    types = dict(rows.dtypes)
+    key = "xxhash64({})".format(", ".join(f"CAST(`{column}` AS {types[column]})" for column in on))
+    hashes = ", ".join(f"{hashed}L" for hashed in salts)
+    entries = ", ".join(f"{hashed}L, {n}" for hashed, n in salts.items())
+    return f"if({key} IN ({hashes}), map({entries})[{key}], 1)"
+
+
 def _salted(
     dealt: DataFrame, repeated: DataFrame, on: Sequence[str], salts: dict[int, int], name: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with a further join column that parts the hot keys of ``dealt``, if there are any."""
     if not salts:
         return dealt, repeated, []
-    types = dict(dealt.dtypes)
-    key = "xxhash64({})".format(", ".join(f"CAST(`{column}` AS {types[column]})" for column in on))
-    hashes = ", ".join(f"{hashed}L" for hashed in salts)
-    entries = ", ".join(f"{hashed}L, {n}" for hashed, n in salts.items())
-    n_salts = f"if({key} IN ({hashes}), map({entries})[{key}], 1)"
+    n_salts = _salt_count(dealt, on, salts)
     # The salt is the row's source partition. It parts even identical rows, and a retry repeats it.
     return (
         dealt.selectExpr("*", f"spark_partition_id() % {n_salts} AS {name}"),
@@ -86,6 +91,16 @@ def _salted(
     )
 
 
+def split_off_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys, and those of the hot keys if there are any."""
+    rows = reusable(rows)
+    salts = _salts_of_hot_keys(rows, keys)
+    if not salts:
+        return rows, None
+    is_hot = F.expr(_salt_count(rows, keys, salts)) > 1
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, at_least: int = 1) -> DataFrame:
     """Add the number of rows that share each row's non-null keys, and drop the smaller groups.
 

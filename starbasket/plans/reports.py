@@ -13,14 +13,7 @@ from starbasket.limits import require_at_least
 from starbasket.operators.partitions import profile_partitions
 from starbasket.operators.ranking import top_rows
 from starbasket.operators.ratings import add_up, best_rated_first, per_listed_category, star_totals
-from starbasket.operators.summary import (
-    COUNT_SECTIONS,
-    TOP_USERS,
-    TOP_WORDS,
-    ReviewCounts,
-    count_sections,
-    ranked_section,
-)
+from starbasket.operators.summary import COUNT_SECTIONS, SUMMARY_SCHEMA, TOP_USERS, TOP_WORDS, ranked_section
 from starbasket.operators.words import without_stopwords
 from starbasket.plans.defaults import N_PARTITIONS, POPULAR_ABOVE, TOP_N, YEAR
 from starbasket.plans.outputs import JobResult, report_path
@@ -34,7 +27,7 @@ from starbasket.sources.records import (
     review_fields,
 )
 from starbasket.sources.scratch import materialize
-from starbasket.sources.tables import literal_rows, table_path
+from starbasket.sources.tables import literal_rows, literal_table, table_path
 
 
 def run_review_summary(
@@ -63,18 +56,20 @@ def run_review_summary(
     vocabulary = without_stopwords(
         tallies.where("NOT is_user").withColumn("word", F.col("label")), read_stopwords(spark, stopword_path)
     )
-    totals = users.agg(F.sum("n"), F.sum("n_in_year"), F.count("*")).first()
-    counts = ReviewCounts(*(total or 0 for total in totals))
-    lists = materialize(
-        ranked_section(TOP_USERS, users, n_users).union(ranked_section(TOP_WORDS, vocabulary, n_words))
+    totals = users.agg(F.sum("n"), F.sum("n_in_year"), F.count("*")).toDF(*COUNT_SECTIONS).fillna(0)
+    sections = (
+        totals.unpivot([], list(COUNT_SECTIONS), "section", "n")
+        .selectExpr("section", "1 AS rank", "NULL AS label", "n")
+        .union(ranked_section(TOP_USERS, users, n_users))
+        .union(ranked_section(TOP_WORDS, vocabulary, n_words))
     )
 
-    listed = sorted(lists.collect(), key=lambda row: row.rank)
-    report = dict(zip(COUNT_SECTIONS, counts, strict=True))
-    report[TOP_USERS] = [[row.label, row.n] for row in listed if row.section == TOP_USERS]
-    report[TOP_WORDS] = [row.label for row in listed if row.section == TOP_WORDS]
+    rows = sorted(sections.collect(), key=lambda row: (row.section, row.rank))
+    report = {row.section: row.n for row in rows if row.section in COUNT_SECTIONS}
+    report[TOP_USERS] = [[row.label, row.n] for row in rows if row.section == TOP_USERS]
+    report[TOP_WORDS] = [row.label for row in rows if row.section == TOP_WORDS]
     write_report(spark, output_path, report)
-    return JobResult(count_sections(spark, counts).union(lists), skipped)
+    return JobResult(literal_table(spark, rows, SUMMARY_SCHEMA), skipped)
 
 
 def review_summary_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starbasket.limits import REPORT_BYTES
@@ -19,6 +19,8 @@ from starbasket.sources.files import Location
 from starbasket.sources.scratch import scratch_path
 from starbasket.sources.tables import literal_rows, literal_table
 
+PART_BYTES = 32 * 2**20
+
 # Where a line stands in the document. Nulls sort first, which puts brackets before their elements.
 _PLACE = "list int, group int, position array<string>"
 
@@ -76,7 +78,6 @@ def _split_at_lists(fields: Mapping[str, Any]) -> tuple[list[str], list[JsonList
 
 def _fragments(glue: list[str], lists: list[JsonList]) -> tuple[DataFrame, int]:
     """The lines of the document in order, and about how many bytes they take."""
-    spark = lists[0].rows.sparkSession
     elements = reduce(DataFrame.union, map(_elements, range(len(lists)), lists))
     # One row per inner list, which tells where its brackets and commas go.
     spans = (
@@ -84,17 +85,26 @@ def _fragments(glue: list[str], lists: list[JsonList]) -> tuple[DataFrame, int]:
         .agg(F.min("position").alias("first"), F.sum(F.octet_length("text") + 2).alias("n_bytes"))
         .collect()
     )
-    marks = [(index, None, None, text) for index, text in enumerate(glue)]
-    for index, source in enumerate(lists):
-        groups = sorted(span.group for span in spans if span.list == index)
-        if groups and source.group is not None:
-            marks += [(index, group, None, "],[" if group > groups[0] else "[") for group in groups]
-            marks.append((index, groups[-1] + 1, None, "]"))
     place = ["list", "group", "position"]
     is_first = F.array_contains(literal_rows([span[:3] for span in spans], _PLACE), F.struct(*place))
     punctuated = elements.withColumn("text", F.concat(F.when(is_first, "").otherwise(","), "text"))
-    lines = punctuated.union(literal_table(spark, marks, f"{_PLACE}, text string"))
-    return lines.orderBy(*place).select("text"), sum(span.n_bytes for span in spans)
+    frame = literal_table(elements.sparkSession, _frame(glue, lists, spans), f"{_PLACE}, text string")
+
+    n_bytes = sum(span.n_bytes for span in spans)
+    n_parts = 1 + n_bytes // min(PART_BYTES, REPORT_BYTES.of(elements.sparkSession))
+    lines = punctuated.union(frame).repartitionByRange(n_parts, *place)
+    return lines.sortWithinPartitions(*place).select("text"), n_bytes
+
+
+def _frame(glue: list[str], lists: list[JsonList], spans: list[Row]) -> list[tuple]:
+    """The place and text of every line that is no element: the fixed text and the inner brackets."""
+    lines = [(index, None, None, text) for index, text in enumerate(glue)]
+    for index, source in enumerate(lists):
+        groups = sorted(span.group for span in spans if span.list == index)
+        if groups and source.group is not None:
+            lines += [(index, group, None, "],[" if group > groups[0] else "[") for group in groups]
+            lines.append((index, groups[-1] + 1, None, "]"))
+    return lines
 
 
 def _elements(index: int, source: JsonList) -> DataFrame:

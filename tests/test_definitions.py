@@ -110,6 +110,7 @@ WITH_LARGE_TABLE_PATHS = [
     categories.category_rating_trend,
     words.top_words_by_category,
     words.frequent_word_pairs,
+    baskets.business_baskets,
     watch_sets.watch_set_support,
     watch_sets.watch_set_matches,
     pairs.pair_year_shift,

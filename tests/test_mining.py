@@ -3,14 +3,14 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from starbasket.functions.sets import pair_members
 from starbasket.limits import BASKET_ITEMS, TASK_CELLS
-from starbasket.operators.baskets import basket_lists, qualified
+from starbasket.operators.baskets import qualified
 from starbasket.operators.candidates import chunk_candidates
 from starbasket.operators.itemsets import frequent_itemsets, frequent_sequences
 from starbasket.operators.pairs import PairBuckets, frequent_pairs
@@ -158,12 +158,6 @@ def test_qualifying_is_strict(spark):
     assert {row.basket for row in qualified(edges, 2).collect()} == {"three"}
 
 
-def test_basket_lists_keep_code_point_order_across_runs(spark):
-    items = ["".join(letters) for size in range(5) for letters in combinations(" ,019a～😀", size)]
-    listed = basket_lists(stored(spark, [("u", item) for item in items * 2], "basket string, item string"))
-    assert [tuple(row) for row in listed.collect()] == [("u", ",".join(sorted(items)), len(items))]
-
-
 def test_bad_thresholds_are_rejected(spark):
     edges = edges_of(spark, {"u": {"a"}})
     with pytest.raises(ValueError, match="support"):

@@ -88,7 +88,14 @@ def test_popular_businesses_lie_in_the_partitions_they_name(spark, sample_dir, o
     assert all((row.partition_id, row.n_items) == (row.actual, sizes[row.actual]) for row in rows)
     assert {row.n_partitions for row in rows} == {report["n_partitions"], result.rdd.getNumPartitions()}
     assert report["n_items"] == [sizes[index] for index in range(report["n_partitions"])]
-    assert report["result"] == sorted([row.business_id, row.n_reviews] for row in rows)
+    null_first = sorted(rows, key=lambda row: (row.business_id is not None, row.business_id))
+    assert report["result"] == [[row.business_id, row.n_reviews] for row in null_first]
+
+
+def test_many_businesses_fill_the_chosen_partitions_evenly(spark, tmp_path, out):
+    lines = write_lines(tmp_path / "many.json", [json.dumps({"business_id": f"b{number}"}) for number in range(300)])
+    reports.run_popular_businesses(spark, lines, out, n=0, n_partitions=15)
+    assert all(0 < n <= 40 for n in load(out)["n_items"])
 
 
 @pytest.mark.parametrize(("case", "n_chunks"), [(1, None), (1, 2), (2, 2)])
@@ -118,7 +125,6 @@ def test_rare_businesses_count_towards_qualifying(spark, tmp_path, out):
 def test_an_oversized_report_stays_in_parts_that_spell_the_document(spark, tmp_path, out):
     session = spark.newSession()
     session.conf.set(REPORT_BYTES.key, "100")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     baskets = brute_force.skewed_baskets(0, n_long=0)
     run_itemsets(session, pair_file(tmp_path, baskets), out)
 

@@ -4,13 +4,14 @@ import io
 import random
 from collections import defaultdict
 from contextlib import redirect_stdout
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starbasket.limits import HOT_KEY_ROWS
+from starbasket.operators.baskets import basket_lists
 from starbasket.operators.partitions import balanced_placement
 from starbasket.operators.ranking import with_running_total
 from starbasket.operators.skew import lookup_join, repeating_join
@@ -90,6 +91,14 @@ def test_running_totals_continue_across_ranges(unaided):
     assert sorted(map(tuple, found.select("key", "id", "w", "running", "total").collect())) == sorted(expected)
 
 
+def test_a_hot_basket_is_listed_in_code_point_order_across_its_ranges(unaided):
+    items = ["".join(letters) for size in range(5) for letters in combinations(" ,019a～😀", size)]
+    rows = [*(("hot", item) for item in items * 3), ("cold", "b"), ("cold", "a")]
+    listed = basket_lists(stored(unaided, rows, "basket string, item string"))
+    assert "rangepartitioning" in plan_of(listed)
+    assert rows_of(listed) == [("cold", "a,b", 2), ("hot", ",".join(sorted(items)), len(items))]
+
+
 def assert_balanced(placement: list[tuple], n_partitions: int) -> None:
     partitions = defaultdict(list)
     for _, weight, partition in placement:
