@@ -48,9 +48,7 @@ def default_chunk_count(support: int) -> int:
     return max(1, min(support // MIN_CHUNK_SUPPORT, MAX_DEFAULT_CHUNKS))
 
 
-def chunk_candidates(
-    edges: DataFrame, support: int, n_chunks: int, chunk_key: Column | None = None
-) -> DataFrame:
+def chunk_candidates(edges: DataFrame, support: int, n_chunks: int, chunk_key: Column | None = None) -> DataFrame:
     """The SON candidates: sets that reach, in some chunk, that chunk's share of the support.
 
     A basket's chunk is ``chunk_key`` (by default a hash of ``basket``) modulo ``n_chunks``. Every

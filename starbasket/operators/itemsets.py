@@ -25,10 +25,7 @@ cloudpickle.register_pickle_by_value(growth)
 
 
 def frequent_itemsets(
-    edges: DataFrame,
-    threshold: int | Threshold,
-    scope: Sequence[str] = (),
-    max_size: int | None = None,
+    edges: DataFrame, threshold: int | Threshold, scope: Sequence[str] = (), max_size: int | None = None
 ) -> DataFrame:
     """Every set that meets the threshold: ``items`` in code point order and ``support``.
 

@@ -28,9 +28,7 @@ def top_per_group(rows: DataFrame, keys: Order, order: Order, n: int) -> DataFra
     return rows.withColumn("rank", rank).where(f"rank <= {n}")
 
 
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Order, weight: str = "1"
-) -> DataFrame:
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: Order, weight: str = "1") -> DataFrame:
     """Add ``running``, the weight of a group's rows up to this one, and the group's ``total``.
 
     With the default weight, ``running`` is the rank. The rows are cut into even ranges of the sort

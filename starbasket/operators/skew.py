@@ -18,11 +18,7 @@ SIGHTINGS = 100
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    skewed_like: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
 ) -> DataFrame:
     """Join rows whose keys may be hot to a lookup that has few rows per key.
 

@@ -57,13 +57,7 @@ INTERACTIONS = Feed("interactions", ["user_id", "business_id"], parse_pair_lines
 FEEDS = {feed.table: feed for feed in (REVIEWS, BUSINESSES, INTERACTIONS)}
 
 
-def run_ingest(
-    spark: SparkSession,
-    table: str,
-    input_path: str,
-    output_path: str,
-    strict: bool = False,
-) -> DataFrame:
+def run_ingest(spark: SparkSession, table: str, input_path: str, output_path: str, strict: bool = False) -> DataFrame:
     """Load the new files of a delivery into the table of reviews, businesses or interactions.
 
     Returns every line loaded so far with its ``status``. A strict load takes all new files as one

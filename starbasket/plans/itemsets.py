@@ -41,9 +41,7 @@ def frequent_user_sets(
     return frequent_itemsets(edges, support, max_size=max_size).select(*label_and_size(), "support")
 
 
-def chunk_candidates(
-    spark: SparkSession, data_dir: str, support: int = SUPPORT, n_chunks: int = 2
-) -> DataFrame:
+def chunk_candidates(spark: SparkSession, data_dir: str, support: int = SUPPORT, n_chunks: int = 2) -> DataFrame:
     """List the business sets that are frequent in some chunk of the users, with their true support.
 
     The last character of a user's id picks the chunk, so that anyone can retrace the result.
@@ -60,9 +58,7 @@ def closed_itemsets(spark: SparkSession, data_dir: str, support: int = SUPPORT)
     return closed.select(*label_and_size(), "support", "is_maximal")
 
 
-def top_itemsets(
-    spark: SparkSession, data_dir: str, sizes: Sequence[int] = (2, 3, 4), n: int = TOP_N
-) -> DataFrame:
+def top_itemsets(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (2, 3, 4), n: int = TOP_N) -> DataFrame:
     """List the n most shared business sets of each size, with no threshold to guess."""
     label, size = label_and_size()
     return most_shared_sets(_user_edges(spark, data_dir), sizes, n).select(size, "rank", label, "support")

@@ -44,9 +44,7 @@ def user_groups(spark: SparkSession, data_dir: str, support: int = SUPPORT) -> D
     )
 
 
-def qualified_core(
-    spark: SparkSession, data_dir: str, k: int = QUALIFIED_ABOVE, support: int = SUPPORT
-) -> DataFrame:
+def qualified_core(spark: SparkSession, data_dir: str, k: int = QUALIFIED_ABOVE, support: int = SUPPORT) -> DataFrame:
     """Keep the user-business pairs among which every user is qualified and every business frequent."""
     core = dense_core(basket_edges(read_table(spark, data_dir, "reviews")), k + 1, support)
     return core.selectExpr(

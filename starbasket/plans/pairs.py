@@ -33,11 +33,7 @@ def frequent_user_pairs(spark: SparkSession, data_dir: str, support: int = SUPPO
 
 
 def hash_filtered_pairs(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    support: int = SUPPORT,
-    n_buckets: int = 2**20,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, support: int = SUPPORT, n_buckets: int = 2**20
 ) -> DataFrame:
     """Find the frequent business pairs behind a bucket filter, and report how many buckets pass it.
 
@@ -65,9 +61,7 @@ def candidate_triples(spark: SparkSession, data_dir: str, support: int = SUPPORT
     )
 
 
-def pair_year_shift(
-    spark: SparkSession, data_dir: str, year: int = YEAR, support: int = SUPPORT
-) -> DataFrame:
+def pair_year_shift(spark: SparkSession, data_dir: str, year: int = YEAR, support: int = SUPPORT) -> DataFrame:
     """Show which co-reviewed business pairs emerge, last or fade from the year before to a year."""
     parts = F.array_compact(F.array(F.when(mentions_year(year - 1), 0), F.when(mentions_year(year), 1)))
     dated = read_table(spark, data_dir, "reviews").withColumn("part", F.explode(parts))

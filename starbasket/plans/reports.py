@@ -105,11 +105,7 @@ def top_categories_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def run_popular_businesses(
-    spark: SparkSession,
-    review_path: str,
-    output_path: str,
-    n: int = POPULAR_ABOVE,
-    n_partitions: int | None = None,
+    spark: SparkSession, review_path: str, output_path: str, n: int = POPULAR_ABOVE, n_partitions: int | None = None
 ) -> JobResult:
     """Report the businesses with more than n reviews, and how many lie in each partition.
 

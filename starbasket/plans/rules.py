@@ -24,11 +24,7 @@ def association_rules(
 
 
 def rule_recommendations(
-    spark: SparkSession,
-    data_dir: str,
-    support: int = SUPPORT,
-    min_confidence: float = MIN_CONFIDENCE,
-    n: int = TOP_N,
+    spark: SparkSession, data_dir: str, support: int = SUPPORT, min_confidence: float = MIN_CONFIDENCE, n: int = TOP_N
 ) -> DataFrame:
     """Offer each user the n new businesses that the most confident rules lead to from their basket."""
     edges = materialize(basket_edges(read_table(spark, data_dir, "interactions")))

@@ -32,9 +32,7 @@ TARGETS = {
 }
 
 
-def run_upsert(
-    spark: SparkSession, table: str, stored_path: str, input_path: str, output_path: str
-) -> DataFrame:
+def run_upsert(spark: SparkSession, table: str, stored_path: str, input_path: str, output_path: str) -> DataFrame:
     """Merge a JSON Lines delivery into the reviews or the businesses; the last line of a key wins.
 
     Returns the merged table with the ``action`` that this merge took on each row.

@@ -60,9 +60,7 @@ def top_words_by_category(spark: SparkSession, data_dir: str, n: int = TOP_N) ->
     return top_per_group(counts, ["category"], most_used_first(), n).select("category", "rank", "word", "n")
 
 
-def frequent_word_pairs(
-    spark: SparkSession, data_dir: str, support: int = SUPPORT, per_mille: int = 1
-) -> DataFrame:
+def frequent_word_pairs(spark: SparkSession, data_dir: str, support: int = SUPPORT, per_mille: int = 1) -> DataFrame:
     """Find the pairs of words that share enough reviews, both in number and per thousand reviews.
 
     Because the threshold grows with the reviews, the frequent words stay few however many there are.

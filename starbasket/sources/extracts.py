@@ -19,9 +19,7 @@ CSV_OPTIONS = {
 }
 
 
-def read_extract(
-    spark: SparkSession, folders: str | list[str], partitioned_by: str | None = None
-) -> DataFrame:
+def read_extract(spark: SparkSession, folders: str | list[str], partitioned_by: str | None = None) -> DataFrame:
     """The pairs in extract folders. Extracts hold no nulls, so an empty field is an empty id."""
     schema = SCHEMAS["interactions"] + (f", {partitioned_by} string" if partitioned_by else "")
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folders).fillna("")

@@ -100,9 +100,7 @@ class Store:
         self._tables[name] = {"folders": [*earlier, folder]}
         return f"{self.root}/{folder}"
 
-    def _write(
-        self, name: str, rows: DataFrame, keep_earlier: bool, keys: Sequence[str] = ()
-    ) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, keep_earlier: bool, keys: Sequence[str] = ()) -> DataFrame:
         folder = self.new_folder(name, keep_earlier)
         self._tables[name].update(schema=rows.schema.jsonValue(), keys=list(keys))
         rows.write.parquet(folder)

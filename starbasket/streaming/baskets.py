@@ -22,10 +22,7 @@ def _new_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_qualified_baskets(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    k: int = QUALIFIED_ABOVE,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = QUALIFIED_ABOVE
 ) -> DataFrame:
     """Keep the ``baskets`` of the users with more than k distinct businesses current."""
     store = open_store(spark, output_dir)
@@ -40,10 +37,7 @@ def stream_qualified_baskets(
 
 
 def stream_frequent_pairs(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    support: int = SUPPORT,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, support: int = SUPPORT
 ) -> DataFrame:
     """Keep the table of frequent business ``pairs`` current.
 

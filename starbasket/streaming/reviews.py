@@ -37,11 +37,7 @@ def _contenders(earlier_top: DataFrame, changed: DataFrame, key: str) -> DataFra
 
 
 def stream_review_summary(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    year: int = YEAR,
-    n_users: int = TOP_N,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = YEAR, n_users: int = TOP_N
 ) -> DataFrame:
     """Keep the ``summary`` of review count, count in a year, distinct users and top users current.
 
@@ -80,12 +76,7 @@ def stream_review_summary(
     return store.read("summary") if "summary" in store else count_sections(spark, ReviewCounts())
 
 
-def stream_top_words(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    n: int = TOP_N,
-) -> DataFrame:
+def stream_top_words(spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = TOP_N) -> DataFrame:
     """Keep the table of ``word_counts`` and the list of ``top_words`` current."""
     reviews = on_all_cores(stream_table(spark, data_dir, "reviews"), table_path(data_dir, "reviews"))
     store = open_store(spark, output_dir)
@@ -102,9 +93,7 @@ def stream_top_words(
     return top_words()
 
 
-def stream_monthly_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_monthly_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each business's ``months`` right: a copy counts once and a late review corrects its month."""
     keys = ["business_id", "month"]
     reviews = stream_table(spark, data_dir, "reviews").select(
@@ -120,9 +109,7 @@ def stream_monthly_reviews(
     return store.read("months", if_absent=months.schema)
 
 
-def stream_category_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_category_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the ``ratings`` of every category current against a fixed business listing.
 
     Each batch is totalled per business before it meets the listing, which a stream-to-table join
