@@ -1,7 +1,7 @@
-"""Baskets as *edges*: one distinct, non-null row of ``basket`` and ``item`` per membership.
+"""Baskets as *edges*: one non-null row of ``basket`` and ``item`` per membership.
 
 All mining operators take edges rather than arrays, so a basket of any length is spread over the
-cluster like any other rows.
+cluster like any other rows. Edges must be distinct unless an operator says that they may repeat.
 """
 
 from collections.abc import Sequence

@@ -54,7 +54,7 @@ def chunk_candidates(edges: DataFrame, support: int, n_chunks: int, chunk_key: C
     A basket's chunk is ``chunk_key`` (by default a hash of ``basket``) modulo ``n_chunks``. Every
     frequent set is a candidate. Each row has ``items``, ``n_chunks`` where the set passes, and its
     exact ``support`` over all baskets. SON needs a second pass for that; here the chunks are counted
-    side by side, so one pass gives both.
+    side by side, so one pass gives both. The edges may repeat.
     """
     require_at_least(1, support=support, n_chunks=n_chunks)
     if n_chunks == 1:

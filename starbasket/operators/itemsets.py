@@ -29,7 +29,8 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every set that meets the threshold: ``items`` in code point order and ``support``.
 
-    Each value of the non-null ``scope`` columns is mined by itself, all in the same stages.
+    The edges may repeat. Each value of the non-null ``scope`` columns is mined by itself, all in
+    the same stages.
     """
     if max_size is not None:
         require_at_least(1, max_size=max_size)

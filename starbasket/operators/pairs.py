@@ -21,7 +21,10 @@ cloudpickle.register_pickle_by_value(pair_matrix)
 
 
 def frequent_pairs(edges: DataFrame, threshold: int | Threshold) -> DataFrame:
-    """Every pair that meets the threshold: its rarer member ``anchor``, ``item`` and ``support``."""
+    """Every pair that meets the threshold: ``anchor``, ``item`` and ``support``.
+
+    The edges may repeat. The anchor is the member with fewer of them, so all pairs follow one order.
+    """
     return Projection(edges, Threshold.of(threshold)).pairs()
 
 

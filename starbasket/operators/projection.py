@@ -30,7 +30,7 @@ MAX_SET_ASIDE = 64
 
 
 class Projection:
-    """The edges projected on each frequent item, separately for each value of the ``scope`` columns."""
+    """Edges, which may repeat, projected on each frequent item within each value of the ``scope`` columns."""
 
     def __init__(self, edges: DataFrame, threshold: Threshold, scope: Sequence[str] = ()):
         self.threshold = threshold
@@ -97,7 +97,11 @@ class Projection:
         return rows.groupBy(*keys).agg(*self.threshold.counts()).where(self.threshold.is_met())
 
     def _segments(self, edges: DataFrame) -> DataFrame:
-        """The frequent items of each basket in order, as one array or, if it is long, as several."""
+        """The frequent items of each basket in order, as one array or, if it is long, as several.
+
+        Repeated edges merge here, which spares them a shuffle of their own. Until then they inflate the
+        counts, but that only lets a few rare items through: every reported count is taken afterwards.
+        """
         frequent = self._frequent(edges, self._by_item).select(*self._by_item, "support")
         members = reusable(lookup_join(edges, frequent, self._by_item))
         long_baskets = (
@@ -114,7 +118,7 @@ class Projection:
                 f"struct({'step' if self.timed else 'support'} AS place, item) AS member",
             )
             .groupBy(*self._by_basket, "n_segments", "segment")
-            .agg(F.expr("sort_array(collect_list(member)) AS members"))
+            .agg(F.expr("sort_array(collect_set(member)) AS members"))
         )
 
     def _with_equals_merged(self, segments: DataFrame) -> DataFrame:
@@ -146,7 +150,7 @@ class Projection:
         """Each head meets each segment of its basket, and different segments lie in different tasks."""
         return (
             heads.selectExpr("*", "explode(sequence(0, n_segments - 1)) AS segment")
-            .join(self._long.hint("shuffle_hash"), [*self._by_basket, "segment"])
+            .join(self._long.hint("merge"), [*self._by_basket, "segment"])
             .selectExpr(*self._by_basket, "anchor", f"filter(members, member -> {self._follows}) AS tail")
         )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starbasket.functions.fields import year_text
 from starbasket.functions.sets import label_and_size
 from starbasket.limits import require_at_least
-from starbasket.operators.baskets import basket_edges, sizes_in_both_cases
+from starbasket.operators.baskets import memberships, sizes_in_both_cases
 from starbasket.operators.itemsets import frequent_itemsets
 from starbasket.operators.listings import business_categories
 from starbasket.operators.skew import lookup_join
@@ -100,6 +100,6 @@ def sampled_itemsets(
         raise ValueError(f"fraction must be above 0 and at most 1, got {fraction}")
     lot = F.xxhash64(F.lit(seed), "user_id") / 2.0**64 + 0.5
     sample = read_table(spark, data_dir, "reviews").where(lot <= fraction)
-    itemsets = frequent_itemsets(basket_edges(sample), math.ceil(support * fraction))
+    itemsets = frequent_itemsets(memberships(sample), math.ceil(support * fraction))
     estimate = F.round(F.col("support") / fraction).cast("bigint")
     return itemsets.select(*label_and_size(), estimate.alias("support_estimate"))

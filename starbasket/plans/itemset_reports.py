@@ -11,6 +11,7 @@ from starbasket.operators.baskets import (
     BUSINESSES_PER_USER,
     USERS_PER_BUSINESS,
     basket_edges,
+    memberships,
     qualified,
     require_case,
 )
@@ -35,7 +36,7 @@ def run_itemsets(
     require_case(case)
     require_at_least(1, support=support)
     started = time.monotonic()
-    edges = basket_edges(read_extract_or_delivery(spark, input_path), case)
+    edges = memberships(read_extract_or_delivery(spark, input_path), case)
     return _mine_and_report(edges, output_path, support, n_chunks, started)
 
 

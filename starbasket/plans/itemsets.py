@@ -25,11 +25,15 @@ def _user_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_edges(read_table(spark, data_dir, "interactions"))
 
 
+def _user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return memberships(read_table(spark, data_dir, "interactions"))
+
+
 def frequent_business_sets(
     spark: SparkSession, data_dir: str, support: int = SUPPORT, max_size: int | None = None
 ) -> DataFrame:
     """Mine the stored pairs for the sets of businesses that many users share."""
-    itemsets = frequent_itemsets(_user_edges(spark, data_dir), support, max_size=max_size)
+    itemsets = frequent_itemsets(_user_rows(spark, data_dir), support, max_size=max_size)
     return itemsets.select(*label_and_size(), "support")
 
 
@@ -37,7 +41,7 @@ def frequent_user_sets(
     spark: SparkSession, data_dir: str, support: int = SUPPORT, max_size: int | None = None
 ) -> DataFrame:
     """Mine the stored pairs for the sets of users that many businesses share."""
-    edges = basket_edges(read_table(spark, data_dir, "interactions"), USERS_PER_BUSINESS)
+    edges = memberships(read_table(spark, data_dir, "interactions"), USERS_PER_BUSINESS)
     return frequent_itemsets(edges, support, max_size=max_size).select(*label_and_size(), "support")
 
 
@@ -47,14 +51,14 @@ def chunk_candidates(spark: SparkSession, data_dir: str, support: int = SUPPORT,
     The last character of a user's id picks the chunk, so that anyone can retrace the result.
     """
     chunk_key = F.expr("ascii(right(basket, 1))")
-    found = candidates.chunk_candidates(_user_edges(spark, data_dir), support, n_chunks, chunk_key)
+    found = candidates.chunk_candidates(_user_rows(spark, data_dir), support, n_chunks, chunk_key)
     is_frequent = (F.col("support") >= support).alias("is_frequent")
     return found.select(*label_and_size(), "n_chunks", "support", is_frequent)
 
 
 def closed_itemsets(spark: SparkSession, data_dir: str, support: int = SUPPORT) -> DataFrame:
     """Condense the frequent business sets to the closed ones, and flag the maximal ones."""
-    closed = closed_sets(frequent_itemsets(_user_edges(spark, data_dir), support))
+    closed = closed_sets(frequent_itemsets(_user_rows(spark, data_dir), support))
     return closed.select(*label_and_size(), "support", "is_maximal")
 
 

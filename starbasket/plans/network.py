@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starbasket.operators.baskets import USERS_PER_BUSINESS, basket_edges, with_frequent_items
+from starbasket.operators.baskets import USERS_PER_BUSINESS, basket_edges, memberships, with_frequent_items
 from starbasket.operators.graph import connected_components, dense_core
 from starbasket.operators.pairs import frequent_pairs
 from starbasket.operators.similarity import nearest_items, similar_baskets
@@ -35,7 +35,7 @@ def similar_users(
 
 def user_groups(spark: SparkSession, data_dir: str, support: int = SUPPORT) -> DataFrame:
     """Group the users who are chained together by many shared businesses, such as review rings."""
-    edges = basket_edges(read_table(spark, data_dir, "reviews"), USERS_PER_BUSINESS)
+    edges = memberships(read_table(spark, data_dir, "reviews"), USERS_PER_BUSINESS)
     links = materialize(frequent_pairs(edges, support))
     members = with_group_size(connected_components(links, "anchor", "item"), ["component"], "group_size")
     degrees = links.selectExpr("explode(array(anchor, item)) AS node").groupBy("node").count()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starbasket.functions.fields import mentions_year
 from starbasket.functions.sets import pair_members
-from starbasket.operators.baskets import USERS_PER_BUSINESS, basket_edges, with_frequent_items
+from starbasket.operators.baskets import USERS_PER_BUSINESS, basket_edges, memberships, with_frequent_items
 from starbasket.operators.candidates import next_candidates
 from starbasket.operators.pairs import PairBuckets, frequent_pairs
 from starbasket.operators.threshold import Threshold
@@ -22,13 +22,13 @@ log = logging.getLogger(__name__)
 
 def frequent_business_pairs(spark: SparkSession, data_dir: str, support: int = SUPPORT) -> DataFrame:
     """Find the pairs of businesses that many of the same users reviewed."""
-    edges = basket_edges(read_table(spark, data_dir, "reviews"))
+    edges = memberships(read_table(spark, data_dir, "reviews"))
     return frequent_pairs(edges, support).select(*pair_members(), "support")
 
 
 def frequent_user_pairs(spark: SparkSession, data_dir: str, support: int = SUPPORT) -> DataFrame:
     """Find the pairs of users who reviewed many of the same businesses, the busiest ones included."""
-    edges = basket_edges(read_table(spark, data_dir, "reviews"), USERS_PER_BUSINESS)
+    edges = memberships(read_table(spark, data_dir, "reviews"), USERS_PER_BUSINESS)
     return frequent_pairs(edges, support).select(*pair_members("user_a", "user_b"), "support")
 
 
@@ -53,7 +53,7 @@ def hash_filtered_pairs(
 
 def candidate_triples(spark: SparkSession, data_dir: str, support: int = SUPPORT) -> DataFrame:
     """List the business triples whose three pairs are all frequent, with the least of their supports."""
-    pairs = frequent_pairs(basket_edges(read_table(spark, data_dir, "interactions")), support)
+    pairs = frequent_pairs(memberships(read_table(spark, data_dir, "interactions")), support)
     level = materialize(pairs.selectExpr("array(anchor, item) AS items", "support"))
     triples = next_candidates(level, 2).withColumn("items", F.sort_array("items"))
     return triples.selectExpr(
@@ -65,7 +65,7 @@ def pair_year_shift(spark: SparkSession, data_dir: str, year: int = YEAR, suppor
     """Show which co-reviewed business pairs emerge, last or fade from the year before to a year."""
     parts = F.array_compact(F.array(F.when(mentions_year(year - 1), 0), F.when(mentions_year(year), 1)))
     dated = read_table(spark, data_dir, "reviews").withColumn("part", F.explode(parts))
-    pairs = frequent_pairs(basket_edges(dated, keep=["part"]), Threshold.in_any_part(support, support))
+    pairs = frequent_pairs(memberships(dated, keep=["part"]), Threshold.in_any_part(support, support))
     earlier, later = F.col("supports")[0], F.col("supports")[1]
     trend = F.when(later < support, "fading").when(earlier < support, "emerging").otherwise("lasting")
     return pairs.select(

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbasket.operators.baskets import basket_count, basket_edges
+from starbasket.operators.baskets import basket_count, basket_edges, memberships
 from starbasket.operators.itemsets import frequent_itemsets
 from starbasket.operators.ranking import top_per_group
 from starbasket.operators.rules import confident_rules, offers, with_lift
 from starbasket.plans.defaults import MIN_CONFIDENCE, SUPPORT, TOP_N
-from starbasket.sources.scratch import materialize, reusable
+from starbasket.sources.scratch import materialize
 from starbasket.sources.tables import read_table
 
 
@@ -16,7 +16,7 @@ def association_rules(
     spark: SparkSession, data_dir: str, support: int = SUPPORT, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """Derive the rules "users of these businesses also use that one", with confidence and lift."""
-    edges = reusable(basket_edges(read_table(spark, data_dir, "interactions")))
+    edges = memberships(read_table(spark, data_dir, "interactions"))
     itemsets = materialize(frequent_itemsets(edges, support))
     rules = with_lift(confident_rules(itemsets, min_confidence), itemsets, basket_count(edges).scalar())
     antecedent = F.array_join("antecedent", ",").alias("antecedent")

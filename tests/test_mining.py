@@ -56,6 +56,15 @@ def test_support_is_inclusive_and_items_sort_as_text(spark):
     assert by_items(frequent_itemsets(edges, 26)) == {}
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_repeated_edges_change_nothing(request, session):
+    baskets = skewed_baskets(8) | {"loyal": {"rare", "90", "hot"}}
+    rows = [(basket, item) for basket, items in baskets.items() for item in items]
+    rows += rows[::2] + [("loyal", "rare"), ("loyal", "90")] * 600
+    edges = stored(request.getfixturevalue(session), rows, "basket string, item string")
+    assert by_items(frequent_itemsets(edges, 5)) == brute_force.frequent(baskets, 5)
+
+
 def test_equal_baskets_are_mined_once_with_their_weight(strained):
     baskets = skewed_baskets(6, n_long=1) | {f"copy{number}": {"90", "91", "92", "hot"} for number in range(200)}
     edges = edges_of(strained, baskets)
