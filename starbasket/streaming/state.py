@@ -1,0 +1,39 @@
+"""What stream jobs carry from batch to batch: the rows they have seen, and running totals."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starbasket.sources.scratch import materialize
+from starbasket.sources.store import Store
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key, however late its copies come.
+
+    Spark's streaming deduplication sends every copy of a key to one task without combining them
+    first, so the copies within each task's own input are removed ahead of it.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(keys))
+
+
+def add_to_totals(store: Store, name: str, added: DataFrame, key: str) -> DataFrame:
+    """Add one row of totals per key to a table of the store; return the rows that changed.
+
+    The key may be null. Only the rows of the added keys are shuffled and written.
+    """
+    if name in store:
+        added = materialize(added)
+        earlier = store.read(name)
+        earlier = earlier.join(added, earlier[key].eqNullSafe(added[key]), "left_semi")
+        sums = [F.sum(column).alias(column) for column in added.columns if column != key]
+        added = added.unionByName(earlier).groupBy(key).agg(*sums)
+    return store.upsert(name, added, [key])
