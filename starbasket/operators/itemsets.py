@@ -2,7 +2,7 @@
 
 Spark splits the problem into one subproblem per frequent item (see ``projection``). A subproblem
 within the cell limit is finished by a task. A larger one is a mining problem of its own, and Spark
-splits it again in the same way, so no task ever holds more than the limit allows.
+splits it again in the same way, so what a task holds in memory does not grow with the data.
 """
 
 import math
@@ -18,7 +18,7 @@ from starbasket.operators import growth
 from starbasket.operators.projection import Projection
 from starbasket.operators.skew import lookup_join
 from starbasket.operators.threshold import Threshold
-from starbasket.sources.scratch import measure
+from starbasket.sources.scratch import materialize, measure
 
 # Sent along with the tasks, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(growth)
@@ -73,7 +73,7 @@ def _split_by_load(tails: DataFrame, keys: list[str], n_cells: int) -> tuple[Dat
     too_large, found = measure(loads.where(f"n_cells > {limit}").select(*keys), n=F.count("*"))
     if not found["n"]:
         return tails, None
-    return lookup_join(tails, too_large, keys, "left_anti"), lookup_join(tails, too_large, keys)
+    return lookup_join(tails, too_large, keys, "left_anti"), materialize(lookup_join(tails, too_large, keys))
 
 
 def _finish_in_tasks(

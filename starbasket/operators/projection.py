@@ -131,11 +131,11 @@ class Projection:
         )
 
     def _tails_of_short(self, baskets: DataFrame) -> DataFrame:
-        tail = "slice(members, position + 2, size(members))"
-        if self.timed:
-            tail = f"filter({tail}, member -> {self._follows})"
+        # In time, the tail starts after the last member that shares the head's step.
+        last_tied = "size(members) - int(array_position(reverse(members.place), head.place))"
+        tail = f"slice(members, {last_tied if self.timed else 'position'} + 2, size(members)) AS tail"
         heads = baskets.selectExpr("*", "posexplode(slice(members, 1, size(members) - 1)) AS (position, head)")
-        return heads.selectExpr(*self._by_basket, "head.item AS anchor", f"{tail} AS tail")
+        return heads.selectExpr(*self._by_basket, "head.item AS anchor", tail)
 
     def _long_heads(self) -> DataFrame:
         heads = self._long.selectExpr(*self._by_basket, "n_segments", "explode(members) AS head")

@@ -26,7 +26,6 @@ from starbasket.sources.records import (
     read_records,
     review_fields,
 )
-from starbasket.sources.scratch import materialize
 from starbasket.sources.tables import literal_rows, literal_table, table_path
 
 
@@ -91,11 +90,10 @@ def run_top_categories(
     )
     listing, bad_listings = read_records(spark, business_path, business_fields("business_id", "categories"))
     ratings = add_up(per_listed_category(totals.where("n_ratings > 0"), listing), ["category"])
-    top = top_rows(ratings, best_rated_first(), n)
-    top = materialize(top.select("rank", "category", "n_ratings", "avg_stars"))
-    result = [[row.category, row.avg_stars] for row in sorted(top.collect())]
-    write_report(spark, output_path, {"result": result})
-    return JobResult(top, bad_reviews + bad_listings)
+    top = top_rows(ratings, best_rated_first(), n).select("rank", "category", "n_ratings", "avg_stars")
+    rows = sorted(top.collect())
+    write_report(spark, output_path, {"result": [[row.category, row.avg_stars] for row in rows]})
+    return JobResult(literal_table(spark, rows, top.schema.toDDL()), bad_reviews + bad_listings)
 
 
 def top_categories_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

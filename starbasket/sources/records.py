@@ -22,7 +22,7 @@ REVIEW_FIELDS = {
 }
 BUSINESS_FIELDS = {"business_id": "string", "categories": "string", "state": "string"}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _END = "_end_of_line"
 
 
@@ -47,12 +47,13 @@ def with_raw_record(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     with a marker. The marker comes second only if the line holds exactly one value.
     """
     declared = ", ".join(f"`{name}`: variant" for name in fields)
-    framed = F.concat(F.lit("["), "line", F.lit(f',{{"{_END}":true}}]'))
-    values = F.from_json(framed, f"array<struct<{declared}, {_END}: boolean>>", _STRICT_JSON)
+    framed = F.concat(F.lit('{"found":['), "line", F.lit(f',{{"{_END}":true}}]}}'))
+    parsed = F.from_json(framed, f"found array<struct<{declared}, {_END}: variant>>, broken string", _STRICT_JSON)
+    is_one_value = f"_parsed.broken IS NULL AND get(_parsed.found, 1).{_END} IS NOT NULL"
     return (
-        lines.withColumn("_values", _computed_once(values))
-        .withColumn("record", F.expr(f"if(get(_values, 1).{_END}, _values[0], NULL)"))
-        .drop("_values")
+        lines.withColumn("_parsed", _computed_once(parsed))
+        .withColumn("record", F.expr(f"if({is_one_value}, _parsed.found[0], NULL)"))
+        .drop("_parsed")
     )
 
 

@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from starbasket.sources.files import Location
 
-# An upserted table is rewritten as one folder when its changes have piled up in this many.
-MAX_LAYERS = 16
+# This many folders of appended or upserted rows are merged into one, as many merged ones likewise, and so
+# on. A table that grows forever thus stays in few folders, and each row is rewritten only a few times.
+FOLDERS_PER_MERGE = 16
 
 
 class Store:
@@ -64,16 +65,17 @@ class Store:
         if name not in self and if_absent is not None:
             return self.spark.createDataFrame([], if_absent).limit(0)
         rows = self._scan(name, self.folders(name))
-        keys = self._tables[name].get("keys")
-        if keys and len(self.folders(name)) > 1:
-            values = F.struct(*(column for column in rows.columns if column not in keys))
-            newest = rows.groupBy(*keys).agg(F.max_by(values, F.zeroifnull("_version")).alias("newest"))
-            rows = newest.select(*keys, "newest.*").select(*rows.columns)
         return rows.drop(*(column for column in rows.columns if column.startswith("_")))
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*folders)
+        """The rows in some folders of a table; in an upserted table, the newest row of each key."""
+        table = self._tables[name]
+        rows = self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*folders)
+        if not table["keys"] or len(folders) == 1:
+            return rows
+        values = F.struct(*(column for column in rows.columns if column not in table["keys"]))
+        newest = rows.groupBy(*table["keys"]).agg(F.max_by(values, F.zeroifnull("_version")).alias("newest"))
+        return newest.select(*table["keys"], "newest.*").select(*rows.columns)
 
     @contextmanager
     def publishing(self, **facts: Any) -> Iterator[None]:
@@ -95,28 +97,36 @@ class Store:
 
     def new_folder(self, name: str, keep_earlier: bool = False) -> str:
         """A path for the next content of a table, which the caller writes in any format."""
-        earlier = self._tables[name]["folders"] if keep_earlier and name in self else []
+        if not keep_earlier or name not in self:
+            self._tables[name] = {"folders": [], "n_additions": 0}
         folder = f"{name}/{self.version:010d}-{uuid.uuid4().hex[:8]}"
-        self._tables[name] = {"folders": [*earlier, folder]}
+        self._tables[name]["folders"].append(folder)
         return f"{self.root}/{folder}"
 
-    def _write(self, name: str, rows: DataFrame, keep_earlier: bool, keys: Sequence[str] = ()) -> DataFrame:
-        folder = self.new_folder(name, keep_earlier)
-        self._tables[name].update(schema=rows.schema.jsonValue(), keys=list(keys))
-        rows.write.parquet(folder)
-        return self._scan(name, [folder])
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table. Like the other writes, returns the rows as written."""
         return self._write(name, rows, keep_earlier=False)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._write(name, rows, keep_earlier=True)
+        return self._add(name, rows)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert or replace one row per key. Only the changed rows are written."""
-        stamp = {"_version": F.lit(self.version)}
-        written = self._write(name, rows.withColumns(stamp), keep_earlier=True, keys=keys)
-        if len(self.folders(name)) >= MAX_LAYERS:
-            self._write(name, self.read(name).withColumns(stamp), keep_earlier=False, keys=keys)
-        return written.drop("_version")
+        return self._add(name, rows.withColumn("_version", F.lit(self.version)), keys).drop("_version")
+
+    def _add(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        written = self._write(name, rows, keep_earlier=True, keys=keys)
+        table = self._tables[name]
+        count = table["n_additions"] = table["n_additions"] + 1
+        while count % FOLDERS_PER_MERGE == 0:
+            merged = self._scan(name, self.folders(name)[-FOLDERS_PER_MERGE:])
+            del table["folders"][-FOLDERS_PER_MERGE:]
+            self._write(name, merged, keep_earlier=True, keys=keys)
+            count //= FOLDERS_PER_MERGE
+        return written
+
+    def _write(self, name: str, rows: DataFrame, keep_earlier: bool, keys: Sequence[str] = ()) -> DataFrame:
+        folder = self.new_folder(name, keep_earlier)
+        self._tables[name].update(schema=rows.schema.jsonValue(), keys=list(keys))
+        rows.write.parquet(folder)
+        return self._scan(name, [folder])

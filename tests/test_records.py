@@ -1,6 +1,8 @@
 """Parsing of raw lines and fields. The broken lines are made up for the tests."""
 
 import datetime
+import json
+import random
 
 from starbasket.functions.fields import calendar_day, category_list, mentions_year, year_number
 from starbasket.functions.text import words
@@ -52,6 +54,26 @@ def test_a_record_is_exactly_one_json_object_with_typed_fields(spark):
     assert {row.line: (row.is_record, row.text, row.stars) for row in parsed.collect()} == JSON_LINES
 
 
+def test_randomly_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
+    draw = random.Random(0)
+    intact = ['{"stars": 3, "text": "q\\"\\n"}', '{"text":["a",{"b":1}],"stars":1e2}', '{"x":{"text":"n"},"text":""}']
+
+    def damaged(line: str) -> str:
+        at = draw.randrange(len(line) + 1)
+        return line[:at] + draw.choice(["", *'{}[]",:\\ \t0-.en/']) + line[at + draw.randrange(2) :]
+
+    def strictly(line: str) -> tuple:
+        try:
+            text, stars = map(json.loads(line).get, ("text", "stars"))
+        except (ValueError, AttributeError):
+            return NO_RECORD
+        return True, text if type(text) is str else None, stars if type(stars) in (int, float) else None
+
+    lines = {damaged(damaged(draw.choice(intact))) for _ in range(10_000)}
+    parsed = parse_json_lines(literal_table(spark, zip(lines), "line string"), {"text": "string", "stars": "double"})
+    assert [row for row in parsed.collect() if (row.is_record, row.text, row.stars) != strictly(row.line)] == []
+
+
 def test_pair_lines_are_split_as_they_stand(spark):
     parsed = parse_pair_lines(literal_table(spark, [(line,) for line in PAIR_LINES], "line string"))
     assert {row.line: (row.status, row.user_id, row.business_id) for row in parsed.collect()} == PAIR_LINES

@@ -1,5 +1,6 @@
 """Publishing is all or nothing, and intermediate tables go to the shared folder."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -25,16 +26,19 @@ def test_a_failed_block_publishes_none_of_its_tables(spark, out):
     assert spark.read.parquet(*store.unused_folders()).count() == 5
 
 
-def test_upserts_replace_rows_by_key_before_and_after_compaction(spark, out, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_LAYERS", 3)
-    expected = {}
-    for step, keys in enumerate([["a", None], ["b"], ["a"], [None, "c"]]):
+def test_appended_and_upserted_tables_stay_right_as_their_folders_are_merged(spark, out, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
+    written = []
+    for step, keys in enumerate([["a", None], ["b"], ["a"], [None, "c"], ["b"]], 1):
+        rows = [(key, step) for key in keys]
+        written += rows
         store = Store(spark, out)
         with store.publishing():
-            store.upsert("t", literal_table(spark, [(key, step) for key in keys], "key string, n int"), ["key"])
-        expected |= dict.fromkeys(keys, step)
-        assert sorted(rows_of(store.read("t")), key=repr) == sorted(expected.items(), key=repr)
-        assert len(store.folders("t")) < 3
+            store.append("log", literal_table(spark, rows, "key string, n int"))
+            store.upsert("latest", literal_table(spark, rows, "key string, n int"), ["key"])
+        assert Counter(rows_of(store.read("log"))) == Counter(written)
+        assert Counter(rows_of(store.read("latest"))) == Counter(dict(written).items())
+        assert len(store.folders("log")) == len(store.folders("latest")) == step.bit_count()
 
 
 def test_the_second_of_two_writers_fails_instead_of_undoing_the_first(spark, out):
