@@ -1,3 +1,7 @@
-"""Review analytics and exact frequent-itemset mining on Spark DataFrames."""
+"""Review analytics and exact frequent-itemset mining on Spark DataFrames.
+
+The jobs are in ``plans`` (batch), ``streaming`` and ``models``. They are composed of ``operators``,
+``functions`` and ``sources``. ``python -m starbasket --help`` lists them.
+"""
 
 __version__ = "0.1.0"

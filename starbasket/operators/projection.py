@@ -18,35 +18,33 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbasket.limits import BASKET_ITEMS
 from starbasket.operators.ranking import top_per_group
+from starbasket.operators.segments import basket_keys, pack_segments
 from starbasket.operators.skew import lookup_join
 from starbasket.operators.threshold import Threshold
 from starbasket.sources.scratch import materialize, measure, reusable
-from starbasket.sources.sizes import reads_little
 
 # Every basket set aside costs one lookup per partner. Further long ones are read by segment.
 MAX_SET_ASIDE = 64
 
 
 class Projection:
-    """Edges, which may repeat, projected on each frequent item within each value of the ``scope`` columns."""
+    """Edges, which may repeat, projected on each frequent item within each value of the ``scope`` columns.
+
+    Creating it packs and stores the baskets. ``items`` then holds the frequent items with their counts.
+    """
 
     def __init__(self, edges: DataFrame, threshold: Threshold, scope: Sequence[str] = ()):
         self.threshold = threshold
         self.timed = "step" in edges.columns
-        self._by_item = [*scope, "item"]
         self._by_anchor = [*scope, "anchor"]
-        self._by_part = [*scope, *threshold.part_columns]
-        self._by_basket = [*self._by_part, "basket", "weight"]
+        self._by_basket = basket_keys(threshold, scope)
         # Whether `member` may follow `head`. Among sets the item breaks ties; in time nothing does.
         self._follows = "member.place > head.place" if self.timed else "member > head"
 
-        edges = reusable(edges)
-        segments = self._segments(edges if "weight" in edges.columns else edges.selectExpr("*", "1L AS weight"))
         cells = "n_segments * size(members) * size(members) DIV 2"
         segments, found = measure(
-            segments if reads_little(edges) else self._with_equals_merged(segments),
+            pack_segments(edges, threshold, scope),
             short_cells=F.expr(f"coalesce(sum(if(n_segments = 1, {cells}, 0)), 0)"),
             long_cells=F.expr(f"coalesce(sum(if(n_segments > 1, double({cells}), 0)), 0)"),
         )
@@ -62,7 +60,7 @@ class Projection:
             # Reading these long baskets costs less than the short ones do, and less than sparing them.
             self._long_tails = self._tails_of_long(self._long_heads())
             self._n_cells += int(found["long_cells"])
-        self.items = self._frequent(segments.selectExpr(*self._by_basket, "inline(members)"), self._by_item)
+        self.items = threshold.frequent(segments.selectExpr(*self._by_basket, "inline(members)"), [*scope, "item"])
 
     def tails(self) -> tuple[DataFrame, int]:
         """Rows of the basket's keys, ``anchor`` and ``tail``, and about how many items the tails hold.
@@ -87,48 +85,11 @@ class Projection:
         occurrences = self._occurrences(tails) if screen is None else screen(self._occurrences(tails))
         by_pair = [*self._by_anchor, "item"]
         if self._aside is None:
-            return self._frequent(occurrences, by_pair)
+            return self.threshold.frequent(occurrences, by_pair)
         seen = materialize(self._possible_pairs(occurrences))
         looked_up = self._look_up(seen).selectExpr(*by_pair, *self.threshold.part_columns, "weight")
         both = seen.select(*by_pair, self.threshold.counts_as_rows()).unionByName(looked_up)
-        return self._frequent(both, by_pair)
-
-    def _frequent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return rows.groupBy(*keys).agg(*self.threshold.counts()).where(self.threshold.is_met())
-
-    def _segments(self, edges: DataFrame) -> DataFrame:
-        """The frequent items of each basket in order, as one array or, if it is long, as several.
-
-        Repeated edges merge here, which spares them a shuffle of their own. Until then they inflate the
-        counts, but that only lets a few rare items through: every reported count is taken afterwards.
-        """
-        frequent = self._frequent(edges, self._by_item).select(*self._by_item, "support")
-        members = reusable(lookup_join(edges, frequent, self._by_item))
-        long_baskets = (
-            members.groupBy(*self._by_basket)
-            .agg(F.expr(f"ceil(count(*) / {BASKET_ITEMS.of(edges.sparkSession)}) AS n_segments"))
-            .where("n_segments > 1")
-        )
-        return (
-            lookup_join(members, long_baskets, self._by_basket, "left")
-            .selectExpr(
-                *self._by_basket,
-                "coalesce(n_segments, 1) AS n_segments",
-                "coalesce(pmod(xxhash64(item), n_segments), 0) AS segment",
-                f"struct({'step' if self.timed else 'support'} AS place, item) AS member",
-            )
-            .groupBy(*self._by_basket, "n_segments", "segment")
-            .agg(F.expr("sort_array(collect_set(member)) AS members"))
-        )
-
-    def _with_equals_merged(self, segments: DataFrame) -> DataFrame:
-        """One row, under a new name, for all short baskets with the same members."""
-        own_name = F.expr("if(n_segments > 1, concat('#', basket), NULL)").alias("basket")
-        return (
-            segments.groupBy(*self._by_part, own_name, "n_segments", "segment", "members")
-            .agg(F.sum("weight").alias("weight"))
-            .withColumn("basket", F.expr("coalesce(basket, string(monotonically_increasing_id()))"))
-        )
+        return self.threshold.frequent(both, by_pair)
 
     def _tails_of_short(self, baskets: DataFrame) -> DataFrame:
         # In time, the tail starts after the last member that shares the head's step.

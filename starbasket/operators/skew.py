@@ -23,8 +23,8 @@ def lookup_join(
     """Join rows whose keys may be hot to a lookup that has few rows per key.
 
     A lookup that passes the size check is broadcast. Otherwise the rows of each hot key are dealt
-    over as many salts as they need, and only the lookup rows of those keys are repeated. Adaptive
-    execution alone is not enough: with thousands of partitions it sees only their average size.
+    over as many salts as they need, and only the lookup rows of those keys are repeated. This does
+    not depend on adaptive execution, which by default overlooks skew among thousands of partitions.
 
     Hot keys are looked for in ``rows``, or in ``skewed_like`` if that is cheaper to read and has the
     same hot keys. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.

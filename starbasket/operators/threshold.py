@@ -1,8 +1,9 @@
 """When a pattern counts as frequent."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starbasket.limits import require_at_least
@@ -56,6 +57,7 @@ class Threshold:
         reached = (f"int(supports[{part}] >= {need})" for part, need in enumerate(self.per_part))
         return F.expr(" + ".join(reached))
 
-    def is_met(self) -> Column:
-        enough = F.expr(f"support >= {self.support}")
-        return enough & (self.parts_reached() > 0) if self.per_part else enough
+    def frequent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The counts of the patterns, named by ``keys``, that meet the threshold."""
+        enough = rows.groupBy(*keys).agg(*self.counts()).where(f"support >= {self.support}")
+        return enough.where(self.parts_reached() > 0) if self.per_part else enough

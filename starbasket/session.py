@@ -2,6 +2,15 @@
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression slows planning markedly.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A pass of an iterative job has more generated classes than the default cache keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keeps skewed shuffle blocks visible to adaptive execution when there are thousands of partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+
 # Applied only where the cluster has made no choice of its own.
 PREFERRED_SETTINGS = {
     # Split a skewed join partition even when the next step then has to shuffle again.
@@ -16,13 +25,7 @@ PREFERRED_SETTINGS = {
 
 def build_session(name: str = "starbasket", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. The jobs also run on any session that the caller already has."""
-    spark = (
-        SparkSession.builder.appName(name)
-        # Recording the Python call site of every column expression slows planning markedly.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
     for key, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -23,7 +23,6 @@ def spark() -> SparkSession:
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
         ),
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     return build_session("starbasket tests", settings)
 
