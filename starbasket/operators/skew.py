@@ -79,6 +79,8 @@ def _salted(
     if not salts:
         return dealt, repeated, []
     n_salts = _salt_count(dealt, on, salts)
+    while name in {column.lower() for column in dealt.columns + repeated.columns}:
+        name += "_"
     # The salt is the row's source partition. It parts even identical rows, and a retry repeats it.
     return (
         dealt.selectExpr("*", f"spark_partition_id() % {n_salts} AS {name}"),

@@ -21,6 +21,10 @@ class Location:
     def _hadoop(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 
+    def uri(self) -> str:
+        """The path with its file system, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

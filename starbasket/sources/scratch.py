@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from starbasket.sources.files import Location
 from starbasket.sources.sizes import needs_shuffle, reads_little
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[str, str] = {}
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
@@ -57,8 +59,17 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return a scan of it."""
-    rows.write.parquet(path)
+    """Write a new Parquet table and return a scan of it.
+
+    Nothing can read the write's shuffle files again, so they go at once instead of at some garbage collection.
+    """
+    settings = rows.sparkSession.conf
+    chosen = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        settings.set(SHUFFLE_CLEANUP, chosen)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

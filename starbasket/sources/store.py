@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starbasket.sources.files import Location
+from starbasket.sources.scratch import write_table
 
 # This many folders of appended or upserted rows are merged into one, as many merged ones likewise, and so
 # on. A table that grows forever thus stays in few folders, and each row is rewritten only a few times.
@@ -128,5 +129,5 @@ class Store:
     def _write(self, name: str, rows: DataFrame, keep_earlier: bool, keys: Sequence[str] = ()) -> DataFrame:
         folder = self.new_folder(name, keep_earlier)
         self._tables[name].update(schema=rows.schema.jsonValue(), keys=list(keys))
-        rows.write.parquet(folder)
+        write_table(rows, folder)
         return self._scan(name, [folder])
