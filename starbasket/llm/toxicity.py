@@ -23,6 +23,11 @@ from starbasket.llm.toxicity_features import STEM_LENGTHS, STEM_MARK, WEAK, Lexi
 from starbasket.sources.scratch import materialize
 
 N_FOLDS = 5
+# Smaller leaves would learn the chance features of the few toxic texts that the lexicon misses.
+LEAF_EXAMPLES = 20
+# In the calibration, the examples that the trees have seen weigh this many together. That steadies a small
+# held-out fold and hardly moves a large one.
+PRIOR_EXAMPLES = 300
 # Longer runs of letters are no words, and would make the size of a lexicon unbounded.
 LONGEST_TERM = 64
 # The feature rows are few and small, and every level of every tree is a job over all their partitions.
@@ -44,7 +49,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_examples: int = 20_000,
     max_terms: int = 50_000,
-    n_trees: int = 20,
+    n_trees: int = 15,
     depth: int = 3,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` documents that ``labels`` marks as ``toxic`` or not.
@@ -69,13 +74,16 @@ def fit_toxicity_model(
     ]
     # A fixed order of the rows makes the trees the same in every run.
     table = materialize(reduce(DataFrame.union, folds)).coalesce(-(-int(sizes.sum()) // EXAMPLES_PER_TASK))
-    fitting = calibrating = table = table.sortWithinPartitions("draw")
-    if sizes[0].all() and sizes[1:].sum(axis=0).all():
-        fitting, calibrating = table.where("fold > 0"), table.where("fold = 0")
-    boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=128, stepSize=0.3, seed=0)
-    trees = boosting.setFeatureSubsetStrategy("0.5").setCheckpointInterval(-1).fit(fitting)
-    calibration = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1).fit(
-        trees.transform(calibrating).select("label", "rawPrediction")
+    table = table.sortWithinPartitions("draw")
+    can_spare_a_fold = bool(sizes[1:].sum(axis=0).all())
+    is_spared = (F.col("fold") == 0) & F.lit(can_spare_a_fold)
+    boosting = GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=128, stepSize=0.3, checkpointInterval=-1)
+    smallest_leaf = int(np.clip(sizes.sum(axis=0).min() // 4, 1, LEAF_EXAMPLES))
+    trees = boosting.setMinInstancesPerNode(smallest_leaf).setSeed(0).fit(table.where(~is_spared))
+
+    weight = F.when(is_spared, 1.0).otherwise(min(1.0, PRIOR_EXAMPLES / float(sizes.sum()))).alias("weight")
+    calibration = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, weightCol="weight").fit(
+        trees.transform(table).select("label", "rawPrediction", weight)
     )
     return ToxicityModel(prior, lexicon, trees, calibration)
 
