@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starbasket.llm.line_minhash import LineSimilarity
-from starbasket.llm.rows import document_key, spare_name
+from starbasket.llm.rows import document_key, one_per_key, spare_name
 from starbasket.operators.graph import connected_components
 from starbasket.operators.skew import lookup_join, split_off_hot_keys, tiled_join
 from starbasket.sources.scratch import materialize
@@ -36,7 +36,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """A stored table of each distinct line's ``line_id``, first ``place``, ``n_copies`` and ``buckets``."""
+    """A stored table of each distinct line's ``line_id``, first ``place``, ``n_copies``, size and ``buckets``."""
     distinct = _occurrences(docs).groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("n_copies"))
     return materialize(similarity.with_buckets(distinct).withColumn("line_id", F.monotonically_increasing_id()))
 
@@ -48,13 +48,22 @@ def _shared_buckets(lines: DataFrame) -> DataFrame:
     return shared if hot is None else shared.union(hot)
 
 
+def _with_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fetch the ``line`` of a few distinct lines from the corpus again, so that no table has to hold all texts."""
+    wanted = lines.groupBy(F.col("place.document").alias("document")).agg(F.collect_list(F.struct("*")).alias("wanted"))
+    texts = one_per_key(docs.select(document_key().alias("document"), "text"), "document")
+    split = texts.join(wanted, "document").select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+    found = F.transform("wanted", lambda row: row.withField("line", _content(F.col("lines")[row.place.number])))
+    return split.select(F.inline(found))
+
+
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The stored rows of ``pairs`` whose lines ``a`` and ``b`` are alike."""
     texts = pairs = materialize(pairs.distinct())
     for side in "ab":
-        lookup = suspects.selectExpr(f"line_id AS {side}", f"line AS line_{side}")
+        lookup = suspects.selectExpr(f"line_id AS {side}", f"line AS line_{side}", f"n_shingles AS n_{side}")
         texts = lookup_join(texts, lookup, [side], skewed_like=pairs)
-    return materialize(texts.where(similarity.alike("line_a", "line_b")).select(*pairs.columns))
+    return materialize(similarity.alike(texts).select(*pairs.columns))
 
 
 def _in_components(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
@@ -80,7 +89,7 @@ def _unsettled_pairs(members: DataFrame, suspects: DataFrame, similarity: LineSi
     )
     members = materialize(lookup_join(members, mixed.where("n_tiles > 0"), ["bucket"]))
     sketches = suspects.join(members.select("line_id"), "line_id", "left_semi")
-    sketches = materialize(sketches.selectExpr("line_id", f"{similarity.sketch('line')} AS sketch"))
+    sketches = materialize(similarity.with_sketch(sketches.select("line_id", "line")))
     members = lookup_join(members, sketches, ["line_id"])
     a, b = (
         members.selectExpr(
@@ -101,8 +110,7 @@ def _near_copies(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity)
     """The ``line_id`` of every distinct line that is not the first of its component."""
     members = materialize(_shared_buckets(lines))
     suspects = lines.drop("buckets").join(members.select("line_id").distinct(), "line_id", "left_semi")
-    # The few texts that are needed again are fetched from the corpus, so no table has to hold all lines.
-    suspects = materialize(lookup_join(_occurrences(docs), suspects, ["place"]).dropDuplicates(["line_id"]))
+    suspects = materialize(_with_texts(suspects, docs))
 
     members = materialize(_with_pivots(members, suspects))
     links = _verified(members.selectExpr("line_id AS a", "pivot AS b"), suspects, similarity)

@@ -12,6 +12,7 @@ from independent hash functions.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starbasket.limits import require_at_least
 
@@ -40,40 +41,45 @@ class LineSimilarity:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, got {self.threshold}")
 
-    def shingles(self, line: str) -> str:
+    def _shingles(self, line: str) -> str:
         """The hashes of a line's shingles, repeats included. A line shorter than a shingle is one shingle."""
         width = CHAR_BYTES * self.shingle_chars
         starts = f"sequence(1, greatest(1, length(chars) - {width - 1}), {CHAR_BYTES})"
         hashes = f"transform({starts}, start -> xxhash64(substring(chars, start, {width})))"
         return _given("chars", f"encode(lower({line}), 'UTF-32')", hashes)
 
+    def _with_circle(self, lines: DataFrame) -> DataFrame:
+        """Replace ``line`` by its sorted, distinct ``hashes``."""
+        hashed = _with_step(lines, "hashes", self._shingles("line")).drop("line")
+        return _with_step(hashed, "hashes", "sort_array(array_distinct(hashes))")
+
     def with_buckets(self, lines: DataFrame) -> DataFrame:
-        """Replace ``line`` by ``buckets``, the hash of each of its bands."""
-        others = [name for name in lines.columns if name != "line"]
+        """Replace ``line`` by ``n_shingles`` and ``buckets``, the hash of each of its bands."""
         rows, bands = self.band_rows, f"sequence(0, {self.n_bands - 1})"
-        band = f"xxhash64(band, slice(circle, before + 1, least({rows}, size(hashes))))"
-        rotated = f"transform({_counts_before('hashes', self.n_bands)}, (before, band) -> {band})"
-        rotated = _given("circle", f"concat(hashes, slice(hashes, 1, {rows}))", rotated)
+        wrapped = f"greatest(0, before + least({rows}, size(hashes)) - size(hashes))"
+        band = f"xxhash64(band, slice(hashes, before + 1, {rows}), slice(hashes, 1, {wrapped}))"
+        rotated = f"transform({_counts_before(self.n_bands)}, (before, band) -> {band})"
         minima = f"transform(sequence(1, {rows}), row -> array_min(transform(hashes, h -> xxhash64(h, band, row))))"
         independent = f"if(size(hashes) <= {FEW_SHINGLES}, transform({bands}, band -> xxhash64({minima})), array())"
-        # A generator keeps the steps apart, so that each runs once and sorting runs as generated code.
-        hashed = lines.selectExpr(*others, f"explode(array({self.shingles('line')})) AS hashes")
-        ordered = hashed.selectExpr(*others, "explode(array(sort_array(array_distinct(hashes)))) AS hashes")
-        return ordered.selectExpr(*others, f"concat({rotated}, {independent}) AS buckets")
-
-    def alike(self, left: str, right: str) -> str:
-        """Whether two lines reach the threshold, by the exact sizes of their intersection and union."""
-        reached = f"size(array_intersect(a, b)) / size(array_union(a, b)) >= {self.threshold}D"
-        return _given("a", self.shingles(left), _given("b", self.shingles(right), reached))
-
-    def sketch(self, line: str) -> str:
-        """A line's ``size`` in shingles, and a ``bitmap`` in which each of them flips one bit."""
+        return self._with_circle(lines).selectExpr(
+            "* EXCEPT (hashes)", "size(hashes) AS n_shingles", f"concat({rotated}, {independent}) AS buckets"
+        )
+
+    def alike(self, pairs: DataFrame) -> DataFrame:
+        """The rows whose ``line_a`` and ``line_b``, with ``n_a`` and ``n_b`` shingles, reach the threshold."""
+        pairs = pairs.where(f"least(n_a, n_b) / greatest(n_a, n_b) >= {self.threshold}D")
+        for side in "ab":
+            pairs = _with_step(pairs, f"line_{side}", self._shingles(f"line_{side}"))
+        pairs = _with_step(pairs, "n_shared", "size(array_intersect(line_a, line_b))")
+        return pairs.where(f"n_shared / (n_a + n_b - n_shared) >= {self.threshold}D")
+
+    def with_sketch(self, lines: DataFrame) -> DataFrame:
+        """Replace ``line`` by a ``sketch``: its ``size`` in shingles, and a ``bitmap`` in which each flips a bit."""
         word = "aggregate(slice(hashes, start + 1, stop - start), 0L, (bits, h) -> bits ^ shiftleft(1L, int(h & 63)))"
         stops = f"array_append(slice(starts, 2, {BITMAP_WORDS}), size(hashes))"
-        bitmap = f"zip_with(starts, {stops}, (start, stop) -> {word})"
-        bitmap = _given("starts", _counts_before("hashes", BITMAP_WORDS), bitmap)
-        hashes = f"sort_array(array_distinct({self.shingles(line)}))"
-        return _given("hashes", hashes, f"named_struct('size', size(hashes), 'bitmap', {bitmap})")
+        bitmap = _given("starts", _counts_before(BITMAP_WORDS), f"zip_with(starts, {stops}, (start, stop) -> {word})")
+        sketch = f"named_struct('size', size(hashes), 'bitmap', {bitmap}) AS sketch"
+        return self._with_circle(lines).selectExpr("* EXCEPT (hashes)", sketch)
 
     def may_be_alike(self, left: str, right: str) -> str:
         """Whether two sketches leave room for the threshold. It is never false for lines that are alike.
@@ -90,8 +96,14 @@ def _given(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _counts_before(hashes: str, n_points: int) -> str:
-    """How many of the sorted hashes lie before each of some evenly spaced points of the circle."""
+def _with_step(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Compute a column behind a generator. It then runs once, and as generated code if it has no lambda."""
+    return rows.withColumn(name, F.explode(F.array(F.expr(value))))
+
+
+def _counts_before(n_points: int) -> str:
+    """How many ``hashes`` lie before each of some evenly spaced points of the circle, by binary search."""
     points = "array({})".format(", ".join(f"{-(2**63) + step * (2**64 // n_points)}L" for step in range(n_points)))
-    counts = f"transform({points}, (point, n_earlier) -> int(array_position(merged, point)) - 1 - n_earlier)"
-    return _given("merged", f"sort_array(concat({hashes}, {points}))", counts)
+    steps = "transform(sequence(length(bin(size(hashes))) - 1, 0), power -> shiftleft(1, power))"
+    search = "aggregate(steps, -1, (last, step) -> if(get(hashes, last + step) < point, last + step, last)) + 1"
+    return _given("steps", steps, f"transform({points}, point -> {search})")
