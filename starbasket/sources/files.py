@@ -1,7 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -47,23 +47,39 @@ class Location:
         matches = self._fs.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def part_files(self) -> list[str]:
+        """The files that a Spark writer left in this folder and its subfolders, as relative paths."""
+        names = []
+        for entry in self._fs.listStatus(self._path):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                names += [f"{name}/{inner}" for inner in Location(self.spark, f"{self.path}/{name}").part_files()]
+            elif name.startswith("part-"):
+                names.append(name)
+        return names
+
     def make_temporary_folder(self) -> str:
         """Create a new folder inside this one, to be removed when the application ends."""
         folder = self._new_folder()
         self._fs.deleteOnExit(folder)
         return folder.toString()
 
+    def make_releasable_folder(self, prefix: str = "starbasket") -> tuple[str, Callable[[], object]]:
+        """Create a new folder inside this one. Returns its path and a function that removes it."""
+        folder = self._new_folder(prefix)
+        return folder.toString(), lambda: self._fs.delete(folder, True)
+
     @contextmanager
-    def temporary_folder(self) -> Iterator[str]:
+    def temporary_folder(self, prefix: str = "starbasket") -> Iterator[str]:
         """Create a new folder inside this one, and remove it again after the block."""
-        folder = self._new_folder()
+        folder, release = self.make_releasable_folder(prefix)
         try:
-            yield folder.toString()
+            yield folder
         finally:
-            self._fs.delete(folder, True)
+            release()
 
-    def _new_folder(self) -> JavaObject:
-        folder = self._hadoop("fs.Path")(self._path, f"starbasket-{uuid.uuid4().hex}")
+    def _new_folder(self, prefix: str = "starbasket") -> JavaObject:
+        folder = self._hadoop("fs.Path")(self._path, f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(folder)
         return folder
 
@@ -91,6 +107,14 @@ class Location:
         draft = self._hadoop("fs.Path")(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         with closing(self._fs.create(draft, False)) as target:
             yield target
+        self._rename_from(draft, replace)
+
+    def take_over(self, draft: "Location") -> None:
+        """Give a finished file this path in one step, as the new version of any file that is here."""
+        self._fs.mkdirs(self._path.getParent())
+        self._rename_from(draft._path, replace=True)
+
+    def _rename_from(self, draft: JavaObject, replace: bool) -> None:
         rename = self._hadoop("fs.Options$Rename")
         mode = self.spark.sparkContext._gateway.new_array(rename, 1)
         mode[0] = rename.OVERWRITE if replace else rename.NONE

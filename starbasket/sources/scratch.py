@@ -6,7 +6,7 @@ executor, is read column by column, and tells the planner its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -26,12 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
+    if folder is None or folder.startswith(tuple(_application_folders.values())):
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="starbasket-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        folder = f"file://{tempfile.gettempdir()}"
     return folder
 
 
@@ -42,20 +40,59 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[application]
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    return _short_lived_folder.get() or _application_folder(spark)
+
+
 def scratch_path(spark: SparkSession, purpose: str = "table") -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_short_lived_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def _scratch_in(folder: str) -> Iterator[None]:
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Let the scratch paths of the block last only as long as the block, as endless jobs require."""
-    with Location(spark, _application_folder(spark)).temporary_folder() as folder:
-        token = _short_lived_folder.set(folder)
-        try:
-            yield
-        finally:
-            _short_lived_folder.reset(token)
+    with Location(spark, _application_folder(spark)).temporary_folder() as folder, _scratch_in(folder):
+        yield
+
+
+def fixed_point(rows: DataFrame, step: Callable[[DataFrame], tuple[DataFrame, bool]]) -> DataFrame:
+    """Apply a step, which returns a stored table and whether that is final, until it is.
+
+    The scratch tables of a pass are released once the next has ended, so only two passes ever hold any.
+    """
+    home = Location(rows.sparkSession, _scratch_folder(rows.sparkSession))
+    release_earlier, is_final = None, False
+    while not is_final:
+        folder, release = home.make_releasable_folder("pass")
+        with _scratch_in(folder):
+            rows, is_final = step(rows)
+        if release_earlier:
+            release_earlier()
+        release_earlier = release
+    return rows
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the cleanup on for the block, unless the session has made its own choice."""
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -63,13 +100,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
     Nothing can read the write's shuffle files again, so they go at once instead of at some garbage collection.
     """
-    settings = rows.sparkSession.conf
-    chosen = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         rows.write.parquet(path)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, chosen)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -96,7 +128,13 @@ def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, An
     return materialize(rows), observation.get
 
 
+def prepare_checkpoints(spark: SparkSession) -> None:
+    """Unless the application has a checkpoint folder, give it one that is removed when it ends."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_application_folder(spark))
+
+
 def pin_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows reliably, each in the partition where it is now."""
-    shared_folder(rows.sparkSession)
+    prepare_checkpoints(rows.sparkSession)
     return rows.checkpoint()

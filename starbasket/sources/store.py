@@ -6,6 +6,7 @@ highest number, so a run that stops midway leaves the earlier tables as they wer
 replaces them without erasing anything that a reader may still have open.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Iterator, Sequence
@@ -96,6 +97,10 @@ class Store:
         """Publish none of the earlier tables any more."""
         self._tables = {}
 
+    def keep_as(self, name: str, snapshot: str) -> None:
+        """Let a table's present content stay readable under another name. No file is copied."""
+        self._tables[snapshot] = copy.deepcopy(self._tables[name])
+
     def new_folder(self, name: str, keep_earlier: bool = False) -> str:
         """A path for the next content of a table, which the caller writes in any format."""
         if not keep_earlier or name not in self:

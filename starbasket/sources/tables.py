@@ -37,12 +37,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def table_versions(spark: SparkSession, data_dir: str, *names: str) -> list[list]:
-    """Path, files, bytes and time of each table, by which a resumed job knows its input again."""
-    places = [Location(spark, table_path(data_dir, name)) for name in names]
+def path_versions(spark: SparkSession, *paths: str) -> list[list]:
+    """Path, files, bytes and time of what each path or pattern names, by which a resumed job knows its input."""
+    places = [Location(spark, match) for path in paths for match in Location(spark, path).matches()]
     return [[place.path, *place.usage(), place.modified_at()] for place in places]
 
 
+def table_versions(spark: SparkSession, data_dir: str, *names: str) -> list[list]:
+    return path_versions(spark, *(table_path(data_dir, name) for name in names))
+
+
 def on_all_cores(scan: DataFrame, path: str) -> DataFrame:
     """Deal out the rows of a Parquet table that has too few row groups to occupy the cores.
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from starbasket.limits import BASKET_ITEMS, FILES_PER_BATCH, HOT_KEY_ROWS, MATRIX_ITEMS, TASK_CELLS
 from starbasket.session import PREFERRED_SETTINGS, build_session
 from starbasket.sources.files import Location
+from starbasket.sources.part_folder import LEDGER
 from tests.tables import awkward_tables, write_tables
 
 
@@ -49,6 +50,8 @@ def file_by_file(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -71,6 +74,10 @@ class Stopped(Exception):
     """Stands for a job being killed."""
 
 
+def _is_publication(path: str) -> bool:
+    return "/_published/" in path or path.endswith(LEDGER)
+
+
 @pytest.fixture
 def stopped_at(monkeypatch):
     """Run a job and stop it just before, or just after, it publishes for the n-th time."""
@@ -79,7 +86,7 @@ def stopped_at(monkeypatch):
         write_text, seen = Location.write_text, []
 
         def stopping(location: Location, text: str, replace: bool = True) -> None:
-            seen.extend([location.path] if "/_published/" in location.path else [])
+            seen.extend([location.path] if _is_publication(location.path) else [])
             if len(seen) < n or after:
                 write_text(location, text, replace)
             if len(seen) == n:

@@ -1,13 +1,16 @@
 """Publishing is all or nothing, and intermediate tables go to the shared folder."""
 
+import tempfile
 from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from starbasket.sources import store as store_module
-from starbasket.sources.scratch import materialize, shared_folder
+from starbasket.sources.files import Location
+from starbasket.sources.scratch import fixed_point, materialize, measure, pin_partitions, scratch_path, shared_folder
 from starbasket.sources.store import Store
 from starbasket.sources.tables import literal_table
 from tests.compare import rows_of
@@ -68,7 +71,24 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_local_session_without_a_shared_folder_gets_one():
-    chosen = []
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
-    assert [shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+def test_a_local_session_without_a_shared_folder_works_in_the_temporary_one():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={})) == f"file://{tempfile.gettempdir()}"
+
+
+def test_checkpoints_lie_in_the_folder_that_ends_with_the_application(spark):
+    pin_partitions(spark.range(3))
+    assert spark.sparkContext.getCheckpointDir().startswith(scratch_path(spark).rpartition("/")[0])
+
+
+def test_a_loop_keeps_the_tables_of_two_passes_at_most(spark):
+    tables = []
+
+    def shrink(rows):
+        rows, found = measure(rows.where(f"id > {len(tables)}"), n=F.count("*"))
+        tables.append(Location(spark, rows.inputFiles()[0]))
+        assert sum(table.exists() for table in tables) <= 2
+        return rows, found["n"] == 1
+
+    assert rows_of(fixed_point(spark.range(5), shrink)) == [(4,)]
+    assert [table.exists() for table in tables] == [False, False, False, True]
