@@ -140,6 +140,13 @@ def test_topics_tell_two_kinds_of_business_apart(spark, tmp_path):
         assert main.weight > 0.8 and math.isclose(main.weight + other.weight, 1)
 
 
+def test_a_business_with_only_rare_words_has_a_mix_of_topics(spark, tmp_path):
+    common = " ".join(f"word{number}" for number in range(6_000))
+    reviews = [(name, "u", name, 3.0, "", text) for name, text in (("a", common), ("b", common), ("odd", "unheard"))]
+    rows = review_topics(spark, write_tables(tmp_path, reviews=reviews), n_topics=2, n_passes=2).collect()
+    assert {row.business_id for row in rows} == {"a", "b", "odd", None}
+
+
 @pytest.mark.parametrize(
     "job", [rating_prediction, stars_from_text, business_recommendations, category_prediction, review_topics]
 )
