@@ -1,6 +1,7 @@
 """Typed records from raw lines. A bad line is flagged, never fatal and never silently lost."""
 
 import logging
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,8 @@ REVIEW_FIELDS = {
 BUSINESS_FIELDS = {"business_id": "string", "categories": "string", "state": "string"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-_END = "_end_of_line"
+# A new name in every run, so no delivery can hold it.
+_END = f"end_{uuid.uuid4().hex}"
 
 
 def review_fields(*names: str) -> dict[str, str]:
@@ -39,22 +41,35 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _parsed_line(types: Mapping[str, str]) -> str:
+    """SQL for some fields of ``line``; null unless the line is one JSON object and they can all be read.
+
+    Spark stops reading after the first value of a text, so the line is parsed inside an array that ends
+    with a marker. The marker is the second of two elements only if the line holds exactly one value.
+    """
+    declared = "".join(f"`{name}`: {data_type}, " for name, data_type in types.items())
+    schema = f"found array<struct<{declared}{_END}: boolean>>, broken string"
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT_JSON.items())
+    parsed = f"""from_json('{{"found":[' || line || ',{{"{_END}":true}}]}}', '{schema}', map({options}))"""
+    is_one_value = f"parsed.broken IS NULL AND size(parsed.found) = 2 AND get(parsed.found, 1).{_END}"
+    return f"transform(array({parsed}), parsed -> if({is_one_value}, parsed.found[0], NULL))[0]"
+
+
 def with_raw_record(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add ``record``: the declared fields as variants, or null unless the line is one JSON object.
 
-    Variants keep the JSON type of each value, where a typed schema would turn 5 into "5". Spark
-    stops reading after the first value of a text, so the line is parsed inside an array that ends
-    with a marker. The marker comes second only if the line holds exactly one value.
+    Variants keep the JSON type of each value, where a typed schema would turn 5 into "5". They cannot hold
+    an object with a repeated key. A sound line that fails is therefore read field by field, and such a value
+    becomes an empty object.
     """
-    declared = ", ".join(f"`{name}`: variant" for name in fields)
-    framed = F.concat(F.lit('{"found":['), "line", F.lit(f',{{"{_END}":true}}]}}'))
-    parsed = F.from_json(framed, f"found array<struct<{declared}, {_END}: variant>>, broken string", _STRICT_JSON)
-    is_one_value = f"_parsed.broken IS NULL AND get(_parsed.found, 1).{_END} IS NOT NULL"
-    return (
-        lines.withColumn("_parsed", _computed_once(parsed))
-        .withColumn("record", F.expr(f"if({is_one_value}, _parsed.found[0], NULL)"))
-        .drop("_parsed")
+    one_by_one = "".join(
+        f"'{name}', transform(array({_parsed_line({name: 'variant'})}), "
+        f"own -> if(own IS NULL, parse_json('{{}}'), own.`{name}`))[0], "
+        for name in fields
     )
+    rescued = f"if({_parsed_line({})} IS NULL, NULL, named_struct({one_by_one}'{_END}', true))"
+    record = f"coalesce({_parsed_line(dict.fromkeys(fields, 'variant'))}, {rescued})"
+    return lines.withColumn("record", _computed_once(F.expr(record)))
 
 
 def typed_field(name: str, data_type: str) -> Column:

@@ -25,6 +25,8 @@ JSON_LINES = {
     '{"Text": "a", "reply": {"text": "b", "stars": 1}}': (True, None, None),
     '{"text": "first", "text": "last"}': (True, "last", None),
     '{"text": "a", "_end_of_line": "x"}': (True, "a", None),
+    '{"stars": 2, "text": {"a": 1, "a": 2}}': (True, None, 2.0),
+    '{"text": "a"},{"_end_of_line": 1}': NO_RECORD,
     "{}": (True, None, None),
     **dict.fromkeys(["", " ", "null", "5", '"a"', "[]", '[{"text": "a"}]', "plain text"], NO_RECORD),
     **dict.fromkeys(['{"text": "a"', '{"text": "a', '{"text":', '{"text": ["a"', "{"], NO_RECORD),
