@@ -14,6 +14,12 @@ def fingerprint(items: Column | str) -> Column:
     return F.unhex(F.sha2(F.to_json(items), 256))
 
 
+def set_digest(member: Column | str) -> Column:
+    """An aggregate of 128 bits that is equal for groups with the same distinct, non-null members."""
+    halves = (F.bit_xor(F.when(F.isnotnull(member), F.xxhash64(F.lit(seed), member))) for seed in (0, 1))
+    return F.array(*halves)
+
+
 def label_and_size(separator: str = ",", label: str = "itemset") -> list[Column]:
     """The flat form in which the ``items`` column is published."""
     return [F.array_join("items", separator).alias(label), F.size("items").alias("size")]

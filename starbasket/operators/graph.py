@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbasket.operators.baskets import basket_sizes, item_supports
 from starbasket.operators.skew import lookup_join
-from starbasket.sources.scratch import measure, reusable
+from starbasket.sources.scratch import fixed_point, materialize, measure, reusable
+
+_NODE = ["is_basket", "node"]
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -16,14 +17,16 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     component's size, not with its diameter, and the number of links never grows.
     """
     links = links.where(f"{a} != {b}").selectExpr(f"greatest({a}, {b}) AS high", f"least({a}, {b}) AS low")
-    while True:
-        links, changes = measure(_small_star(_large_star(links)), n_moved=F.count_if("moved"))
-        if not changes["n_moved"]:
-            break
+    links = fixed_point(links, _towards_stars)
     centres = links.selectExpr("low AS node", "low AS component").distinct()
     return centres.union(links.select("high", "low"))
 
 
+def _towards_stars(links: DataFrame) -> tuple[DataFrame, bool]:
+    links, changes = measure(_small_star(_large_star(links)), n_moved=F.count_if("moved"))
+    return links, not changes["n_moved"]
+
+
 def _smallest_neighbour(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
 
@@ -48,19 +51,24 @@ def dense_core(edges: DataFrame, min_items: int, min_support: int) -> DataFrame:
     """The largest set of edges in which every basket and every item has enough edges.
 
     Rows have the basket's ``n_items`` and the item's ``support`` inside the core. Dropping a weak
-    basket can weaken an item and the reverse, so both are peeled off until a pass removes nothing.
+    basket can weaken an item and the reverse, so both are peeled off until none is weak. The passes
+    rewrite only the degrees. After the first ones the weak are few, so they are broadcast and the
+    edges stay where they are.
     """
-    n_before, n_edges = None, -1
-    while n_edges not in (n_before, 0):
-        peeled = _without_weak(_without_weak(edges, "basket", min_items), "item", min_support)
-        edges, now = measure(peeled, n=F.count("*"))
-        n_before, n_edges = n_edges, now["n"]
-    sized = lookup_join(edges, basket_sizes(edges), ["basket"])
-    return lookup_join(sized, item_supports(edges), ["item"], skewed_like=edges)
-
-
-def _without_weak(edges: DataFrame, side: str, minimum: int) -> DataFrame:
-    """After the first passes the weak are few, so they are broadcast and the edges stay where they are."""
-    edges = reusable(edges)
-    weak = edges.groupBy(side).count().where(f"count < {minimum}")
-    return lookup_join(edges, weak, [side], "left_anti")
+    edges = materialize(edges)
+    is_weak = F.expr(f"degree < if(is_basket, {min_items}, {min_support})")
+
+    def peel(degrees: DataFrame) -> tuple[DataFrame, bool]:
+        weak = degrees.where(is_weak)
+        of_baskets = lookup_join(edges, weak.where("is_basket").selectExpr("node AS basket"), ["basket"], "left_semi")
+        of_items = lookup_join(edges, weak.where("NOT is_basket").selectExpr("node AS item"), ["item"], "left_semi")
+        ends = of_baskets.selectExpr("false AS is_basket", "item AS node").union(of_items.selectExpr("true", "basket"))
+        lowered = degrees.where(~is_weak).join(ends.groupBy(*_NODE).count(), _NODE, "left")
+        degrees, found = measure(lowered.selectExpr(*_NODE, "degree - zeroifnull(count) AS degree"), n=F.count_if(is_weak))
+        return degrees, not found["n"]
+
+    ends = edges.selectExpr("stack(2, true, basket, false, item) AS (is_basket, node)")
+    degrees = fixed_point(materialize(ends.groupBy(*_NODE).agg(F.count("*").alias("degree"))), peel)
+    sized = lookup_join(edges, degrees.where("is_basket").selectExpr("node AS basket", "degree AS n_items"), ["basket"])
+    items = degrees.where("NOT is_basket").selectExpr("node AS item", "degree AS support")
+    return lookup_join(sized, items, ["item"], skewed_like=edges)

@@ -8,9 +8,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starbasket.limits import MATRIX_ITEMS, require_at_least
+from starbasket.limits import BASKET_ITEMS, MATRIX_ITEMS, require_at_least
 from starbasket.operators import pair_matrix
-from starbasket.operators.baskets import pruned
+from starbasket.operators.baskets import basket_sizes, pruned
 from starbasket.operators.projection import Projection
 from starbasket.operators.skew import lookup_join
 from starbasket.operators.threshold import Threshold
@@ -74,6 +74,16 @@ class PairBuckets:
         self.n_buckets = n_buckets
         self.n_slots = math.isqrt(2 * n_buckets)
 
+    @classmethod
+    def sized_for(cls, edges: DataFrame, support: int) -> "PairBuckets":
+        """So many buckets that the average one holds a quarter of the support, and few pass at any scale.
+
+        A long basket counts only the pairs within its segments, since its cost grows with the buckets.
+        """
+        n_pairs = f"double(n_items) * (least(n_items, {BASKET_ITEMS.of(edges.sparkSession)}) - 1) / 2"
+        total = basket_sizes(edges).selectExpr(f"coalesce(sum({n_pairs}), 0)").first()[0]
+        return cls(1 + math.ceil(4 * total / support))
+
     def _slot(self, item: str) -> str:
         return f"pmod(xxhash64({item}), {self.n_slots})"
 

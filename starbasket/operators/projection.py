@@ -8,24 +8,22 @@ Three things keep the tails far smaller than all pairs of every basket:
 
 * A hot item comes last among sets, so its many baskets have next to no tail.
 * Baskets with the same frequent items become one basket with a ``weight``.
-* A long basket is not expanded. A pattern with support ``s`` still shows up when any ``s - 1`` of
-  its anchor's baskets are left out, so each anchor sets aside its longest baskets, finds its
-  possible partners in the others, and looks up only those partners in the ones set aside.
+* A long basket is not expanded. The items of a frequent pair share a short basket, or else so many
+  long ones that they find each other on a path of several (see ``overlap``). Only the partners found
+  in these two ways are looked up in an anchor's long baskets.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbasket.operators.ranking import top_per_group
+from starbasket.operators.overlap import overlap_candidates
 from starbasket.operators.segments import basket_keys, pack_segments
-from starbasket.operators.skew import lookup_join
+from starbasket.operators.skew import lookup_join, repeating_join
 from starbasket.operators.threshold import Threshold
-from starbasket.sources.scratch import materialize, measure, reusable
-
-# Every basket set aside costs one lookup per partner. Further long ones are read by segment.
-MAX_SET_ASIDE = 64
+from starbasket.sources.scratch import materialize, measure
 
 
 class Projection:
@@ -37,6 +35,7 @@ class Projection:
     def __init__(self, edges: DataFrame, threshold: Threshold, scope: Sequence[str] = ()):
         self.threshold = threshold
         self.timed = "step" in edges.columns
+        self._scope = list(scope)
         self._by_anchor = [*scope, "anchor"]
         self._by_basket = basket_keys(threshold, scope)
         # Whether `member` may follow `head`. Among sets the item breaks ties; in time nothing does.
@@ -51,12 +50,9 @@ class Projection:
         self._long = segments.where("n_segments > 1")
         self._short_tails = self._tails_of_short(segments.where("n_segments = 1"))
         self._n_cells = found["short_cells"]
-        self._long_tails = self._aside = None
-        if found["long_cells"] > found["short_cells"]:
-            self._aside = self._longest_per_anchor()
-            kept = self._long_heads().join(self._aside, [*self._by_basket, "anchor"], "left_anti")
-            self._long_tails = self._tails_of_long(kept)
-        elif found["long_cells"]:
+        self._long_tails = None
+        self._spares_long = found["long_cells"] > found["short_cells"]
+        if found["long_cells"] and not self._spares_long:
             # Reading these long baskets costs less than the short ones do, and less than sparing them.
             self._long_tails = self._tails_of_long(self._long_heads())
             self._n_cells += int(found["long_cells"])
@@ -68,12 +64,11 @@ class Projection:
         A tail is an array of ``(place, item)``. That of a long basket comes in several rows, and may
         omit items that cannot be frequent with the anchor.
         """
-        if self._aside is None:
+        if not self._spares_long:
             return self._open_tails(), self._n_cells
         partners = self._possible_pairs(self._occurrences(self._with_credit("inner")))
         looked_up = self._look_up(partners).selectExpr(*self._by_basket, "anchor", "array(member) AS tail")
-        n_cells = F.expr("coalesce(sum(size(tail)), 0)")
-        long_tails, found = measure(self._long_tails.unionByName(looked_up), n_cells=n_cells)
+        long_tails, found = measure(looked_up, n_cells=F.count("*"))
         return self._short_tails.unionByName(long_tails), self._n_cells + found["n_cells"]
 
     def pairs(self, screen: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -81,10 +76,10 @@ class Projection:
 
         ``screen`` may drop the occurrences of pairs that it knows to be rare before they are counted.
         """
-        tails = self._open_tails() if self._aside is None else self._with_credit("left")
+        tails = self._with_credit("left") if self._spares_long else self._open_tails()
         occurrences = self._occurrences(tails) if screen is None else screen(self._occurrences(tails))
         by_pair = [*self._by_anchor, "item"]
-        if self._aside is None:
+        if not self._spares_long:
             return self.threshold.frequent(occurrences, by_pair)
         seen = materialize(self._possible_pairs(occurrences))
         looked_up = self._look_up(seen).selectExpr(*by_pair, *self.threshold.part_columns, "weight")
@@ -102,10 +97,12 @@ class Projection:
         heads = self._long.selectExpr(*self._by_basket, "n_segments", "explode(members) AS head")
         return heads.selectExpr("*", "head.item AS anchor")
 
-    def _longest_per_anchor(self) -> DataFrame:
-        longest_first = [F.desc("n_segments"), *self._by_basket]
-        n_aside = min(self.threshold.support - 1, MAX_SET_ASIDE)
-        return reusable(top_per_group(self._long_heads(), self._by_anchor, longest_first, n_aside))
+    @cached_property
+    def _credit(self) -> tuple[DataFrame, int]:
+        """Each anchor's number of long baskets, ``n_long``, and the largest such number."""
+        counts = self._long_heads().groupBy(*self._by_anchor).agg(F.count("*").alias("n_long"))
+        counts, found = measure(counts, most=F.expr("coalesce(max(n_long), 0)"))
+        return counts, found["most"]
 
     def _tails_of_long(self, heads: DataFrame) -> DataFrame:
         """Each head meets each segment of its basket, and different segments lie in different tasks."""
@@ -116,15 +113,14 @@ class Projection:
         )
 
     def _open_tails(self) -> DataFrame:
-        """The tails of all baskets that are not set aside."""
+        """The tails of all baskets that are not spared."""
         if self._long_tails is None:
             return self._short_tails
         return self._short_tails.unionByName(self._long_tails)
 
     def _with_credit(self, how: str) -> DataFrame:
-        """The open tails with ``n_aside``, the number of baskets that their anchor has set aside."""
-        credit = self._aside.groupBy(*self._by_anchor).agg(F.count("*").alias("n_aside"))
-        return lookup_join(self._open_tails(), credit, self._by_anchor, how, skewed_like=self._short_tails)
+        """The short tails with their anchor's ``n_long``."""
+        return lookup_join(self._short_tails, self._credit[0], self._by_anchor, how)
 
     @staticmethod
     def _occurrences(tails: DataFrame) -> DataFrame:
@@ -132,12 +128,19 @@ class Projection:
         return tails.selectExpr("* EXCEPT (tail)", "explode_outer(tail.item) AS item").where("item IS NOT NULL")
 
     def _possible_pairs(self, occurrences: DataFrame) -> DataFrame:
-        """The pairs that would be frequent if every basket set aside by their anchor held them."""
-        counts = occurrences.groupBy(*self._by_anchor, "item", "n_aside").agg(*self.threshold.counts())
-        return counts.where(f"support + coalesce(n_aside, 0) >= {self.threshold.support}")
+        """The pairs that would be frequent if every long basket of their anchor held them."""
+        counts = occurrences.groupBy(*self._by_anchor, "item", "n_long").agg(*self.threshold.counts())
+        return counts.where(f"support + coalesce(n_long, 0) >= {self.threshold.support}")
 
     def _look_up(self, pairs: DataFrame) -> DataFrame:
-        """One row for each pair and each set-aside basket that holds it, with the item as ``member``."""
-        held = self._long_heads().selectExpr(*self._by_basket, "anchor AS item", "head AS member")
-        wanted = lookup_join(pairs, self._aside, self._by_anchor, skewed_like=self._short_tails)
-        return wanted.join(held, [*self._by_basket, "item"]).where(self._follows)
+        """One row for each possible pair and each long basket that holds it, with the item as ``member``.
+
+        ``pairs`` come from the short baskets. Those that may be frequent in long ones alone are added.
+        """
+        heads, pairs = self._long_heads(), pairs.select(*self._by_anchor, "item")
+        if self._credit[1] >= self.threshold.support:
+            basket = F.xxhash64(*self._by_basket).alias("basket")
+            edges = heads.select(*self._scope, F.col("anchor").alias("item"), basket, "n_segments")
+            pairs = pairs.union(overlap_candidates(edges, self.threshold.support, self._scope)).distinct()
+        held = heads.selectExpr(*self._by_basket, "anchor AS item", "head AS member")
+        return repeating_join(pairs, heads, self._by_anchor).join(held, [*self._by_basket, "item"]).where(self._follows)

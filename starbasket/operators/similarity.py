@@ -5,15 +5,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starbasket.functions.sets import set_digest
 from starbasket.limits import BASKET_ITEMS
 from starbasket.operators.baskets import basket_sizes, qualified
 from starbasket.operators.pairs import frequent_pairs, in_both_directions
 from starbasket.operators.ranking import top_per_group, top_rows, with_running_total
-from starbasket.operators.skew import lookup_join, tiled_join, with_group_size
-from starbasket.sources.scratch import materialize, measure
+from starbasket.operators.skew import lookup_join, repeating_join, tiled_join, with_group_size
+from starbasket.sources.scratch import materialize, measure, reusable
 
-# The longest baskets are tracked as the bits of one integer per item. The others are expanded.
-N_TRACKED_BASKETS = 63
+# An item's long baskets are the bits of a mask of at most this many. Further baskets share their bits.
+MASK_BITS = 512
 
 # How many rare items two baskets must share before their overlap is counted in full.
 N_RARE_SHARED = 3
@@ -23,56 +24,109 @@ def nearest_items(edges: DataFrame, n: int) -> DataFrame:
     """For each ``item``, the ``n`` ``other`` items whose baskets overlap most with its own.
 
     Rows have ``rank``, ``n_shared`` and ``similarity``; ties go to the smaller ``other``. A single
-    shared basket makes two items neighbours, so no support threshold can spare the pairs of a very
-    long basket. Such a basket instead adds to the overlap through a bit mask, and proposes only the
-    few items that can win through it (see ``_stand_ins``).
+    shared basket makes two items neighbours, so no support threshold can spare the pairs of a long
+    basket. They are kept out of the shuffle instead. A first list for each item comes from its short
+    baskets and a few items of each long one. The other pairs are scored by bit masks inside their
+    tile, and leave it only if they beat the end of that list.
     """
-    edges = materialize(edges)
-    width = BASKET_ITEMS.of(edges.sparkSession)
-    long_baskets = basket_sizes(edges).where(f"n_items > {width}")
-    tracked = top_rows(long_baskets, [F.desc("n_items"), "basket"], N_TRACKED_BASKETS)
-    tracked, found = measure(
-        tracked.selectExpr("basket", "n_items", "shiftleft(1L, rank - 1) AS bit"), n=F.count("*")
-    )
-    edges = edges.join(F.broadcast(tracked), "basket", "left")
-    items = materialize(
-        edges.groupBy("item").agg(F.count("*").alias("n"), F.expr("coalesce(bit_or(bit), 0) AS mask"))
-    )
-    pairs = in_both_directions(frequent_pairs(edges.where("bit IS NULL").select("basket", "item"), 1))
-    if found["n"]:
-        proposed = _stand_ins(edges.where("bit IS NOT NULL").join(items, "item"), n, width)
-        pairs = pairs.union(proposed).groupBy("item", "other").agg(F.sum("support").alias("support"))
-
-    others = items.selectExpr("item AS other", "n AS other_n", "mask AS other_mask")
-    pairs = lookup_join(pairs, others, ["other"], skewed_like=edges.selectExpr("item AS other"))
-    scored = lookup_join(pairs, items, ["item"], skewed_like=edges).selectExpr(
-        "item",
-        "other",
-        "support + bit_count(mask & other_mask) AS n_shared",
-        "n_shared / (n + other_n - n_shared) AS similarity",
-    )
-    return top_per_group(scored, ["item"], [F.desc("similarity"), "other"], n)
-
-
-def _stand_ins(members: DataFrame, n: int, width: int) -> DataFrame:
-    """The pairs that may rank although they meet only in tracked baskets.
+    neighbourhood = Neighbourhood(edges, n)
+    first = neighbourhood.first_lists()
+    if not neighbourhood.n_long:
+        return first
+    first = materialize(first)
+    challengers = neighbourhood.scored(neighbourhood.challengers(first).distinct())
+    both = first.drop("rank").union(challengers).groupBy("item", "other")
+    return neighbourhood.best(both.agg(F.max("n_shared").alias("n_shared"), F.max("similarity").alias("similarity")))
+
+
+class Neighbourhood:
+    """Edges split into short and long baskets, with each item's size ``n`` and the mask of its long ones."""
+
+    def __init__(self, edges: DataFrame, n: int):
+        self.n, self._edges = n, materialize(edges)
+        self._width = BASKET_ITEMS.of(edges.sparkSession)
+        long, found = measure(basket_sizes(self._edges).where(f"n_items > {self._width}"), n=F.count("*"))
+        self.n_long = found["n"]
+        self._masks_are_exact = self.n_long <= MASK_BITS
+        if self._masks_are_exact:
+            long = top_rows(long, ["basket"], MASK_BITS).selectExpr("basket", "n_items", "rank - 1 AS bit")
+        else:
+            long = long.selectExpr("*", f"int(pmod(xxhash64(basket), {MASK_BITS})) AS bit")
+        marked = reusable(lookup_join(self._edges, long, ["basket"], "left"))
+        self._short, self._long = marked.where("bit IS NULL"), marked.where("bit IS NOT NULL")
+        self._words = [f"mask_{word}" for word in range(-(-min(self.n_long, MASK_BITS) // 64))]
+        masks = [
+            F.expr(f"bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0)) AS {name}")
+            for word, name in enumerate(self._words)
+        ]
+        self._items = materialize(
+            marked.groupBy("item").agg(
+                F.count("*").alias("n"),
+                F.count("bit").alias("n_long"),
+                set_digest(F.expr("if(bit IS NULL, NULL, basket)")).alias("long_baskets"),
+                *masks,
+            )
+        )
 
-    Take the shortest basket in which such a pair meets. Its items that lie in the same longer
-    baskets overlap at least as much with the pair's first item, and the rarer of them are the more
-    similar. So only the ``n`` rarest of each such class can rank, and one more for the item itself.
-    """
-    classes = ["bit", F.expr("mask & (bit - 1)")]
-    rarest = top_per_group(members, classes, ["n", "item"], n + 1)
-    return (
-        tiled_join(
-            members.select("bit", "n_items", "item"),
-            rarest.selectExpr("bit", "n_items", "item AS other"),
-            ["bit", "n_items"],
-            F.expr(f"ceil(n_items / {width})"),
+    def best(self, scored: DataFrame) -> DataFrame:
+        return top_per_group(scored, ["item"], [F.desc("similarity"), "other"], self.n)
+
+    def first_lists(self) -> DataFrame:
+        pairs = in_both_directions(frequent_pairs(self._short.select("basket", "item"), 1))
+        if self.n_long:
+            members = self._members(self._items)
+            rarest = top_per_group(members, ["basket"], ["n", "item"], self.n + 1)
+            drawn = top_per_group(members, ["basket"], [F.xxhash64("basket", "item")], self.n + 1)
+            seeds = self._meet(members, rarest.union(drawn)).selectExpr("item", "other", "0L")
+            pairs = pairs.union(seeds).groupBy("item", "other").agg(F.sum("support").alias("support"))
+        return self.best(self.scored(pairs))
+
+    def challengers(self, lists: DataFrame) -> DataFrame:
+        """The pairs that may enter a list through long baskets alone, once for each basket that they share.
+
+        Items with the same long baskets overlap equally with any other, so only the rarest few can rank.
+        """
+        ends = lists.where(f"rank = {self.n}").selectExpr("item", "similarity AS floor", "other AS last")
+        rivals = top_per_group(self._items.where("n_long > 0"), ["long_baskets"], ["n", "item"], self.n + 1)
+        met = self._meet(self._members(self._items.join(ends, "item", "left")), self._members(rivals))
+        reach = f"{self._long_overlap()} / (n + other_n - {self._long_overlap()})"
+        beats_end = f"floor IS NULL OR {reach} >= floor AND (other < last OR {reach} > floor)"
+        return met.where(beats_end).selectExpr("item", "other", "0L AS support")
+
+    def scored(self, pairs: DataFrame) -> DataFrame:
+        """``n_shared`` and ``similarity`` of pairs whose ``support`` counts their short baskets."""
+        overlap = self._long_overlap()
+        if not self._masks_are_exact:
+            pairs, overlap = materialize(pairs), "coalesce(count, 0)"
+            held = self._long.select("basket", "item")
+            wanted = repeating_join(pairs.select("item", "other"), held, ["item"])
+            shared = wanted.join(held.toDF("basket", "other"), ["basket", "other"]).groupBy("item", "other").count()
+            pairs = pairs.join(shared, ["item", "other"], "left")
+        items = self._items.drop("long_baskets")
+        pairs = lookup_join(pairs, self._as_other(items), ["other"], skewed_like=self._edges.selectExpr("item AS other"))
+        return lookup_join(pairs, items, ["item"], skewed_like=self._edges).selectExpr(
+            "item", "other", f"support + {overlap} AS n_shared", "n_shared / (n + other_n - n_shared) AS similarity"
         )
-        .where("item != other")
-        .selectExpr("item", "other", "0L AS support")
-    )
+
+    def _long_overlap(self) -> str:
+        """The long baskets that a pair shares; an upper bound on them where baskets share bits."""
+        if self._masks_are_exact:
+            return "({})".format(" + ".join(f"bit_count({word} & other_{word})" for word in self._words) or 0)
+        own = "".join(f" - bit_count({word} & ~other_{word})" for word in self._words)
+        others = "".join(f" - bit_count(other_{word} & ~{word})" for word in self._words)
+        return f"least(n_long{own}, other_n_long{others})"
+
+    def _members(self, items: DataFrame) -> DataFrame:
+        return lookup_join(self._long.drop("bit"), items.drop("long_baskets"), ["item"])
+
+    def _as_other(self, items: DataFrame, *keep: str) -> DataFrame:
+        figures = (f"{name} AS other_{name}" for name in ("n", "n_long", *self._words))
+        return items.selectExpr(*keep, "item AS other", *figures)
+
+    def _meet(self, members: DataFrame, others: DataFrame) -> DataFrame:
+        basket = ["basket", "n_items"]
+        n_tiles = F.expr(f"ceil(n_items / {self._width})")
+        return tiled_join(members, self._as_other(others, *basket), basket, n_tiles).where("item != other")
 
 
 def similar_baskets(edges: DataFrame, k: int, min_similarity: float) -> DataFrame:

@@ -7,11 +7,12 @@ from statistics import median_high
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starbasket.functions.sets import set_digest
 from starbasket.limits import require_at_least
-from starbasket.operators.baskets import item_supports
+from starbasket.operators.baskets import item_supports, pruned, qualified, with_frequent_items
 from starbasket.operators.itemsets import frequent_itemsets
 from starbasket.operators.ranking import top_per_group
-from starbasket.sources.scratch import materialize, measure
+from starbasket.sources.scratch import fixed_point, materialize, measure
 from starbasket.sources.tables import literal_table
 
 
@@ -24,15 +25,32 @@ def most_shared_sets(edges: DataFrame, sizes: Sequence[int], n: int) -> DataFram
     sizes = sorted(set(sizes))
     require_at_least(1, n=n, sizes=sizes[0])
     edges = materialize(edges)
-    for support in _falling_thresholds(edges, n):
-        itemsets = frequent_itemsets(edges, support, max_size=sizes[-1])
+    thresholds = _falling_thresholds(edges, n)
+
+    def lower_threshold(_: DataFrame) -> tuple[DataFrame, bool]:
+        support = next(thresholds)
+        itemsets = frequent_itemsets(_contending_edges(edges, support, sizes, n), support, max_size=sizes[-1])
         best, found = measure(_best(itemsets, sizes, n), n_rows=F.count("*"))
-        if found["n_rows"] == n * len(sizes):
-            return best
+        return best, found["n_rows"] == n * len(sizes) or support == 2
+
+    best = fixed_point(edges, lower_threshold)
+    if best.count() == n * len(sizes):
+        return best
     rest = best.select("items", "support").union(_first_sets_of_each_basket(edges, sizes, n))
     return _best(rest.groupBy("items").agg(F.max("support").alias("support")), sizes, n)
 
 
+def _contending_edges(edges: DataFrame, support: int, sizes: Sequence[int], n: int) -> DataFrame:
+    """The edges that a top set with this support can use.
+
+    Items that lie in the same baskets can stand in for each other, and the smaller one wins the tie. So
+    only the first ``size + n - 1`` of them can rank, however many businesses a group of users shares.
+    """
+    edges = materialize(qualified(with_frequent_items(edges, support), sizes[0] - 1).select("basket", "item"))
+    twins = edges.groupBy("item").agg(set_digest("basket").alias("baskets"))
+    return pruned(edges, top_per_group(twins, ["baskets"], ["item"], sizes[-1] + n - 1).select("item"))
+
+
 def _best(itemsets: DataFrame, sizes: Sequence[int], n: int) -> DataFrame:
     sized = itemsets.withColumn("size", F.size("items")).where(F.col("size").isin(*sizes))
     return top_per_group(sized, ["size"], [F.desc("support"), "items"], n)

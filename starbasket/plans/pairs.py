@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starbasket.functions.fields import mentions_year
 from starbasket.functions.sets import pair_members
+from starbasket.limits import require_at_least
 from starbasket.operators.baskets import USERS_PER_BUSINESS, basket_edges, memberships, with_frequent_items
 from starbasket.operators.candidates import next_candidates
 from starbasket.operators.pairs import PairBuckets, frequent_pairs
@@ -33,19 +34,24 @@ def frequent_user_pairs(spark: SparkSession, data_dir: str, support: int = SUPPO
 
 
 def hash_filtered_pairs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, support: int = SUPPORT, n_buckets: int = 2**20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    support: int = SUPPORT,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Find the frequent business pairs behind a bucket filter, and report how many buckets pass it.
 
-    The filter helps while most buckets stay below the support, so ``n_buckets`` should grow with the
-    data. It never changes the pairs.
+    The filter helps while most buckets stay below the support, so by default their number grows with
+    the pairs in the baskets. It never changes the pairs.
     """
-    buckets = PairBuckets(n_buckets)
+    require_at_least(1, support=support)
     edges = basket_edges(read_table(spark, data_dir, "interactions"))
     edges = materialize(with_frequent_items(edges, support))
+    buckets = PairBuckets.sized_for(edges, support) if n_buckets is None else PairBuckets(n_buckets)
     full, found = measure(buckets.totals(edges).where(F.col("bucket_total") >= support), n=F.count("*"))
-    log.info("%d of %d buckets reach support %d", found["n"], n_buckets, support)
-    report = {"n_buckets": n_buckets, "n_frequent_buckets": found["n"]}
+    log.info("%d of %d buckets reach support %d", found["n"], buckets.n_buckets, support)
+    report = {"n_buckets": buckets.n_buckets, "n_frequent_buckets": found["n"]}
     write_report(spark, report_path(spark, output_dir), report)
     pairs = buckets.frequent_pairs(edges, full, support)
     return pairs.select(*pair_members(), "support", "bucket", "bucket_total")

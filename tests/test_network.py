@@ -7,7 +7,8 @@ from itertools import combinations, pairwise
 import pytest
 
 from starbasket.operators.graph import connected_components, dense_core
-from starbasket.operators.similarity import nearest_items, similar_baskets
+from starbasket.operators.similarity import MASK_BITS, Neighbourhood, nearest_items, similar_baskets
+from starbasket.sources.scratch import materialize
 from tests.brute_force import edges_of, skewed_baskets, stored
 
 
@@ -15,7 +16,7 @@ def jaccard(left: set, right: set) -> float:
     return len(left & right) / len(left | right)
 
 
-@pytest.mark.parametrize("n_long", [1, 4, 70])
+@pytest.mark.parametrize("n_long", [1, 4, 63, 200, MASK_BITS + 20])
 def test_nearest_items_are_exact_although_long_baskets_are_not_expanded(strained, n_long):
     baskets = skewed_baskets(n_long, n_long)
     holders = {item: {b for b in baskets if item in baskets[b]} for item in set().union(*baskets.values())}
@@ -27,6 +28,14 @@ def test_nearest_items_are_exact_although_long_baskets_are_not_expanded(strained
     assert set(map(tuple, nearest_items(edges_of(strained, baskets), 3).collect())) == expected
 
 
+def test_few_pairs_of_many_long_baskets_leave_their_tiles(spark):
+    draw = random.Random(0)
+    baskets = {f"user{number}": set(map(str, draw.sample(range(2_000), 600))) for number in range(63)}
+    neighbourhood = Neighbourhood(edges_of(spark, baskets), 10)
+    challengers = neighbourhood.challengers(materialize(neighbourhood.first_lists()))
+    assert challengers.distinct().count() < 63 * 600 * 599 / 50
+
+
 @pytest.mark.parametrize(("session", "k", "least"), [("spark", 0, 0.3), ("strained", 5, 0.5), ("spark", 0, 1.0)])
 def test_similar_baskets_miss_no_pair(request, session, k, least):
     baskets = skewed_baskets(k, 3) | {"one": {"x"}, "same": {"x"}}
