@@ -83,11 +83,6 @@ def grown_baskets(edges: DataFrame, added: DataFrame) -> DataFrame:
     return lookup_join(edges, added.select("basket").distinct(), ["basket"], "left_semi")
 
 
-def edges_near(edges: DataFrame, added: DataFrame) -> DataFrame:
-    """All edges of the items in grown baskets: enough to recount any set whose support has changed."""
-    return lookup_join(edges, grown_baskets(edges, added).select("item").distinct(), ["item"], "left_semi")
-
-
 def basket_lists(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per basket: ``items`` in code point order, joined by commas, and ``n_items``.
 

@@ -1,59 +1,78 @@
 """Bring stored results up to date with a delivery, and show what moved.
 
 The first run in an output folder stores the results of the stored tables. Every run then applies a
-delivery to what is published there, and publishes the inputs it has absorbed together with the new
-results. A delivery that comes again therefore finds nothing left to change.
+delivery to what is published there, and publishes the comparison under a digest of the delivery's
+records. A delivery that comes again, at any later time and under any path, therefore changes nothing
+and returns the rows of its first run.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbasket.functions.sets import label_and_size
-from starbasket.operators.baskets import basket_edges, edges_near
+from starbasket.functions.sets import label_and_size, set_digest
+from starbasket.operators.baskets import basket_edges
+from starbasket.operators.increments import Increment
 from starbasket.operators.itemsets import frequent_itemsets
 from starbasket.operators.merge import latest_per_key
-from starbasket.operators.ratings import add_up, business_totals, category_totals, per_listed_category
+from starbasket.operators.ratings import add_up, business_totals, per_listed_category
+from starbasket.operators.skew import lookup_join
 from starbasket.operators.threshold import Threshold
 from starbasket.plans.defaults import SUPPORT
 from starbasket.plans.outputs import open_store
 from starbasket.sources.lines import read_lines
 from starbasket.sources.records import parse_json_lines, read_pairs, review_fields
-from starbasket.sources.scratch import materialize
+from starbasket.sources.scratch import materialize, measure
+from starbasket.sources.store import Store
 from starbasket.sources.tables import read_table, table_path
 
 
+def _with_digest(records: DataFrame) -> tuple[DataFrame, str]:
+    """Store the distinct records of a delivery, and name it by their content."""
+    records, found = measure(records, digest=F.md5(set_digest(F.to_json(F.struct("*"))).cast("string")))
+    return records, found["digest"]
+
+
 def category_ratings_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_path: str | None = None
 ) -> DataFrame:
     """Apply new and edited reviews to the stored category ratings; return them before and after.
 
-    Only the delivered reviews are rated: each adds its stars, and an edited one also takes back what
-    its earlier form had added. The listing is stored with the ratings, so that stars are always taken
-    back from the categories that received them.
+    Star totals are stored per business. Those of the businesses that gain, lose or change a review are
+    added up anew, since subtracting a huge former value would leave rounding errors behind. The listing
+    is stored with the ratings, so that stars always leave the categories that received them.
     """
     fields = review_fields("review_id", "business_id", "stars")
     store = open_store(spark, output_dir)
     if "ratings" not in store:
         with store.publishing():
-            store.replace("reviews", read_table(spark, data_dir, "reviews").select(*fields).distinct())
+            reviews = store.replace("reviews", read_table(spark, data_dir, "reviews").select(*fields).distinct())
             store.replace("listing", read_table(spark, data_dir, "businesses").drop("state"))
-            store.replace("ratings", category_totals(store.read("reviews"), store.read("listing")))
+            store.replace("totals", business_totals(reviews))
+            store.replace("ratings", _ratings_from_totals(store))
 
-    before, reviews = store.read("ratings"), store.read("reviews")
     lines = read_lines(spark, delivery_path or table_path(data_dir, "review_lines"))
-    with store.publishing():
-        delivered = latest_per_key(parse_json_lines(lines, fields), "review_id", list(fields))
-        delivered = store.upsert("reviews", delivered, ["review_id"])
-        taken_back = business_totals(reviews.join(delivered, "review_id", "left_semi")).selectExpr(
-            "business_id", "-n_ratings AS n_ratings", "-sum_stars AS sum_stars"
-        )
-        changes = per_listed_category(business_totals(delivered).union(taken_back), store.read("listing"))
-        after = add_up(before.unionByName(changes, allowMissingColumns=True), ["category"])
-        after = store.replace("ratings", after.where("n_ratings > 0"))
+    delivered, digest = _with_digest(latest_per_key(parse_json_lines(lines, fields), "review_id", list(fields)))
+    if f"moved_{digest}" not in store:
+        with store.publishing():
+            before = store.read("ratings").selectExpr("category", "n_ratings AS n_before", "avg_stars AS avg_before")
+            after = _absorb_reviews(store, delivered)
+            after = after.selectExpr("category", "n_ratings AS n_after", "avg_stars AS avg_after")
+            store.replace(f"moved_{digest}", before.join(after, "category", "full").fillna(0, ["n_before", "n_after"]))
+    return store.read(f"moved_{digest}")
+
+
+def _absorb_reviews(store: Store, delivered: DataFrame) -> DataFrame:
+    edited = lookup_join(store.read("reviews"), delivered.select("review_id"), ["review_id"], "left_semi")
+    touched = materialize(edited.unionByName(delivered).select("business_id").dropna().distinct())
+    store.upsert("reviews", delivered, ["review_id"])
+    totals = business_totals(lookup_join(store.read("reviews"), touched, ["business_id"], "left_semi"))
+    store.upsert("totals", touched.join(totals, "business_id", "left").fillna(0), ["business_id"])
+    return store.replace("ratings", _ratings_from_totals(store))
 
-    before = before.selectExpr("category", "n_ratings AS n_before", "avg_stars AS avg_before")
-    after = after.selectExpr("category", "n_ratings AS n_after", "avg_stars AS avg_after")
-    return before.join(after, "category", "full").fillna(0, ["n_before", "n_after"])
+
+def _ratings_from_totals(store: Store) -> DataFrame:
+    rated = store.read("totals").where("n_ratings > 0")
+    return add_up(per_listed_category(rated, store.read("listing")), ["category"])
 
 
 def itemsets_refresh(
@@ -65,8 +84,8 @@ def itemsets_refresh(
 ) -> DataFrame:
     """Apply new user-business pairs to the stored frequent sets, and flag the newly frequent ones.
 
-    A set can gain support only inside a basket that grew. So only the businesses of those baskets are
-    mined again, with the old and the merged baskets counted side by side; all other sets carry over.
+    Only the baskets that grew are expanded, and all other sets carry over. A delivery so large that this
+    would cost more is mined together with the stored baskets, to the same result.
     """
     store = open_store(spark, output_dir)
     if not store.has_facts(support=support):
@@ -75,20 +94,29 @@ def itemsets_refresh(
                 store.replace("baskets", basket_edges(read_table(spark, data_dir, "interactions")))
             store.replace("itemsets", frequent_itemsets(store.read("baskets"), support))
 
-    old_edges, old_sets = store.read("baskets"), store.read("itemsets")
-    delivered = basket_edges(read_pairs(spark, delivery_path or table_path(data_dir, "interaction_lines")))
-    with store.publishing():
-        added = store.append("baskets", delivered.join(old_edges, ["basket", "item"], "left_anti"))
-        # Part 0 is the merged baskets and part 1 the old ones.
-        edges = old_edges.withColumn("parts", F.lit([0, 1])).union(added.withColumn("parts", F.lit([0])))
-        edges = materialize(edges_near(edges, added).selectExpr("basket", "item", "explode(parts) AS part"))
-        itemsets = (
-            frequent_itemsets(edges, Threshold.in_any_part(support, support))
-            .selectExpr("items", "supports[0] AS support", "supports[1] AS old_support")
-            .union(old_sets.select("items", "support", "support"))
-            .groupBy("items")
-            .agg(F.max("support").alias("support"), F.max("old_support").alias("old_support"))
-        )
-        itemsets = store.replace("itemsets", itemsets)
+    pairs = read_pairs(spark, delivery_path or table_path(data_dir, "interaction_lines"))
+    delivered, digest = _with_digest(basket_edges(pairs))
+    snapshot = f"moved_{digest}_{support}"
+    if snapshot not in store:
+        old_edges, old_sets = store.read("baskets"), store.read("itemsets")
+        with store.publishing():
+            known = lookup_join(old_edges, delivered, ["basket", "item"], "left_semi")
+            added = store.append("baskets", delivered.join(known, ["basket", "item"], "left_anti"))
+            store.replace("itemsets", _refreshed_sets(old_edges, added, old_sets, support))
+            store.keep_as("itemsets", snapshot)
     is_new = (F.col("old_support") < support).alias("is_new")
-    return itemsets.select(*label_and_size(), "support", "old_support", is_new)
+    return store.read(snapshot).select(*label_and_size(), "support", "old_support", is_new)
+
+
+def _refreshed_sets(old_edges: DataFrame, added: DataFrame, old_sets: DataFrame, support: int) -> DataFrame:
+    increment = Increment(old_edges, added)
+    if increment.is_small():
+        risen = increment.risen_sets(old_sets, support)
+        unchanged = lookup_join(old_sets, risen.select("items"), ["items"], "left_anti")
+        return risen.union(unchanged.select("items", "support", "support"))
+    # Part 0 is the merged baskets and part 1 the old ones, counted side by side.
+    edges = old_edges.withColumn("parts", F.lit([0, 1])).union(added.withColumn("parts", F.lit([0])))
+    edges = edges.selectExpr("basket", "item", "explode(parts) AS part")
+    return frequent_itemsets(edges, Threshold.in_any_part(support, support)).selectExpr(
+        "items", "supports[0] AS support", "supports[1] AS old_support"
+    )

@@ -1,24 +1,26 @@
 """Baskets and frequent pairs that stay current as user-business pairs arrive.
 
-The stream's state is the set of pairs seen, keyed by the whole pair, so no user or business makes it
-lopsided. Each batch adds its new pairs to the ``edges`` table and recomputes only what they can affect.
+Each batch adds the pairs that are new to the ``edges`` table, and expands only the baskets that grew.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbasket.functions.sets import pair_members
-from starbasket.operators.baskets import basket_lists, edges_near, grown_baskets, memberships
+from starbasket.operators.baskets import basket_lists, grown_baskets, memberships
+from starbasket.operators.increments import Increment
 from starbasket.operators.pairs import frequent_pairs
 from starbasket.plans.defaults import QUALIFIED_ABOVE, SUPPORT
 from starbasket.plans.outputs import open_store
-from starbasket.sources.scratch import materialize
 from starbasket.streaming.batches import publish_batches, stream_table
 from starbasket.streaming.state import first_arrivals
 
+_EDGE = ["basket", "item"]
+_PAIRS = "item_a string, item_b string, support bigint"
 
-def _new_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_arrivals(memberships(stream_table(spark, data_dir, "interactions")), ["basket", "item"])
+
+def _arriving_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return memberships(stream_table(spark, data_dir, "interactions"))
 
 
 def stream_qualified_baskets(
@@ -28,11 +30,11 @@ def stream_qualified_baskets(
     store = open_store(spark, output_dir)
 
     def absorb(batch: DataFrame) -> None:
-        added = store.append("edges", batch)
+        added = first_arrivals(store, "edges", batch, _EDGE)
         grown = basket_lists(grown_baskets(store.read("edges"), added)).where(F.col("n_items") > k)
         store.upsert("baskets", grown.withColumnRenamed("basket", "user_id"), ["user_id"])
 
-    publish_batches(_new_edges(spark, data_dir), store, absorb)
+    publish_batches(_arriving_edges(spark, data_dir), store, absorb)
     return store.read("baskets", if_absent="user_id string, items string, n_items bigint")
 
 
@@ -41,15 +43,23 @@ def stream_frequent_pairs(
 ) -> DataFrame:
     """Keep the table of frequent business ``pairs`` current.
 
-    A running count for every pair would grow with the square of the basket lengths. Instead the
-    businesses in the baskets that grew are recounted. Supports never fall, so no pair has to go.
+    A running count for every pair would grow with the square of the basket lengths, so only frequent
+    pairs are stored. A batch adds to those, and looks up the other pairs that hold one of its edges. A
+    batch that outweighs the history, such as the first, is cheaper to mine with it. Supports never fall,
+    so no pair has to go.
     """
     store = open_store(spark, output_dir)
 
     def absorb(batch: DataFrame) -> None:
-        added = store.append("edges", batch)
-        pairs = frequent_pairs(materialize(edges_near(store.read("edges"), added)), support)
-        store.upsert("pairs", pairs.select(*pair_members(), "support"), ["item_a", "item_b"])
+        old = store.read("edges") if "edges" in store else None
+        added = first_arrivals(store, "edges", batch, _EDGE)
+        if old is not None and (increment := Increment(old, added)).is_small():
+            listed = store.read("pairs").selectExpr("array(item_a, item_b) AS items", "support")
+            risen = increment.risen_sets(listed, support, max_size=2).where("size(items) = 2")
+            pairs = risen.selectExpr("items[0] AS item_a", "get(items, 1) AS item_b", "support")
+        else:
+            pairs = frequent_pairs(store.read("edges"), support).select(*pair_members(), "support")
+        store.upsert("pairs", pairs, ["item_a", "item_b"])
 
-    publish_batches(_new_edges(spark, data_dir), store, absorb)
-    return store.read("pairs", if_absent="item_a string, item_b string, support bigint")
+    publish_batches(_arriving_edges(spark, data_dir), store, absorb)
+    return store.read("pairs", if_absent=_PAIRS)

@@ -4,14 +4,12 @@ No job here uses a watermark: a review counts however late it comes. The price i
 with the keys seen, which is why ``starbasket.session`` selects the RocksDB state store.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbasket.functions.fields import calendar_month, finite_stars, mentions_year
 from starbasket.operators.ranking import top_rows
-from starbasket.operators.ratings import category_totals
+from starbasket.operators.ratings import category_totals, star_totals
 from starbasket.operators.summary import (
     SUMMARY_SCHEMA,
     TOP_USERS,
@@ -43,36 +41,29 @@ def stream_review_summary(
 
     A batch is absorbed from the users that it changed, without going over all the users again.
     """
-    # Each review counts for its user and for the total. `seen` is the time of its batch.
-    tallies = (
-        stream_table(spark, data_dir, "reviews")
-        .withColumns({"in_year": mentions_year(year), "seen": F.current_timestamp()})
-        .selectExpr("in_year", "seen", "stack(2, true, user_id, false, NULL) AS (is_user, label)")
-        .groupBy("is_user", "label")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if("in_year").alias("n_in_year"),
-            F.expr("min(seen) = max(seen)").alias("is_new"),
-        )
+    reviews = stream_table(spark, data_dir, "reviews").select(
+        F.col("user_id").alias("label"), mentions_year(year).alias("in_year")
     )
     store = open_store(spark, output_dir)
 
     def absorb(batch: DataFrame) -> None:
-        changed, now = measure(
-            batch,
-            n_reviews=F.expr("max(if(is_user, NULL, n))"),
-            n_in_year=F.expr("max(if(is_user, NULL, n_in_year))"),
-            n_new_users=F.expr("count_if(is_user AND is_new)"),
+        added, sums = measure(
+            batch.groupBy("label").agg(F.count("*").alias("n"), F.count_if("in_year").alias("n_in_year")),
+            n_reviews=F.zeroifnull(F.sum("n")),
+            n_in_year=F.zeroifnull(F.sum("n_in_year")),
+        )
+        changed = add_to_totals(store, "users", added.selectExpr("label", "n", "1L AS n_batches"), "label")
+        before = ReviewCounts(*store.facts.get("counts", ()))
+        counts = store.facts["counts"] = ReviewCounts(
+            before.n_reviews + sums["n_reviews"],
+            before.n_in_year + sums["n_in_year"],
+            before.n_users + changed.where("n_batches = 1").count(),
         )
-        counts = ReviewCounts(*store.facts.get("counts", ()))
-        if now["n_reviews"]:
-            counts = ReviewCounts(now["n_reviews"], now["n_in_year"], counts.n_users + now["n_new_users"])
-        store.facts["counts"] = counts
         earlier = store.read("summary", if_absent=SUMMARY_SCHEMA).where(F.col("section") == TOP_USERS)
-        top = ranked_section(TOP_USERS, _contenders(earlier, changed.where("is_user"), "label"), n_users)
+        top = ranked_section(TOP_USERS, _contenders(earlier, changed, "label"), n_users)
         store.replace("summary", count_sections(spark, counts).union(top))
 
-    publish_batches(tallies, store, absorb, "update")
+    publish_batches(reviews, store, absorb)
     return store.read("summary") if "summary" in store else count_sections(spark, ReviewCounts())
 
 
@@ -99,14 +90,17 @@ def stream_monthly_reviews(spark: SparkSession, data_dir: str, output_dir: str |
     reviews = stream_table(spark, data_dir, "reviews").select(
         "review_id", "business_id", calendar_month().alias("month"), finite_stars().alias("stars")
     )
-    months = (
-        first_arrivals(reviews, ["review_id"])
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n_reviews"), F.avg("stars").alias("avg_stars"))
-    )
     store = open_store(spark, output_dir)
-    publish_batches(months, store, partial(store.upsert, "months", keys=keys), "update")
-    return store.read("months", if_absent=months.schema)
+
+    def absorb(batch: DataFrame) -> None:
+        fresh = first_arrivals(store, "seen", batch, ["review_id"])
+        added = fresh.groupBy(*keys).agg(F.count("*").alias("n_reviews"), *star_totals())
+        changed = add_to_totals(store, "totals", added, *keys)
+        means = changed.select(*keys, "n_reviews", F.try_divide("sum_stars", "n_ratings").alias("avg_stars"))
+        store.upsert("months", means, keys)
+
+    publish_batches(reviews, store, absorb)
+    return store.read("months", if_absent="business_id string, month string, n_reviews bigint, avg_stars double")
 
 
 def stream_category_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,39 +1,38 @@
-"""What stream jobs carry from batch to batch: the rows they have seen, and running totals."""
+"""What stream jobs carry from batch to batch in their store: the keys they have seen, and running totals."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starbasket.operators.skew import lookup_join
 from starbasket.sources.scratch import materialize
 from starbasket.sources.store import Store
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, however late its copies come.
+def first_arrivals(store: Store, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Append the rows of the keys that a table has not seen yet, and return them. Rows of a key are copies.
 
-    Spark's streaming deduplication sends every copy of a key to one task without combining them
-    first, so the copies within each task's own input are removed ahead of it.
+    Spark's streaming deduplication would send every copy of a key to one task. Here each task merges its
+    own copies first, and of the stored rows only those with a key of the batch are shuffled.
     """
-
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(keys))
+    rows = batch.distinct()
+    if name in store:
+        rows = materialize(rows)
+        seen = lookup_join(store.read(name).select(*keys), rows.select(*keys), keys, "left_semi")
+        rows = rows.join(seen, list(keys), "left_anti")
+    return store.append(name, rows.select(*batch.columns))
 
 
-def add_to_totals(store: Store, name: str, added: DataFrame, key: str) -> DataFrame:
+def add_to_totals(store: Store, name: str, added: DataFrame, *keys: str) -> DataFrame:
     """Add one row of totals per key to a table of the store; return the rows that changed.
 
-    The key may be null. Only the rows of the added keys are shuffled and written.
+    Keys may be null. Only the rows of the added keys are shuffled and written.
     """
     if name in store:
         added = materialize(added)
         earlier = store.read(name)
-        earlier = earlier.join(added, earlier[key].eqNullSafe(added[key]), "left_semi")
-        sums = [F.sum(column).alias(column) for column in added.columns if column != key]
-        added = added.unionByName(earlier).groupBy(key).agg(*sums)
-    return store.upsert(name, added, [key])
+        earlier = earlier.join(added, [earlier[key].eqNullSafe(added[key]) for key in keys], "left_semi")
+        sums = [F.sum(column).alias(column) for column in added.columns if column not in keys]
+        added = added.unionByName(earlier).groupBy(*keys).agg(*sums)
+    return store.upsert(name, added, keys)

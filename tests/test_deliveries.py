@@ -72,13 +72,26 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_a_restart_completes_it(spa
     assert [row.line for row in Store(spark, out).read("quarantine").collect()] == ["cut {"]
 
 
-def test_refreshed_ratings_count_a_resumed_or_repeated_delivery_once(spark, awkward_dir, out, stopped_at):
-    stopped_at(2, category_ratings_refresh, spark, awkward_dir, out)
-    resumed = category_ratings_refresh(spark, awkward_dir, out)
-    assert_same_rows(resumed, run_sql(deliveries_sql.REFRESHED_CATEGORY_RATINGS, awkward_dir))
+@pytest.mark.parametrize("after", [False, True], ids=["before publishing", "after publishing"])
+def test_refreshed_ratings_count_a_resumed_or_repeated_delivery_once(spark, awkward_dir, out, stopped_at, after):
+    stopped_at(2, category_ratings_refresh, spark, awkward_dir, out, after=after)
+    expected = run_sql(deliveries_sql.REFRESHED_CATEGORY_RATINGS, awkward_dir)
+    for _ in range(2):
+        assert_same_rows(category_ratings_refresh(spark, awkward_dir, out), expected)
+
+
+def test_an_old_delivery_undoes_no_newer_edit_and_huge_stars_leave_no_trace(spark, tmp_path, out):
+    reviews = [("r1", "u", "b", 1e17, "", ""), ("r2", "u", "b", 3.0, "", "")]
+    data = write_tables(tmp_path / "data", reviews=reviews, businesses=[("b", "Bars", "NV")])
+
+    def deliver(name: str, stars: float) -> list[tuple]:
+        path = write_lines(tmp_path / name, [json_line("reviews", ("r1", "u", "b", stars, "", ""))])
+        return rows_of(category_ratings_refresh(spark, data, out, path))
 
-    settled = resumed.where("n_after > 0").select("category", "n_after", "avg_after", "n_after", "avg_after")
-    assert_same_rows(category_ratings_refresh(spark, awkward_dir, out), settled.toDF(*resumed.columns))
+    assert deliver("first", 5.0) == [("Bars", 2, 5e16, 2, 4.0)]
+    assert deliver("second", 1.0) == [("Bars", 2, 4.0, 2, 2.0)]
+    assert deliver("first again", 5.0) == [("Bars", 2, 5e16, 2, 4.0)]
+    assert Store(spark, out).read("ratings").first().avg_stars == 2.0
 
 
 def test_an_edit_takes_its_stars_back_from_the_former_category(spark, tmp_path, out):
@@ -100,7 +113,7 @@ def test_refreshed_itemsets_build_on_earlier_deliveries(spark, tmp_path, out, st
     assert resumed == sorted([*untouched, ("a,b", 2, 2, 1, True), ("b", 1, 2, 1, True)])
 
     repeated = rows_of(itemsets_refresh(spark, data, out, delivery, support=2))
-    assert repeated == sorted([*untouched, ("a,b", 2, 2, 2, False), ("b", 1, 2, 2, False)])
+    assert repeated == resumed
     assert rows_of(Store(spark, out).read("baskets")) == sorted([*pairs, ("2", "b")])
 
 

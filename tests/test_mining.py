@@ -12,7 +12,9 @@ from starbasket.functions.sets import pair_members
 from starbasket.limits import BASKET_ITEMS, TASK_CELLS
 from starbasket.operators.baskets import qualified
 from starbasket.operators.candidates import chunk_candidates
+from starbasket.operators.increments import Increment
 from starbasket.operators.itemsets import frequent_itemsets, frequent_sequences
+from starbasket.operators.overlap import overlap_candidates
 from starbasket.operators.pairs import PairBuckets, frequent_pairs
 from starbasket.operators.projection import Projection
 from starbasket.operators.threshold import Threshold
@@ -81,8 +83,8 @@ def test_scopes_are_mined_apart(cramped):
     assert by_items(found.withColumn("items", F.array_prepend("items", F.col("state")))) == expected
 
 
-@pytest.mark.parametrize(("support", "n_long"), [(1, 2), (2, 6), (4, 6), (9, 1)])
-def test_pairs_equal_brute_force_with_more_long_baskets_than_can_be_set_aside(strained, support, n_long):
+@pytest.mark.parametrize(("support", "n_long"), [(1, 2), (2, 6), (4, 6), (9, 1), (12, 22), (45, 85)])
+def test_pairs_equal_brute_force_with_any_number_of_long_baskets(strained, support, n_long):
     baskets = skewed_baskets(support, n_long)
     expected = {pair: n for pair, n in brute_force.all_sets(baskets, 2).items() if n >= support}
     assert by_pair(frequent_pairs(edges_of(strained, baskets), support)) == expected
@@ -100,6 +102,35 @@ def test_a_basket_with_a_third_of_all_edges_is_not_expanded(spark):
     assert sorted(map(tuple, sizes.collect())) == [(1, 3, n_items), (2, 3, n_items // 2)]
 
 
+def test_active_users_of_busy_businesses_meet_only_if_they_share_enough(spark):
+    draw = random.Random(0)
+    visited = [frozenset(draw.sample(range(50), 9)) for _ in range(8_000)]
+    visited += [visited[0], visited[1] - {min(visited[1])} | {50}]
+    rows = [(str(user), business, 3) for user, businesses in enumerate(visited) for business in businesses]
+    met = overlap_candidates(stored(spark, rows, "item string, basket long, n_segments long"), 8).collect()
+    assert {("0", "8000"), ("8001", "1")} <= set(map(tuple, met))
+    assert len(met) == len(set(met)) < 100
+    assert all(len(visited[int(a)] & visited[int(b)]) >= 8 for a, b in met)
+
+
+@pytest.mark.parametrize("max_size", [2, None])
+def test_a_small_increment_expands_only_the_grown_baskets(spark, max_size):
+    old = skewed_baskets(2, n_long=0)
+    added = {"short1": {"90", "91", "92"} - old["short1"], "short40": {"hot"}, "fresh": {"hot", "93", "94", "95", "x"}}
+    merged = old | {basket: old.get(basket, set()) | items for basket, items in added.items()}
+    increment = Increment(edges_of(spark, old), edges_of(spark, added))
+    assert increment.is_small()
+    assert {row.basket for row in increment.grown.collect()} == set(added)
+
+    listed = stored(spark, list(brute_force.frequent(old, 5).items()), "items array<string>, support long")
+    risen = increment.risen_sets(listed, 5, max_size).withColumn("both", F.array("support", "old_support"))
+    assert by_items(risen, "both") == {
+        items: [n, brute_force.support(old, items)]
+        for items, n in brute_force.frequent(merged, 5).items()
+        if n > brute_force.support(old, items) and len(items) <= (max_size or math.inf)
+    }
+
+
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_sequences_need_strictly_later_steps(request, session):
     draw = random.Random(7)
@@ -162,6 +193,25 @@ def test_top_sets_fall_back_on_sets_that_occur_once(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_top_sets_of_a_group_that_shares_a_thousand_businesses(spark):
+    names = [f"{number:03d}" for number in range(1_000)]
+    baskets = {f"member{number}": set(names) for number in range(20)} | {f"guest{name}": {name} for name in names[::3]}
+    found = most_shared_sets(edges_of(spark, baskets), (2, 3, 4), 10).select("size", "rank", "items", "support")
+    expected = [
+        (size, rank, [*names[: size - 1], names[size + rank - 2]], 20) for size in (2, 3, 4) for rank in range(1, 11)
+    ]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_the_share_of_full_buckets_stays_flat_as_the_baskets_multiply(spark):
+    def share(n_baskets: int) -> float:
+        edges = spark.range(5 * n_baskets).selectExpr("string(id DIV 5) AS basket", "string(id) AS item")
+        buckets = PairBuckets.sized_for(edges, 8)
+        return buckets.totals(edges).where("bucket_total >= 8").count() / buckets.n_buckets
+
+    assert max(share(2_000), share(20_000)) < 0.01
+
+
 def test_qualifying_is_strict(spark):
     edges = edges_of(spark, {"two": set("ab"), "three": set("abc")})
     assert {row.basket for row in qualified(edges, 2).collect()} == {"three"}
