@@ -30,8 +30,8 @@ TASK_CELLS = Limit("spark.starbasket.taskCells", 2_000_000)
 # Pairs of up to this many items are counted in a square matrix of 8-byte cells in each task.
 MATRIX_ITEMS = Limit("spark.starbasket.matrixItems", 4_096)
 
-# A JSON report with more bytes than this stays in ordered parts instead of becoming one file.
-REPORT_BYTES = Limit("spark.starbasket.reportBytes", 2**30)
+# A task renders about this many bytes of a JSON report.
+REPORT_PART_BYTES = Limit("spark.starbasket.reportPartBytes", 32 * 2**20)
 
 # A stream takes a backlog in batches of this many files, so a stop loses at most one batch of work.
 FILES_PER_BATCH = Limit("spark.starbasket.filesPerBatch", 10_000)

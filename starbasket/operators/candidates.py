@@ -1,5 +1,7 @@
 """Candidate itemsets: those that a smaller level or a chunk of the baskets cannot rule out."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,32 +46,53 @@ def next_candidates(level: DataFrame, size: int) -> DataFrame:
 
 
 def default_chunk_count(support: int) -> int:
-    """As many chunks as leave each a meaningful support. Parallelism does not depend on it."""
-    return max(1, min(support // MIN_CHUNK_SUPPORT, MAX_DEFAULT_CHUNKS))
+    """Two chunks, or more while each keeps a meaningful support. Parallelism does not depend on it."""
+    return max(1, min(support // 2, max(2, support // MIN_CHUNK_SUPPORT), MAX_DEFAULT_CHUNKS))
 
 
-def chunk_candidates(edges: DataFrame, support: int, n_chunks: int, chunk_key: Column | None = None) -> DataFrame:
-    """The SON candidates: sets that reach, in some chunk, that chunk's share of the support.
+def require_chunk_count(support: int, n_chunks: int | None) -> None:
+    require_at_least(1, support=support, n_chunks=1 if n_chunks is None else n_chunks)
+    if n_chunks is not None and n_chunks > max(1, support - 1):
+        raise ValueError(
+            f"n_chunks must be below the support, got {n_chunks} for {support}: "
+            "with a local support of 1, every subset of every basket is a candidate"
+        )
 
-    A basket's chunk is ``chunk_key`` (by default a hash of ``basket``) modulo ``n_chunks``. Every
-    frequent set is a candidate. Each row has ``items``, ``n_chunks`` where the set passes, and its
-    exact ``support`` over all baskets. SON needs a second pass for that; here the chunks are counted
-    side by side, so one pass gives both. The edges may repeat.
-    """
-    require_at_least(1, support=support, n_chunks=n_chunks)
-    if n_chunks == 1:
-        return frequent_itemsets(edges, support).selectExpr("items", "1 AS n_chunks", "support")
 
-    chunk_key = F.xxhash64("basket") if chunk_key is None else chunk_key
+class Chunks(NamedTuple):
+    """Edges with their chunk as ``part``, the baskets in each chunk, and each chunk's share of the support."""
+
+    edges: DataFrame
+    sizes: list[int]
+    threshold: Threshold
+
+
+def split_into_chunks(edges: DataFrame, support: int, n_chunks: int, chunk_key: Column) -> Chunks:
+    """A basket's chunk is ``chunk_key`` modulo ``n_chunks``. The edges may repeat."""
     edges = reusable(edges).withColumn("part", F.pmod(chunk_key, F.lit(n_chunks)).cast("int"))
-    sizes = dict(edges.groupBy("part").agg(F.count_distinct("basket")).collect())
-    n_baskets = sum(sizes.values())
+    counted = dict(edges.groupBy("part").agg(F.count_distinct("basket")).collect())
+    sizes = [counted.get(chunk, 0) for chunk in range(n_chunks)]
     # Shares are taken up to the next integer. Nothing passes in an empty chunk, whatever it asks.
-    shares = [
-        (support * sizes[chunk] + n_baskets - 1) // n_baskets if chunk in sizes else support
-        for chunk in range(n_chunks)
-    ]
-    threshold = Threshold.in_any_part(*shares)
-    return frequent_itemsets(edges, threshold).select(
-        "items", threshold.parts_reached().alias("n_chunks"), "support"
+    shares = [-(-support * size // sum(sizes)) if size else support for size in sizes]
+    return Chunks(edges, sizes, Threshold.in_any_part(*shares))
+
+
+def chunk_candidates(
+    edges: DataFrame, support: int, n_chunks: int | None = None, chunk_key: Column | None = None
+) -> DataFrame:
+    """The SON candidates: sets that reach, in some chunk, that chunk's share of the support.
+
+    Chunks go by a hash of ``basket``, unless a ``chunk_key`` is given. Every frequent set is a candidate.
+    Each row has ``items``, ``n_chunks`` where the set passes, and its exact ``support`` over all baskets.
+    SON needs a second pass for that; here the chunks are counted side by side, so one pass gives both.
+    The edges may repeat.
+    """
+    require_chunk_count(support, n_chunks)
+    chunk_key = F.xxhash64("basket") if chunk_key is None else chunk_key
+    chunks = split_into_chunks(edges, support, n_chunks or default_chunk_count(support), chunk_key)
+    # A handful of baskets may split so unevenly that a default chunk is left with a local support of 1.
+    while n_chunks is None and chunks.threshold.support == 1 and len(chunks.sizes) > 1:
+        chunks = split_into_chunks(chunks.edges, support, len(chunks.sizes) - 1, chunk_key)
+    return frequent_itemsets(chunks.edges, chunks.threshold).select(
+        "items", chunks.threshold.parts_reached().alias("n_chunks"), "support"
     )

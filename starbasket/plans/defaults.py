@@ -16,5 +16,8 @@ QUALIFIED_ABOVE = 10
 SUPPORT = 8
 QUALIFIED_SUPPORT = 20
 
+# A chunk key that anyone can retrace by hand.
+CHUNK_BY_LAST_CHARACTER = "ascii(right(basket, 1))"
+
 MIN_CONFIDENCE = 0.5
 N_PARTITIONS = 15

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from starbasket.operators.listings import reviews_by_state
 from starbasket.plans.defaults import QUALIFIED_ABOVE, QUALIFIED_SUPPORT, STATE
 from starbasket.plans.itemset_reports import run_qualified_itemsets
-from starbasket.plans.outputs import JobResult, open_store, output_folder, report_path
+from starbasket.plans.outputs import JobResult, output_folder, report_path
 from starbasket.sources.extracts import CSV_OPTIONS, EXTRACT, read_extract, write_extract
+from starbasket.sources.part_folder import PartFolder
 from starbasket.sources.records import business_fields, read_records, review_fields
-from starbasket.sources.store import Store
-from starbasket.sources.tables import read_table, table_path, table_versions
+from starbasket.sources.scratch import materialize
+from starbasket.sources.tables import literal_table, read_table, table_path, table_versions
 
 
 def run_state_extract(
@@ -19,10 +20,8 @@ def run_state_extract(
     """Write the user and business of every delivered review of a business in one state as CSV."""
     reviews, bad_reviews = read_records(spark, review_path, review_fields("user_id", "business_id"))
     listing, bad_listings = read_records(spark, business_path, business_fields("business_id", "state"))
-    store = Store(spark, output_path)
-    with store.publishing(source=[review_path, business_path], state=state):
-        write_extract(reviews_by_state(reviews, listing, state), store)
-    return JobResult(read_extract(spark, store.folders(EXTRACT)), bad_reviews + bad_listings)
+    write_extract(reviews_by_state(reviews, listing, state), output_path)
+    return JobResult(read_extract(spark, output_path), bad_reviews + bad_listings)
 
 
 def state_extract_csv(
@@ -43,15 +42,15 @@ def state_extract_to_itemsets(
 ) -> DataFrame:
     """Extract one state from the stored reviews, then mine the written CSV into a report.
 
-    An extract is published only when it is complete. A restart finds it and goes straight to the
-    mining, as long as the state and the input tables are the same.
+    The output folder gets ``extract`` and ``report.json``. A restart that finds a complete extract goes
+    straight to the mining, as long as the state and the input tables are the same.
     """
-    store = open_store(spark, output_dir)
+    root = output_folder(spark, output_dir)
+    extract = f"{root}/{EXTRACT}"
     wanted = {"source": table_versions(spark, data_dir, "reviews", "businesses"), "state": state}
-    if not store.has_facts(**wanted):
-        with store.publishing(**wanted):
-            write_extract(_stored_pairs(spark, data_dir, state), store)
-    return run_qualified_itemsets(spark, store.root, report_path(spark, store.root), k, support)
+    if PartFolder(spark, extract).facts != wanted:
+        write_extract(_stored_pairs(spark, data_dir, state), extract, **wanted)
+    return run_qualified_itemsets(spark, extract, report_path(spark, root), k, support)
 
 
 def all_state_extracts(
@@ -61,24 +60,18 @@ def all_state_extracts(
     state: str | None = None,
     k: int = QUALIFIED_ABOVE,
 ) -> DataFrame:
-    """Write one CSV folder per state in a single pass, and return the manifest of all of them.
+    """Write one CSV folder ``state=CODE`` per state in a single pass, and return the manifest of all of them.
 
-    Given a ``state``, only that state's folder is replaced. The stored ``manifest`` table counts what
-    the files really hold and names each state's ``folder``, relative to the output folder.
+    Given a ``state``, only that state's folder is replaced. The manifest counts what the files really hold.
     """
-    store = open_store(spark, output_dir)
-    with store.publishing():
-        folder = store.new_folder("extracts", keep_earlier=state is not None)
-        pairs = _stored_pairs(spark, data_dir, state).withColumn("state", _folder_name("state"))
-        pairs.write.options(**CSV_OPTIONS).partitionBy("state").csv(folder)
-
-        relative = F.lit(f"{folder.removeprefix(store.root + '/')}/state=")
-        manifest = _count_extracts(read_extract(spark, folder, partitioned_by="state"), k).withColumns(
-            {"folder": F.concat(relative, "state"), "state": _state_of_folder("state")}
-        )
-        if state is not None and "manifest" in store:
-            manifest = manifest.unionByName(store.read("manifest").where(F.col("state") != state))
-        return store.replace("manifest", manifest).drop("folder")
+    root = output_folder(spark, output_dir)
+    within = ""
+    if state is not None:
+        within = "state={}/".format(*literal_table(spark, [[state]], "state string").select(_folder_name("state")).first())
+    pairs = _stored_pairs(spark, data_dir, state).withColumn("state", _folder_name("state"))
+    PartFolder(spark, root).replace(pairs.write.options(**CSV_OPTIONS).partitionBy("state").csv, within)
+    manifest = _count_extracts(read_extract(spark, root, partitioned_by="state"), k)
+    return materialize(manifest.withColumn("state", _state_of_folder("state")))
 
 
 def _stored_pairs(spark: SparkSession, data_dir: str, state: str | None) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbasket.functions.sets import label_and_size
-from starbasket.limits import require_at_least
 from starbasket.operators.baskets import (
     BUSINESSES_PER_USER,
     USERS_PER_BUSINESS,
@@ -15,9 +14,10 @@ from starbasket.operators.baskets import (
     qualified,
     require_case,
 )
-from starbasket.operators.candidates import chunk_candidates, default_chunk_count
-from starbasket.plans.defaults import QUALIFIED_ABOVE, QUALIFIED_SUPPORT, SUPPORT
-from starbasket.plans.outputs import report_path
+from starbasket.operators.candidates import chunk_candidates, require_chunk_count, split_into_chunks
+from starbasket.operators.itemsets import frequent_itemsets
+from starbasket.plans.defaults import CHUNK_BY_LAST_CHARACTER, QUALIFIED_ABOVE, QUALIFIED_SUPPORT, SUPPORT
+from starbasket.plans.outputs import output_folder, report_path
 from starbasket.sources.extracts import read_extract_or_delivery
 from starbasket.sources.json_report import JsonList, write_report
 from starbasket.sources.scratch import materialize
@@ -34,7 +34,7 @@ def run_itemsets(
 ) -> DataFrame:
     """Report the business sets that users share (case 1) or the user sets that businesses share (2)."""
     require_case(case)
-    require_at_least(1, support=support)
+    require_chunk_count(support, n_chunks)
     started = time.monotonic()
     edges = memberships(read_extract_or_delivery(spark, input_path), case)
     return _mine_and_report(edges, output_path, support, n_chunks, started)
@@ -49,7 +49,7 @@ def run_qualified_itemsets(
     n_chunks: int | None = None,
 ) -> DataFrame:
     """Report the business sets shared by users who have more than k distinct businesses."""
-    require_at_least(1, support=support)
+    require_chunk_count(support, n_chunks)
     started = time.monotonic()
     edges = materialize(qualified(basket_edges(read_extract_or_delivery(spark, input_path)), k))
     return _mine_and_report(edges, output_path, support, n_chunks, started)
@@ -58,16 +58,18 @@ def run_qualified_itemsets(
 def _mine_and_report(
     edges: DataFrame, output_path: str, support: int, n_chunks: int | None, started: float
 ) -> DataFrame:
-    n_chunks = default_chunk_count(support) if n_chunks is None else n_chunks
     candidates = materialize(chunk_candidates(edges, support, n_chunks))
-    frequent = candidates.where(f"support >= {support}")
+    _report(candidates, output_path, support, started)
+    return candidates.where(f"support >= {support}").select(*label_and_size(), "support")
+
+
+def _report(candidates: DataFrame, output_path: str, support: int, started: float) -> None:
     report = {
         "Candidates": _grouped_by_size(candidates),
-        "Frequent Itemsets": _grouped_by_size(frequent),
+        "Frequent Itemsets": _grouped_by_size(candidates.where(f"support >= {support}")),
         "Runtime": round(time.monotonic() - started, 2),
     }
-    write_report(edges.sparkSession, output_path, report)
-    return frequent.select(*label_and_size(), "support")
+    write_report(candidates.sparkSession, output_path, report)
 
 
 def _grouped_by_size(itemsets: DataFrame) -> JsonList:
@@ -90,3 +92,47 @@ def qualified_sets_report(spark: SparkSession, data_dir: str, output_dir: str |
     """Report the sets of businesses that many qualified users of the delivered pairs share."""
     pairs = table_path(data_dir, "interaction_lines")
     return run_qualified_itemsets(spark, pairs, report_path(spark, output_dir))
+
+
+def run_chunk_audit(spark: SparkSession, input_path: str, output_path: str, support: int = SUPPORT) -> DataFrame:
+    """Mine both cases in two chunks, and count each chunk's candidates by size and how many prove frequent.
+
+    The last character of a basket's id picks its chunk. The output folder gets the reports ``case_1.json``
+    and ``case_2.json``.
+    """
+    require_chunk_count(support, 2)
+    pairs = read_extract_or_delivery(spark, input_path)
+    by_user, by_business = (
+        _audit_case(pairs, case, f"{output_path}/case_{case}.json", support)
+        for case in (BUSINESSES_PER_USER, USERS_PER_BUSINESS)
+    )
+    return by_user.union(by_business)
+
+
+def _audit_case(pairs: DataFrame, case: int, output_path: str, support: int) -> DataFrame:
+    started = time.monotonic()
+    edges, sizes, threshold = split_into_chunks(memberships(pairs, case), support, 2, F.expr(CHUNK_BY_LAST_CHARACTER))
+    candidates = materialize(frequent_itemsets(edges, threshold))
+    _report(candidates, output_path, support, started)
+    chunk = F.col("chunk")
+    return (
+        candidates.select("*", F.posexplode("supports").alias("chunk", "local"))
+        .where(F.col("local") >= F.lit(list(threshold.per_part))[chunk])
+        .groupBy(
+            F.lit(case).alias("basket_case"),
+            "chunk",
+            F.size("items").alias("size"),
+            F.lit(sizes)[chunk].cast("long").alias("n_baskets"),
+        )
+        .agg(
+            F.count("*").alias("n_candidates"),
+            F.count_if(threshold.parts_reached() == 1).alias("n_exclusive"),
+            F.count_if(F.col("support") >= support).alias("n_frequent"),
+            F.sum("support").alias("total_support"),
+        )
+    )
+
+
+def two_pass_mining_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Account for the candidates of each chunk of the delivered pairs, in both basket directions."""
+    return run_chunk_audit(spark, table_path(data_dir, "interaction_lines"), output_folder(spark, output_dir))

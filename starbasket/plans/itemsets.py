@@ -15,8 +15,9 @@ from starbasket.operators.ranking import with_running_total
 from starbasket.operators.rules import closed_sets
 from starbasket.operators.threshold import Threshold
 from starbasket.operators.top_sets import most_shared_sets
-from starbasket.plans.defaults import QUALIFIED_ABOVE, QUALIFIED_SUPPORT, SUPPORT, TOP_N
-from starbasket.plans.outputs import open_store
+from starbasket.plans.defaults import CHUNK_BY_LAST_CHARACTER, QUALIFIED_ABOVE, QUALIFIED_SUPPORT, SUPPORT, TOP_N
+from starbasket.plans.outputs import output_folder
+from starbasket.sources.part_folder import PartFolder
 from starbasket.sources.scratch import materialize
 from starbasket.sources.tables import read_table
 
@@ -50,7 +51,7 @@ def chunk_candidates(spark: SparkSession, data_dir: str, support: int = SUPPORT,
 
     The last character of a user's id picks the chunk, so that anyone can retrace the result.
     """
-    chunk_key = F.expr("ascii(right(basket, 1))")
+    chunk_key = F.expr(CHUNK_BY_LAST_CHARACTER)
     found = candidates.chunk_candidates(_user_rows(spark, data_dir), support, n_chunks, chunk_key)
     is_frequent = (F.col("support") >= support).alias("is_frequent")
     return found.select(*label_and_size(), "n_chunks", "support", is_frequent)
@@ -78,16 +79,14 @@ def itemsets_by_size(
     """Publish the frequent business sets of qualified users as one JSON Lines folder per size.
 
     This is the form for results too large for one report. The files of a folder ``size=N``, taken in
-    name order, list the sets in rank order.
+    name order, list the sets in rank order. A rerun leaves no set of an earlier run.
     """
     itemsets = frequent_itemsets(materialize(qualified(_user_edges(spark, data_dir), k)), support)
     itemsets = materialize(itemsets.withColumn("size", F.size("items")))
     ranked = with_running_total(itemsets, ["size"], ["items"])
     ranked = materialize(ranked.withColumnsRenamed({"running": "rank", "total": "n_itemsets"}))
-    store = open_store(spark, output_dir)
-    with store.publishing():
-        in_order = ranked.select("size", "rank", "items", "support").orderBy("size", "rank")
-        in_order.write.partitionBy("size").json(store.new_folder("itemsets"))
+    in_order = ranked.select("size", "rank", "items", "support").orderBy("size", "rank")
+    PartFolder(spark, output_folder(spark, output_dir)).replace(in_order.write.partitionBy("size").json)
     label, size = label_and_size()
     return ranked.select(size, "rank", label, "support", "n_itemsets")
 

@@ -1,9 +1,12 @@
 """User-business extracts as CSV that reads back exactly as it was written."""
 
+import re
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starbasket.sources.part_folder import PartFolder
 from starbasket.sources.records import read_pairs
-from starbasket.sources.store import Store
 from starbasket.sources.tables import SCHEMAS
 
 EXTRACT = "extract"
@@ -19,18 +22,19 @@ CSV_OPTIONS = {
 }
 
 
-def read_extract(spark: SparkSession, folders: str | list[str], partitioned_by: str | None = None) -> DataFrame:
-    """The pairs in extract folders. Extracts hold no nulls, so an empty field is an empty id."""
+def read_extract(spark: SparkSession, folder: str, partitioned_by: str | None = None) -> DataFrame:
+    """The pairs in an extract folder. Extracts hold no nulls, so an empty field is an empty id."""
     schema = SCHEMAS["interactions"] + (f", {partitioned_by} string" if partitioned_by else "")
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folders).fillna("")
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder, pathGlobFilter="part-*.csv").fillna("")
 
 
-def write_extract(pairs: DataFrame, store: Store) -> None:
-    """Write the pairs as the store's extract, in place of any earlier one."""
-    pairs.select("user_id", "business_id").write.options(**CSV_OPTIONS).csv(store.new_folder(EXTRACT))
+def write_extract(pairs: DataFrame, path: str, **facts: Any) -> None:
+    """Write the pairs as a CSV folder directly at the path, in place of any earlier extract there."""
+    writer = pairs.select("user_id", "business_id").write.options(**CSV_OPTIONS)
+    PartFolder(pairs.sparkSession, path).replace(writer.csv, **facts)
 
 
 def read_extract_or_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """The pairs at a path that holds either a published extract or raw CSV lines."""
-    store = Store(spark, path)
-    return read_extract(spark, store.folders(EXTRACT)) if EXTRACT in store else read_pairs(spark, path)
+    """The pairs at a path that holds an extract, one state of several extracts, or raw CSV lines."""
+    folder = re.sub("/state=[^/]*/?$", "", path)
+    return read_extract(spark, path) if PartFolder(spark, folder).was_written() else read_pairs(spark, path)

@@ -5,7 +5,6 @@ that spell the document when read in name order. The parts are then streamed int
 """
 
 import json
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -14,13 +13,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starbasket.limits import REPORT_BYTES
+from starbasket.limits import REPORT_PART_BYTES
 from starbasket.sources.files import Location
-from starbasket.sources.scratch import scratch_path
+from starbasket.sources.scratch import scratch_path, short_lived_scratch
 from starbasket.sources.tables import literal_rows, literal_table
 
-PART_BYTES = 32 * 2**20
-
 # Where a line stands in the document. Nulls sort first, which puts brackets before their elements.
 _PLACE = "list int, group int, position array<string>"
 
@@ -40,24 +37,15 @@ class JsonList:
 
 
 def write_report(spark: SparkSession, path: str, fields: Mapping[str, Any]) -> None:
-    """Write a JSON object of plain values and ``JsonList``s, in place of any earlier report.
-
-    A report above ``REPORT_BYTES`` is not funnelled into one file. Its parts are written beside
-    ``path``, and the file there holds ``{"parts": folder}``.
-    """
+    """Write a JSON object of plain values and ``JsonList``s as one file, in place of any earlier report."""
     report = Location(spark, path)
     glue, lists = _split_at_lists(fields)
     if not lists:
         report.write_text(glue[0] + "\n")
         return
-    fragments, n_bytes = _fragments(glue, lists)
-    if n_bytes > REPORT_BYTES.of(spark):
-        folder = f"{path}.parts-{uuid.uuid4().hex[:8]}"
-        fragments.write.text(folder)
-        report.write_text(json.dumps({"parts": folder}) + "\n")
-    else:
+    with short_lived_scratch(spark):
         folder = scratch_path(spark, "report-parts")
-        fragments.write.text(folder)
+        _fragments(glue, lists).write.text(folder)
         report.write_joined(Location(spark, f"{folder}/part-*"))
 
 
@@ -76,24 +64,21 @@ def _split_at_lists(fields: Mapping[str, Any]) -> tuple[list[str], list[JsonList
     return glue, lists
 
 
-def _fragments(glue: list[str], lists: list[JsonList]) -> tuple[DataFrame, int]:
-    """The lines of the document in order, and about how many bytes they take."""
+def _fragments(glue: list[str], lists: list[JsonList]) -> DataFrame:
+    """The lines of the document in order."""
     elements = reduce(DataFrame.union, map(_elements, range(len(lists)), lists))
-    # One row per inner list, which tells where its brackets and commas go.
-    spans = (
-        elements.groupBy("list", "group")
-        .agg(F.min("position").alias("first"), F.sum(F.octet_length("text") + 2).alias("n_bytes"))
-        .collect()
-    )
+    # One row per inner list, which tells where its brackets and commas go. An element is about as long as
+    # its position, so nothing has to be rendered to size the parts.
+    n_bytes = F.expr("sum(octet_length(array_join(position, '')) + 4 * size(position)) AS n_bytes")
+    spans = elements.groupBy("list", "group").agg(F.min("position").alias("first"), n_bytes).collect()
     place = ["list", "group", "position"]
     is_first = F.array_contains(literal_rows([span[:3] for span in spans], _PLACE), F.struct(*place))
     punctuated = elements.withColumn("text", F.concat(F.when(is_first, "").otherwise(","), "text"))
     frame = literal_table(elements.sparkSession, _frame(glue, lists, spans), f"{_PLACE}, text string")
 
-    n_bytes = sum(span.n_bytes for span in spans)
-    n_parts = 1 + n_bytes // min(PART_BYTES, REPORT_BYTES.of(elements.sparkSession))
+    n_parts = 1 + sum(span.n_bytes for span in spans) // REPORT_PART_BYTES.of(elements.sparkSession)
     lines = punctuated.union(frame).repartitionByRange(n_parts, *place)
-    return lines.sortWithinPartitions(*place).select("text"), n_bytes
+    return lines.sortWithinPartitions(*place).select("text")
 
 
 def _frame(glue: list[str], lists: list[JsonList], spans: list[Row]) -> list[tuple]:

@@ -7,12 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from starbasket.limits import REPORT_BYTES
+from starbasket.limits import REPORT_PART_BYTES
 from starbasket.plans import deliveries_sql, mining_sql, reports
 from starbasket.plans.itemset_reports import run_itemsets, run_qualified_itemsets
 from starbasket.plans.itemsets import itemsets_by_size
 from starbasket.plans.pairs import hash_filtered_pairs
-from starbasket.sources.store import Store
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import json_line, write_lines
@@ -110,6 +109,7 @@ def test_itemset_report_groups_candidates_and_frequent_sets_by_size(spark, tmp_p
     assert list(report) == ["Candidates", "Frequent Itemsets", "Runtime"]
     assert report["Frequent Itemsets"] == grouped_by_size(expected)
     assert report["Candidates"] == grouped_by_size(set(candidates) | set(expected))
+    assert set(candidates) > set(expected), "some candidate of a chunk is not frequent"
     assert report["Runtime"] > 0
     assert {tuple(row.itemset.split(",")): row.support for row in rows.collect()} == expected
 
@@ -122,16 +122,16 @@ def test_rare_businesses_count_towards_qualifying(spark, tmp_path, out):
     assert load(out)["Candidates"] == load(out)["Frequent Itemsets"] == []
 
 
-def test_an_oversized_report_stays_in_parts_that_spell_the_document(spark, tmp_path, out):
+def test_a_report_of_many_parts_is_one_document_and_a_rerun_leaves_nothing_beside_it(spark, tmp_path):
     session = spark.newSession()
-    session.conf.set(REPORT_BYTES.key, "100")
-    baskets = brute_force.skewed_baskets(0, n_long=0)
-    run_itemsets(session, pair_file(tmp_path, baskets), out)
+    session.conf.set(REPORT_PART_BYTES.key, "500")
+    baskets, path = brute_force.skewed_baskets(0, n_long=0), tmp_path / "reports" / "sets.json"
+    for support in (9, 8):
+        run_itemsets(session, pair_file(tmp_path, baskets), str(path), support=support)
 
-    parts = sorted(Path(load(out)["parts"]).glob("part-*"))
-    assert len(parts) > 1
-    document = json.loads("".join(part.read_text() for part in parts))
-    assert document["Frequent Itemsets"] == grouped_by_size(brute_force.frequent(baskets, 8))
+    assert path.stat().st_size > 5 * 500
+    assert load(path)["Frequent Itemsets"] == grouped_by_size(brute_force.frequent(baskets, 8))
+    assert [entry.name for entry in path.parent.iterdir() if entry.suffix != ".crc"] == [path.name]
 
 
 def test_a_report_never_takes_the_place_of_a_folder(spark, reviews, tmp_path):
@@ -145,6 +145,7 @@ def test_a_report_never_takes_the_place_of_a_folder(spark, reviews, tmp_path):
     [
         (run_itemsets, {"case": 3}),
         (run_itemsets, {"support": 0}),
+        (run_itemsets, {"n_chunks": 8, "support": 8}),
         (run_qualified_itemsets, {"support": 0}),
         (reports.run_popular_businesses, {"n_partitions": 0}),
     ],
@@ -167,10 +168,10 @@ def test_size_folders_are_in_rank_order_and_a_rerun_leaves_no_earlier_size(spark
 
     def publish(support: int) -> int:
         rows = itemsets_by_size(session, sample_dir, out, support=support).collect()
-        (folder,) = Store(session, out).folders("itemsets")
+        assert session.read.json(out).count() == len(rows)
         written = [
             (int(part.parent.name.removeprefix("size=")), entry["rank"], ",".join(entry["items"]), entry["support"])
-            for part in sorted(Path(folder).glob("size=*/part-*"))
+            for part in sorted(Path(out).glob("size=*/part-*"))
             for entry in map(json.loads, part.read_text().splitlines())
         ]
         assert written == sorted(row[:4] for row in rows)
