@@ -5,6 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from starbasket.models import category_votes, neighbours, rating_bias, topics, word_sentiment
 from starbasket.plans import (
@@ -12,6 +13,7 @@ from starbasket.plans import (
     audits,
     baskets,
     categories,
+    deliveries,
     estimates,
     extracts,
     ingest,
@@ -35,7 +37,7 @@ from starbasket.streaming import extracts as extract_streams
 from starbasket.streaming import reviews as review_streams
 
 JOB_MODULES = (
-    *(reports, extracts, itemset_reports, ingest, audits, upserts, refreshes),
+    *(reports, extracts, itemset_reports, ingest, audits, upserts, refreshes, deliveries),
     *(activity, categories, layout, words, estimates),
     *(baskets, watch_sets, pairs, itemsets, levelwise, rules, network),
     *(review_streams, extract_streams, basket_streams),
@@ -57,11 +59,11 @@ OPTION_ALIASES = {
 }
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """The jobs by command name: the public functions of the job modules that take a session."""
     return {
         name.removeprefix("run_"): function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -86,10 +88,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starbasket", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about, allow_abbrev=False)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -100,8 +102,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, rows_path = options.pop("job"), options.pop("rows_path")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("starbasket").setLevel(logging.INFO)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starbasket.operators.baskets import basket_count, grown_baskets, item_supports
 from starbasket.operators.containment import containing_baskets, with_set_key
 from starbasket.operators.skew import lookup_join
 from starbasket.sources.scratch import materialize
@@ -40,7 +41,7 @@ def confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     antecedents = itemsets.selectExpr("items AS antecedent", "support AS n_antecedent")
     return (
         lookup_join(splits, antecedents, ["antecedent"])
-        .selectExpr("antecedent", "consequent", "support", "support / n_antecedent AS confidence")
+        .selectExpr("antecedent", "consequent", "support", "n_antecedent", "support / n_antecedent AS confidence")
         .where(F.col("confidence") >= min_confidence)
     )
 
@@ -63,3 +64,30 @@ def offers(rules: DataFrame, edges: DataFrame) -> DataFrame:
         .agg(F.max("confidence").alias("confidence"))
         .join(edges, ["basket", "item"], "left_anti")
     )
+
+
+def backtest(rules: DataFrame, edges: DataFrame, later: DataFrame) -> DataFrame:
+    """Add how each rule fared in the stored ``later`` edges of the same baskets.
+
+    ``n_offered`` baskets hold the antecedent but not the consequent, and ``n_followed`` of them got it later.
+    ``base_rate`` is the share that got it among all baskets without it, and null if there are none.
+    """
+    by_edge = ["basket", "item"]
+    rules = materialize(with_set_key(rules, "antecedent").withColumnRenamed("consequent", "item"))
+    known = lookup_join(later.join(edges, by_edge, "left_anti"), edges.select("basket").distinct(), ["basket"])
+    gained = materialize(lookup_join(known, rules.select("item").distinct(), ["item"]))
+    # Only the baskets that gained some consequent have to be searched for antecedents.
+    triggered = containing_baskets(
+        rules.selectExpr("set_key", "antecedent AS items"), materialize(grown_baskets(edges, gained))
+    )
+    followed = lookup_join(triggered, rules.select("set_key", "item"), ["set_key"]).join(gained, by_edge)
+    per_item = item_supports(edges).toDF("item", "n_holders").join(item_supports(gained), "item", "left")
+    base_rate = F.try_divide(F.zeroifnull("support"), basket_count(edges).scalar() - F.col("n_holders"))
+    return (
+        lookup_join(rules, per_item.select("item", base_rate.alias("base_rate")), ["item"])
+        .join(followed.groupBy("set_key", "item").count(), ["set_key", "item"], "left")
+        .selectExpr(
+            *("antecedent", "item AS consequent", "support", "confidence"),
+            *("n_antecedent - support AS n_offered", "zeroifnull(count) AS n_followed", "base_rate"),
+        )
+    )

@@ -178,3 +178,54 @@ REFRESHED_ITEMSETS = f"""
     FROM merged LEFT JOIN {holders("merged", edges("interactions"))} USING (items)
     GROUP BY items, support
 """
+
+
+def _nevada_pairs(reviews: str, businesses: str) -> str:
+    return f"""(
+        SELECT user_id, business_id FROM ({reviews}) r JOIN ({businesses}) b USING (business_id)
+        WHERE user_id IS NOT NULL AND state = 'NV')
+    """
+
+
+REFRESHED_EXTRACT = f"""
+    SELECT user_id, business_id, count(*) FILTER (is_old) AS n_before, count(*) FILTER (NOT is_old) AS n_after
+    FROM (SELECT *, true AS is_old
+          FROM {_nevada_pairs("SELECT DISTINCT * FROM reviews", "SELECT DISTINCT * FROM businesses")}
+          UNION ALL SELECT *, false FROM {_nevada_pairs(MERGED_REVIEWS, MERGED_BUSINESSES)})
+    GROUP BY user_id, business_id
+"""
+
+MERGED_FIGURES = f"""
+    WITH merged AS ({MERGED_REVIEWS}), listing AS ({MERGED_BUSINESSES})
+    SELECT 'summary' AS section, 'reviews' AS label, CAST(count(*) AS DOUBLE) AS value FROM merged
+    UNION ALL SELECT 'summary', 'in_year', count(*) FROM merged WHERE contains(date, '2018')
+    UNION ALL SELECT 'summary', 'users', count(*) FROM (SELECT DISTINCT user_id FROM merged)
+    UNION ALL SELECT 'popular', business_id, count(*) FROM merged GROUP BY business_id HAVING count(*) > 10
+    UNION ALL SELECT 'category', category, avg(stars) FROM {ratings("merged", "listing")} GROUP BY category
+    UNION ALL SELECT 'itemset', array_to_string(items, ','), support
+              FROM {itemsets(qualified(edges(_nevada_pairs("FROM merged", "FROM listing"))), "20")}
+"""
+
+
+def _chunk_accounts(case: int, basket: str, item: str) -> str:
+    chunked = edges(PAIR_LINES, basket, item, scope=f"unicode({basket}[-1]) % 2")
+    return f"""(
+        WITH chunked AS (
+                SELECT *, count(DISTINCT basket) OVER (PARTITION BY scope) AS n_baskets,
+                       count(DISTINCT basket) OVER () AS n_all
+                FROM {chunked}),
+             passing AS (
+                SELECT scope, items, count(*) OVER (PARTITION BY items) AS n_chunks
+                FROM {itemsets("chunked", "(8 * n_baskets + n_all - 1) // n_all")}),
+             counted AS (SELECT items, count(*) AS support FROM {holders("passing", "chunked")} GROUP BY items)
+        SELECT {case} AS basket_case, CAST(scope AS INTEGER) AS chunk, CAST(len(items) AS INTEGER) AS size,
+               n_baskets, count(*) AS n_candidates, count(*) FILTER (n_chunks = 1) AS n_exclusive,
+               count(*) FILTER (support >= 8) AS n_frequent, CAST(sum(support) AS BIGINT) AS total_support
+        FROM passing JOIN counted USING (items) JOIN (SELECT DISTINCT scope, n_baskets FROM chunked) USING (scope)
+        GROUP BY ALL)
+    """
+
+
+CHUNK_ACCOUNTS = f"""
+    {_chunk_accounts(1, "user_id", "business_id")} UNION ALL {_chunk_accounts(2, "business_id", "user_id")}
+"""

@@ -168,6 +168,32 @@ RULE_RECOMMENDATIONS = f"""
     FROM offers ANTI JOIN {_BY_USER} USING (basket, item) QUALIFY rank <= 10
 """
 
+_BEFORE_2019 = edges("(FROM reviews WHERE NOT coalesce(contains(date, '2019'), false))")
+_IN_2019 = edges("(FROM reviews WHERE contains(date, '2019'))")
+
+RULE_BACKTEST = f"""
+    WITH earlier AS {_BEFORE_2019},
+         frequent AS {itemsets("earlier")},
+         rules AS (
+            SELECT part.items, item, whole.support, whole.support / part.support AS confidence
+            FROM (SELECT *, unnest(items) AS item FROM frequent) whole
+                 JOIN frequent part ON part.items = list_filter(whole.items, lambda other: other <> item)
+            WHERE 2 * whole.support >= part.support),
+         lacking AS (
+            SELECT basket, item, later.scope IS NOT NULL AS followed
+            FROM (FROM (SELECT DISTINCT basket FROM earlier), (SELECT DISTINCT item FROM rules)
+                  EXCEPT SELECT basket, item FROM earlier) absent
+                 LEFT JOIN {_IN_2019} later USING (basket, item)),
+         offered AS (
+            SELECT items, item, count(*) AS n, count(*) FILTER (followed) AS n_followed
+            FROM rules JOIN {holders("rules", "earlier")} USING (items) JOIN lacking USING (basket, item)
+            GROUP BY items, item)
+    SELECT array_to_string(items, ',') AS antecedent, item AS consequent, support, confidence,
+           coalesce(n, 0) AS n_offered, coalesce(n_followed, 0) AS n_followed, base_rate
+    FROM rules LEFT JOIN offered USING (items, item)
+         LEFT JOIN (SELECT item, avg(followed::INTEGER) AS base_rate FROM lacking GROUP BY item) USING (item)
+"""
+
 # Sets that occur once are many, so they are listed only for a size that has fewer than ten others.
 TOP_ITEMSETS = f"""
     WITH RECURSIVE

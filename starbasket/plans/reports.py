@@ -126,8 +126,7 @@ def run_popular_businesses(
         # Spark plans an empty result away, partitions and all.
         n_items = [0] * (n_partitions or 1)
 
-    pair = F.expr("to_json(array(CAST(business_id AS variant), CAST(n_reviews AS variant)))")
-    result = JsonList(popular, pair, position=F.array("business_id"))
+    result = popular_list(popular)
     write_report(spark, output_path, {"n_partitions": len(n_items), "n_items": n_items, "result": result})
     rows = popular.select(
         "business_id",
@@ -139,6 +138,12 @@ def run_popular_businesses(
     return JobResult(rows, skipped)
 
 
+def popular_list(popular: DataFrame) -> JsonList:
+    """Stored rows of ``business_id`` and ``n_reviews`` as a report's list of pairs, in the order of the ids."""
+    pair = F.expr("to_json(array(CAST(business_id AS variant), CAST(n_reviews AS variant)))")
+    return JsonList(popular, pair, position=F.array("business_id"))
+
+
 def popular_businesses_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the popular businesses of the delivered reviews with their default partitions."""
     reviews = table_path(data_dir, "review_lines")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starbasket.functions.fields import mentions_year
 from starbasket.operators.baskets import basket_count, basket_edges, memberships
 from starbasket.operators.itemsets import frequent_itemsets
 from starbasket.operators.ranking import top_per_group
-from starbasket.operators.rules import confident_rules, offers, with_lift
-from starbasket.plans.defaults import MIN_CONFIDENCE, SUPPORT, TOP_N
+from starbasket.operators.rules import backtest, confident_rules, offers, with_lift
+from starbasket.plans.defaults import MIN_CONFIDENCE, SUPPORT, TOP_N, YEAR
 from starbasket.sources.scratch import materialize
 from starbasket.sources.tables import read_table
 
@@ -31,3 +32,18 @@ def rule_recommendations(
     rules = confident_rules(materialize(frequent_itemsets(edges, support)), min_confidence)
     best = top_per_group(offers(rules, edges), ["basket"], [F.desc("confidence"), "item"], n)
     return best.selectExpr("basket AS user_id", "rank", "item AS business_id", "confidence")
+
+
+def rule_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = YEAR + 1,
+    support: int = SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Mine rules without one year's reviews, and count the users who followed each rule in that year."""
+    reviews = read_table(spark, data_dir, "reviews").withColumn("held_out", mentions_year(year))
+    both = materialize(basket_edges(reviews, keep=["held_out"]))
+    edges, later = (both.where(F.col("held_out") == side).drop("held_out") for side in (False, True))
+    rules = confident_rules(materialize(frequent_itemsets(edges, support)), min_confidence)
+    return backtest(rules, edges, later).withColumn("antecedent", F.array_join("antecedent", ","))

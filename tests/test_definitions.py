@@ -9,6 +9,7 @@ from starbasket.plans import (
     audits,
     baskets,
     categories,
+    deliveries,
     deliveries_sql,
     extracts,
     ingest,
@@ -90,6 +91,10 @@ DEFINITIONS = {
     network.qualified_core: mining_sql.QUALIFIED_CORE,
     itemsets.frequent_visit_sequences: mining_sql.VISIT_SEQUENCES,
     network.similar_users: mining_sql.SIMILAR_USERS,
+    deliveries.delivery_to_reports: deliveries_sql.MERGED_FIGURES,
+    deliveries.state_extract_refresh: deliveries_sql.REFRESHED_EXTRACT,
+    itemset_reports.two_pass_mining_audit: deliveries_sql.CHUNK_ACCOUNTS,
+    rules.rule_backtest: mining_sql.RULE_BACKTEST,
     itemsets.frequent_business_sets: mining_sql.BUSINESS_SETS,
     itemsets.frequent_user_sets: mining_sql.USER_SETS,
     streaming_reviews.stream_review_summary: results_sql.REVIEW_SUMMARY,

@@ -4,11 +4,14 @@ import json
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from starbasket.plans import deliveries_sql
+from starbasket.plans.deliveries import delivery_to_reports, run_extract_refresh
 from starbasket.plans.extracts import all_state_extracts, run_state_extract, state_extract_to_itemsets
 from starbasket.plans.itemset_reports import run_qualified_itemsets
-from starbasket.sources.extracts import EXTRACT, read_extract, write_extract
-from starbasket.sources.store import Store
+from starbasket.sources.extracts import read_extract, write_extract
+from starbasket.sources.part_folder import PartFolder
 from starbasket.sources.tables import SCHEMAS, literal_table
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.tables import ODD_IDS, add_rows, json_line, write_lines, write_tables
@@ -18,13 +21,41 @@ def review(user: str | None, business: str) -> tuple:
     return f"{user}-{business}", user, business, 3.0, "2018", ""
 
 
+def plain_csv(spark, path: str) -> list[tuple]:
+    """What a reader sees who knows nothing of this library."""
+    return rows_of(spark.read.csv(path, header=True))
+
+
+def versions(folder: Path) -> dict[str, int]:
+    return {str(file): file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
 def test_any_id_reads_back_unchanged(spark, out):
     ids = [*ODD_IDS, "a,b", '""', "\\", '\\"', "a\r\nb", "\r", "\t", "\ufeffa", "business_id"]
     pairs = literal_table(spark, [(user, business) for user in ids for business in ids], SCHEMAS["interactions"])
-    store = Store(spark, out)
-    with store.publishing():
-        write_extract(pairs.repartition(3), store)
-    assert_same_rows(read_extract(spark, store.folders(EXTRACT)), pairs)
+    write_extract(pairs.repartition(3), out)
+    assert_same_rows(read_extract(spark, out), pairs)
+
+
+def test_a_smaller_rerun_leaves_only_its_rows_and_spares_other_files(spark, out, stopped_at):
+    def pairs(n: int):
+        return spark.range(n, numPartitions=n).selectExpr(f"'{n}' AS user_id", "string(id) AS business_id")
+
+    notes = Path(write_lines(Path(out, "_notes.txt"), ["mine"]))
+    write_extract(pairs(3), out)
+    stopped_at(1, write_extract, pairs(2), out)
+    assert plain_csv(spark, out) == rows_of(pairs(3))
+    write_extract(pairs(2), out)
+    assert plain_csv(spark, out) == rows_of(pairs(2))
+    assert notes.read_text().strip() == "mine"
+    assert not any(entry.is_dir() for entry in Path(out).iterdir())
+
+
+def test_a_file_that_no_run_wrote_is_never_written_over(spark, out):
+    own = Path(write_lines(Path(out, "part-0000000.csv"), ["mine"]))
+    with pytest.raises(FileExistsError):
+        write_extract(literal_table(spark, [("u", "b")], SCHEMAS["interactions"]), out)
+    assert own.read_text().strip() == "mine"
 
 
 def test_an_extract_keeps_repeats_feeds_the_miner_and_is_replaced_by_a_rerun(spark, tmp_path, out):
@@ -34,7 +65,7 @@ def test_an_extract_keeps_repeats_feeds_the_miner_and_is_replaced_by_a_rerun(spa
     businesses = write_lines(tmp_path / "listing.json", (json_line("businesses", row) for row in listing))
 
     assert run_state_extract(spark, reviews, businesses, out).skipped_lines == 1
-    (part,) = Path(*Store(spark, out).folders(EXTRACT)).glob("*.csv")
+    (part,) = Path(out).glob("*.csv")
     header, *lines = part.read_text().splitlines()
     assert (header, Counter(lines)) == ("user_id,business_id", {"u1 ,b1": 2, "u2,b2": 2})
 
@@ -44,13 +75,13 @@ def test_an_extract_keeps_repeats_feeds_the_miner_and_is_replaced_by_a_rerun(spa
 
 
 def test_a_restart_ignores_an_unfinished_extract_and_reuses_a_finished_one(spark, sample_dir, out, stopped_at):
-    stopped_at(1, state_extract_to_itemsets, spark, sample_dir, out)
-    assert EXTRACT not in Store(spark, out)
-    stopped_at(1, state_extract_to_itemsets, spark, sample_dir, out, after=True)
-    finished = Store(spark, out).folders(EXTRACT)
+    stopped_at(2, state_extract_to_itemsets, spark, sample_dir, out)
+    assert PartFolder(spark, f"{out}/extract").facts is None
+    stopped_at(2, state_extract_to_itemsets, spark, sample_dir, out, after=True)
+    finished = versions(Path(out, "extract"))
 
     result = state_extract_to_itemsets(spark, sample_dir, out)
-    assert Store(spark, out).folders(EXTRACT) == finished
+    assert versions(Path(out, "extract")) == finished
     assert_same_rows(result, run_sql(deliveries_sql.STATE_QUALIFIED_SETS, sample_dir))
     report = json.loads(Path(out, "report.json").read_text())
     assert sum(map(len, report["Frequent Itemsets"])) == result.count()
@@ -64,18 +95,47 @@ def test_a_rerun_for_one_state_replaces_only_that_folder(spark, tmp_path, out):
         businesses=[(f"b{number}", None, state) for number, state in enumerate(states)],
     )
 
-    def published() -> dict[str, tuple]:
-        manifest = Store(spark, out).read("manifest").collect()
-        return {row.state: (row.folder, rows_of(read_extract(spark, f"{out}/{row.folder}"))) for row in manifest}
-
+    folders = [Path(out, f"state={name}") for name in ("NV", "hex-6E76", "hex-4E5620", "hex-")]
     all_state_extracts(spark, data, out)
-    before = published()
-    assert {state: pairs for state, (_, pairs) in before.items()} == {
-        state: [("u", f"b{number}")] for number, state in enumerate(states)
-    }
+    assert [plain_csv(spark, str(folder)) for folder in folders] == [[("u", f"b{number}")] for number in range(4)]
+    replaced = folders.pop(1)
+    before = [versions(folder) for folder in folders]
 
     add_rows(tmp_path / "data", "reviews", [review("v", "b0"), review("v", "b1")])
-    all_state_extracts(spark, data, out, state="nv")
-    after = published()
-    assert after.pop("nv")[1] == [("u", "b1"), ("v", "b1")]
-    assert after == {state: before[state] for state in states if state != "nv"}
+    manifest = all_state_extracts(spark, data, out, state="nv")
+    assert plain_csv(spark, str(replaced)) == [("u", "b1"), ("v", "b1")]
+    assert [versions(folder) for folder in folders] == before
+    assert len(plain_csv(spark, out)) == 5
+    assert {row.state: row.n_rows for row in manifest.collect()} == {"NV": 1, "nv": 2, "NV ": 1, "": 1}
+
+
+def test_a_stopped_refresh_leaves_the_earlier_extract_and_a_restart_completes_it(spark, tmp_path, out, stopped_at):
+    listing = [("b1", None, "NV"), ("b2", None, "AZ")]
+    data = write_tables(tmp_path / "data", reviews=[review("u", "b1"), review("u", "b2")], businesses=listing)
+    reviews = write_lines(tmp_path / "reviews.json", ["{}", json_line("reviews", review("v", "b2"))])
+    moves = [json_line("businesses", row) for row in (("b1", None, "AZ"), ("b2", None, "NV"))]
+    arguments = spark, data, reviews, write_lines(tmp_path / "listing.json", moves), out
+
+    stopped_at(4, run_extract_refresh, *arguments)
+    assert plain_csv(spark, out) == [("u", "b1")]
+    for _ in range(2):
+        rows, skipped = run_extract_refresh(*arguments)
+        assert (rows_of(rows), skipped) == ([("u", "b1", 1, 0), ("u", "b2", 0, 1), ("v", "b2", 0, 1)], 1)
+        assert plain_csv(spark, out) == [("u", "b2"), ("v", "b2")]
+
+
+def test_all_reports_of_a_delivery_agree_and_a_restart_reuses_finished_stages(spark, sample_dir, out, stopped_at):
+    stopped_at(5, delivery_to_reports, spark, sample_dir, out)
+    finished = versions(Path(out, "_merged")) | versions(Path(out, "extract")) | versions(Path(out, "_reports/summary"))
+    figures = {(row.section, row.label): row.value for row in delivery_to_reports(spark, sample_dir, out).collect()}
+    assert finished.items() <= versions(Path(out)).items()
+
+    summary, categories, popular, itemsets = (
+        json.loads(Path(out, f"{name}.json").read_text()) for name in ("summary", "categories", "popular", "itemsets")
+    )
+    assert [summary[key] for key in "ABC"] == [figures["summary", name] for name in ("reviews", "in_year", "users")]
+    assert len(summary["D"]) == len(summary["E"]) == len(categories["result"]) == 10
+    assert all(figures["category", name] == mean for name, mean in categories["result"])
+    assert dict(popular["result"]) == {label: n for (section, label), n in figures.items() if section == "popular"}
+    listed = {",".join(items) for group in itemsets["Frequent Itemsets"] for items in group}
+    assert listed == {label for section, label in figures if section == "itemset"}
