@@ -13,13 +13,14 @@ from starbasket.llm.line_dedup import without_repeated_lines
 from starbasket.llm.line_minhash import LineSimilarity
 from starbasket.llm.neighbours import build_index, nearest_neighbours
 from starbasket.llm.simhash import near_duplicate_groups
+from starbasket.llm.tables import read_corpus_table, read_documents
 from starbasket.llm.token_files import write_token_files
 from starbasket.llm.toxicity import fit_toxicity_model, with_toxicity
 from starbasket.llm.url_filter import ALLOW, BLOCK, build_rule_index, with_url_verdicts
 from starbasket.llm.warc import list_captures, page_records
 from starbasket.plans.outputs import output_folder
 from starbasket.sources.scratch import materialize
-from starbasket.sources.tables import literal_table, on_all_cores, table_path
+from starbasket.sources.tables import literal_table
 
 # The rules that ``url_verdicts`` applies unless it is given others.
 URL_RULES = [
@@ -32,15 +33,6 @@ URL_RULES = [
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, laid out for costly work on every text."""
-    return on_all_cores(read_corpus_table(spark, data_dir, "documents"), table_path(data_dir, "documents"))
-
-
 def default_tokenizer() -> str:
     if "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder of {TOKENIZER_FILE}")

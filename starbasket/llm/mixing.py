@@ -136,5 +136,6 @@ def mixed_documents(docs: DataFrame, plan: DataFrame, position: str | None = "po
         F.min(F.struct("slot", "block_offset")).alias(place), F.sum("n_words").alias("n_words")
     )
     passes = passes.where("2 * n_words >= size").select(F.col("key").alias(key), place)
-    mixed = lookup_join(passes, one_per_key(docs.withColumn(key, _mix_key()), key), [key]).drop(key)
-    return mixed.drop(place) if position is None else mixed.drop(*{position} - {place}).withColumnRenamed(place, position)
+    mixed = lookup_join(passes, one_per_key(docs.withColumn(key, _mix_key()), key), [key])
+    columns = [F.col(f"`{name}`") for name in docs.columns if name != position]
+    return mixed.select(*columns, *([] if position is None else [F.col(place).alias(position)]))
