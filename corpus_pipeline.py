@@ -9,10 +9,11 @@ that the operators state.
 from pyspark.sql import DataFrame, SparkSession
 
 from starbasket.llm.decontamination import without_contamination
-from starbasket.llm.jobs import cyclic_targets, default_tokenizer, read_corpus_table, read_documents
+from starbasket.llm.jobs import cyclic_targets, default_tokenizer
 from starbasket.llm.language import fit_language_model, in_known_language
 from starbasket.llm.mixing import document_sizes, mixed_documents, plan_mix
 from starbasket.llm.simhash import without_near_duplicates
+from starbasket.llm.tables import read_corpus_table, read_documents
 from starbasket.llm.token_files import write_token_files
 from starbasket.sources.scratch import scratch_path, short_lived_scratch, write_table
 
