@@ -10,6 +10,7 @@ has a row for each:
 - ``checksum``: the CRC-32 of its bytes.
 """
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -77,6 +78,8 @@ def _write_part(tokenizer: Broadcast, layout: _Layout, batches: Iterator[pa.Reco
     """Write one range of documents, and yield a row for each block. Its ``start`` counts from this range."""
     # A worker keeps the value of a broadcast between tasks, and with it the words that the encoder knows.
     if "encoder" not in tokenizer.value:
+        # A task has one core, on which the library's threads would only contend.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
     encoder, part, start = tokenizer.value["encoder"], TaskContext.get().partitionId(), 0
     chunks = text_chunks(batches, layout.block_bytes)

@@ -5,6 +5,8 @@ those of its pieces in a row. Remembering the pieces' ids makes encoding several
 any other kind get whole texts.
 """
 
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
@@ -37,7 +39,8 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         pieces = pieces.dictionary_encode()
-        encoded = pa.array(self._ids_of(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._ids_of(distinct), pa.large_binary()).take(pieces.indices)
         _, offsets, ids = encoded.buffers()
         id_ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_ends)] // 4
         return np.frombuffer(ids, np.uint32, id_ends[-1]), id_ends
@@ -52,7 +55,7 @@ class Encoder:
             strings = [pieces[at].decode(errors="replace") for at in some]
             encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             for at, encoding in zip(some, encodings, strict=True):
-                found[at] = self._known[pieces[at]] = np.array(encoding.ids, np.uint32).tobytes()
+                found[at] = self._known[pieces[at]] = array("I", encoding.ids).tobytes()
                 self._known_bytes += ENTRY_BYTES + len(pieces[at]) + len(found[at])
         return found
 
