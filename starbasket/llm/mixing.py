@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starbasket.limits import require_at_least
 from starbasket.llm.rows import one_per_key, spare_name
 from starbasket.operators.ranking import with_running_total
-from starbasket.operators.skew import lookup_join
+from starbasket.operators.skew import lookup_join, split_off_hot_keys
 from starbasket.sources.scratch import materialize, measure
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -107,7 +107,8 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, block_words: int = 2_048, see
     streams = (
         targets.selectExpr("source", "struct(source) AS origin", "source_size", "bigint(round(target)) AS quota")
         .where("quota > 0")
-        .selectExpr("*", "(quota - 1) DIV source_size + 1 AS n_epochs", f"(quota - 1) DIV {block_words} + 1 AS n_blocks")
+        .selectExpr("*", "(quota - 1) DIV source_size + 1 AS n_epochs")
+        .selectExpr("*", f"(quota - 1) DIV {block_words} + 1 AS n_blocks")
         .withColumns({"stream": F.row_number().over(by_source), "last_point": F.sum("n_blocks").over(by_source) - 1})
         .withColumn("first_point", F.expr("last_point - n_blocks + 1"))
     )
@@ -136,6 +137,12 @@ def mixed_documents(docs: DataFrame, plan: DataFrame, position: str | None = "po
         F.min(F.struct("slot", "block_offset")).alias(place), F.sum("n_words").alias("n_words")
     )
     passes = passes.where("2 * n_words >= size").select(F.col("key").alias(key), place)
-    mixed = lookup_join(passes, one_per_key(docs.withColumn(key, _mix_key()), key), [key])
+    keyed = docs.withColumn(key, _mix_key())
+    ordinary, hot = split_off_hot_keys(passes, [key])
+    # One shuffle of the texts serves both steps. Only a row that is repeated very often needs salt.
+    mixed = ordinary.join(one_per_key(keyed, key), key)
+    if hot is not None:
+        repeated = lookup_join(keyed, hot.select(key).distinct(), [key], "left_semi")
+        mixed = mixed.unionByName(lookup_join(hot, one_per_key(repeated, key), [key]))
     columns = [F.col(f"`{name}`") for name in docs.columns if name != position]
     return mixed.select(*columns, *([] if position is None else [F.col(place).alias(position)]))

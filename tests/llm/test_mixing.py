@@ -49,8 +49,8 @@ def test_every_source_meets_its_target_and_any_layout_gives_the_same_mix(spark,
     assert rows_of(jobs.source_mix(strained, write_corpus(tmp_path, documents=ROWS[::-1]))) == rows_of(mix)
 
 
-def test_blocks_are_equal_every_prefix_is_balanced_and_whole_documents_follow_the_plan(spark, data):
-    docs = read_documents(spark, data)
+def test_blocks_are_equal_every_prefix_is_balanced_and_whole_documents_follow_the_plan(strained, data):
+    docs = read_documents(strained, data)
     sizes = mixing.document_sizes(docs)
     plan = materialize(mixing.plan_mix(sizes, jobs.cyclic_targets(sizes), block_words=32))
     blocks = sorted(plan.groupBy("slot", "key.source").agg(F.sum("n_words")).collect())
