@@ -61,8 +61,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a model that never sees the labels of a fifth of them."""
     docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), in_fold(0, 5)
     model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return with_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    scored = with_toxicity(docs, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def url_verdicts(

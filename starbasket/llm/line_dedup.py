@@ -119,7 +119,8 @@ def _near_copies(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity)
     bridges = _verified(_unsettled_pairs(members, suspects, similarity), suspects, similarity)
 
     placed = _in_components(suspects.select("line_id", "place"), around_pivots, "line_id")
-    placed = materialize(_in_components(placed, connected_components(bridges, "component_a", "component_b"), "component"))
+    bridged = connected_components(bridges, "component_a", "component_b")
+    placed = materialize(_in_components(placed, bridged, "component"))
     firsts = placed.groupBy("component").agg(F.min_by("line_id", "place").alias("line_id"))
     return placed.select("line_id").join(firsts, "line_id", "left_anti")
 
@@ -146,4 +147,5 @@ def without_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
         "n_lines": F.zeroifnull(F.array_size(all_lines)),
         "n_removed": F.zeroifnull(F.array_size(all_lines) - F.array_size(kept)),
     }
-    return joined.withColumn(split, F.split("text", "\n")).withColumn(kept, numbers).withColumns(results).drop(key, kept, split)
+    numbered = joined.withColumn(split, F.split("text", "\n")).withColumn(kept, numbers)
+    return numbered.withColumns(results).drop(key, kept, split)

@@ -204,7 +204,8 @@ def _close_pairs(k: int, visits: pa.Table, rows: pa.Table) -> tuple[np.ndarray,
     """Query, row and exact cosine of the pairs that may be among a query's best, in the order of the queries."""
     queries, vectors = rescaled(as_matrix(visits["query"])), rescaled(as_matrix(rows["vector"]))
     unit_queries, unit_vectors = unit_rows(queries), unit_rows(vectors)
-    visitors, visited = np.asarray(pc.list_parent_indices(visits["leaves"])), np.asarray(pc.list_flatten(visits["leaves"]))
+    visitors = np.asarray(pc.list_parent_indices(visits["leaves"]))
+    visited = np.asarray(pc.list_flatten(visits["leaves"]))
     scores = np.full((len(queries), len(vectors)), -np.inf)
     for leaf, start, size in zip(*np.unique(rows["leaf"], return_index=True, return_counts=True), strict=True):
         here = visitors[visited == leaf]

@@ -52,7 +52,8 @@ class RuleIndex:
 
 def open_rule_index(spark: SparkSession, folder: str) -> RuleIndex:
     store = Store(spark, folder)
-    return RuleIndex(Location(spark, store.folders("shards")[0]).uri(), store.facts["files"], store.facts["longest_host"])
+    shards = Location(spark, store.folders("shards")[0]).uri()
+    return RuleIndex(shards, store.facts["files"], store.facts["longest_host"])
 
 
 def build_rule_index(rules: DataFrame, folder: str, shard_bytes: int = 2**26) -> RuleIndex:

@@ -44,8 +44,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 def write_corpus(folder: Path, **tables: Sequence[tuple]) -> str:
     """A data folder in which the tables that are not given are empty, and all have the clashing columns."""
     folder.mkdir(exist_ok=True)
+    extras = dict.fromkeys(CLASHING, "mine")
     for name, columns in COLUMNS.items():
-        records = [dict(zip(columns, row, strict=True)) | dict.fromkeys(CLASHING, "mine") for row in tables.get(name, [])]
+        records = [dict(zip(columns, row, strict=True)) | extras for row in tables.get(name, [])]
         schema = pa.schema(columns | dict.fromkeys(CLASHING, _TEXT))
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)

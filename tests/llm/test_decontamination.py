@@ -49,6 +49,7 @@ def test_leaks_are_found_and_inconsistent_fillings_are_not(request, session):
 
 def test_the_sample_documents_with_a_benchmark_item_and_no_others(spark, sample_dir):
     items = [row["text"] for row in read_records(sample_dir, "benchmark")]
-    expected = {row["doc_id"]: any(item in row["text"] for item in items) for row in read_records(sample_dir, "documents")}
+    texts = {row["doc_id"]: row["text"] for row in read_records(sample_dir, "documents")}
+    expected = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     found = jobs.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated")
     assert any(expected.values()) and dict(found.collect()) == expected

@@ -19,7 +19,8 @@ ODD_TEXTS = [None, "", "12 + 3 😀", "これは日本語の文章です", prose
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(number, 5 + number, lang), lang) for number in range(60) for lang in ("aa", "bb")]
-    return fit_language_model(stored(spark, rows * 2 + [(None, "cc"), ("1", "cc"), ("x", None)], "text string, lang string"))
+    ignored = [(None, "cc"), ("1", "cc"), ("x", None)]
+    return fit_language_model(stored(spark, rows * 2 + ignored, "text string, lang string"))
 
 
 def test_the_kernel_counts_shared_distinct_n_grams():

@@ -46,7 +46,8 @@ def edited(line: str, draw: random.Random, n_edits: int) -> str:
 
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_the_first_line_of_each_component_stays_and_no_python_runs(request, monkeypatch, session):
-    draw, footer, long, chain = random.Random(0), prose("footer", 50), prose("long", 15_000), prose("chain", 200).split()
+    draw = random.Random(0)
+    footer, long, chain = prose("footer", 50), prose("long", 15_000), prose("chain", 200).split()
     rows = [(0, None), (1, ""), (2, "\n \nab\nAB\r\n\nab\n"), (3, long), (4, f"own\n{long}!"), (4, "same id")]
     rows += [(10 + n, f"{prose(n, 12)}\n{edited(footer, draw, n % 7)}\nhot line") for n in range(60)]
     rows += [(100 + n, " ".join(chain[3 * n : 3 * n + 70])) for n in range(12)]

@@ -82,4 +82,5 @@ def test_groups_of_odd_documents_equal_brute_force_and_one_row_of_each_stays(spa
     docs = read_documents(spark, data)
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter(first[value] for value in set(map(min, groups.values())))
+    one_of_each = Counter(first[value] for value in set(map(min, groups.values())))
+    assert Counter(row.doc_id for row in kept.collect()) == one_of_each

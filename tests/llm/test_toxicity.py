@@ -44,7 +44,8 @@ def test_held_out_sample_documents_are_told_apart(spark, sample_dir):
     rows = jobs.toxicity_scores(spark, sample_dir).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label, least in ((0, 0.97), (1, 0.8)):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and toxic.get(row.doc_id) == label]) >= least
+        predicted = [row.predicted for row in rows if row.held_out and toxic.get(row.doc_id) == label]
+        assert np.mean(np.equal(predicted, label)) >= least
 
 
 def test_the_lexicon_is_learned_and_odd_rows_have_defined_scores(spark):
