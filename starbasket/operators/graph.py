@@ -63,8 +63,9 @@ def dense_core(edges: DataFrame, min_items: int, min_support: int) -> DataFrame:
         of_baskets = lookup_join(edges, weak.where("is_basket").selectExpr("node AS basket"), ["basket"], "left_semi")
         of_items = lookup_join(edges, weak.where("NOT is_basket").selectExpr("node AS item"), ["item"], "left_semi")
         ends = of_baskets.selectExpr("false AS is_basket", "item AS node").union(of_items.selectExpr("true", "basket"))
-        lowered = degrees.where(~is_weak).join(ends.groupBy(*_NODE).count(), _NODE, "left")
-        degrees, found = measure(lowered.selectExpr(*_NODE, "degree - zeroifnull(count) AS degree"), n=F.count_if(is_weak))
+        losses = degrees.where(~is_weak).join(ends.groupBy(*_NODE).count(), _NODE, "left")
+        lowered = losses.selectExpr(*_NODE, "degree - zeroifnull(count) AS degree")
+        degrees, found = measure(lowered, n=F.count_if(is_weak))
         return degrees, not found["n"]
 
     ends = edges.selectExpr("stack(2, true, basket, false, item) AS (is_basket, node)")

@@ -46,8 +46,9 @@ class Increment:
         # An occurrence starts at its first new item and goes on in order, so that it is made only once.
         starts = members.where("is_new").selectExpr("basket", "array(next) AS stem")
         occurrences = repeating_join(members, starts, ["basket"]).where("NOT is_new OR next > stem[0]").drop("is_new")
+        rarest_first = F.expr("sort_array(array_append(stem, next)).item")
         for size in count(2):
-            occurrences = materialize(occurrences.selectExpr("*", "sort_array(array_append(stem, next)).item AS rarest"))
+            occurrences = materialize(occurrences.withColumn("rarest", rarest_first))
             level, found = measure(self._supports(occurrences, listed).where(f"support >= {support}"), n=F.count("*"))
             levels.append(level.select("items", "support", "old_support"))
             if size == max_size or found["n"] < 2:
@@ -70,7 +71,7 @@ class Increment:
 
     def _supports(self, occurrences: DataFrame, listed: DataFrame) -> DataFrame:
         """The supports of the sets that occur. An unlisted set is sought only in its rarest item's baskets."""
-        gains = occurrences.groupBy("rarest").agg(F.count("*").alias("gain")).withColumn("items", F.sort_array("rarest"))
+        gains = occurrences.groupBy("rarest").agg(F.count("*").alias("gain"), F.sort_array("rarest").alias("items"))
         gains = materialize(_with_stored(gains, listed.selectExpr("items", "support AS listed"), "items"))
         unlisted = gains.where("listed IS NULL").selectExpr("rarest AS set_key", "rarest AS items")
         first_edges = lookup_join(self._old, unlisted.selectExpr("items[0] AS item").distinct(), ["item"], "left_semi")

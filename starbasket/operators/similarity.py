@@ -102,8 +102,8 @@ class Neighbourhood:
             wanted = repeating_join(pairs.select("item", "other"), held, ["item"])
             shared = wanted.join(held.toDF("basket", "other"), ["basket", "other"]).groupBy("item", "other").count()
             pairs = pairs.join(shared, ["item", "other"], "left")
-        items = self._items.drop("long_baskets")
-        pairs = lookup_join(pairs, self._as_other(items), ["other"], skewed_like=self._edges.selectExpr("item AS other"))
+        items, other_edges = self._items.drop("long_baskets"), self._edges.selectExpr("item AS other")
+        pairs = lookup_join(pairs, self._as_other(items), ["other"], skewed_like=other_edges)
         return lookup_join(pairs, items, ["item"], skewed_like=self._edges).selectExpr(
             "item", "other", f"support + {overlap} AS n_shared", "n_shared / (n + other_n - n_shared) AS similarity"
         )

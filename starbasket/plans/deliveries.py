@@ -119,7 +119,8 @@ def delivery_to_reports(
         "popular": lambda: _popular(merged.reviews, f"{root}/popular.json"),
         "itemset": lambda: run_qualified_itemsets(spark, extract_path, f"{root}/itemsets.json").drop("size"),
     }
-    store, result = Store(spark, f"{root}/_reports"), literal_table(spark, [], "section string, label string, value double")
+    store = Store(spark, f"{root}/_reports")
+    result = literal_table(spark, [], "section string, label string, value double")
     state_of_inputs = [merged.sources, path_versions(spark, table_path(data_dir, "stopword_lines")), state, year]
     for section, stage in stages.items():
         if not store.has_facts(**{section: state_of_inputs}):

@@ -67,7 +67,8 @@ def all_state_extracts(
     root = output_folder(spark, output_dir)
     within = ""
     if state is not None:
-        within = "state={}/".format(*literal_table(spark, [[state]], "state string").select(_folder_name("state")).first())
+        (name,) = literal_table(spark, [[state]], "state string").select(_folder_name("state")).first()
+        within = f"state={name}/"
     pairs = _stored_pairs(spark, data_dir, state).withColumn("state", _folder_name("state"))
     PartFolder(spark, root).replace(pairs.write.options(**CSV_OPTIONS).partitionBy("state").csv, within)
     manifest = _count_extracts(read_extract(spark, root, partitioned_by="state"), k)

@@ -60,9 +60,13 @@ class Location:
 
     def make_temporary_folder(self) -> str:
         """Create a new folder inside this one, to be removed when the application ends."""
-        folder = self._new_folder()
-        self._fs.deleteOnExit(folder)
-        return folder.toString()
+        folder = self._new_folder().toString()
+        Location(self.spark, folder).remove_at_exit()
+        return folder
+
+    def remove_at_exit(self) -> None:
+        """Only for a folder that the caller has just created, under a new name, for its own use."""
+        self._fs.deleteOnExit(self._path)
 
     def make_releasable_folder(self, prefix: str = "starbasket") -> tuple[str, Callable[[], object]]:
         """Create a new folder inside this one. Returns its path and a function that removes it."""

@@ -128,13 +128,11 @@ def measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, An
     return materialize(rows), observation.get
 
 
-def prepare_checkpoints(spark: SparkSession) -> None:
-    """Unless the application has a checkpoint folder, give it one that is removed when it ends."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_application_folder(spark))
-
-
 def pin_partitions(rows: DataFrame) -> DataFrame:
-    """Checkpoint the rows reliably, each in the partition where it is now."""
-    prepare_checkpoints(rows.sparkSession)
-    return rows.checkpoint()
+    """Checkpoint the rows reliably, each in the partition where it is now, until the application ends."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_application_folder(rows.sparkSession))
+    pinned = rows.checkpoint()
+    Location(rows.sparkSession, pinned._jdf.logicalPlan().rdd().getCheckpointFile().get()).remove_at_exit()
+    return pinned

@@ -1,7 +1,10 @@
 """Publishing is all or nothing, and intermediate tables go to the shared folder."""
 
+import subprocess
+import sys
 import tempfile
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starbasket.sources import store as store_module
 from starbasket.sources.files import Location
-from starbasket.sources.scratch import fixed_point, materialize, measure, pin_partitions, scratch_path, shared_folder
+from starbasket.sources.scratch import fixed_point, materialize, measure, shared_folder
 from starbasket.sources.store import Store
 from starbasket.sources.tables import literal_table
 from tests.compare import rows_of
@@ -76,9 +79,16 @@ def test_a_local_session_without_a_shared_folder_works_in_the_temporary_one():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={})) == f"file://{tempfile.gettempdir()}"
 
 
-def test_checkpoints_lie_in_the_folder_that_ends_with_the_application(spark):
-    pin_partitions(spark.range(3))
-    assert spark.sparkContext.getCheckpointDir().startswith(scratch_path(spark).rpartition("/")[0])
+def test_no_checkpoint_or_scratch_table_outlives_its_application(tmp_path):
+    application = f"""
+from starbasket.session import build_session
+from starbasket.sources.scratch import materialize, pin_partitions
+settings = {{"spark.master": "local[1]", "spark.ui.enabled": "false", "spark.checkpoint.dir": "{tmp_path}"}}
+print(materialize(pin_partitions(build_session("short", settings).range(3))).count())
+"""
+    root = Path(__file__).parents[1]
+    assert subprocess.run([sys.executable, "-c", application], cwd=root, capture_output=True).stdout.split() == [b"3"]
+    assert [entry for entry in tmp_path.rglob("*") if entry.is_file()] == []
 
 
 def test_a_loop_keeps_the_tables_of_two_passes_at_most(spark):
