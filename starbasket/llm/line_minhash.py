@@ -56,10 +56,11 @@ class LineSimilarity:
     def with_buckets(self, lines: DataFrame) -> DataFrame:
         """Replace ``line`` by ``n_shingles`` and ``buckets``, the hash of each of its bands."""
         rows, bands = self.band_rows, f"sequence(0, {self.n_bands - 1})"
-        wrapped = f"greatest(0, before + least({rows}, size(hashes)) - size(hashes))"
-        band = f"xxhash64(band, slice(hashes, before + 1, {rows}), slice(hashes, 1, {wrapped}))"
+        # Inside a lambda, a slice would copy the whole array, so the hashes are picked one by one.
+        band = "xxhash64(band, {})".format(", ".join(f"hashes[(before + {row}) % size(hashes)]" for row in range(rows)))
         rotated = f"transform({_counts_before(self.n_bands)}, (before, band) -> {band})"
-        minima = f"transform(sequence(1, {rows}), row -> array_min(transform(hashes, h -> xxhash64(h, band, row))))"
+        seeds = f"sequence(band * {rows} + 1L, band * {rows} + {rows}L)"
+        minima = f"transform({seeds}, seed -> array_min(transform(hashes, h -> xxhash64(h ^ seed))))"
         independent = f"if(size(hashes) <= {FEW_SHINGLES}, transform({bands}, band -> xxhash64({minima})), array())"
         return self._with_circle(lines).selectExpr(
             "* EXCEPT (hashes)", "size(hashes) AS n_shingles", f"concat({rotated}, {independent}) AS buckets"
@@ -75,7 +76,8 @@ class LineSimilarity:
 
     def with_sketch(self, lines: DataFrame) -> DataFrame:
         """Replace ``line`` by a ``sketch``: its ``size`` in shingles, and a ``bitmap`` in which each flips a bit."""
-        word = "aggregate(slice(hashes, start + 1, stop - start), 0L, (bits, h) -> bits ^ shiftleft(1L, int(h & 63)))"
+        flip = "if(at < stop, bits ^ shiftleft(1L, int(hashes[at] & 63)), bits)"
+        word = f"aggregate(sequence(start, stop), 0L, (bits, at) -> {flip})"
         stops = f"array_append(slice(starts, 2, {BITMAP_WORDS}), size(hashes))"
         bitmap = _given("starts", _counts_before(BITMAP_WORDS), f"zip_with(starts, {stops}, (start, stop) -> {word})")
         sketch = f"named_struct('size', size(hashes), 'bitmap', {bitmap}) AS sketch"
