@@ -58,7 +58,7 @@ def on_all_cores(scan: DataFrame, path: str) -> DataFrame:
     n_files, n_bytes = table.usage() if table.exists() else (cores, 0)
     if 2 * max(n_files, n_bytes / ROW_GROUP_BYTES) >= cores:
         return scan
-    return scan.repartition(cores, "_metadata.row_index")
+    return scan.repartition(cores, scan.metadataColumn("_metadata")["row_index"])
 
 
 def read_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
