@@ -5,6 +5,7 @@ restart reuses them as long as the four inputs are unchanged, so all outputs des
 """
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from starbasket.plans.outputs import JobResult, output_folder
 from starbasket.plans.reports import popular_list
 from starbasket.plans.upserts import TARGETS
 from starbasket.sources.extracts import EXTRACT, read_extract, write_extract
+from starbasket.sources.files import Location
 from starbasket.sources.json_report import write_report
 from starbasket.sources.lines import read_lines, stored_stopwords
 from starbasket.sources.part_folder import PartFolder
@@ -113,19 +115,19 @@ def delivery_to_reports(
     extract_path = extract_path or f"{root}/{EXTRACT}"
     _update_extract(merged, state, extract_path)
 
-    stages = {
-        "summary": lambda: _summary(merged.reviews, stored_stopwords(spark, data_dir), year, f"{root}/summary.json"),
-        "category": lambda: _categories(merged, f"{root}/categories.json"),
-        "popular": lambda: _popular(merged.reviews, f"{root}/popular.json"),
-        "itemset": lambda: run_qualified_itemsets(spark, extract_path, f"{root}/itemsets.json").drop("size"),
-    }
+    stages = [
+        ("summary", "summary.json", partial(_summary, merged.reviews, stored_stopwords(spark, data_dir), year)),
+        ("category", "categories.json", partial(_categories, merged)),
+        ("popular", "popular.json", partial(_popular, merged.reviews)),
+        ("itemset", "itemsets.json", lambda path: run_qualified_itemsets(spark, extract_path, path).drop("size")),
+    ]
     store = Store(spark, f"{root}/_reports")
     result = literal_table(spark, [], "section string, label string, value double")
     state_of_inputs = [merged.sources, path_versions(spark, table_path(data_dir, "stopword_lines")), state, year]
-    for section, stage in stages.items():
-        if not store.has_facts(**{section: state_of_inputs}):
+    for section, report, stage in stages:
+        if not (store.has_facts(**{section: state_of_inputs}) and Location(spark, f"{root}/{report}").exists()):
             with store.publishing(**{section: state_of_inputs}):
-                store.replace(section, stage().toDF("label", "value"))
+                store.replace(section, stage(f"{root}/{report}").toDF("label", "value"))
         result = result.union(store.read(section).select(F.lit(section), "label", F.col("value").cast("double")))
     return result
 
