@@ -35,15 +35,19 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return lines.where("line != ''")
 
 
-def _distinct_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """A stored table of each distinct line's ``line_id``, first ``place``, ``n_copies``, size and ``buckets``."""
+def _banded_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
+    """Each distinct line's ``line_id``, first ``place``, ``n_copies`` and ``n_shingles``, and its buckets."""
     distinct = _occurrences(docs).groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("n_copies"))
-    return materialize(similarity.with_buckets(distinct).withColumn("line_id", F.monotonically_increasing_id()))
+    bands = similarity.with_buckets(distinct.withColumn("line_id", F.monotonically_increasing_id()))
+    # Both come from one pass, in which the row of the first band carries the facts of the line.
+    facts = "if(band = 0, struct(place, n_copies, n_shingles), NULL) AS facts"
+    table = materialize(bands.selectExpr("bucket", "line_id", facts))
+    return table.where("facts IS NOT NULL").select("line_id", "facts.*"), table.drop("facts")
 
 
-def _shared_buckets(lines: DataFrame) -> DataFrame:
+def _shared_buckets(buckets: DataFrame) -> DataFrame:
     """``bucket`` and ``line_id`` of the members of buckets with several lines. Hot ones need no counting."""
-    ordinary, hot = split_off_hot_keys(lines.select(F.explode("buckets").alias("bucket"), "line_id"), ["bucket"])
+    ordinary, hot = split_off_hot_keys(buckets, ["bucket"])
     shared = ordinary.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n")
     return shared if hot is None else shared.union(hot)
 
@@ -106,10 +110,10 @@ def _unsettled_pairs(members: DataFrame, suspects: DataFrame, similarity: LineSi
     )
 
 
-def _near_copies(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _near_copies(docs: DataFrame, lines: DataFrame, buckets: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``line_id`` of every distinct line that is not the first of its component."""
-    members = materialize(_shared_buckets(lines))
-    suspects = lines.drop("buckets").join(members.select("line_id").distinct(), "line_id", "left_semi")
+    members = materialize(_shared_buckets(buckets))
+    suspects = lines.join(members.select("line_id").distinct(), "line_id", "left_semi")
     suspects = materialize(_with_texts(suspects, docs))
 
     members = materialize(_with_pivots(members, suspects))
@@ -133,9 +137,9 @@ def without_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
     Blank lines always stay. A null text stays null and has no lines. Rows that are equal in id and text are
     one document, and all get its result. Other columns are kept, unless they have one of the two new names.
     """
-    lines = _distinct_lines(docs, similarity)
+    lines, buckets = _banded_lines(docs, similarity)
     key, kept, split = (spare_name(docs, name) for name in ("key", "kept", "split"))
-    staying = lines.join(_near_copies(docs, lines, similarity), "line_id", "left_anti")
+    staying = lines.join(_near_copies(docs, lines, buckets, similarity), "line_id", "left_anti")
     staying = staying.groupBy(F.col("place.document").alias(key)).agg(F.collect_list("place.number").alias(kept))
     joined = lookup_join(docs.withColumn(key, document_key()), staying, [key], "left")
 

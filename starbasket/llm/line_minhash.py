@@ -18,7 +18,9 @@ from starbasket.limits import require_at_least
 
 # Lines with up to this many shingles get the second set of bands.
 FEW_SHINGLES = 40
-BITMAP_WORDS = 32
+BITMAP_WORDS = 16
+# The steps of an unrolled binary search. More would make the generated method too large to be compiled.
+SEARCH_STEPS = 12
 # In UTF-32 every character takes this many bytes, so a shingle is found without scanning the line.
 CHAR_BYTES = 4
 
@@ -54,16 +56,20 @@ class LineSimilarity:
         return _with_step(hashed, "hashes", "sort_array(array_distinct(hashes))")
 
     def with_buckets(self, lines: DataFrame) -> DataFrame:
-        """Replace ``line`` by ``n_shingles`` and ``buckets``, the hash of each of its bands."""
-        rows, bands = self.band_rows, f"sequence(0, {self.n_bands - 1})"
-        # Inside a lambda, a slice would copy the whole array, so the hashes are picked one by one.
-        band = "xxhash64(band, {})".format(", ".join(f"hashes[(before + {row}) % size(hashes)]" for row in range(rows)))
-        rotated = f"transform({_counts_before(self.n_bands)}, (before, band) -> {band})"
+        """A row for each ``band`` of each line, with ``n_shingles`` and the band's ``bucket`` in place of ``line``."""
+        rows, n_bands = self.band_rows, self.n_bands
         seeds = f"sequence(band * {rows} + 1L, band * {rows} + {rows}L)"
         minima = f"transform({seeds}, seed -> array_min(transform(hashes, h -> xxhash64(h ^ seed))))"
-        independent = f"if(size(hashes) <= {FEW_SHINGLES}, transform({bands}, band -> xxhash64({minima})), array())"
-        return self._with_circle(lines).selectExpr(
-            "* EXCEPT (hashes)", "size(hashes) AS n_shingles", f"concat({rotated}, {independent}) AS buckets"
+        independent = f"transform(sequence(0, {n_bands - 1}), band -> xxhash64({minima}))"
+        points = f"concat({_points(n_bands)}, if(size(hashes) <= {FEW_SHINGLES}, {independent}, array()))"
+        bands = _with_step(self._with_circle(lines), "points", points)
+        bands = _with_count_before(bands.selectExpr("* EXCEPT (points)", "posexplode(points) AS (band, point)"))
+        wrapped = f"greatest(0, before + least({rows}, size(hashes)) - size(hashes))"
+        rotated = f"xxhash64(band, slice(hashes, before + 1, {rows}), slice(hashes, 1, {wrapped}))"
+        return bands.selectExpr(
+            "* EXCEPT (hashes, point, before)",
+            "size(hashes) AS n_shingles",
+            f"if(band < {n_bands}, {rotated}, point) AS bucket",
         )
 
     def alike(self, pairs: DataFrame) -> DataFrame:
@@ -75,20 +81,24 @@ class LineSimilarity:
         return pairs.where(f"n_shared / (n_a + n_b - n_shared) >= {self.threshold}D")
 
     def with_sketch(self, lines: DataFrame) -> DataFrame:
-        """Replace ``line`` by a ``sketch``: its ``size`` in shingles, and a ``bitmap`` in which each flips a bit."""
+        """Replace ``line`` by a ``sketch``: its ``size`` in shingles, and a bitmap in which each flips a bit."""
         flip = "if(at < stop, bits ^ shiftleft(1L, int(hashes[at] & 63)), bits)"
         word = f"aggregate(sequence(start, stop), 0L, (bits, at) -> {flip})"
+        steps = "transform(sequence(length(bin(size(hashes))) - 1, 0), power -> shiftleft(1, power))"
+        search = "aggregate(steps, 0, (before, step) -> before + if(get(hashes, before + step - 1) < point, step, 0))"
+        starts = _given("steps", steps, f"transform({_points(BITMAP_WORDS)}, point -> {search})")
         stops = f"array_append(slice(starts, 2, {BITMAP_WORDS}), size(hashes))"
-        bitmap = _given("starts", _counts_before(BITMAP_WORDS), f"zip_with(starts, {stops}, (start, stop) -> {word})")
-        sketch = f"named_struct('size', size(hashes), 'bitmap', {bitmap}) AS sketch"
-        return self._with_circle(lines).selectExpr("* EXCEPT (hashes)", sketch)
+        bitmap = _given("starts", starts, f"zip_with(starts, {stops}, (start, stop) -> {word})")
+        words = ", ".join(f"bitmap[{at}] AS word_{at}" for at in range(BITMAP_WORDS))
+        sketched = _with_step(self._with_circle(lines), "bitmap", bitmap)
+        return sketched.selectExpr("* EXCEPT (hashes, bitmap)", f"struct(size(hashes) AS size, {words}) AS sketch")
 
     def may_be_alike(self, left: str, right: str) -> str:
         """Whether two sketches leave room for the threshold. It is never false for lines that are alike.
 
         Shared shingles flip the same bits, so the bitmaps differ in no more bits than the lines in shingles.
         """
-        differing = " + ".join(f"bit_count({left}.bitmap[{at}] ^ {right}.bitmap[{at}])" for at in range(BITMAP_WORDS))
+        differing = " + ".join(f"bit_count({left}.word_{at} ^ {right}.word_{at})" for at in range(BITMAP_WORDS))
         share = (1 - self.threshold) / (1 + self.threshold) + 1e-9
         return f"{differing} <= {share}D * ({left}.size + {right}.size)"
 
@@ -103,9 +113,16 @@ def _with_step(rows: DataFrame, name: str, value: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(F.expr(value))))
 
 
-def _counts_before(n_points: int) -> str:
-    """How many ``hashes`` lie before each of some evenly spaced points of the circle, by binary search."""
-    points = "array({})".format(", ".join(f"{-(2**63) + step * (2**64 // n_points)}L" for step in range(n_points)))
-    steps = "transform(sequence(length(bin(size(hashes))) - 1, 0), power -> shiftleft(1, power))"
-    search = "aggregate(steps, -1, (last, step) -> if(get(hashes, last + step) < point, last + step, last)) + 1"
-    return _given("steps", steps, f"transform({points}, point -> {search})")
+def _points(n_points: int) -> str:
+    """Evenly spaced points of the circle."""
+    return "array({})".format(", ".join(f"{-(2**63) + step * (2**64 // n_points)}L" for step in range(n_points)))
+
+
+def _with_count_before(rows: DataFrame) -> DataFrame:
+    """Add ``before``, the number of ``hashes`` below ``point``. It uses no lambda, and so runs as generated code."""
+    by_sorting = "int(array_position(sort_array(array_append(hashes, point)), point)) - 1"
+    rows = _with_step(rows, "before", f"if(size(hashes) < {2**SEARCH_STEPS}, 0, {by_sorting})")
+    for step in (2**power for power in reversed(range(SEARCH_STEPS))):
+        advanced = f"if(get(hashes, before + {step - 1}) < point, before + {step}, before)"
+        rows = rows.withColumn("before", F.expr(advanced))
+    return rows

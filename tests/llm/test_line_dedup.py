@@ -73,11 +73,11 @@ def test_pairs_just_above_the_threshold_share_a_band_and_pass_the_bound(spark, n
     lines = [prose(number, n_words) for number in range(500)]
     pairs = [(line, edited(line, draw, n_edits) if n_edits else f"{line}wxyz") for line in lines]
     pairs = [(a, b) for a, b in pairs if 0.8 <= jaccard(shingles(a), shingles(b)) < 0.86]
-    table = stored(spark, pairs, "line_a string, line_b string")
+    table, buckets = stored(spark, pairs, "line_a string, line_b string"), []
     for side in "ab":
-        for describe in (similarity.with_buckets, similarity.with_sketch):
-            table = describe(table.withColumn("line", F.col(f"line_{side}")))
-        names = {"buckets": f"buckets_{side}", "sketch": f"sketch_{side}", "n_shingles": f"n_{side}"}
-        table = scratch.materialize(table.withColumnsRenamed(names))
-    assert table.where("arrays_overlap(buckets_a, buckets_b)").count() >= 0.98 * len(pairs) > 100
+        lines = table.withColumn("line", F.col(f"line_{side}"))
+        buckets.append(similarity.with_buckets(lines).select("line_a", "bucket"))
+        sketched = similarity.with_sketch(lines).withColumn(f"n_{side}", F.col("sketch.size"))
+        table = scratch.materialize(sketched.withColumnRenamed("sketch", f"sketch_{side}"))
+    assert buckets[0].intersect(buckets[1]).select("line_a").distinct().count() >= 0.98 * len(pairs) > 100
     assert similarity.alike(table.where(similarity.may_be_alike("sketch_a", "sketch_b"))).count() == len(pairs)
