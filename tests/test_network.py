@@ -6,8 +6,9 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from starbasket.operators import similarity
 from starbasket.operators.graph import connected_components, dense_core
-from starbasket.operators.similarity import MASK_BITS, Neighbourhood, nearest_items, similar_baskets
+from starbasket.operators.similarity import Neighbourhood, nearest_items, similar_baskets
 from starbasket.sources.scratch import materialize
 from tests.brute_force import edges_of, skewed_baskets, stored
 
@@ -16,8 +17,9 @@ def jaccard(left: set, right: set) -> float:
     return len(left & right) / len(left | right)
 
 
-@pytest.mark.parametrize("n_long", [1, 4, 63, 200, MASK_BITS + 20])
-def test_nearest_items_are_exact_although_long_baskets_are_not_expanded(strained, n_long):
+@pytest.mark.parametrize(("n_long", "mask_bits"), [(1, 512), (4, 512), (63, 512), (200, 512), (70, 64)])
+def test_nearest_items_are_exact_although_long_baskets_are_not_expanded(strained, monkeypatch, n_long, mask_bits):
+    monkeypatch.setattr(similarity, "MASK_BITS", mask_bits)
     baskets = skewed_baskets(n_long, n_long)
     holders = {item: {b for b in baskets if item in baskets[b]} for item in set().union(*baskets.values())}
     expected = set()
