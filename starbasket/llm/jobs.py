@@ -9,6 +9,7 @@ from starbasket.llm import mixing
 from starbasket.llm.archive import add_to_archive, read_archive
 from starbasket.llm.decontamination import with_contamination
 from starbasket.llm.language import fit_language_model, with_language
+from starbasket.llm.line_arrays import ArrayLineSimilarity
 from starbasket.llm.line_dedup import without_repeated_lines
 from starbasket.llm.line_minhash import LineSimilarity
 from starbasket.llm.neighbours import build_index, nearest_neighbours
@@ -97,10 +98,13 @@ def packed_tokens(
     return write_token_files(docs, output_folder(spark, output_dir), tokenizer_path or default_tokenizer()).checksums()
 
 
-def fuzzy_line_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Every document without the lines that came earlier in the corpus, exactly or nearly."""
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.8, jvm_only: bool = False) -> DataFrame:
+    """Every document without the lines that came earlier in the corpus, exactly or nearly.
+
+    With ``jvm_only`` no Python runs on the executors, but hashing the shingles costs several times as much.
+    """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return without_repeated_lines(docs, LineSimilarity(threshold))
+    return without_repeated_lines(docs, (LineSimilarity if jvm_only else ArrayLineSimilarity)(threshold))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Remove lines that repeat across a corpus, exactly or nearly. Everything here runs in the JVM.
+"""Remove lines that repeat across a corpus, exactly or nearly.
 
 Copies of a line are merged first. The distinct lines meet in MinHash buckets, candidates are verified by
 their exact Jaccard similarity, and a distributed union-find joins the links into components, of which the
@@ -7,13 +7,15 @@ first line stays.
 A bucket is not expanded into its pairs. Each member is compared with one pivot, which settles a group of
 near copies in linear time. Only members that are still outside their bucket's main component afterwards are
 compared with the rest of it, in tiles and behind an exact bitmap bound, so no link inside a bucket is lost.
+
+With a ``LineSimilarity`` everything runs in the JVM. An ``ArrayLineSimilarity`` hashes in numpy, for less.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starbasket.llm.line_minhash import LineSimilarity
-from starbasket.llm.rows import document_key, one_per_key, spare_name
+from starbasket.llm.rows import document_key, spare_name
 from starbasket.operators.graph import connected_components
 from starbasket.operators.skew import lookup_join, split_off_hot_keys, tiled_join
 from starbasket.sources.scratch import materialize
@@ -29,7 +31,8 @@ def _content(line: Column) -> Column:
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """``line`` and ``place`` of every line that is not blank. Places sort in the order of the corpus."""
-    keyed = docs.select(document_key().alias("document"), "text")
+    # Behind a generator, the key hashes the text once and not again for each line.
+    keyed = docs.select(F.explode(F.array(document_key())).alias("document"), "text")
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.select(F.struct("document", "number").alias("place"), _content(F.col("line")).alias("line"))
     return lines.where("line != ''")
@@ -37,28 +40,28 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 def _banded_lines(docs: DataFrame, similarity: LineSimilarity) -> tuple[DataFrame, DataFrame]:
     """Each distinct line's ``line_id``, first ``place``, ``n_copies`` and ``n_shingles``, and its buckets."""
-    distinct = _occurrences(docs).groupBy("line").agg(F.min("place").alias("place"), F.count("*").alias("n_copies"))
-    bands = similarity.with_buckets(distinct.withColumn("line_id", F.monotonically_increasing_id()))
-    # Both come from one pass, in which the row of the first band carries the facts of the line.
-    facts = "if(band = 0, struct(place, n_copies, n_shingles), NULL) AS facts"
-    table = materialize(bands.selectExpr("bucket", "line_id", facts))
-    return table.where("facts IS NOT NULL").select("line_id", "facts.*"), table.drop("facts")
+    signed = similarity.with_signature(_occurrences(docs).withColumn("digest", F.xxhash64("line")))
+    # Copies agree in their digest and in every band, so they merge without a shuffle of their text.
+    copies = signed.groupBy("digest", "n_shingles", "buckets")
+    distinct = copies.agg(F.min("place").alias("place"), F.count("*").alias("n_copies"))
+    table = materialize(distinct.withColumn("line_id", F.monotonically_increasing_id()).drop("digest"))
+    return table.drop("buckets"), table.select(F.explode("buckets").alias("bucket"), "line_id")
 
 
-def _shared_buckets(buckets: DataFrame) -> DataFrame:
+def _shared_buckets(buckets: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``bucket`` and ``line_id`` of the members of buckets with several lines. Hot ones need no counting."""
     ordinary, hot = split_off_hot_keys(buckets, ["bucket"])
-    shared = ordinary.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n")
+    shared = similarity.in_shared_buckets(ordinary)
     return shared if hot is None else shared.union(hot)
 
 
 def _with_texts(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch the ``line`` of a few distinct lines from the corpus again, so that no table has to hold all texts."""
     wanted = lines.groupBy(F.col("place.document").alias("document")).agg(F.collect_list(F.struct("*")).alias("wanted"))
-    texts = one_per_key(docs.select(document_key().alias("document"), "text"), "document")
-    split = texts.join(wanted, "document").select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+    texts = lookup_join(docs.select(document_key().alias("document"), "text"), wanted, ["document"])
+    split = texts.select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
     found = F.transform("wanted", lambda row: row.withField("line", _content(F.col("lines")[row.place.number])))
-    return split.select(F.inline(found))
+    return split.select(F.inline(found)).distinct()
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -112,7 +115,7 @@ def _unsettled_pairs(members: DataFrame, suspects: DataFrame, similarity: LineSi
 
 def _near_copies(docs: DataFrame, lines: DataFrame, buckets: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``line_id`` of every distinct line that is not the first of its component."""
-    members = materialize(_shared_buckets(buckets))
+    members = materialize(_shared_buckets(buckets, similarity))
     suspects = lines.join(members.select("line_id").distinct(), "line_id", "left_semi")
     suspects = materialize(_with_texts(suspects, docs))
 

@@ -11,7 +11,7 @@ from independent hash functions.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starbasket.limits import require_at_least
@@ -19,8 +19,6 @@ from starbasket.limits import require_at_least
 # Lines with up to this many shingles get the second set of bands.
 FEW_SHINGLES = 40
 BITMAP_WORDS = 16
-# The steps of an unrolled binary search. More would make the generated method too large to be compiled.
-SEARCH_STEPS = 12
 # In UTF-32 every character takes this many bytes, so a shingle is found without scanning the line.
 CHAR_BYTES = 4
 
@@ -55,40 +53,40 @@ class LineSimilarity:
         hashed = _with_step(lines, "hashes", self._shingles("line")).drop("line")
         return _with_step(hashed, "hashes", "sort_array(array_distinct(hashes))")
 
-    def with_buckets(self, lines: DataFrame) -> DataFrame:
-        """A row for each ``band`` of each line, with ``n_shingles`` and the band's ``bucket`` in place of ``line``."""
+    def with_signature(self, lines: DataFrame) -> DataFrame:
+        """Replace ``line`` by its ``n_shingles`` and the ``buckets`` of its bands."""
         rows, n_bands = self.band_rows, self.n_bands
+        wrapped = f"greatest(0, before + least({rows}, size(hashes)) - size(hashes))"
+        digest = f"xxhash64(band, slice(hashes, before + 1, {rows}), slice(hashes, 1, {wrapped}))"
+        rotated = f"transform({_counts_before(n_bands)}, (before, band) -> {digest})"
         seeds = f"sequence(band * {rows} + 1L, band * {rows} + {rows}L)"
         minima = f"transform({seeds}, seed -> array_min(transform(hashes, h -> xxhash64(h ^ seed))))"
         independent = f"transform(sequence(0, {n_bands - 1}), band -> xxhash64({minima}))"
-        points = f"concat({_points(n_bands)}, if(size(hashes) <= {FEW_SHINGLES}, {independent}, array()))"
-        bands = _with_step(self._with_circle(lines), "points", points)
-        bands = _with_count_before(bands.selectExpr("* EXCEPT (points)", "posexplode(points) AS (band, point)"))
-        wrapped = f"greatest(0, before + least({rows}, size(hashes)) - size(hashes))"
-        rotated = f"xxhash64(band, slice(hashes, before + 1, {rows}), slice(hashes, 1, {wrapped}))"
-        return bands.selectExpr(
-            "* EXCEPT (hashes, point, before)",
-            "size(hashes) AS n_shingles",
-            f"if(band < {n_bands}, {rotated}, point) AS bucket",
-        )
+        buckets = f"concat({rotated}, if(size(hashes) <= {FEW_SHINGLES}, {independent}, array()))"
+        signed = _with_step(self._with_circle(lines), "buckets", buckets)
+        return signed.selectExpr("* EXCEPT (hashes)", "size(hashes) AS n_shingles")
+
+    def in_shared_buckets(self, members: DataFrame) -> DataFrame:
+        """The rows whose ``bucket`` has other rows too."""
+        return members.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n")
+
+    def _with_shared_count(self, pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            pairs = _with_step(pairs, f"line_{side}", self._shingles(f"line_{side}"))
+        return _with_step(pairs, "n_shared", "size(array_intersect(line_a, line_b))")
 
     def alike(self, pairs: DataFrame) -> DataFrame:
         """The rows whose ``line_a`` and ``line_b``, with ``n_a`` and ``n_b`` shingles, reach the threshold."""
         pairs = pairs.where(f"least(n_a, n_b) / greatest(n_a, n_b) >= {self.threshold}D")
-        for side in "ab":
-            pairs = _with_step(pairs, f"line_{side}", self._shingles(f"line_{side}"))
-        pairs = _with_step(pairs, "n_shared", "size(array_intersect(line_a, line_b))")
-        return pairs.where(f"n_shared / (n_a + n_b - n_shared) >= {self.threshold}D")
+        return self._with_shared_count(pairs).where(f"n_shared / (n_a + n_b - n_shared) >= {self.threshold}D")
 
     def with_sketch(self, lines: DataFrame) -> DataFrame:
         """Replace ``line`` by a ``sketch``: its ``size`` in shingles, and a bitmap in which each flips a bit."""
         flip = "if(at < stop, bits ^ shiftleft(1L, int(hashes[at] & 63)), bits)"
         word = f"aggregate(sequence(start, stop), 0L, (bits, at) -> {flip})"
-        steps = "transform(sequence(length(bin(size(hashes))) - 1, 0), power -> shiftleft(1, power))"
-        search = "aggregate(steps, 0, (before, step) -> before + if(get(hashes, before + step - 1) < point, step, 0))"
-        starts = _given("steps", steps, f"transform({_points(BITMAP_WORDS)}, point -> {search})")
         stops = f"array_append(slice(starts, 2, {BITMAP_WORDS}), size(hashes))"
-        bitmap = _given("starts", starts, f"zip_with(starts, {stops}, (start, stop) -> {word})")
+        arcs = f"zip_with(starts, {stops}, (start, stop) -> {word})"
+        bitmap = _given("starts", _counts_before(BITMAP_WORDS), arcs)
         words = ", ".join(f"bitmap[{at}] AS word_{at}" for at in range(BITMAP_WORDS))
         sketched = _with_step(self._with_circle(lines), "bitmap", bitmap)
         return sketched.selectExpr("* EXCEPT (hashes, bitmap)", f"struct(size(hashes) AS size, {words}) AS sketch")
@@ -113,16 +111,9 @@ def _with_step(rows: DataFrame, name: str, value: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(F.expr(value))))
 
 
-def _points(n_points: int) -> str:
-    """Evenly spaced points of the circle."""
-    return "array({})".format(", ".join(f"{-(2**63) + step * (2**64 // n_points)}L" for step in range(n_points)))
-
-
-def _with_count_before(rows: DataFrame) -> DataFrame:
-    """Add ``before``, the number of ``hashes`` below ``point``. It uses no lambda, and so runs as generated code."""
-    by_sorting = "int(array_position(sort_array(array_append(hashes, point)), point)) - 1"
-    rows = _with_step(rows, "before", f"if(size(hashes) < {2**SEARCH_STEPS}, 0, {by_sorting})")
-    for step in (2**power for power in reversed(range(SEARCH_STEPS))):
-        advanced = f"if(get(hashes, before + {step - 1}) < point, before + {step}, before)"
-        rows = rows.withColumn("before", F.expr(advanced))
-    return rows
+def _counts_before(n_points: int) -> str:
+    """The number of ``hashes`` below each of some evenly spaced points of the circle, by binary search."""
+    points = ", ".join(f"{-(2**63) + step * (2**64 // n_points)}L" for step in range(n_points))
+    steps = "transform(sequence(length(bin(size(hashes))) - 1, 0), power -> shiftleft(1, power))"
+    search = "aggregate(steps, 0, (before, step) -> before + if(get(hashes, before + step - 1) < point, step, 0))"
+    return _given("steps", steps, f"transform(array({points}), point -> {search})")

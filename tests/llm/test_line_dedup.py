@@ -5,9 +5,13 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starbasket.llm.line_arrays import ArrayLineSimilarity, ShingleSets
 from starbasket.llm.line_dedup import without_repeated_lines
 from starbasket.llm.line_minhash import LineSimilarity
 from starbasket.sources import scratch
@@ -15,6 +19,8 @@ from tests.brute_force import stored
 from tests.compare import rows_of
 from tests.llm.corpus import components, documents, prose, with_clashing_columns
 
+in_both_forms = pytest.mark.parametrize("similarity", [LineSimilarity(), ArrayLineSimilarity()], ids=["sql", "arrays"])
+
 
 def shingles(line: str) -> set[str]:
     return {line.lower()[at : at + 5] for at in range(max(1, len(line) - 4))}
@@ -44,8 +50,9 @@ def edited(line: str, draw: random.Random, n_edits: int) -> str:
     return line
 
 
+@in_both_forms
 @pytest.mark.parametrize("session", ["spark", "strained"])
-def test_the_first_line_of_each_component_stays_and_no_python_runs(request, monkeypatch, session):
+def test_the_first_line_of_each_component_stays_and_sql_runs_no_python(request, monkeypatch, session, similarity):
     draw = random.Random(0)
     footer, long, chain = prose("footer", 50), prose("long", 15_000), prose("chain", 200).split()
     rows = [(0, None), (1, ""), (2, "\n \nab\nAB\r\n\nab\n"), (3, long), (4, f"own\n{long}!"), (4, "same id")]
@@ -62,22 +69,43 @@ def test_the_first_line_of_each_component_stays_and_no_python_runs(request, monk
 
     monkeypatch.setattr(scratch, "write_table", recording)
     docs = with_clashing_columns(documents(request.getfixturevalue(session), rows))
-    found = scratch.materialize(without_repeated_lines(docs)).where("key || kept || split = 'mineminemine'")
+    found = scratch.materialize(without_repeated_lines(docs, similarity))
+    found = found.where("key || kept || split = 'mineminemine'")
     assert Counter(rows_of(found.select("doc_id", "text", "n_lines", "n_removed"))) == brute_force(rows)
-    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
+    assert not re.search("Cartesian|NestedLoop", "".join(plans))
+    assert bool(re.search("Python|Pandas|Arrow", "".join(plans))) == isinstance(similarity, ArrayLineSimilarity)
 
 
+@in_both_forms
 @pytest.mark.parametrize(("n_words", "n_edits"), [(4, 0), (9, 1), (60, 7)])
-def test_pairs_just_above_the_threshold_share_a_band_and_pass_the_bound(spark, n_words, n_edits):
-    draw, similarity = random.Random(1), LineSimilarity()
+def test_pairs_just_above_the_threshold_share_a_band_and_pass_the_bound(spark, n_words, n_edits, similarity):
+    draw = random.Random(1)
     lines = [prose(number, n_words) for number in range(500)]
     pairs = [(line, edited(line, draw, n_edits) if n_edits else f"{line}wxyz") for line in lines]
     pairs = [(a, b) for a, b in pairs if 0.8 <= jaccard(shingles(a), shingles(b)) < 0.86]
     table, buckets = stored(spark, pairs, "line_a string, line_b string"), []
     for side in "ab":
         lines = table.withColumn("line", F.col(f"line_{side}"))
-        buckets.append(similarity.with_buckets(lines).select("line_a", "bucket"))
+        buckets.append(similarity.with_signature(lines).select("line_a", F.explode("buckets")))
         sketched = similarity.with_sketch(lines).withColumn(f"n_{side}", F.col("sketch.size"))
         table = scratch.materialize(sketched.withColumnRenamed("sketch", f"sketch_{side}"))
     assert buckets[0].intersect(buckets[1]).select("line_a").distinct().count() >= 0.98 * len(pairs) > 100
     assert similarity.alike(table.where(similarity.may_be_alike("sketch_a", "sketch_b"))).count() == len(pairs)
+
+
+@given(st.lists(st.tuples(*[st.text("ab é😀\0", min_size=1, max_size=30)] * 2), min_size=1, max_size=6))
+def test_the_shingles_of_a_chunk_are_those_of_each_line_alone(pairs):
+    left, right = (ShingleSets(pa.array(lines), 5) for lines in zip(*pairs))
+    assert left.sizes.tolist() == [len(shingles(a)) for a, _ in pairs]
+    assert left.n_shared(right).tolist() == [len(shingles(a) & shingles(b)) for a, b in pairs]
+    alone = [ShingleSets(pa.array([a]), 5).rotated_bands(16, 6)[0].tolist() for a, _ in pairs]
+    assert left.rotated_bands(16, 6).tolist() == alone
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 5])
+def test_a_bucket_is_shared_across_the_end_of_a_batch(spark, batch_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    members = [(bucket, line_id) for bucket in range(40) for line_id in range(bucket % 4)]
+    shared = ArrayLineSimilarity().in_shared_buckets(stored(session, members, "bucket long, line_id long"))
+    assert sorted(rows_of(shared)) == [row for row in members if row[0] % 4 > 1]
