@@ -12,14 +12,17 @@ from starbasket.llm.language import fit_language_model, with_language
 from starbasket.llm.line_arrays import ArrayLineSimilarity
 from starbasket.llm.line_dedup import without_repeated_lines
 from starbasket.llm.line_minhash import LineSimilarity
+from starbasket.llm.manifest import build_manifest, verify_documents
 from starbasket.llm.neighbours import build_index, nearest_neighbours
 from starbasket.llm.simhash import near_duplicate_groups
+from starbasket.llm.spelling import spelling_variants, word_occurrences
+from starbasket.llm.suffix_dedup import kept_bytes, with_repeated_spans
 from starbasket.llm.tables import read_corpus_table, read_documents
 from starbasket.llm.token_files import write_token_files
 from starbasket.llm.toxicity import fit_toxicity_model, with_toxicity
 from starbasket.llm.url_filter import ALLOW, BLOCK, build_rule_index, with_url_verdicts
 from starbasket.llm.warc import list_captures, page_records
-from starbasket.plans.outputs import output_folder
+from starbasket.plans.outputs import open_store, output_folder
 from starbasket.sources.scratch import materialize
 from starbasket.sources.tables import literal_table
 
@@ -124,3 +127,33 @@ def source_mix(spark: SparkSession, data_dir: str, max_epochs: int = 3, seed: in
     sizes = mixing.document_sizes(read_documents(spark, data_dir))
     targets = cyclic_targets(sizes, max_epochs)
     return mixing.words_taken(sizes, targets, mixing.plan_mix(sizes, targets, seed=seed))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 200) -> DataFrame:
+    """Cut every passage of ``min_bytes`` that occurs twice, and measure what each document loses and keeps."""
+    docs = with_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text"), min_bytes)
+    return docs.select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        F.expr("aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(F.ifnull(kept_bytes(), F.lit(b"")), 256).alias("kept_sha256"),
+    )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str, min_length: int = 6, min_count: int = 5) -> DataFrame:
+    """Tie each word of the documents to the common form of which it is likely a variant or a misspelling."""
+    return spelling_variants(word_occurrences(read_documents(spark, data_dir)), min_length, min_count)
+
+
+def corpus_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the Merkle ``manifest`` of the documents, with a witness for each of them."""
+    store = open_store(spark, output_dir)
+    with store.publishing():
+        return store.replace("manifest", build_manifest(read_corpus_table(spark, data_dir, "documents")))
+
+
+def corpus_verification(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Check every document against the manifest that ``corpus_manifest`` published in a folder."""
+    manifest = open_store(spark, manifest_dir).read("manifest")
+    return verify_documents(read_corpus_table(spark, data_dir, "documents"), manifest).drop("witness")
