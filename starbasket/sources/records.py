@@ -24,8 +24,8 @@ REVIEW_FIELDS = {
 BUSINESS_FIELDS = {"business_id": "string", "categories": "string", "state": "string"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-# A new name in every run, so no delivery can hold it.
-_END = f"end_{uuid.uuid4().hex}"
+# New names in every run, so no delivery can hold them.
+_FOUND, _END = (f"{name}_{uuid.uuid4().hex}" for name in ("found", "end"))
 
 
 def review_fields(*names: str) -> dict[str, str]:
@@ -48,11 +48,11 @@ def _parsed_line(types: Mapping[str, str]) -> str:
     with a marker. The marker is the second of two elements only if the line holds exactly one value.
     """
     declared = "".join(f"`{name}`: {data_type}, " for name, data_type in types.items())
-    schema = f"found array<struct<{declared}{_END}: boolean>>, broken string"
+    schema = f"{_FOUND} array<struct<{declared}{_END}: boolean>>, broken string"
     options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT_JSON.items())
-    parsed = f"""from_json('{{"found":[' || line || ',{{"{_END}":true}}]}}', '{schema}', map({options}))"""
-    is_one_value = f"parsed.broken IS NULL AND size(parsed.found) = 2 AND get(parsed.found, 1).{_END}"
-    return f"transform(array({parsed}), parsed -> if({is_one_value}, parsed.found[0], NULL))[0]"
+    parsed = f"""from_json('{{"{_FOUND}":[' || line || ',{{"{_END}":true}}]}}', '{schema}', map({options}))"""
+    is_one_value = f"parsed.broken IS NULL AND size(parsed.{_FOUND}) = 2 AND get(parsed.{_FOUND}, 1).{_END}"
+    return f"transform(array({parsed}), parsed -> if({is_one_value}, parsed.{_FOUND}[0], NULL))[0]"
 
 
 def with_raw_record(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:

@@ -27,6 +27,8 @@ JSON_LINES = {
     '{"text": "a", "_end_of_line": "x"}': (True, "a", None),
     '{"stars": 2, "text": {"a": 1, "a": 2}}': (True, None, 2.0),
     '{"text": "a"},{"_end_of_line": 1}': NO_RECORD,
+    '{"a":1}],"found":[{"text":"x"}': NO_RECORD,
+    '{"a":1},{}],"other":[{"text":"x"}': NO_RECORD,
     "{}": (True, None, None),
     **dict.fromkeys(["", " ", "null", "5", '"a"', "[]", '[{"text": "a"}]', "plain text"], NO_RECORD),
     **dict.fromkeys(['{"text": "a"', '{"text": "a', '{"text":', '{"text": ["a"', "{"], NO_RECORD),
