@@ -30,7 +30,16 @@ TASK_CELLS = Limit("spark.starbasket.taskCells", 2_000_000)
 # Pairs of up to this many items are counted in a square matrix of 8-byte cells in each task.
 MATRIX_ITEMS = Limit("spark.starbasket.matrixItems", 4_096)
 
-# A task renders about this many bytes of a JSON report.
+# The items of a tile, of which a task intersects two as bitmaps, in a square matrix of 4-byte cells.
+TILE_ITEMS = Limit("spark.starbasket.tileItems", 1_024)
+
+# The largest Bloom filter that is broadcast. It holds half as many keys well.
+FILTER_BYTES = Limit("spark.starbasket.filterBytes", 64 * 2**20)
+
+# A bucket of a stored table has about this many rows at most, which a lookup of one key reads in each folder.
+BUCKET_ROWS = Limit("spark.starbasket.bucketRows", 1_000_000)
+
+# A task renders about this many bytes of a JSON report. The driver joins parts only up to this size, if it can.
 REPORT_PART_BYTES = Limit("spark.starbasket.reportPartBytes", 32 * 2**20)
 
 # A stream takes a backlog in batches of this many files, so a stop loses at most one batch of work.

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from starbasket.functions.fields import category_list
 from starbasket.operators.baskets import memberships
+from starbasket.operators.bitmaps import thinned_for
 from starbasket.operators.skew import lookup_join, repeating_join
+from starbasket.sources.scratch import reusable
 
 
 def business_categories(businesses: DataFrame) -> DataFrame:
@@ -20,10 +22,15 @@ def locations(businesses: DataFrame, state: str | None = None) -> DataFrame:
 
 
 def reviews_by_state(reviews: DataFrame, businesses: DataFrame, state: str | None = None) -> DataFrame:
-    """``state``, ``user_id`` and ``business_id`` for each review with a user and each such listing."""
+    """``state``, ``user_id`` and ``business_id`` for each review with a user and each such listing.
+
+    Even where one state's listing is too large to broadcast, little more than that state's reviews is shuffled.
+    """
     pairs = reviews.select("user_id", "business_id").where("user_id IS NOT NULL AND business_id IS NOT NULL")
-    located = repeating_join(pairs, locations(businesses, state), ["business_id"])
-    return located.select("state", "user_id", "business_id")
+    listed = reusable(locations(businesses, state))
+    if state is not None:
+        pairs = thinned_for(pairs, listed, ["business_id"])
+    return repeating_join(pairs, listed, ["business_id"]).select("state", "user_id", "business_id")
 
 
 def state_memberships(reviews: DataFrame, businesses: DataFrame, state: str | None = None) -> DataFrame:

@@ -29,11 +29,18 @@ def lookup_join(
     Hot keys are looked for in ``rows``, or in ``skewed_like`` if that is cheaper to read and has the
     same hot keys. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    on = list(on)
     # The planner cannot foresee how small an aggregate comes out, but it knows once that is stored.
     lookup = reusable(lookup)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how, skewed_like)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """``lookup_join`` for a stored lookup that is known to be too large to broadcast."""
+    on = list(on)
     if skewed_like is None:
         skewed_like = rows = reusable(rows)
     rows, lookup, salt = _salted(rows, lookup, on, _salts_of_hot_keys(skewed_like, on), "_salt")
@@ -109,6 +116,11 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, at_least: i
     return lookup_join(rows, sizes, keys)
 
 
+def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small but stand for much work. Adaptive execution would give them to a few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], n_tiles: Column) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 

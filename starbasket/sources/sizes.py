@@ -6,11 +6,15 @@
 import re
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def _is_small(rows: DataFrame, plan: JavaObject) -> bool:
-    return plan.stats().sizeInBytes() <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return plan.stats().sizeInBytes() <= broadcast_bytes(rows.sparkSession)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -1,9 +1,7 @@
 """Hot keys are split, small lookups are broadcast, and neither changes a result."""
 
-import io
 import random
 from collections import defaultdict
-from contextlib import redirect_stdout
 from itertools import accumulate, combinations
 
 import pytest
@@ -20,12 +18,7 @@ from starbasket.sources.store import Store
 from starbasket.sources.tables import read_table
 from tests.brute_force import stored
 from tests.compare import assert_same_rows, rows_of
-
-
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+from tests.plans import plan_of
 
 
 def largest_task(rows: DataFrame) -> int:
