@@ -1,40 +1,111 @@
-"""User-business extracts as CSV that reads back exactly as it was written."""
+"""User-business extracts as CSV that reads back exactly as it was written, and that changes in one step.
+
+Tasks write the rows as parts of a hidden draft. The parts are joined into one file (see ``joining``), and a
+single rename puts that file in place. Whenever a job stops, any reader therefore finds all of the old rows or all
+of the new ones.
+
+A path that ends in ``.csv``, or that is a file already, is the file itself. Any other is a folder that holds it.
+"""
 
 import re
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starbasket.sources.part_folder import PartFolder
+from starbasket.operators.ranking import with_running_total
+from starbasket.sources.files import Location
+from starbasket.sources.joining import join_parts
+from starbasket.sources.part_folder import PartFolder, SingleFile
 from starbasket.sources.records import read_pairs
-from starbasket.sources.tables import SCHEMAS
 
 EXTRACT = "extract"
+HEADER = "user_id,business_id"
+
+# A field in quotes, where a quote is written twice, or a bare one.
+_FIELD = '("(?:[^"]++|"")*+"|[^,"]*+)'
+
+
+def open_extract(spark: SparkSession, path: str, as_file: bool = False) -> PartFolder | SingleFile:
+    place = Location(spark, path)
+    is_file = place.is_file() if place.exists() else path.endswith(".csv")
+    return SingleFile(spark, path) if as_file or is_file else PartFolder(spark, path, f"{HEADER}\n".encode())
+
+
+def write_extract(pairs: DataFrame, path: str, as_file: bool = False, **facts: Any) -> None:
+    """Write the pairs in place of any earlier extract at the path. ``as_file`` makes any path the file itself."""
+    extract = open_extract(pairs.sparkSession, path, as_file)
+    extract.replace(lambda draft: write_csv_file(pairs, f"{draft}/part-0.csv"), **facts)
+
+
+def write_csv_file(pairs: DataFrame, path: str) -> None:
+    """Write the pairs as one file with one header line, and give it the path by one rename."""
+    file = Location(pairs.sparkSession, path)
+    with file.draft_beside() as draft:
+        pairs.select(_line()).write.text(draft.path, lineSep="\n")
+        file.take_over(join_parts(draft, f"{HEADER}\n"))
+
+
+def write_state_extracts(pairs: DataFrame, path: str, within: str = "") -> None:
+    """Write one extract ``state=NAME`` for each ``state``, all in one pass. Each changes by a rename of its own."""
+    spark = pairs.sparkSession
+
+    def write(folder: str) -> None:
+        with Location(spark, folder).draft_beside() as draft:
+            pairs.select("state", _line()).write.partitionBy("state").text(draft.path, lineSep="\n")
+            for name in draft.subfolders():
+                Location(spark, f"{folder}/{name}/part-0.csv").take_over(join_parts(draft.child(name), f"{HEADER}\n"))
+
+    PartFolder(spark, path, f"{HEADER}\n".encode()).replace(write, within)
+
+
+def _line() -> Column:
+    """Spaces are part of an id. An id that could pass for the header is quoted, like those that CSV requires."""
+
+    def field(name: str) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(F.col(name).isin("", "user_id") | F.col(name).rlike('[",\r\n]'), quoted).otherwise(F.col(name))
+
+    return F.concat(field("user_id"), F.lit(","), field("business_id")).alias("value")
+
+
+def read_extract(spark: SparkSession, path: str, partitioned_by: str | None = None) -> DataFrame:
+    """The pairs in an extract. A file of any size is read by many tasks, even if ids hold line breaks."""
+    keep = [partitioned_by] if partitioned_by else []
+    reader = spark.read.schema(", ".join(f"{name} string" for name in ["value", *keep]))
+    names = None if Location(spark, path).is_file() else "part-*.csv"
+    records = _whole_records(reader.text(path, lineSep="\n", pathGlobFilter=names), keep)
+    ids = (_field(number).alias(name) for number, name in enumerate(HEADER.split(","), 1))
+    return records.where(F.col("value") != HEADER).select(*ids, *keep)
 
-# Spark trims values by default, but spaces are part of an id.
-CSV_OPTIONS = {
-    "header": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": "true",
-}
 
+def _whole_records(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Glue the lines of a record together. Lines with an odd number of quotes open and close such records in turn.
 
-def read_extract(spark: SparkSession, folder: str, partitioned_by: str | None = None) -> DataFrame:
-    """The pairs in an extract folder. Extracts hold no nulls, so an empty field is an empty id."""
-    schema = SCHEMAS["interactions"] + (f", {partitioned_by} string" if partitioned_by else "")
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder, pathGlobFilter="part-*.csv").fillna("")
+    Spark's own reader for them would give a whole file to one task.
+    """
+    is_odd = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+    if not lines.where(f"{is_odd} = 1").count():
+        return lines
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = with_running_total(lines.select("*", "_metadata.file_path", place), ["file_path"], ["place"], is_odd)
+    is_piece = F.expr(f"{is_odd} = 1 OR running % 2 = 1")
+    glued = F.expr("array_join(sort_array(collect_list(struct(place, value))).value, '\\n') AS value")
+    records = lines.where(is_piece).groupBy(*keep, "file_path", F.expr("(running + 1) DIV 2")).agg(glued)
+    return lines.where(~is_piece).select("value", *keep).union(records.select("value", *keep))
 
 
-def write_extract(pairs: DataFrame, path: str, **facts: Any) -> None:
-    """Write the pairs as a CSV folder directly at the path, in place of any earlier extract there."""
-    writer = pairs.select("user_id", "business_id").write.options(**CSV_OPTIONS)
-    PartFolder(pairs.sparkSession, path).replace(writer.csv, **facts)
+def _field(number: int) -> Column:
+    written = F.regexp_extract("value", rf"\A{_FIELD},{_FIELD}\z", number)
+    unquoted = F.replace(F.regexp_replace(written, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(F.col("value").contains('"'), unquoted).otherwise(F.split_part("value", F.lit(","), F.lit(number)))
 
 
 def read_extract_or_delivery(spark: SparkSession, path: str) -> DataFrame:
     """The pairs at a path that holds an extract, one state of several extracts, or raw CSV lines."""
-    folder = re.sub("/state=[^/]*/?$", "", path)
-    return read_extract(spark, path) if PartFolder(spark, folder).was_written() else read_pairs(spark, path)
+    extract = open_extract(spark, re.sub("/state=[^/]*/?$", "", path))
+    if not extract.was_written():
+        return read_pairs(spark, path)
+    if not extract.has_content():
+        raise FileNotFoundError(f"the first run that wrote {path} has not finished")
+    return read_extract(spark, path)

@@ -1,7 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -25,6 +26,13 @@ class Location:
         """The path with its file system, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path).toString()
 
+    def child(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def mounted_path(self) -> str | None:
+        """The path for ordinary file calls, if this is a local or mounted file system."""
+        return self._fs.makeQualified(self._path).toUri().getPath() if self.uri().startswith("file:") else None
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -58,6 +66,15 @@ class Location:
                 names.append(name)
         return names
 
+    def subfolders(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path) if entry.isDirectory()]
+
+    def filled_parts(self) -> list[tuple["Location", int]]:
+        """The part files directly in this folder that are not empty, in the order of their tasks, with their bytes."""
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in self._fs.listStatus(self._path)}
+        names = sorted((int(name.split("-")[1]), name) for name in sizes if name.startswith("part-") and sizes[name])
+        return [(self.child(name), sizes[name]) for _, name in names]
+
     def make_temporary_folder(self) -> str:
         """Create a new folder inside this one, to be removed when the application ends."""
         folder = self._new_folder().toString()
@@ -92,35 +109,62 @@ class Location:
             return bytes(self._hadoop("io.IOUtils").readFullyToByteArray(source)).decode()
 
     def write_text(self, text: str, replace: bool = True) -> None:
-        with self._publishing(replace) as target:
-            target.write(bytearray(text.encode()))
+        self.write_bytes(text.encode(), replace)
 
-    def write_joined(self, parts: "Location") -> None:
-        """Stream the files that match ``parts`` into this file, in name order."""
-        copy = self._hadoop("io.IOUtils").copyBytes
-        with self._publishing(replace=True) as target:
-            for part in parts._fs.globStatus(parts._path):
-                with closing(parts._fs.open(part.getPath())) as source:
-                    copy(source, target, self._conf, False)
+    def write_bytes(self, content: bytes, replace: bool = True) -> None:
+        """Write under a hidden name and rename at the end, so no reader sees half a file."""
+        with self.draft_beside() as draft:
+            with closing(self._fs.create(draft._path, False)) as target:
+                target.write(bytearray(content))
+            self.take_over(draft, replace)
 
     @contextmanager
-    def _publishing(self, replace: bool) -> Iterator[JavaObject]:
-        """Write under a hidden name and rename at the end, so no reader sees half a file."""
+    def draft_beside(self) -> Iterator["Location"]:
+        """A hidden, unused path on the same file system. What is still there after the block is removed."""
         if self._fs.isDirectory(self._path):
             raise IsADirectoryError(f"{self.path} is a folder, but a file is to be written there")
-        draft = self._hadoop("fs.Path")(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
-        with closing(self._fs.create(draft, False)) as target:
-            yield target
-        self._rename_from(draft, replace)
-
-    def take_over(self, draft: "Location") -> None:
-        """Give a finished file this path in one step, as the new version of any file that is here."""
-        self._fs.mkdirs(self._path.getParent())
-        self._rename_from(draft._path, replace=True)
-
-    def _rename_from(self, draft: JavaObject, replace: bool) -> None:
-        rename = self._hadoop("fs.Options$Rename")
-        mode = self.spark.sparkContext._gateway.new_array(rename, 1)
-        mode[0] = rename.OVERWRITE if replace else rename.NONE
+        parent = Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+        with parent.temporary_folder(prefix=".draft") as folder:
+            yield Location(self.spark, f"{folder}/draft")
+
+    def can_concat(self) -> bool:
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def concat_from(self, parts: Sequence["Location"]) -> None:
+        """Let the file system itself join files of the same folder into this new one, which may use them up."""
+        self._fs.create(self._path, False).close()
+        self._fs.concat(self._path, self._array("fs.Path", [part._path for part in parts]))
+
+    def stream_from(self, parts: Sequence["Location"]) -> None:
+        """Copy some files into this new one, through a small buffer."""
+        copy = self._hadoop("io.IOUtils").copyBytes
+        with closing(self._fs.create(self._path, True)) as target:
+            for part in parts:
+                with closing(part._fs.open(part._path)) as source:
+                    copy(source, target, self._conf, False)
+
+    def take_over(self, draft: "Location", replace: bool = True) -> None:
+        """Give a finished file this path in one step; with ``replace``, as the new version of any file here."""
+        path = self._fs.makeQualified(self._path)
+        self._fs.mkdirs(path.getParent())
+        if replace and (mounted := self.mounted_path()):
+            _replace_mounted(draft.mounted_path(), mounted)
+            return
+        modes = self._hadoop("fs.Options$Rename")
+        mode = self._array("fs.Options$Rename", [modes.OVERWRITE if replace else modes.NONE])
         context = self._hadoop("fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
-        context.rename(self._fs.makeQualified(draft), self._fs.makeQualified(self._path), mode)
+        context.rename(self._fs.makeQualified(draft._path), path, mode)
+
+    def _array(self, class_name: str, values: Sequence[JavaObject]) -> JavaObject:
+        array = self.spark.sparkContext._gateway.new_array(self._hadoop(class_name), len(values))
+        array[:] = values
+        return array
+
+
+def _replace_mounted(draft: str, path: str) -> None:
+    """Hadoop would delete the old file first and move its checksum last, so a stop could leave nothing readable."""
+    folder, name = os.path.split(path)
+    # The checksum of an earlier file would not fit the new one. Readers pass over an empty one.
+    if os.path.exists(checksum := os.path.join(folder, f".{name}.crc")):
+        os.truncate(checksum, 0)
+    os.replace(draft, path)

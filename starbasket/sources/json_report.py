@@ -1,7 +1,7 @@
 """One JSON document as a job's report, with lists of any length.
 
 Long lists are never collected. Tasks sort and render them, punctuation included, into text parts
-that spell the document when read in name order. The parts are then streamed into one file.
+that spell the document when read in name order. The parts are then joined into one file (see ``joining``).
 """
 
 import json
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from starbasket.limits import REPORT_PART_BYTES
 from starbasket.sources.files import Location
-from starbasket.sources.scratch import scratch_path, short_lived_scratch
+from starbasket.sources.joining import join_parts
+from starbasket.sources.lines import read_lines
+from starbasket.sources.scratch import materialize
 from starbasket.sources.tables import literal_rows, literal_table
 
 # Where a line stands in the document. Nulls sort first, which puts brackets before their elements.
@@ -43,10 +45,25 @@ def write_report(spark: SparkSession, path: str, fields: Mapping[str, Any]) -> N
     if not lists:
         report.write_text(glue[0] + "\n")
         return
-    with short_lived_scratch(spark):
-        folder = scratch_path(spark, "report-parts")
-        _fragments(glue, lists).write.text(folder)
-        report.write_joined(Location(spark, f"{folder}/part-*"))
+    with report.draft_beside() as draft:
+        _fragments(glue, lists).write.text(draft.path)
+        report.take_over(join_parts(draft))
+
+
+def read_grouped_sets(spark: SparkSession, path: str, field: str) -> DataFrame:
+    """``items`` of each set in the last long list of a report, whose groups are lists of lists of strings.
+
+    A report of this library has a line for each set, and is read by many tasks. Any other layout of the same JSON
+    is parsed as one document.
+    """
+    lines = materialize(read_lines(spark, path).select("line", "arrival"))
+    opening = lines.where(F.col("line").isin(*(f"{before}{json.dumps(field)}: [" for before in ("{", "], "))))
+    if not opening.count():
+        reader = spark.read.schema(f"`{field}` array<array<array<string>>>")
+        groups = F.ifnull(f"`{field}`", F.raise_error(F.lit(f"{path} has no list {field}")))
+        return reader.json(path, multiLine=True, mode="FAILFAST").select(F.explode(F.flatten(groups)).alias("items"))
+    listed = lines.where(F.col("line").rlike(r'^,?\["') & (F.col("arrival") > opening.select("arrival").scalar()))
+    return listed.selectExpr("from_json(trim(LEADING ',' FROM line), 'array<string>') AS items")
 
 
 def _split_at_lists(fields: Mapping[str, Any]) -> tuple[list[str], list[JsonList]]:

@@ -1,8 +1,9 @@
-"""Outputs that any tool can read at a fixed path: a folder of part files that a rerun writes over.
+"""Outputs that any tool can read at a fixed path: one file, or a folder of part files, that a rerun writes over.
 
 A run first writes all its parts to a hidden draft folder, so a stop leaves the earlier output as it was.
-Only then does each part take its fixed name, by one rename. Nothing is ever removed from the folder. Parts of
-an earlier, larger output are left empty instead, and files that no run wrote are never touched.
+Only then does each part take its fixed name, by one rename; an output of one part thus changes in one step.
+Nothing is ever removed from the folder. Parts of an earlier, larger output are left without rows instead, and
+files that no run wrote are never touched.
 """
 
 import json
@@ -20,14 +21,19 @@ LEDGER = "_parts.json"
 
 
 class PartFolder:
-    """One job writes to it at a time. ``facts`` is None until a run has put all its parts in place."""
+    """One job writes to it at a time. ``facts`` is None until a run has put all its parts in place.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``no_rows`` is the content of a part without rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, no_rows: bytes = b""):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._no_rows = no_rows
         state = json.loads(self._at(LEDGER).read_text()) if self.was_written() else {}
         self.facts: dict[str, Any] | None = state.get("facts")
         self._parts: set[str] = set(state.get("parts", []))
+        self._unfinished: set[str] = set(state.get("unfinished", []))
 
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -35,6 +41,10 @@ class PartFolder:
     def was_written(self) -> bool:
         return self._at(LEDGER).exists()
 
+    def has_content(self) -> bool:
+        """Whether some run has got as far as to put its output, or a part of it, in place."""
+        return self.facts is not None or any(self._at(name).exists() for name in self._parts)
+
     def replace(self, write: Callable[[str], None], within: str = "", **facts: Any) -> None:
         """Let ``write`` fill a new folder, partitioned by one column at most, and make that the content.
 
@@ -42,23 +52,52 @@ class PartFolder:
         """
         with Location(self.spark, self.path).temporary_folder(prefix=".draft") as draft:
             write(f"{draft}/parts")
-            sources = _fixed_names(Location(self.spark, f"{draft}/parts").part_files())
+            written = Location(self.spark, f"{draft}/parts")
+            sources = _fixed_names(written.part_files() if written.exists() else [])
             for name in sources.keys() - self._parts:
                 if self._at(name).exists():
                     raise FileExistsError(f"{self.path}/{name} is in the way, and was not written by this job")
+            self._unfinished.add(within)
             self._record(self._parts | sources.keys(), None)
             for name, source in sources.items():
-                self._at(name).take_over(Location(self.spark, f"{draft}/parts/{source}"))
+                self._at(name).take_over(written.child(source))
             for name in self._parts - sources.keys():
                 if name.startswith(within) and self._at(name).exists():
-                    self._at(name).write_text("")
-            self._record(self._parts, facts)
+                    self._at(name).write_bytes(self._no_rows)
+            # A run for one subfolder does not mend what a stopped run has left in others.
+            self._unfinished = {scope for scope in self._unfinished if not scope.startswith(within)}
+            self._record(self._parts, None if self._unfinished else facts)
 
     def _record(self, parts: set[str], facts: dict[str, Any] | None) -> None:
-        self._at(LEDGER).write_text(json.dumps({"parts": sorted(parts), "facts": facts}))
+        state = {"parts": sorted(parts), "unfinished": sorted(self._unfinished), "facts": facts}
+        self._at(LEDGER).write_text(json.dumps(state))
         self._parts, self.facts = parts, facts
 
 
+class SingleFile:
+    """Like a ``PartFolder``, for an output of one part that lies at the path itself. Its ledger lies beside it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        folder, name = posixpath.split(path)
+        self._file, self._ledger = Location(spark, path), Location(spark, posixpath.join(folder, f"_{name}{LEDGER}"))
+        self.facts: dict[str, Any] | None = json.loads(self._ledger.read_text()) if self.was_written() else None
+
+    def was_written(self) -> bool:
+        return self._ledger.exists()
+
+    def has_content(self) -> bool:
+        return self._file.exists()
+
+    def replace(self, write: Callable[[str], None], **facts: Any) -> None:
+        with self._file.draft_beside() as draft:
+            write(draft.path)
+            (part,) = draft.part_files()
+            self._ledger.write_text(json.dumps(None))
+            self._file.take_over(draft.child(part))
+            self._ledger.write_text(json.dumps(facts))
+        self.facts = facts
+
+
 def _fixed_names(written: list[str]) -> dict[str, str]:
     """Number the files of each subfolder from 0 in their order, which drops Spark's random job id."""
     numbers, sources = Counter(), {}

@@ -1,18 +1,13 @@
 """A state extract that grows as reviews arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starbasket.operators.listings import locations
+from starbasket.operators.listings import reviews_by_state
 from starbasket.plans.defaults import STATE
-from starbasket.plans.outputs import output_folder
-from starbasket.sources.extracts import CSV_OPTIONS, EXTRACT, read_extract
-from starbasket.sources.sizes import fits_broadcast
-from starbasket.sources.tables import read_table
-from starbasket.streaming.batches import run_stream, stream_table
-
-# A stream cannot know its hot businesses in advance, so every business gets this many salts.
-N_SALTS = 32
+from starbasket.plans.outputs import open_store
+from starbasket.sources.extracts import EXTRACT, read_extract, write_csv_file
+from starbasket.sources.tables import SCHEMAS, literal_table, read_table
+from starbasket.streaming.batches import publish_batches, stream_table
 
 
 def stream_state_extract(
@@ -20,19 +15,15 @@ def stream_state_extract(
 ) -> DataFrame:
     """Append the user and business of each arriving review in a state to the CSV folder ``extract``.
 
-    Spark's file sink logs the files of each finished batch and its readers see only those, so a batch
-    that is replayed after a stop still appears once.
+    A batch appears by one rename, as a file that bears its number. One that is replayed after a stop takes its
+    own place again, so every reader sees it once. Each batch is joined by itself, with salts for its own hot keys.
     """
-    reviews = stream_table(spark, data_dir, "reviews").where("user_id IS NOT NULL")
-    listed = locations(read_table(spark, data_dir, "businesses"), state).select("business_id")
-    if fits_broadcast(listed):
-        pairs = reviews.join(F.broadcast(listed), "business_id")
-    else:
-        dealt = reviews.withColumn("salt", F.spark_partition_id() % N_SALTS)
-        repeated = listed.withColumn("salt", F.expr(f"explode(sequence(0, {N_SALTS - 1}))"))
-        pairs = dealt.join(repeated, ["business_id", "salt"])
+    listing = read_table(spark, data_dir, "businesses")
+    store = open_store(spark, output_dir)
+    folder = f"{store.root}/{EXTRACT}"
+
+    def absorb(batch: DataFrame) -> None:
+        write_csv_file(reviews_by_state(batch, listing, state), f"{folder}/part-{store.facts['batch']:07d}.csv")
 
-    root = output_folder(spark, output_dir)
-    writer = pairs.select("user_id", "business_id").writeStream.format("csv")
-    run_stream(spark, writer.options(path=f"{root}/{EXTRACT}", **CSV_OPTIONS), root)
-    return read_extract(spark, f"{root}/{EXTRACT}")
+    publish_batches(stream_table(spark, data_dir, "reviews").select("user_id", "business_id"), store, absorb)
+    return read_extract(spark, folder) if store.version else literal_table(spark, [], SCHEMAS["interactions"])
