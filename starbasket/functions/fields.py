@@ -1,7 +1,8 @@
 """Readings of the loosely typed review and business fields."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 CATEGORY_SEPARATOR = ", "
 
@@ -21,6 +22,18 @@ def mentions_year(year: int, date: str = "date") -> Column:
     return F.coalesce(F.col(date).cast("string").contains(str(year)), F.lit(False))
 
 
+def falls_in_year(rows: DataFrame, year: int, date: str = "date") -> Column:
+    """The year test that suits a column's type: ``mentions_year`` for text, and else a half-open range.
+
+    The range compares the bare column, so it reaches the scan and skips the row groups of other years.
+    """
+    date_type = rows.schema[date].dataType
+    if not isinstance(date_type, DateType | TimestampType | TimestampNTZType):
+        return mentions_year(year, date)
+    start, end = (F.expr(f"make_date({number}, 1, 1)").cast(date_type) for number in (year, year + 1))
+    return F.isnotnull(date) & (F.col(date) >= start) & (F.col(date) < end)
+
+
 def year_text(date: Column | str = "date") -> Column:
     """The first four consecutive digits of the date text, or null."""
     return F.regexp_substr(date, F.lit("[0-9]{4}"))
@@ -35,6 +48,19 @@ def calendar_day(date: Column | str = "date") -> Column:
     return F.regexp_substr(date, F.lit("^[0-9]{4}-[0-9]{2}-[0-9]{2}")).try_cast("date")
 
 
+def written_day(date: str = "date") -> Column:
+    """The day that a whole text names, from the year 1 on; no time zone applies.
+
+    The forms are ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-ddTHH:mm:ssZ`` and ``MM/dd/yyyy``. A day or a time
+    that does not exist gives null, like any other text.
+    """
+    text, year, time = F.col(date), "(?!0000)[0-9]{4}", "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    year_first = text.rlike(rf"\A{year}-[0-9]{{2}}-[0-9]{{2}}( {time}|T{time}Z)?\z")
+    year_last = text.rlike(rf"\A[0-9]{{2}}/[0-9]{{2}}/{year}\z")
+    reordered = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
+    return F.when(year_first, text.substr(1, 10)).when(year_last, reordered).try_cast("date")
+
+
 def calendar_month(date: Column | str = "date") -> Column:
     """``yyyy-MM`` of a text that starts with a real day; no time zone applies."""
     return F.when(calendar_day(date).isNotNull(), F.substring(date, 1, 7))

@@ -229,3 +229,52 @@ def _chunk_accounts(case: int, basket: str, item: str) -> str:
 CHUNK_ACCOUNTS = f"""
     {_chunk_accounts(1, "user_id", "business_id")} UNION ALL {_chunk_accounts(2, "business_id", "user_id")}
 """
+
+BASKET_ADDITIONS = f"""
+    WITH files AS (
+            SELECT file_name, row_number() OVER (ORDER BY min(line_id)) AS version
+            FROM interaction_lines GROUP BY file_name),
+         firsts AS (
+            SELECT user_id, business_id, CAST(min(version) AS INTEGER) AS version
+            FROM (SELECT *, 0 AS version FROM interactions
+                  UNION ALL
+                  SELECT user_id, business_id, version
+                  FROM {PAIR_LINES} JOIN interaction_lines USING (line_id) JOIN files USING (file_name))
+            WHERE user_id IS NOT NULL AND business_id IS NOT NULL GROUP BY user_id, business_id)
+    SELECT version, user_id, string_agg(business_id, ',' ORDER BY business_id) AS added, count(*) AS n_added,
+           CAST(sum(count(*)) OVER (PARTITION BY user_id ORDER BY version) AS BIGINT) AS n_items
+    FROM firsts GROUP BY version, user_id
+"""
+
+_EARLIER_PAIRS = _nevada_pairs("SELECT DISTINCT * FROM reviews", "SELECT DISTINCT * FROM businesses")
+
+CHECKED_REPORT = f"""
+    WITH listed AS MATERIALIZED (SELECT items FROM {itemsets(qualified(edges(_EARLIER_PAIRS)), "20")}),
+         later AS MATERIALIZED {qualified(edges(_nevada_pairs(MERGED_REVIEWS, MERGED_BUSINESSES)))},
+         unlisted AS MATERIALIZED (SELECT items, support FROM {itemsets("later", "20")} ANTI JOIN listed USING (items)),
+         subsets AS (
+            SELECT items AS whole, list_filter(items, lambda item: item <> gap) AS items
+            FROM (SELECT items, unnest(items) AS gap FROM unlisted WHERE len(items) > 1))
+    SELECT {LABEL_AND_SIZE}, count(basket) AS support, if(count(basket) >= 20, 'confirmed', 'lapsed') AS status
+    FROM listed LEFT JOIN {holders("listed", "later")} USING (items) GROUP BY items
+    UNION ALL
+    SELECT {LABEL_AND_SIZE}, support, 'missed'
+    FROM unlisted ANTI JOIN (SELECT whole FROM subsets ANTI JOIN listed USING (items)) ON items = whole
+"""
+
+ARCHIVED_REVIEWS = """
+    WITH shaped AS (SELECT DISTINCT review_id, date, regexp_replace(date, '[0-9]', '9', 'g') AS shape FROM reviews),
+         dated AS (
+            SELECT *, try_cast(CASE
+                WHEN shape = '9999-99-99' THEN date
+                WHEN shape = '99/99/9999' THEN date[7:10] || '-' || date[1:2] || '-' || date[4:5]
+                WHEN shape IN ('9999-99-99 99:99:99', '9999-99-99T99:99:99Z')
+                     AND date[12:13] < '24' AND date[15:16] < '60' AND date[18:19] < '60' THEN date[1:10]
+                END AS DATE) AS written,
+                if(written >= DATE '0001-01-01', written, NULL) AS review_day
+            FROM shaped)
+    SELECT review_id,
+           CASE WHEN review_day IS NOT NULL THEN 'ok' WHEN date <> '' THEN 'unreadable' ELSE 'missing' END AS status,
+           review_day, CAST(year(review_day) AS INTEGER) AS year, coalesce(year(review_day) = 2018, false) AS in_range
+    FROM dated
+"""
