@@ -5,21 +5,25 @@ first ``n - s + d`` of either item's n baskets. So the items can meet on *paths*
 further basket on a path divides the number of strangers that meet there, and multiplies the paths of an
 item. Every item therefore goes as deep as a budget of paths allows, and a pair meets at the smaller of its
 two depths.
+
+An item in so many baskets that its paths would be single baskets is *very active*. It would meet every member of
+each of them, so it is left to ``vertical``.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbasket.operators.skew import tiled_join, with_group_size
+from starbasket.operators.skew import with_group_size
 from starbasket.sources.scratch import measure
 
 PATHS_PER_ITEM = 512
 MAX_DEPTH = 8
-# An item with more baskets than this is never gathered into an array. It meets the others in single baskets.
+# An item with more baskets than this is never gathered into an array.
 MAX_LISTED = 64
 
 
@@ -28,26 +32,25 @@ def _depth(n_baskets: int, overlap: int) -> int:
     return max(depth for depth in depths if comb(max(0, n_baskets - overlap) + depth, depth) <= PATHS_PER_ITEM)
 
 
+def very_active_from(overlap: int) -> int:
+    """The number of baskets from which an item is very active."""
+    return next(n for n in count(overlap) if n > MAX_LISTED or _depth(n, overlap) == 1)
+
+
 def overlap_candidates(edges: DataFrame, overlap: int, scope: Sequence[str] = ()) -> DataFrame:
     """``item`` and ``other``, in both directions, of at least the pairs that share ``overlap`` baskets.
 
-    The distinct edges have an ``item``, a numeric ``basket`` and its ``n_segments``, the number of tasks
-    among which it should be shared.
+    The distinct edges have an ``item``, a numeric ``basket`` and its length in ``n_segments``. Very active items
+    take no part.
     """
     depths = F.lit([_depth(n_baskets, overlap) for n_baskets in range(MAX_LISTED + 1)])
     busy = with_group_size(edges, [*scope, "item"], "n_baskets", at_least=overlap)
-    busy, found = measure(
-        busy.withColumn("depth", F.ifnull(F.get(depths, F.col("n_baskets").try_cast("int")), F.lit(1))),
-        depths=F.collect_set("depth"),
-    )
-    crowded = busy.where(f"n_baskets > {MAX_LISTED}").selectExpr(
-        *scope, "item", "array(basket) AS path", "n_segments AS n_tiles", "array() AS skipped", "true AS is_final"
-    )
-    listed = busy.where(f"n_baskets <= {MAX_LISTED}")
-    paths = _paths(listed, overlap, scope, list(found["depths"]) or [1]).unionByName(crowded)
+    busy = busy.where(f"n_baskets < {very_active_from(overlap)}").withColumn("depth", depths[F.col("n_baskets")])
+    busy, found = measure(busy, depths=F.collect_set("depth"))
+    paths = _paths(busy, overlap, scope, list(found["depths"]) or [1])
     others = paths.withColumnsRenamed({"item": "other", "skipped": "other_skipped", "is_final": "other_is_final"})
     return (
-        tiled_join(others, paths.where("is_final"), [*scope, "path", "n_tiles"], F.col("n_tiles"))
+        others.join(paths.where("is_final").hint("merge"), [*scope, "path"])
         # A basket that both have skipped means that this path is not the pair's first.
         .where("(item < other OR NOT other_is_final) AND NOT arrays_overlap(skipped, other_skipped)")
         .selectExpr(*scope, "stack(2, item, other, other, item) AS (item, other)")
@@ -68,7 +71,6 @@ def _paths(edges: DataFrame, overlap: int, scope: Sequence[str], depths: Sequenc
             .selectExpr(
                 *own,
                 "array_append(path, next.basket) AS path",
-                f"{'next.n_segments' if depth == 1 else '1L'} AS n_tiles",
                 "concat(skipped, slice(rest.basket, 1, position)) AS skipped",
                 "slice(rest, position + 2, size(rest)) AS rest",
             )

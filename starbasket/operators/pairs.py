@@ -1,20 +1,17 @@
 """Frequent pairs."""
 
 import json
-import math
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbasket.limits import BASKET_ITEMS, MATRIX_ITEMS, require_at_least
+from starbasket.limits import MATRIX_ITEMS
 from starbasket.operators import pair_matrix
-from starbasket.operators.baskets import basket_sizes, pruned
+from starbasket.operators.baskets import pruned
 from starbasket.operators.projection import Projection
-from starbasket.operators.skew import lookup_join
 from starbasket.operators.threshold import Threshold
-from starbasket.sources.sizes import fits_broadcast
 
 # Sent along with the tasks, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(pair_matrix)
@@ -59,64 +56,3 @@ def frequent_pairs_in_arrays(baskets: DataFrame, wanted: DataFrame, support: int
 def in_both_directions(pairs: DataFrame) -> DataFrame:
     """Two rows of ``item``, ``other`` and ``support`` for each pair."""
     return pairs.selectExpr("stack(2, anchor, item, item, anchor) AS (item, other)", "support")
-
-
-class PairBuckets:
-    """The bucket filter of Park, Chen and Yu: a pair cannot be more frequent than its bucket.
-
-    Items are hashed into slots, and the two slots of a pair name its bucket. A basket's share of
-    the bucket totals then follows from how many of its items lie in each slot, so however long a
-    basket is, it costs about as many rows at most as there are buckets.
-    """
-
-    def __init__(self, n_buckets: int):
-        require_at_least(1, n_buckets=n_buckets)
-        self.n_buckets = n_buckets
-        self.n_slots = math.isqrt(2 * n_buckets)
-
-    @classmethod
-    def sized_for(cls, edges: DataFrame, support: int) -> "PairBuckets":
-        """So many buckets that the average one holds a quarter of the support, and few pass at any scale.
-
-        A long basket counts only the pairs within its segments, since its cost grows with the buckets.
-        """
-        n_pairs = f"double(n_items) * (least(n_items, {BASKET_ITEMS.of(edges.sparkSession)}) - 1) / 2"
-        total = basket_sizes(edges).selectExpr(f"coalesce(sum({n_pairs}), 0)").first()[0]
-        return cls(1 + math.ceil(4 * total / support))
-
-    def _slot(self, item: str) -> str:
-        return f"pmod(xxhash64({item}), {self.n_slots})"
-
-    def _bucket(self, slot_a: str, slot_b: str) -> Column:
-        low, high = f"least({slot_a}, {slot_b})", f"greatest({slot_a}, {slot_b})"
-        return F.expr(f"pmod({high} * ({high} + 1) DIV 2 + {low}, {self.n_buckets})").alias("bucket")
-
-    def totals(self, edges: DataFrame) -> DataFrame:
-        """Each ``bucket`` with ``bucket_total``, the summed support of all its pairs."""
-        histograms = (
-            edges.groupBy("basket", F.expr(self._slot("item")).alias("slot"))
-            .agg(F.count("*").alias("n"))
-            .groupBy("basket")
-            .agg(F.collect_list(F.struct("slot", "n")).alias("slots"))
-        )
-        n_pairs = "if(a.slot = b.slot, a.n * (a.n - 1) DIV 2, a.n * b.n)"
-        return (
-            histograms.selectExpr("slots", "posexplode(slots) AS (position, a)")
-            .selectExpr("a", "explode(slice(slots, position + 1, size(slots))) AS b")
-            .groupBy(self._bucket("a.slot", "b.slot"))
-            .agg(F.expr(f"sum({n_pairs})").alias("bucket_total"))
-        )
-
-    def frequent_pairs(self, edges: DataFrame, full_buckets: DataFrame, support: int) -> DataFrame:
-        """The frequent pairs with their bucket, counting only the pairs in the stored ``full_buckets``.
-
-        Buckets too many to broadcast are joined after the counting, since a shuffle would save nothing.
-        """
-        bucket = self._bucket(self._slot("anchor"), self._slot("item"))
-        passing = full_buckets.select("bucket")
-
-        def screen(occurrences: DataFrame) -> DataFrame:
-            return occurrences.select("*", bucket).join(F.broadcast(passing), "bucket", "left_semi")
-
-        pairs = Projection(edges, Threshold(support)).pairs(screen if fits_broadcast(passing) else None)
-        return lookup_join(pairs.select("*", bucket), full_buckets, ["bucket"])

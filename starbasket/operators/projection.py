@@ -9,22 +9,46 @@ Three things keep the tails far smaller than all pairs of every basket:
 * A hot item comes last among sets, so its many baskets have next to no tail.
 * Baskets with the same frequent items become one basket with a ``weight``.
 * A long basket is not expanded. The items of a frequent pair share a short basket, or else so many
-  long ones that they find each other on a path of several (see ``overlap``). Only the partners found
-  in these two ways are looked up in an anchor's long baskets.
+  long ones that they find each other on a path of several (see ``overlap``) or, if one of them is very
+  active, by their bitmaps (see ``vertical``). Only the partners found in these ways are looked up in an
+  anchor's long baskets.
 """
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbasket.operators.overlap import overlap_candidates
+from starbasket.limits import TILE_ITEMS
+from starbasket.operators.overlap import overlap_candidates, very_active_from
 from starbasket.operators.segments import basket_keys, pack_segments
-from starbasket.operators.skew import lookup_join, repeating_join
+from starbasket.operators.skew import lookup_join, over_all_tasks, repeating_join
 from starbasket.operators.threshold import Threshold
+from starbasket.operators.vertical import BasketBitmaps
 from starbasket.sources.scratch import materialize, measure
 
+# While the items that lie in enough long baskets fill at most this many tiles, bitmaps cost less than any paths.
+FEW_TILES = 16
+# A cell that is looked up costs about as much as this many that come from expanding a basket.
+LOOKUP_COST = 8
+
+
+def occurrences_of(tails: DataFrame) -> DataFrame:
+    """One row for each ``item`` of each tail."""
+    # A plain explode would make Spark build each tail twice more, to filter out empty ones.
+    return tails.selectExpr("* EXCEPT (tail)", "explode_outer(tail.item) AS item").where("item IS NOT NULL")
+
+
+class Credit(NamedTuple):
+    """Each anchor's number of long baskets, ``n_long``. From ``active_from`` of them on, it is compared by bitmaps."""
+
+    counts: DataFrame
+    active_from: int
+    needs_bitmaps: bool
+    needs_paths: bool
+
 
 class Projection:
     """Edges, which may repeat, projected on each frequent item within each value of the ``scope`` columns.
@@ -50,13 +74,22 @@ class Projection:
         self._long = segments.where("n_segments > 1")
         self._short_tails = self._tails_of_short(segments.where("n_segments = 1"))
         self._n_cells = found["short_cells"]
+        self._long_cells = found["long_cells"]
         self._long_tails = None
         self._spares_long = found["long_cells"] > found["short_cells"]
         if found["long_cells"] and not self._spares_long:
             # Reading these long baskets costs less than the short ones do, and less than sparing them.
-            self._long_tails = self._tails_of_long(self._long_heads())
-            self._n_cells += int(found["long_cells"])
-        self.items = threshold.frequent(segments.selectExpr(*self._by_basket, "inline(members)"), [*scope, "item"])
+            self._expand_long()
+        self._members = segments.selectExpr(*self._by_basket, "inline(members)")
+        self.items = threshold.frequent(self._members, [*scope, "item"])
+
+    def _expand_long(self) -> None:
+        self._long_tails, self._spares_long = self._tails_of_long(self._long_heads()), False
+        self._n_cells += int(self._long_cells)
+
+    def places(self) -> DataFrame:
+        """Each ``item`` of a set with its ``place``. A pattern's anchor is its least pair of place and item."""
+        return self._members.select(*self._scope, "item", "place").distinct()
 
     def tails(self) -> tuple[DataFrame, int]:
         """Rows of the basket's keys, ``anchor`` and ``tail``, and about how many items the tails hold.
@@ -64,27 +97,47 @@ class Projection:
         A tail is an array of ``(place, item)``. That of a long basket comes in several rows, and may
         omit items that cannot be frequent with the anchor.
         """
+        if self._spares_long and self._credit.needs_bitmaps and self._active_pairs[1] * LOOKUP_COST > self._long_cells:
+            # So many pairs of the long baskets are frequent that little could be spared.
+            self._expand_long()
+        if not self._spares_long:
+            return self._open_tails(), self._n_cells
+        partners = self._with_path_partners(self._possible_pairs(occurrences_of(self._with_credit("inner"))))
+        if self._credit.needs_bitmaps:
+            partners = partners.union(self._active_pairs[0].select(*partners.columns)).distinct()
+        return self.tails_towards(partners)
+
+    def tails_towards(self, partners: DataFrame) -> tuple[DataFrame, int]:
+        """Like ``tails``, with at least the distinct pairs of ``anchor`` and ``item`` that are given."""
         if not self._spares_long:
             return self._open_tails(), self._n_cells
-        partners = self._possible_pairs(self._occurrences(self._with_credit("inner")))
         looked_up = self._look_up(partners).selectExpr(*self._by_basket, "anchor", "array(member) AS tail")
         long_tails, found = measure(looked_up, n_cells=F.count("*"))
         return self._short_tails.unionByName(long_tails), self._n_cells + found["n_cells"]
 
-    def pairs(self, screen: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def credited_tails(self) -> DataFrame:
+        """The tails of the baskets that are expanded, with ``n_long``: the anchor's other baskets, or null."""
+        if self._spares_long:
+            return self._with_credit("left")
+        return self._open_tails().withColumn("n_long", F.lit(None).cast("long"))
+
+    def pairs(self, expand: Callable[[DataFrame], DataFrame] = occurrences_of) -> DataFrame:
         """``anchor``, ``item`` and the counts of each pair that meets the threshold.
 
-        ``screen`` may drop the occurrences of pairs that it knows to be rare before they are counted.
+        ``expand`` turns tails into occurrences, and may leave out those of pairs that it knows to be rare.
         """
-        tails = self._with_credit("left") if self._spares_long else self._open_tails()
-        occurrences = self._occurrences(tails) if screen is None else screen(self._occurrences(tails))
-        by_pair = [*self._by_anchor, "item"]
+        occurrences, by_pair = expand(self.credited_tails()), [*self._by_anchor, "item"]
         if not self._spares_long:
             return self.threshold.frequent(occurrences, by_pair)
         seen = materialize(self._possible_pairs(occurrences))
-        looked_up = self._look_up(seen).selectExpr(*by_pair, *self.threshold.part_columns, "weight")
-        both = seen.select(*by_pair, self.threshold.counts_as_rows()).unionByName(looked_up)
-        return self.threshold.frequent(both, by_pair)
+        partners, as_rows = self._with_path_partners(seen), [*by_pair, self.threshold.counts_as_rows()]
+        if self._credit.needs_bitmaps:
+            counted = self._active_pairs[0]
+            in_long = self._bitmaps.intersections(partners.join(counted, by_pair, "left_anti"))
+            in_long = in_long.unionByName(counted.select(*as_rows))
+        else:
+            in_long = self._look_up(partners).select(*by_pair, *self.threshold.part_columns, "weight")
+        return self.threshold.frequent(seen.select(*as_rows).unionByName(in_long), by_pair)
 
     def _tails_of_short(self, baskets: DataFrame) -> DataFrame:
         # In time, the tail starts after the last member that shares the head's step.
@@ -98,17 +151,47 @@ class Projection:
         return heads.selectExpr("*", "head.item AS anchor")
 
     @cached_property
-    def _credit(self) -> tuple[DataFrame, int]:
-        """Each anchor's number of long baskets, ``n_long``, and the largest such number."""
-        counts = self._long_heads().groupBy(*self._by_anchor).agg(F.count("*").alias("n_long"))
-        counts, found = measure(counts, most=F.expr("coalesce(max(n_long), 0)"))
-        return counts, found["most"]
+    def _credit(self) -> Credit:
+        support, very_active = self.threshold.support, very_active_from(self.threshold.support)
+        place = F.min("head.place").alias("place")
+        counts, found = measure(
+            self._long_heads().groupBy(*self._by_anchor).agg(F.count("*").alias("n_long"), place),
+            n_busy=F.expr(f"count_if(n_long >= {support})"),
+            n_active=F.expr(f"count_if(n_long >= {very_active})"),
+        )
+        if found["n_busy"] <= FEW_TILES * TILE_ITEMS.of(counts.sparkSession):
+            return Credit(counts, support, found["n_busy"] > 1, False)
+        return Credit(counts, very_active, found["n_active"] > 0, found["n_busy"] - found["n_active"] > 1)
+
+    @cached_property
+    def _bitmaps(self) -> BasketBitmaps:
+        return BasketBitmaps(self._long_heads().withColumnRenamed("anchor", "item"), self.threshold, self._scope)
+
+    @cached_property
+    def _active_pairs(self) -> tuple[DataFrame, int]:
+        """The pairs with an active member that enough long baskets hold, with their counts in those, and the sum."""
+        busy = self._credit.counts.where(f"n_long >= {self.threshold.support}")
+        busy = busy.selectExpr(*self._scope, "anchor AS item", f"n_long >= {self._credit.active_from} AS is_active")
+        pairs, found = measure(self._anchored(self._bitmaps.overlaps(busy)), n_cells=F.zeroifnull(F.sum("support")))
+        return pairs, found["n_cells"]
+
+    def _anchored(self, pairs: DataFrame) -> DataFrame:
+        """Turn ``item`` and ``other`` of long baskets into ``anchor`` and ``item``. In time, either may come first."""
+        kept = [column for column in pairs.columns if column not in ("item", "other")]
+        if self.timed:
+            return pairs.selectExpr(*kept, "stack(2, item, other, other, item) AS (anchor, item)")
+        for end in ("item", "other"):
+            heads = self._credit.counts.selectExpr(*self._scope, f"anchor AS {end}", f"(place, anchor) AS {end}_head")
+            pairs = lookup_join(pairs, heads, [*self._scope, end])
+        ends = "least(item_head, other_head).anchor AS anchor", "greatest(item_head, other_head).anchor AS item"
+        return pairs.selectExpr(*kept, *ends)
 
     def _tails_of_long(self, heads: DataFrame) -> DataFrame:
         """Each head meets each segment of its basket, and different segments lie in different tasks."""
+        by_segment = [*self._by_basket, "segment"]
         return (
             heads.selectExpr("*", "explode(sequence(0, n_segments - 1)) AS segment")
-            .join(self._long.hint("merge"), [*self._by_basket, "segment"])
+            .join(over_all_tasks(self._long, *by_segment).hint("merge"), by_segment)
             .selectExpr(*self._by_basket, "anchor", f"filter(members, member -> {self._follows}) AS tail")
         )
 
@@ -120,27 +203,25 @@ class Projection:
 
     def _with_credit(self, how: str) -> DataFrame:
         """The short tails with their anchor's ``n_long``."""
-        return lookup_join(self._short_tails, self._credit[0], self._by_anchor, how)
-
-    @staticmethod
-    def _occurrences(tails: DataFrame) -> DataFrame:
-        # A plain explode would make Spark build each tail twice more, to filter out empty ones.
-        return tails.selectExpr("* EXCEPT (tail)", "explode_outer(tail.item) AS item").where("item IS NOT NULL")
+        return lookup_join(self._short_tails, self._credit.counts, self._by_anchor, how)
 
     def _possible_pairs(self, occurrences: DataFrame) -> DataFrame:
         """The pairs that would be frequent if every long basket of their anchor held them."""
         counts = occurrences.groupBy(*self._by_anchor, "item", "n_long").agg(*self.threshold.counts())
         return counts.where(f"support + coalesce(n_long, 0) >= {self.threshold.support}")
 
-    def _look_up(self, pairs: DataFrame) -> DataFrame:
-        """One row for each possible pair and each long basket that holds it, with the item as ``member``.
+    def _with_path_partners(self, pairs: DataFrame) -> DataFrame:
+        """The possible pairs of the short baskets, and those of less active items that long ones alone may hold."""
+        pairs = pairs.select(*self._by_anchor, "item")
+        if not self._credit.needs_paths:
+            return pairs
+        basket = F.xxhash64(*self._by_basket).alias("basket")
+        edges = self._long_heads().select(*self._scope, F.col("anchor").alias("item"), basket, "n_segments")
+        met = overlap_candidates(edges, self.threshold.support, self._scope)
+        return pairs.union(self._anchored(met.where("item < other"))).distinct()
 
-        ``pairs`` come from the short baskets. Those that may be frequent in long ones alone are added.
-        """
-        heads, pairs = self._long_heads(), pairs.select(*self._by_anchor, "item")
-        if self._credit[1] >= self.threshold.support:
-            basket = F.xxhash64(*self._by_basket).alias("basket")
-            edges = heads.select(*self._scope, F.col("anchor").alias("item"), basket, "n_segments")
-            pairs = pairs.union(overlap_candidates(edges, self.threshold.support, self._scope)).distinct()
+    def _look_up(self, pairs: DataFrame) -> DataFrame:
+        """One row for each of some distinct pairs and each long basket that holds it, with the item as ``member``."""
+        heads = self._long_heads()
         held = heads.selectExpr(*self._by_basket, "anchor AS item", "head AS member")
         return repeating_join(pairs, heads, self._by_anchor).join(held, [*self._by_basket, "item"]).where(self._follows)

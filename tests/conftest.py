@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from starbasket.limits import BASKET_ITEMS, FILES_PER_BATCH, HOT_KEY_ROWS, MATRIX_ITEMS, TASK_CELLS
+from starbasket.limits import BASKET_ITEMS, FILES_PER_BATCH, HOT_KEY_ROWS, MATRIX_ITEMS, TASK_CELLS, TILE_ITEMS
 from starbasket.session import PREFERRED_SETTINGS, build_session
 from starbasket.sources.files import Location
 from starbasket.sources.part_folder import LEDGER
@@ -33,7 +33,7 @@ def strained(spark) -> SparkSession:
     """A session whose limits are so low that a few rows take the paths meant for huge tables."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    for limit, value in {HOT_KEY_ROWS: 10, BASKET_ITEMS: 14, TASK_CELLS: 300, MATRIX_ITEMS: 5}.items():
+    for limit, value in {HOT_KEY_ROWS: 10, BASKET_ITEMS: 14, TASK_CELLS: 300, MATRIX_ITEMS: 5, TILE_ITEMS: 2}.items():
         session.conf.set(limit.key, str(value))
     return session
 
