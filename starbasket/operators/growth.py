@@ -37,7 +37,7 @@ class Grower(NamedTuple):
     max_cells: int
 
     def mine(self, tails: pa.Table) -> Iterator[pa.RecordBatch]:
-        subproblem, example_row = _number_rows(tails, self.keys)
+        subproblem, example_row = number_rows(tails, self.keys)
         basket_keys = [*self.keys, "basket", *(["part"] if self.per_part else [])]
         lists = tails["items"].combine_chunks()
         row = pc.list_parent_indices(lists).to_numpy()
@@ -48,7 +48,7 @@ class Grower(NamedTuple):
         if "steps" in tails.column_names:
             place = np.unique(pc.list_flatten(tails["steps"]).to_numpy(), return_inverse=True)[1]
         part = tails["part"].to_numpy()[row] if self.per_part else np.zeros(len(row), np.int8)
-        tail = _number_rows(tails, basket_keys)[0][row]
+        tail = number_rows(tails, basket_keys)[0][row]
         cells = Cells(subproblem[row], tail, place, item, part, tails["weight"].to_numpy()[row])
 
         roots = np.arange(len(example_row))[:, None]
@@ -96,16 +96,16 @@ class Grower(NamedTuple):
             yield cells.take(start[head] + within)._replace(pattern=cells.pattern[head], tail=head)
 
 
-def task_function(grower: Grower):
-    """The grower in the form that ``applyInArrow`` takes, with its output streamed."""
+def task_function(miner):
+    """A grower, or a search like it, in the form that ``applyInArrow`` takes, with its output streamed."""
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from grower.mine(pa.Table.from_batches(list(batches)))
+        yield from miner.mine(pa.Table.from_batches(list(batches)))
 
     return finish
 
 
-def _number_rows(table: pa.Table, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def number_rows(table: pa.Table, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """A dense number for each row's combination of values, and one example row per number."""
     number = np.zeros(table.num_rows, np.int64)
     for column in columns:

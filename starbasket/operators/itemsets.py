@@ -6,12 +6,14 @@ splits it again in the same way, so what a task holds in memory does not grow wi
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import Protocol
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from starbasket.limits import TASK_CELLS, require_at_least
 from starbasket.operators import growth
@@ -24,6 +26,16 @@ from starbasket.sources.scratch import materialize, measure
 cloudpickle.register_pickle_by_value(growth)
 
 
+class Miner(Protocol):
+    """Finishes a batch of subproblems: rows of their keys, the ``items`` that follow the anchor, and counts."""
+
+    def mine(self, tails: pa.Table) -> Iterator[pa.RecordBatch]: ...
+
+
+# Makes the miner for subproblems with some key columns, where not every frequent pattern is wanted.
+Search = Callable[[list[str]], Miner]
+
+
 def frequent_itemsets(
     edges: DataFrame, threshold: int | Threshold, scope: Sequence[str] = (), max_size: int | None = None
 ) -> DataFrame:
@@ -40,65 +52,80 @@ def frequent_itemsets(
     return patterns.withColumn("items", F.sort_array("items"))
 
 
+def searched_itemsets(edges: DataFrame, support: int, max_size: int, search: Search) -> DataFrame:
+    """The frequent sets that a search lets out of its tasks, and the short ones that Spark counts on the way there."""
+    patterns = _mine(edges.select("basket", "item"), Threshold(support), [], max_size, search)
+    return patterns.withColumn("items", F.sort_array("items"))
+
+
 def frequent_sequences(edges: DataFrame, support: int) -> DataFrame:
     """Every sequence of ``items`` that enough baskets hold at strictly rising integer ``step``s."""
     return _mine(edges.select("basket", "item", "step"), Threshold(support), [], math.inf)
 
 
-def _mine(edges: DataFrame, threshold: Threshold, scope: list[str], max_size: float) -> DataFrame:
+def _mine(
+    edges: DataFrame, threshold: Threshold, scope: list[str], max_size: float, search: Search | None = None
+) -> DataFrame:
     projection = Projection(edges, threshold, scope)
-    counts = threshold.count_columns
-    singles = projection.items.selectExpr(*scope, "array(item) AS items", *counts)
+    singles = projection.items.selectExpr(*scope, "array(item) AS items", *threshold.count_columns)
     if max_size == 1:
         return singles
+    subproblems = Subproblems(*projection.tails(), scope, projection.timed)
+    return singles.unionByName(subproblems.patterns(threshold, max_size, search))
 
-    anchor = f"anchor_{len(scope)}"
-    keys = [*scope, anchor]
-    tails, n_cells = projection.tails()
-    small, large = _split_by_load(tails.withColumnRenamed("anchor", anchor), keys, n_cells)
-    rest = _finish_in_tasks(small, keys, threshold, max_size - 1, n_cells, projection.timed)
-    if large is not None:
-        inner_edges = large.selectExpr("* EXCEPT (tail)", "inline(tail) AS (step, item)")
-        inner_edges = inner_edges if projection.timed else inner_edges.drop("step")
-        rest = rest.unionByName(_mine(inner_edges, threshold, keys, max_size - 1))
-    return singles.unionByName(rest.selectExpr(*scope, f"concat(array({anchor}), items) AS items", *counts))
-
-
-def _split_by_load(tails: DataFrame, keys: list[str], n_cells: int) -> tuple[DataFrame, DataFrame | None]:
-    """The tails of the subproblems that fit a task, and those of the others if there are any."""
-    limit = TASK_CELLS.of(tails.sparkSession)
-    if n_cells <= limit:
-        return tails, None
-    loads = tails.groupBy(*keys).agg(F.expr("sum(size(tail))").alias("n_cells"))
-    too_large, found = measure(loads.where(f"n_cells > {limit}").select(*keys), n=F.count("*"))
-    if not found["n"]:
-        return tails, None
-    return lookup_join(tails, too_large, keys, "left_anti"), materialize(lookup_join(tails, too_large, keys))
-
-
-def _finish_in_tasks(
-    tails: DataFrame, keys: list[str], threshold: Threshold, max_items: float, n_cells: int, timed: bool
-) -> DataFrame:
-    """Deal the subproblems into batches of about the cell limit, and grow one batch at a time."""
-    spark = tails.sparkSession
-    limit = TASK_CELLS.of(spark)
-    n_cores = spark.sparkContext.defaultParallelism
-    n_batches = n_cores * max(1, math.ceil(n_cells / limit / n_cores))
-    n_tasks = min(n_batches, max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    schema = StructType([tails.schema[key] for key in keys]).toNullable()
-    schema.add("items", ArrayType(StringType())).add("support", LongType())
-    if threshold.per_part:
-        schema.add("supports", ArrayType(LongType()))
-    grower = growth.Grower(keys, threshold.support, threshold.per_part, max_items, limit)
-    return (
-        tails.selectExpr(
-            "* EXCEPT (tail)",
-            "tail.item AS items",
-            *(["tail.place AS steps"] if timed else []),
-            f"int(pmod(xxhash64({', '.join(keys)}), {n_batches})) AS batch",
-            f"batch % {n_tasks} AS task",
+
+class Subproblems:
+    """Tails, parted into the subproblems that fit a task and the others. ``keys``, the anchor last, name one.
+
+    ``large_edges`` is the others as edges whose scope is the keys, or None.
+    """
+
+    def __init__(self, tails: DataFrame, n_cells: int, scope: list[str], timed: bool = False):
+        self.keys = [*scope, f"anchor_{len(scope)}"]
+        self._n_cells, self._timed = n_cells, timed
+        self._limit = TASK_CELLS.of(tails.sparkSession)
+        self._small, self.large_edges = tails.withColumnRenamed("anchor", self.keys[-1]), None
+        if n_cells > self._limit:
+            self._split_off_large()
+
+    def _split_off_large(self) -> None:
+        loads = self._small.groupBy(*self.keys).agg(F.expr("sum(size(tail))").alias("n_cells"))
+        too_large, found = measure(loads.where(f"n_cells > {self._limit}").select(*self.keys), n=F.count("*"))
+        if found["n"]:
+            large = materialize(lookup_join(self._small, too_large, self.keys))
+            edges = large.selectExpr("* EXCEPT (tail)", "inline(tail) AS (step, item)")
+            self.large_edges = edges if self._timed else edges.drop("step")
+            self._small = lookup_join(self._small, too_large, self.keys, "left_anti")
+
+    def patterns(self, threshold: Threshold, max_size: float = math.inf, search: Search | None = None) -> DataFrame:
+        """The scope, the ``items``, anchor first, and the counts of the patterns of two or more."""
+        if search is None:
+            miner = growth.Grower(self.keys, threshold.support, threshold.per_part, max_size - 1, self._limit)
+        else:
+            miner = search(self.keys)
+        rest = self.finished_by(miner, *(["supports array<bigint>"] if threshold.per_part else []))
+        if self.large_edges is not None:
+            rest = rest.unionByName(_mine(self.large_edges, threshold, self.keys, max_size - 1, search))
+        *scope, anchor = self.keys
+        return rest.selectExpr(*scope, f"concat(array({anchor}), items) AS items", *threshold.count_columns)
+
+    def finished_by(self, miner: Miner, *further_fields: str) -> DataFrame:
+        """Deal the small subproblems into batches of about the cell limit, and mine one batch at a time."""
+        spark = self._small.sparkSession
+        n_cores = spark.sparkContext.defaultParallelism
+        n_batches = n_cores * max(1, math.ceil(self._n_cells / self._limit / n_cores))
+        n_tasks = min(n_batches, max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        results = StructType.fromDDL(", ".join(["items array<string>", "support bigint", *further_fields]))
+        schema = StructType([*(self._small.schema[key] for key in self.keys), *results]).toNullable()
+        return (
+            self._small.selectExpr(
+                "* EXCEPT (tail)",
+                "tail.item AS items",
+                *(["tail.place AS steps"] if self._timed else []),
+                f"int(pmod(xxhash64({', '.join(self.keys)}), {n_batches})) AS batch",
+                f"batch % {n_tasks} AS task",
+            )
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", "batch")
+            .applyInArrow(growth.task_function(miner), schema)
         )
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "batch")
-        .applyInArrow(growth.task_function(grower), schema)
-    )

@@ -1,4 +1,4 @@
-"""What follows from a complete table of frequent itemsets: closed sets, rules and offers."""
+"""What follows from a complete table of frequent itemsets: rules and offers."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +9,6 @@ from starbasket.operators.skew import lookup_join
 from starbasket.sources.scratch import materialize
 
 
-def closed_sets(itemsets: DataFrame) -> DataFrame:
-    """The sets without a superset of equal support; ``is_maximal`` if none is frequent at all.
-
-    Support only falls as a set grows, so the supersets with one more item decide. Each set reports
-    to itself and to the subsets with one item less, and one aggregation settles everything.
-    """
-    reports = itemsets.selectExpr("*", "explode(array_append(items, NULL)) AS gap").selectExpr(
-        "if(gap IS NULL, items, array_remove(items, gap)) AS items",
-        "if(gap IS NULL, support, NULL) AS own",
-        "if(gap IS NULL, NULL, support) AS above",
-    )
-    return (
-        reports.groupBy("items")
-        .agg(F.max("own").alias("support"), F.max("above").alias("above"))
-        .where("above IS NULL OR above < support")
-        .selectExpr("items", "support", "above IS NULL AS is_maximal")
-    )
-
-
 def confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     """Rules from an ``antecedent`` set to one ``consequent``, with ``support`` and ``confidence``.
 

@@ -1,26 +1,33 @@
 """The most shared sets of each size, without a support threshold from the caller."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import combinations, islice
 from statistics import median_high
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starbasket.functions.sets import set_digest
 from starbasket.limits import require_at_least
+from starbasket.operators import search
 from starbasket.operators.baskets import item_supports, pruned, qualified, with_frequent_items
-from starbasket.operators.itemsets import frequent_itemsets
+from starbasket.operators.itemsets import searched_itemsets
 from starbasket.operators.ranking import top_per_group
 from starbasket.sources.scratch import fixed_point, materialize, measure
 from starbasket.sources.tables import literal_table
 
+# Sent along with the tasks, so the executors need no copy of this package.
+cloudpickle.register_pickle_by_value(search)
+
 
 def most_shared_sets(edges: DataFrame, sizes: Sequence[int], n: int) -> DataFrame:
     """``size``, ``rank``, ``items`` and ``support`` of the top ``n`` sets of each size, ties by items.
 
     The threshold is lowered until every size has ``n`` frequent sets. Nothing below it can then
-    displace them, so the result is exact, and the long tail of rare sets is never enumerated.
+    displace them, so the result is exact, and the long tail of rare sets is never enumerated. Nor are
+    the many sets of a dense group above it: each task bounds its search by its own best ``n`` (see ``search``).
     """
     sizes = sorted(set(sizes))
     require_at_least(1, n=n, sizes=sizes[0])
@@ -29,7 +36,8 @@ def most_shared_sets(edges: DataFrame, sizes: Sequence[int], n: int) -> DataFram
 
     def lower_threshold(_: DataFrame) -> tuple[DataFrame, bool]:
         support = next(thresholds)
-        itemsets = frequent_itemsets(_contending_edges(edges, support, sizes, n), support, max_size=sizes[-1])
+        bounded = partial(search.BoundedSearch, support=support, sizes=sizes, n=n)
+        itemsets = searched_itemsets(_contending_edges(edges, support, sizes, n), support, sizes[-1], bounded)
         best, found = measure(_best(itemsets, sizes, n), n_rows=F.count("*"))
         return best, found["n_rows"] == n * len(sizes) or support == 2
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from starbasket.functions.fields import CATEGORY_SEPARATOR, calendar_day
 from starbasket.functions.sets import label_and_size
-from starbasket.operators import candidates
+from starbasket.operators import candidates, closed
 from starbasket.operators.baskets import USERS_PER_BUSINESS, basket_edges, memberships, qualified
 from starbasket.operators.itemsets import frequent_itemsets, frequent_sequences
 from starbasket.operators.listings import business_categories, state_memberships
 from starbasket.operators.ranking import with_running_total
-from starbasket.operators.rules import closed_sets
 from starbasket.operators.threshold import Threshold
 from starbasket.operators.top_sets import most_shared_sets
 from starbasket.plans.defaults import CHUNK_BY_LAST_CHARACTER, QUALIFIED_ABOVE, QUALIFIED_SUPPORT, SUPPORT, TOP_N
@@ -59,8 +58,8 @@ def chunk_candidates(spark: SparkSession, data_dir: str, support: int = SUPPORT,
 
 def closed_itemsets(spark: SparkSession, data_dir: str, support: int = SUPPORT) -> DataFrame:
     """Condense the frequent business sets to the closed ones, and flag the maximal ones."""
-    closed = closed_sets(frequent_itemsets(_user_rows(spark, data_dir), support))
-    return closed.select(*label_and_size(), "support", "is_maximal")
+    found = closed.closed_itemsets(_user_rows(spark, data_dir), support)
+    return found.select(*label_and_size(), "support", "is_maximal")
 
 
 def top_itemsets(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (2, 3, 4), n: int = TOP_N) -> DataFrame:
