@@ -6,45 +6,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starbasket.limits import require_at_least
-from starbasket.operators.itemsets import frequent_itemsets
+from starbasket.operators.baskets import item_supports, pruned
+from starbasket.operators.itemsets import Subproblems
+from starbasket.operators.pairs import frequent_pairs
+from starbasket.operators.projection import Projection
 from starbasket.operators.skew import lookup_join
 from starbasket.operators.threshold import Threshold
-from starbasket.sources.scratch import reusable
+from starbasket.operators.verification import SET_CELLS, count_anchored, count_sets
+from starbasket.sources.scratch import materialize, measure, reusable
 
 # Below about this support within a chunk, chance overlaps multiply the false candidates.
 MIN_CHUNK_SUPPORT = 8
 MAX_DEFAULT_CHUNKS = 4
 
 
-def next_candidates(level: DataFrame, size: int) -> DataFrame:
-    """The A-Priori step: the sets of ``size + 1`` whose every subset of ``size`` is in the level.
+def next_candidates(level: DataFrame) -> DataFrame:
+    """The A-Priori step: the sets whose every subset with one item less is in the level.
 
-    ``level`` has ``items`` and ``support`` for sets of two or more, all listed in one common order
-    of the items. With the rarest first, few sets begin with a hot item, which keeps the join from
+    ``level`` has ``items`` and ``support`` for sets of two or more, of one size or several, all listed in one
+    common order of the items. With the rarest first, few sets begin with a hot item, which keeps the join from
     pairing up that item's many partners. The result keeps the order, and has ``support_bound``, the
     least support among the subsets.
     """
-    require_at_least(2, size=size)
-    fronts = level.selectExpr(f"slice(items, 2, {size - 1}) AS overlap", "items", "support")
+    fronts = level.selectExpr("slice(items, 2, size(items)) AS overlap", "items", "support")
     backs = level.selectExpr(
-        f"slice(items, 1, {size - 1}) AS overlap", f"items[{size - 1}] AS last", "support AS bound"
+        "slice(items, 1, size(items) - 1) AS overlap", "element_at(items, -1) AS last", "support AS bound"
     )
     joined = lookup_join(fronts, backs, ["overlap"]).selectExpr(
-        "array_append(items, last) AS items", "least(support, bound) AS bound"
+        "overlap", "array_append(items, last) AS items", "least(support, bound) AS bound"
     )
     # The join vouches for the subsets without the first or the last item. The others are looked up.
-    inner_subsets = joined.selectExpr("*", f"explode(slice(items, 2, {size - 1})) AS gap").selectExpr(
+    inner_subsets = joined.selectExpr("*", "explode(overlap) AS gap").selectExpr(
         "items", "bound", "array_remove(items, gap) AS subset"
     )
     return (
         lookup_join(inner_subsets, level.selectExpr("items AS subset", "support"), ["subset"])
         .groupBy("items")
         .agg(F.count("*").alias("n_found"), F.min(F.least("bound", "support")).alias("support_bound"))
-        .where(f"n_found = {size - 1}")
+        .where("n_found = size(items) - 2")
         .drop("n_found")
     )
 
 
+def recheck_sets(listed: DataFrame, edges: DataFrame, support: int) -> DataFrame:
+    """Count a list of sets on stored edges, and find the smallest frequent sets that it lacks.
+
+    ``listed`` has distinct, sorted ``items`` and, like any list of frequent sets, the subsets of each. If it lacks a
+    frequent set, it lacks one whose subsets it has all: one on its *negative border* (Toivonen, 1996). So only that
+    border is counted, and nothing is mined. Rows have ``items``, ``is_listed`` and ``support``.
+    """
+    # Any item, and any pair of listed items, may be on the border. These are counted without being listed.
+    known = pruned(edges, listed.where("size(items) = 1").selectExpr("items[0] AS item"))
+    pairs = frequent_pairs(known, support).selectExpr("sort_array(array(anchor, item)) AS items", "support")
+    short = pairs.union(item_supports(edges, support).selectExpr("array(item)", "support"))
+
+    members = listed.where("size(items) > 1").withColumn("item", F.explode("items"))
+    rarest_first = F.expr("sort_array(collect_list(struct(support, item))).item AS ordered")
+    ordered = lookup_join(members, item_supports(members), ["item"]).groupBy("items").agg(rarest_first)
+    longer = next_candidates(materialize(ordered.selectExpr("ordered AS items", "0 AS support")))
+    flagged = listed.selectExpr("items", "true AS is_listed").union(longer.selectExpr("sort_array(items)", "false"))
+    counted = count_sets(materialize(flagged.groupBy("items").agg(F.expr("any(is_listed) AS is_listed"))), edges)
+    unlisted = short.join(listed, "items", "left_anti").withColumn("is_listed", F.lit(False))
+    return counted.where(f"is_listed OR support >= {support}").unionByName(unlisted)
+
+
 def default_chunk_count(support: int) -> int:
     """Two chunks, or more while each keeps a meaningful support. Parallelism does not depend on it."""
     return max(1, min(support // 2, max(2, support // MIN_CHUNK_SUPPORT), MAX_DEFAULT_CHUNKS))
@@ -77,22 +102,50 @@ def split_into_chunks(edges: DataFrame, support: int, n_chunks: int, chunk_key:
     return Chunks(edges, sizes, Threshold.in_any_part(*shares))
 
 
+class TwoPassMiner:
+    """The two passes of Savasere, Omiecinski and Navathe (1995), over edges that may repeat.
+
+    Chunks go by a hash of ``basket``, unless a ``chunk_key`` is given. Creating it packs the baskets, which both
+    passes then read. ``sizes`` is the number of baskets in each chunk.
+    """
+
+    def __init__(self, edges: DataFrame, support: int, n_chunks: int | None = None, chunk_key: Column | None = None):
+        require_chunk_count(support, n_chunks)
+        chunk_key = F.xxhash64("basket") if chunk_key is None else chunk_key
+        chunks = split_into_chunks(edges, support, n_chunks or default_chunk_count(support), chunk_key)
+        # A handful of baskets may split so unevenly that a default chunk is left with a local support of 1.
+        while n_chunks is None and chunks.threshold.support == 1 and len(chunks.sizes) > 1:
+            chunks = split_into_chunks(chunks.edges, support, len(chunks.sizes) - 1, chunk_key)
+        self.sizes = chunks.sizes
+        self._projection = Projection(chunks.edges.select("part", "basket", "item"), chunks.threshold)
+        self._tails, self._n_cells = self._projection.tails()
+
+    def candidates(self) -> DataFrame:
+        """Pass 1: mine each chunk alone for the sets that reach its share of the support.
+
+        Every frequent set does so in some chunk. A row has the sorted ``items``, their ``anchor``, and the
+        ``chunks`` in which they pass.
+        """
+        shares = self._projection.threshold
+        singles = self._projection.items.selectExpr("array(item) AS items", "posexplode(supports) AS (chunk, local)")
+        singles = singles.where(F.col("local") >= F.lit(list(shares.per_part))[F.col("chunk")])
+        longer = Subproblems(self._tails.withColumn("chunk", F.col("part")), self._n_cells, ["chunk"]).patterns(shares)
+        return (
+            singles.select("chunk", "items")
+            .union(longer.select("chunk", "items"))
+            .groupBy(F.sort_array("items").alias("items"), F.expr("items[0] AS anchor"))
+            .agg(F.sort_array(F.collect_list("chunk")).alias("chunks"))
+        )
+
+    def verified(self, candidates: DataFrame, n_cells: int) -> DataFrame:
+        """Pass 2: count stored candidates, of ``n_cells`` items in all, in every basket. Adds their ``support``."""
+        return count_anchored(candidates, n_cells, self._projection, self._tails, self._n_cells)
+
+
 def chunk_candidates(
     edges: DataFrame, support: int, n_chunks: int | None = None, chunk_key: Column | None = None
 ) -> DataFrame:
-    """The SON candidates: sets that reach, in some chunk, that chunk's share of the support.
-
-    Chunks go by a hash of ``basket``, unless a ``chunk_key`` is given. Every frequent set is a candidate.
-    Each row has ``items``, ``n_chunks`` where the set passes, and its exact ``support`` over all baskets.
-    SON needs a second pass for that; here the chunks are counted side by side, so one pass gives both.
-    The edges may repeat.
-    """
-    require_chunk_count(support, n_chunks)
-    chunk_key = F.xxhash64("basket") if chunk_key is None else chunk_key
-    chunks = split_into_chunks(edges, support, n_chunks or default_chunk_count(support), chunk_key)
-    # A handful of baskets may split so unevenly that a default chunk is left with a local support of 1.
-    while n_chunks is None and chunks.threshold.support == 1 and len(chunks.sizes) > 1:
-        chunks = split_into_chunks(chunks.edges, support, len(chunks.sizes) - 1, chunk_key)
-    return frequent_itemsets(chunks.edges, chunks.threshold).select(
-        "items", chunks.threshold.parts_reached().alias("n_chunks"), "support"
-    )
+    """Both passes in one go: ``items`` of each candidate, the ``n_chunks`` where it passes, and its ``support``."""
+    miner = TwoPassMiner(edges, support, n_chunks, chunk_key)
+    candidates, found = measure(miner.candidates(), n_cells=F.expr(SET_CELLS))
+    return miner.verified(candidates, **found).select("items", F.size("chunks").alias("n_chunks"), "support")

@@ -5,6 +5,7 @@ restart reuses them as long as the four inputs are unchanged, so all outputs des
 """
 
 import logging
+import posixpath
 from functools import partial
 from typing import NamedTuple
 
@@ -17,20 +18,19 @@ from starbasket.operators.merge import latest_per_key
 from starbasket.operators.ratings import best_rated_first, category_totals
 from starbasket.operators.summary import COUNT_SECTIONS, TOP_USERS, TOP_WORDS
 from starbasket.operators.words import count_words, most_used_first
-from starbasket.plans.defaults import POPULAR_ABOVE, STATE, TOP_N, YEAR
-from starbasket.plans.itemset_reports import run_qualified_itemsets
+from starbasket.plans.defaults import POPULAR_ABOVE, QUALIFIED_ABOVE, QUALIFIED_SUPPORT, STATE, TOP_N, YEAR
+from starbasket.plans.itemset_reports import CANDIDATES, run_qualified_itemsets, run_report_check
 from starbasket.plans.outputs import JobResult, output_folder
 from starbasket.plans.reports import popular_list
 from starbasket.plans.upserts import TARGETS
-from starbasket.sources.extracts import EXTRACT, read_extract, write_extract
+from starbasket.sources.extracts import EXTRACT, open_extract, read_extract, write_extract
 from starbasket.sources.files import Location
 from starbasket.sources.json_report import write_report
 from starbasket.sources.lines import read_lines, stored_stopwords
-from starbasket.sources.part_folder import PartFolder
 from starbasket.sources.records import parse_json_lines
 from starbasket.sources.scratch import materialize, measure
 from starbasket.sources.store import Store
-from starbasket.sources.tables import literal_table, path_versions, read_table, table_path
+from starbasket.sources.tables import literal_table, path_versions, read_table, table_path, table_versions
 
 log = logging.getLogger(__name__)
 
@@ -61,10 +61,16 @@ def _merged(spark: SparkSession, data_dir: str, review_path: str, business_path:
     return Merged(store.read("reviews"), store.read("businesses"), sources, store.facts["skipped_lines"])
 
 
-def _update_extract(merged: Merged, state: str, path: str) -> None:
-    facts = {"sources": merged.sources, "state": state}
-    if PartFolder(merged.reviews.sparkSession, path).facts != facts:
-        write_extract(reviews_by_state(merged.reviews, merged.businesses, state), path, **facts)
+def _update_extract(merged: Merged, state: str, path: str, as_file: bool = False) -> None:
+    facts, extract = {"sources": merged.sources, "state": state}, open_extract(merged.reviews.sparkSession, path)
+    if extract.facts != facts or not extract.has_content():
+        write_extract(reviews_by_state(merged.reviews, merged.businesses, state), path, as_file, **facts)
+
+
+def _earlier_pairs(spark: SparkSession, data_dir: str, state: str) -> DataFrame:
+    """The extract of the stored tables, in which copies count once as they do after a merge."""
+    reviews = read_table(spark, data_dir, "reviews").select("review_id", "user_id", "business_id").distinct()
+    return reviews_by_state(reviews, read_table(spark, data_dir, "businesses").distinct(), state)
 
 
 def run_extract_refresh(
@@ -74,11 +80,10 @@ def run_extract_refresh(
 
     Readers find the extract of the stored tables there until that of the merged ones takes its place.
     """
-    reviews = read_table(spark, data_dir, "reviews").select("review_id", "user_id", "business_id").distinct()
-    before = materialize(reviews_by_state(reviews, read_table(spark, data_dir, "businesses").distinct(), state))
-    if not PartFolder(spark, output_path).was_written():
+    before = materialize(_earlier_pairs(spark, data_dir, state))
+    if not open_extract(spark, output_path).has_content():
         write_extract(before, output_path)
-    merged = _merged(spark, data_dir, review_path, business_path, output_path)
+    merged = _merged(spark, data_dir, review_path, business_path, _work_folder(spark, output_path))
     _update_extract(merged, state, output_path)
 
     pair = ["user_id", "business_id"]
@@ -87,6 +92,12 @@ def run_extract_refresh(
     return JobResult(counts, merged.skipped_lines)
 
 
+def _work_folder(spark: SparkSession, output_path: str) -> str:
+    """Where the hidden stages of an output lie: in it, or beside it if it is a file."""
+    folder, name = posixpath.split(output_path)
+    return posixpath.join(folder, f"_{name}_stages") if Location(spark, output_path).is_file() else output_path
+
+
 def state_extract_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str = STATE
 ) -> DataFrame:
@@ -95,6 +106,46 @@ def state_extract_refresh(
     return run_extract_refresh(spark, data_dir, *inputs, output_folder(spark, output_dir), state).rows
 
 
+def run_report_recheck(
+    spark: SparkSession,
+    data_dir: str,
+    review_path: str,
+    business_path: str,
+    extract_path: str,
+    report_path: str,
+    state: str = STATE,
+    k: int = QUALIFIED_ABOVE,
+    support: int = QUALIFIED_SUPPORT,
+) -> JobResult:
+    """Report one state's frequent sets, refresh its one-file extract, and check the report against the new file.
+
+    The report describes the stored tables. A restart that finds it finished, for the same tables and thresholds,
+    neither mines it again nor puts the earlier extract back.
+    """
+    subject = [table_versions(spark, data_dir, "reviews", "businesses"), state, k, support]
+    published = Store(spark, f"{_work_folder(spark, extract_path)}/_report")
+    if not published.has_facts(subject=subject, report=path_versions(spark, report_path)):
+        if open_extract(spark, extract_path).facts != {"subject": subject}:
+            write_extract(_earlier_pairs(spark, data_dir, state), extract_path, as_file=True, subject=subject)
+        work = _work_folder(spark, extract_path)
+        run_qualified_itemsets(spark, extract_path, report_path, k, support, work_path=f"{work}/{CANDIDATES}")
+        with Store(spark, f"{work}/_report").publishing(subject=subject, report=path_versions(spark, report_path)):
+            log.info("published %s", report_path)
+    merged = _merged(spark, data_dir, review_path, business_path, _work_folder(spark, extract_path))
+    _update_extract(merged, state, extract_path, as_file=True)
+    return JobResult(run_report_check(spark, report_path, extract_path, k, support), merged.skipped_lines)
+
+
+def itemset_report_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show which reported sets the deliveries confirm or let lapse, and which smallest ones the report lacks.
+
+    The output folder gets ``extract.csv`` and ``report.json``.
+    """
+    root = output_folder(spark, output_dir)
+    inputs = table_path(data_dir, "review_lines"), table_path(data_dir, "business_lines")
+    return run_report_recheck(spark, data_dir, *inputs, f"{root}/{EXTRACT}.csv", f"{root}/report.json").rows
+
+
 def delivery_to_reports(
     spark: SparkSession,
     data_dir: str,

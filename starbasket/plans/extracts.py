@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from starbasket.operators.listings import reviews_by_state
 from starbasket.plans.defaults import QUALIFIED_ABOVE, QUALIFIED_SUPPORT, STATE
-from starbasket.plans.itemset_reports import run_qualified_itemsets
+from starbasket.plans.itemset_reports import CANDIDATES, run_qualified_itemsets
 from starbasket.plans.outputs import JobResult, output_folder, report_path
-from starbasket.sources.extracts import CSV_OPTIONS, EXTRACT, read_extract, write_extract
-from starbasket.sources.part_folder import PartFolder
+from starbasket.sources.extracts import EXTRACT, open_extract, read_extract, write_extract, write_state_extracts
 from starbasket.sources.records import business_fields, read_records, review_fields
 from starbasket.sources.scratch import materialize
 from starbasket.sources.tables import literal_table, read_table, table_path, table_versions
@@ -17,7 +16,10 @@ from starbasket.sources.tables import literal_table, read_table, table_path, tab
 def run_state_extract(
     spark: SparkSession, review_path: str, business_path: str, output_path: str, state: str = STATE
 ) -> JobResult:
-    """Write the user and business of every delivered review of a business in one state as CSV."""
+    """Write the user and business of every delivered review of a business in one state as CSV.
+
+    An output path that ends in ``.csv`` becomes one plain file, and any other a folder that holds that file.
+    """
     reviews, bad_reviews = read_records(spark, review_path, review_fields("user_id", "business_id"))
     listing, bad_listings = read_records(spark, business_path, business_fields("business_id", "state"))
     write_extract(reviews_by_state(reviews, listing, state), output_path)
@@ -48,9 +50,10 @@ def state_extract_to_itemsets(
     root = output_folder(spark, output_dir)
     extract = f"{root}/{EXTRACT}"
     wanted = {"source": table_versions(spark, data_dir, "reviews", "businesses"), "state": state}
-    if PartFolder(spark, extract).facts != wanted:
+    if open_extract(spark, extract).facts != wanted:
         write_extract(_stored_pairs(spark, data_dir, state), extract, **wanted)
-    return run_qualified_itemsets(spark, extract, report_path(spark, root), k, support)
+    report = report_path(spark, root)
+    return run_qualified_itemsets(spark, extract, report, k, support, work_path=f"{root}/{CANDIDATES}")
 
 
 def all_state_extracts(
@@ -70,7 +73,7 @@ def all_state_extracts(
         (name,) = literal_table(spark, [[state]], "state string").select(_folder_name("state")).first()
         within = f"state={name}/"
     pairs = _stored_pairs(spark, data_dir, state).withColumn("state", _folder_name("state"))
-    PartFolder(spark, root).replace(pairs.write.options(**CSV_OPTIONS).partitionBy("state").csv, within)
+    write_state_extracts(pairs, root, within)
     manifest = _count_extracts(read_extract(spark, root, partitioned_by="state"), k)
     return materialize(manifest.withColumn("state", _state_of_folder("state")))
 

@@ -1,11 +1,15 @@
-"""JSON reports of the candidate and frequent itemsets in a CSV of user-business pairs."""
+"""JSON reports of the candidate and frequent itemsets in a CSV of user-business pairs.
+
+The jobs mine in two passes: each chunk of the baskets alone, and then the candidates against all baskets. Given a
+``work_path``, the candidates are published there, and a restart on the same input goes straight to the second pass.
+"""
 
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbasket.functions.sets import label_and_size
+from starbasket.functions.sets import canonical, label_and_size
 from starbasket.operators.baskets import (
     BUSINESSES_PER_USER,
     USERS_PER_BUSINESS,
@@ -14,14 +18,18 @@ from starbasket.operators.baskets import (
     qualified,
     require_case,
 )
-from starbasket.operators.candidates import chunk_candidates, require_chunk_count, split_into_chunks
-from starbasket.operators.itemsets import frequent_itemsets
+from starbasket.operators.candidates import TwoPassMiner, recheck_sets, require_chunk_count
+from starbasket.operators.verification import SET_CELLS
 from starbasket.plans.defaults import CHUNK_BY_LAST_CHARACTER, QUALIFIED_ABOVE, QUALIFIED_SUPPORT, SUPPORT
-from starbasket.plans.outputs import output_folder, report_path
+from starbasket.plans.outputs import output_folder
 from starbasket.sources.extracts import read_extract_or_delivery
-from starbasket.sources.json_report import JsonList, write_report
-from starbasket.sources.scratch import materialize
-from starbasket.sources.tables import table_path
+from starbasket.sources.json_report import JsonList, read_grouped_sets, write_report
+from starbasket.sources.scratch import materialize, measure, observed
+from starbasket.sources.store import Store
+from starbasket.sources.tables import path_versions, table_path
+
+# Where a job with an output folder keeps the candidates of its first pass.
+CANDIDATES = "_candidates"
 
 
 def run_itemsets(
@@ -31,13 +39,15 @@ def run_itemsets(
     case: int = BUSINESSES_PER_USER,
     support: int = SUPPORT,
     n_chunks: int | None = None,
+    work_path: str | None = None,
 ) -> DataFrame:
     """Report the business sets that users share (case 1) or the user sets that businesses share (2)."""
     require_case(case)
     require_chunk_count(support, n_chunks)
     started = time.monotonic()
-    edges = memberships(read_extract_or_delivery(spark, input_path), case)
-    return _mine_and_report(edges, output_path, support, n_chunks, started)
+    miner = TwoPassMiner(memberships(read_extract_or_delivery(spark, input_path), case), support, n_chunks)
+    candidates = _both_passes(spark, miner, input_path, work_path, case=case, support=support)
+    return _report(candidates, output_path, support, started)
 
 
 def run_qualified_itemsets(
@@ -47,29 +57,61 @@ def run_qualified_itemsets(
     k: int = QUALIFIED_ABOVE,
     support: int = QUALIFIED_SUPPORT,
     n_chunks: int | None = None,
+    work_path: str | None = None,
 ) -> DataFrame:
     """Report the business sets shared by users who have more than k distinct businesses."""
     require_chunk_count(support, n_chunks)
     started = time.monotonic()
-    edges = materialize(qualified(basket_edges(read_extract_or_delivery(spark, input_path)), k))
-    return _mine_and_report(edges, output_path, support, n_chunks, started)
+    miner = TwoPassMiner(_qualified_edges(spark, input_path, k), support, n_chunks)
+    candidates = _both_passes(spark, miner, input_path, work_path, k=k, support=support)
+    return _report(candidates, output_path, support, started)
 
 
-def _mine_and_report(
-    edges: DataFrame, output_path: str, support: int, n_chunks: int | None, started: float
+def run_report_check(
+    spark: SparkSession, report_path: str, input_path: str, k: int = QUALIFIED_ABOVE, support: int = QUALIFIED_SUPPORT
 ) -> DataFrame:
-    candidates = materialize(chunk_candidates(edges, support, n_chunks))
-    _report(candidates, output_path, support, started)
-    return candidates.where(f"support >= {support}").select(*label_and_size(), "support")
+    """Check the frequent sets of a written report against the qualified baskets of a CSV, without mining it.
+
+    Each listed set is ``confirmed`` or has ``lapsed``. A frequent set is ``missed`` if the report lacks it but lists
+    all its subsets; without such a row, the report lacks no frequent set at all.
+    """
+    listed = read_grouped_sets(spark, report_path, "Frequent Itemsets").select(canonical("items").alias("items"))
+    listed = materialize(listed.where("size(items) > 0").distinct())
+    checked = recheck_sets(listed, _qualified_edges(spark, input_path, k), support)
+    status = F.when(~F.col("is_listed"), "missed").when(F.col("support") < support, "lapsed").otherwise("confirmed")
+    return checked.select(*label_and_size(), "support", status.alias("status"))
+
 
+def _qualified_edges(spark: SparkSession, input_path: str, k: int) -> DataFrame:
+    return materialize(qualified(basket_edges(read_extract_or_delivery(spark, input_path)), k).drop("n_items"))
 
-def _report(candidates: DataFrame, output_path: str, support: int, started: float) -> None:
+
+def _both_passes(
+    spark: SparkSession, miner: TwoPassMiner, input_path: str, work_path: str | None, **settings: object
+) -> DataFrame:
+    """The stored candidates with their supports. The first pass is skipped if its result is published already."""
+    if work_path is None:
+        candidates, found = measure(miner.candidates(), n_cells=F.expr(SET_CELLS))
+        return materialize(miner.verified(candidates, **found))
+    store, job = Store(spark, work_path), [path_versions(spark, input_path), settings, miner.sizes]
+    if not store.has_facts(job=job):
+        with store.publishing(job=job):
+            candidates, found = observed(miner.candidates(), n_cells=F.expr(SET_CELLS))
+            store.replace("candidates", candidates)
+            store.facts.update(found.get)
+    return materialize(miner.verified(store.read("candidates"), store.facts["n_cells"]))
+
+
+def _report(candidates: DataFrame, output_path: str, support: int, started: float) -> DataFrame:
+    """Write the report, and return its frequent sets."""
+    frequent = candidates.where(f"support >= {support}")
     report = {
         "Candidates": _grouped_by_size(candidates),
-        "Frequent Itemsets": _grouped_by_size(candidates.where(f"support >= {support}")),
+        "Frequent Itemsets": _grouped_by_size(frequent),
         "Runtime": round(time.monotonic() - started, 2),
     }
     write_report(candidates.sparkSession, output_path, report)
+    return frequent.select(*label_and_size(), "support")
 
 
 def _grouped_by_size(itemsets: DataFrame) -> JsonList:
@@ -78,20 +120,22 @@ def _grouped_by_size(itemsets: DataFrame) -> JsonList:
 
 def business_sets_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the sets of businesses that many users of the delivered pairs share."""
-    pairs = table_path(data_dir, "interaction_lines")
-    return run_itemsets(spark, pairs, report_path(spark, output_dir), BUSINESSES_PER_USER)
+    return run_itemsets(spark, case=BUSINESSES_PER_USER, **_paths(spark, data_dir, output_dir))
 
 
 def user_sets_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the sets of users that many businesses of the delivered pairs share."""
-    pairs = table_path(data_dir, "interaction_lines")
-    return run_itemsets(spark, pairs, report_path(spark, output_dir), USERS_PER_BUSINESS)
+    return run_itemsets(spark, case=USERS_PER_BUSINESS, **_paths(spark, data_dir, output_dir))
 
 
 def qualified_sets_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the sets of businesses that many qualified users of the delivered pairs share."""
-    pairs = table_path(data_dir, "interaction_lines")
-    return run_qualified_itemsets(spark, pairs, report_path(spark, output_dir))
+    return run_qualified_itemsets(spark, **_paths(spark, data_dir, output_dir))
+
+
+def _paths(spark: SparkSession, data_dir: str, output_dir: str | None) -> dict[str, str]:
+    root, pairs = output_folder(spark, output_dir), table_path(data_dir, "interaction_lines")
+    return {"input_path": pairs, "output_path": f"{root}/report.json", "work_path": f"{root}/{CANDIDATES}"}
 
 
 def run_chunk_audit(spark: SparkSession, input_path: str, output_path: str, support: int = SUPPORT) -> DataFrame:
@@ -101,32 +145,29 @@ def run_chunk_audit(spark: SparkSession, input_path: str, output_path: str, supp
     and ``case_2.json``.
     """
     require_chunk_count(support, 2)
-    pairs = read_extract_or_delivery(spark, input_path)
     by_user, by_business = (
-        _audit_case(pairs, case, f"{output_path}/case_{case}.json", support)
-        for case in (BUSINESSES_PER_USER, USERS_PER_BUSINESS)
+        _audit_case(spark, input_path, output_path, case, support) for case in (BUSINESSES_PER_USER, USERS_PER_BUSINESS)
     )
     return by_user.union(by_business)
 
 
-def _audit_case(pairs: DataFrame, case: int, output_path: str, support: int) -> DataFrame:
+def _audit_case(spark: SparkSession, input_path: str, output_path: str, case: int, support: int) -> DataFrame:
     started = time.monotonic()
-    edges, sizes, threshold = split_into_chunks(memberships(pairs, case), support, 2, F.expr(CHUNK_BY_LAST_CHARACTER))
-    candidates = materialize(frequent_itemsets(edges, threshold))
-    _report(candidates, output_path, support, started)
-    chunk = F.col("chunk")
+    edges = memberships(read_extract_or_delivery(spark, input_path), case)
+    miner = TwoPassMiner(edges, support, 2, F.expr(CHUNK_BY_LAST_CHARACTER))
+    candidates = _both_passes(spark, miner, input_path, f"{output_path}/{CANDIDATES}_{case}", support=support)
+    _report(candidates, f"{output_path}/case_{case}.json", support, started)
     return (
-        candidates.select("*", F.posexplode("supports").alias("chunk", "local"))
-        .where(F.col("local") >= F.lit(list(threshold.per_part))[chunk])
+        candidates.withColumn("chunk", F.explode("chunks"))
         .groupBy(
             F.lit(case).alias("basket_case"),
             "chunk",
             F.size("items").alias("size"),
-            F.lit(sizes)[chunk].cast("long").alias("n_baskets"),
+            F.lit(miner.sizes)[F.col("chunk")].cast("long").alias("n_baskets"),
         )
         .agg(
             F.count("*").alias("n_candidates"),
-            F.count_if(threshold.parts_reached() == 1).alias("n_exclusive"),
+            F.count_if(F.size("chunks") == 1).alias("n_exclusive"),
             F.count_if(F.col("support") >= support).alias("n_frequent"),
             F.sum("support").alias("total_support"),
         )

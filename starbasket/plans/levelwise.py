@@ -80,6 +80,6 @@ def _count_candidates(store: Store, earlier: list[Level], support: int) -> tuple
         # Any two frequent items are a candidate, so the candidates are reckoned rather than listed.
         pairs = frequent_pairs(edges, support).selectExpr("array(anchor, item) AS items", "support")
         return pairs, math.comb(last.n_frequent, 2)
-    sets, found = measure(next_candidates(store.read(f"level_{last.size}"), last.size), n=F.count("*"))
+    sets, found = measure(next_candidates(store.read(f"level_{last.size}")), n=F.count("*"))
     supports = count_holders(holders(sets.selectExpr("items AS set_key", "items"), edges))
     return supports.withColumnRenamed("set_key", "items"), found["n"]

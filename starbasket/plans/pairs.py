@@ -10,7 +10,8 @@ from starbasket.functions.sets import pair_members
 from starbasket.limits import require_at_least
 from starbasket.operators.baskets import USERS_PER_BUSINESS, basket_edges, memberships, with_frequent_items
 from starbasket.operators.candidates import next_candidates
-from starbasket.operators.pairs import PairBuckets, frequent_pairs
+from starbasket.operators.pair_buckets import PairBuckets
+from starbasket.operators.pairs import frequent_pairs
 from starbasket.operators.threshold import Threshold
 from starbasket.plans.defaults import SUPPORT, YEAR
 from starbasket.plans.outputs import report_path
@@ -61,7 +62,7 @@ def candidate_triples(spark: SparkSession, data_dir: str, support: int = SUPPORT
     """List the business triples whose three pairs are all frequent, with the least of their supports."""
     pairs = frequent_pairs(memberships(read_table(spark, data_dir, "interactions")), support)
     level = materialize(pairs.selectExpr("array(anchor, item) AS items", "support"))
-    triples = next_candidates(level, 2).withColumn("items", F.sort_array("items"))
+    triples = next_candidates(level).withColumn("items", F.sort_array("items"))
     return triples.selectExpr(
         "items[0] AS item_a", "items[1] AS item_b", "items[2] AS item_c", "support_bound"
     )
