@@ -10,7 +10,9 @@ from types import ModuleType
 from starbasket.models import category_votes, neighbours, rating_bias, topics, word_sentiment
 from starbasket.plans import (
     activity,
+    archive,
     audits,
+    basket_store,
     baskets,
     categories,
     deliveries,
@@ -37,7 +39,7 @@ from starbasket.streaming import extracts as extract_streams
 from starbasket.streaming import reviews as review_streams
 
 JOB_MODULES = (
-    *(reports, extracts, itemset_reports, ingest, audits, upserts, refreshes, deliveries),
+    *(reports, extracts, itemset_reports, ingest, audits, upserts, refreshes, deliveries, archive, basket_store),
     *(activity, categories, layout, words, estimates),
     *(baskets, watch_sets, pairs, itemsets, levelwise, rules, network),
     *(review_streams, extract_streams, basket_streams),

@@ -2,43 +2,45 @@
 
 A set gains support only in a basket that grew, and only if it holds one of that basket's new items. Those
 occurrences are grown level by level. A set that is already listed adds its gain to its stored support, and
-only an unlisted one is looked up in the stored edges (the FUP scheme of Cheung et al., ICDE 1996).
+only an unlisted one is looked up in the stored edges (the FUP scheme of Cheung et al., ICDE 1996). The stored
+edges are bucketed by basket and by item, so every such lookup reads only the buckets that it needs.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbasket.operators.baskets import grown_baskets, item_supports
 from starbasket.operators.containment import count_holders, holders
+from starbasket.operators.history import MiningHistory
 from starbasket.operators.skew import lookup_join, repeating_join
 from starbasket.sources.scratch import materialize, measure
 
+# Gives ``items`` and ``support`` of those among some sorted sets that are listed with their support over the old edges.
+Listing = Callable[[DataFrame], DataFrame]
+
 
 class Increment:
-    """The stored ``added`` edges, none of which is among the stored ``old`` ones.
+    """The stored ``added`` edges, none of which is in the ``old`` history yet.
 
     ``grown`` holds all edges of the baskets that grew, with ``is_new``.
     """
 
-    def __init__(self, old: DataFrame, added: DataFrame):
+    def __init__(self, old: MiningHistory, added: DataFrame):
         self._old, self._added = old, added
-        earlier = grown_baskets(old, added).withColumn("is_new", F.lit(False))
+        earlier = old.of_baskets(added).withColumn("is_new", F.lit(False))
         self.grown = materialize(earlier.unionByName(added.withColumn("is_new", F.lit(True))))
 
     def is_small(self) -> bool:
         """Whether the new edges form fewer pairs than there are old edges. Otherwise mining anew costs less."""
         per_basket = self.grown.groupBy("basket").agg(F.expr("double(count_if(is_new)) * count(*) AS n_pairs"))
-        return per_basket.agg(F.zeroifnull(F.sum("n_pairs"))).first()[0] < self._old.count()
-
-    def risen_sets(self, listed: DataFrame, support: int, max_size: int | None = None) -> DataFrame:
-        """``items``, ``support`` and ``old_support`` of the frequent sets whose support has risen.
+        return per_basket.agg(F.zeroifnull(F.sum("n_pairs"))).first()[0] < self._old.n_edges()
 
-        ``listed`` has the sorted ``items`` and the ``support`` of sets over the old edges.
-        """
-        items = self._frequent_items(listed, support)
+    def risen_sets(self, listed: Listing, support: int, max_size: int | None = None) -> DataFrame:
+        """``items``, ``support`` and ``old_support`` of the frequent sets whose support has risen."""
+        items = self._frequent_items(support)
         levels = [items.where("support > old_support").selectExpr("array(item) AS items", "support", "old_support")]
         members = materialize(
             lookup_join(self.grown, items, ["item"]).selectExpr("basket", "is_new", "struct(support, item) AS next")
@@ -60,29 +62,22 @@ class Increment:
                 .selectExpr("basket", "array_append(stem, next) AS stem", "sibling AS next")
             )
 
-    def _frequent_items(self, listed: DataFrame, support: int) -> DataFrame:
+    def _frequent_items(self, support: int) -> DataFrame:
         """The frequent items of the grown baskets."""
         gains = self.grown.groupBy("item").agg(F.count_if("is_new").alias("gain"))
-        singles = listed.where("size(items) = 1").selectExpr("items[0] AS item", "support AS listed")
-        gains = materialize(_with_stored(gains, singles, "item"))
-        unlisted = lookup_join(self._old, gains.where("listed IS NULL").select("item"), ["item"], "left_semi")
-        totals = gains.join(item_supports(unlisted).withColumnRenamed("support", "counted"), "item", "left")
+        totals = gains.join(self._old.supports(self.grown).toDF("item", "before"), "item", "left")
         return materialize(_added_up(totals, "item").where(f"support >= {support}"))
 
-    def _supports(self, occurrences: DataFrame, listed: DataFrame) -> DataFrame:
+    def _supports(self, occurrences: DataFrame, listed: Listing) -> DataFrame:
         """The supports of the sets that occur. An unlisted set is sought only in its rarest item's baskets."""
         gains = occurrences.groupBy("rarest").agg(F.count("*").alias("gain"), F.sort_array("rarest").alias("items"))
-        gains = materialize(_with_stored(gains, listed.selectExpr("items", "support AS listed"), "items"))
+        gains = materialize(gains.join(listed(gains.select("items")).toDF("items", "listed"), "items", "left"))
         unlisted = gains.where("listed IS NULL").selectExpr("rarest AS set_key", "rarest AS items")
-        first_edges = lookup_join(self._old, unlisted.selectExpr("items[0] AS item").distinct(), ["item"], "left_semi")
-        counted = count_holders(holders(unlisted, materialize(grown_baskets(self._old, first_edges))))
-        return _added_up(gains.join(counted.toDF("rarest", "counted"), "rarest", "left"), "items", "rarest")
-
-
-def _with_stored(gains: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """A left join that thins out the large stored table first, so that it is not shuffled for a few gains."""
-    return gains.join(lookup_join(stored, gains.select(key), [key], "left_semi"), key, "left")
+        searched = self._old.of_baskets(self._old.of_items(unlisted.selectExpr("items[0] AS item")))
+        counted = count_holders(holders(unlisted, materialize(searched))).toDF("rarest", "counted")
+        totals = gains.join(counted, "rarest", "left").withColumn("before", F.ifnull("listed", "counted"))
+        return _added_up(totals, "items", "rarest")
 
 
 def _added_up(totals: DataFrame, *keys: str) -> DataFrame:
-    return totals.selectExpr(*keys, "coalesce(listed, counted, 0) AS old_support", "old_support + gain AS support")
+    return totals.selectExpr(*keys, "zeroifnull(before) AS old_support", "old_support + gain AS support")

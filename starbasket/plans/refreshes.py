@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starbasket.functions.sets import label_and_size, set_digest
 from starbasket.operators.baskets import basket_edges
+from starbasket.operators.history import MiningHistory
 from starbasket.operators.increments import Increment
 from starbasket.operators.itemsets import frequent_itemsets
 from starbasket.operators.merge import latest_per_key
@@ -84,38 +85,38 @@ def itemsets_refresh(
 ) -> DataFrame:
     """Apply new user-business pairs to the stored frequent sets, and flag the newly frequent ones.
 
-    Only the baskets that grew are expanded, and all other sets carry over. A delivery so large that this
-    would cost more is mined together with the stored baskets, to the same result.
+    Only the baskets that grew are read, from their buckets, and expanded; all other sets carry over. A delivery
+    so large that this would cost more is mined together with the stored baskets, to the same result.
     """
     store = open_store(spark, output_dir)
+    history = MiningHistory(store, "baskets")
     if not store.has_facts(support=support):
         with store.publishing(support=support):
             if "baskets" not in store:
-                store.replace("baskets", basket_edges(read_table(spark, data_dir, "interactions")))
-            store.replace("itemsets", frequent_itemsets(store.read("baskets"), support))
+                history.add(history.unseen(basket_edges(read_table(spark, data_dir, "interactions"))))
+            store.replace("itemsets", frequent_itemsets(history.edges(), support))
 
     pairs = read_pairs(spark, delivery_path or table_path(data_dir, "interaction_lines"))
     delivered, digest = _with_digest(basket_edges(pairs))
     snapshot = f"moved_{digest}_{support}"
     if snapshot not in store:
-        old_edges, old_sets = store.read("baskets"), store.read("itemsets")
         with store.publishing():
-            known = lookup_join(old_edges, delivered, ["basket", "item"], "left_semi")
-            added = store.append("baskets", delivered.join(known, ["basket", "item"], "left_anti"))
-            store.replace("itemsets", _refreshed_sets(old_edges, added, old_sets, support))
+            added = history.unseen(delivered)
+            store.replace("itemsets", _refreshed_sets(history, added, store.read("itemsets"), support))
+            history.add(added)
             store.keep_as("itemsets", snapshot)
     is_new = (F.col("old_support") < support).alias("is_new")
     return store.read(snapshot).select(*label_and_size(), "support", "old_support", is_new)
 
 
-def _refreshed_sets(old_edges: DataFrame, added: DataFrame, old_sets: DataFrame, support: int) -> DataFrame:
-    increment = Increment(old_edges, added)
+def _refreshed_sets(old: MiningHistory, added: DataFrame, old_sets: DataFrame, support: int) -> DataFrame:
+    increment, old_sets = Increment(old, added), old_sets.select("items", "support")
     if increment.is_small():
-        risen = increment.risen_sets(old_sets, support)
+        risen = increment.risen_sets(lambda sets: lookup_join(old_sets, sets, ["items"], "left_semi"), support)
         unchanged = lookup_join(old_sets, risen.select("items"), ["items"], "left_anti")
         return risen.union(unchanged.select("items", "support", "support"))
     # Part 0 is the merged baskets and part 1 the old ones, counted side by side.
-    edges = old_edges.withColumn("parts", F.lit([0, 1])).union(added.withColumn("parts", F.lit([0])))
+    edges = old.edges().withColumn("parts", F.lit([0, 1])).union(added.withColumn("parts", F.lit([0])))
     edges = edges.selectExpr("basket", "item", "explode(parts) AS part")
     return frequent_itemsets(edges, Threshold.in_any_part(support, support)).selectExpr(
         "items", "supports[0] AS support", "supports[1] AS old_support"

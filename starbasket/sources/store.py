@@ -4,26 +4,35 @@ A store is a folder of named tables. A job writes its data to new subfolders and
 with one small numbered file that names the current folders of every table. Readers follow the
 highest number, so a run that stops midway leaves the earlier tables as they were, and a rerun
 replaces them without erasing anything that a reader may still have open.
+
+A table may be *bucketed*: each of its folders then has a subfolder for each hash value of some key columns, and a
+lookup opens only those of its keys. Their number is a power of two that follows the folder's size, so a bucket stays
+small as the table grows, and a small write makes few files.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starbasket.limits import BUCKET_ROWS
 from starbasket.sources.files import Location
-from starbasket.sources.scratch import write_table
+from starbasket.sources.scratch import reusable, write_table
 
 # This many folders of appended or upserted rows are merged into one, as many merged ones likewise, and so
 # on. A table that grows forever thus stays in few folders, and each row is rewritten only a few times.
 FOLDERS_PER_MERGE = 16
 
+MIN_BUCKETS = 16
+MAX_BUCKETS = 2**16
+_BUCKET = "key_bucket"
+
 
 class Store:
     """The published state of an output folder. One job writes to it at a time."""
@@ -66,14 +75,36 @@ class Store:
         """
         if name not in self and if_absent is not None:
             return self.spark.createDataFrame([], if_absent).limit(0)
-        rows = self._scan(name, self.folders(name))
-        return rows.drop(*(column for column in rows.columns if column.startswith("_")))
-
-    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        return _without_notes(self._scan(name, self.folders(name)))
+
+    def n_rows(self, name: str) -> int:
+        """The rows that have been written to a bucketed table."""
+        return sum(n_rows for n_rows, _ in self._layout(name))
+
+    def _layout(self, name: str) -> list[list[int]]:
+        """The number of rows and of buckets in each folder."""
+        if len(self.folders(name)) != len(self._tables[name].get("layout", [])):
+            raise ValueError(f"the table {name!r} in {self.root} is not bucketed; start from a new output folder")
+        return self._tables[name]["layout"]
+
+    def read_buckets(self, name: str, wanted: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``keep``, a filter on the keys, leaves of the buckets in which the keys of ``wanted`` lie."""
+        counts = [n_buckets for _, n_buckets in self._layout(name)]
+        finest = wanted.select(_bucket(self._tables[name]["bucket_by"], max(counts))).distinct().collect()
+        paths = []
+        for folder, n_buckets in zip(self.folders(name), counts, strict=True):
+            numbers = ",".join({str(bucket % n_buckets) for (bucket,) in finest})
+            paths += Location(self.spark, f"{folder}/{_BUCKET}={{{numbers}}}").matches()
+        return _without_notes(self._scan(name, paths, keep))
+
+    def _scan(
+        self, name: str, folders: Sequence[str], keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The rows in some folders of a table; in an upserted table, the newest row of each key."""
         table = self._tables[name]
-        rows = self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*folders)
-        if not table["keys"] or len(folders) == 1:
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        rows = keep(reader.parquet(*folders, recursiveFileLookup=True))
+        if not table["keys"] or min(len(folders), len(table["folders"])) == 1:
             return rows
         values = F.struct(*(column for column in rows.columns if column not in table["keys"]))
         newest = rows.groupBy(*table["keys"]).agg(F.max_by(values, F.zeroifnull("_version")).alias("newest"))
@@ -113,26 +144,50 @@ class Store:
         """Make the rows the whole table. Like the other writes, returns the rows as written."""
         return self._write(name, rows, keep_earlier=False)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._add(name, rows)
+    def append(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
+        return self._add(name, rows, (), bucket_by)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], bucket_by: Sequence[str] = ()) -> DataFrame:
         """Insert or replace one row per key. Only the changed rows are written."""
-        return self._add(name, rows.withColumn("_version", F.lit(self.version)), keys).drop("_version")
+        return self._add(name, rows.withColumn("_version", F.lit(self.version)), keys, bucket_by).drop("_version")
 
-    def _add(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        written = self._write(name, rows, keep_earlier=True, keys=keys)
+    def _add(self, name: str, rows: DataFrame, keys: Sequence[str], bucket_by: Sequence[str]) -> DataFrame:
+        written = self._write(name, rows, True, keys, bucket_by)
         table = self._tables[name]
         count = table["n_additions"] = table["n_additions"] + 1
         while count % FOLDERS_PER_MERGE == 0:
             merged = self._scan(name, self.folders(name)[-FOLDERS_PER_MERGE:])
-            del table["folders"][-FOLDERS_PER_MERGE:]
-            self._write(name, merged, keep_earlier=True, keys=keys)
+            del table["folders"][-FOLDERS_PER_MERGE:], table.get("layout", [])[-FOLDERS_PER_MERGE:]
+            self._write(name, merged, True, keys, bucket_by)
             count //= FOLDERS_PER_MERGE
         return written
 
-    def _write(self, name: str, rows: DataFrame, keep_earlier: bool, keys: Sequence[str] = ()) -> DataFrame:
+    def _write(
+        self, name: str, rows: DataFrame, keep_earlier: bool, keys: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ) -> DataFrame:
         folder = self.new_folder(name, keep_earlier)
-        self._tables[name].update(schema=rows.schema.jsonValue(), keys=list(keys))
-        write_table(rows, folder)
+        table = self._tables[name]
+        table.update(schema=rows.schema.jsonValue(), keys=list(keys), bucket_by=list(bucket_by))
+        if bucket_by:
+            table.setdefault("layout", []).append(_write_buckets(rows, bucket_by, folder))
+        else:
+            write_table(rows, folder)
         return self._scan(name, [folder])
+
+
+def _without_notes(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(column for column in rows.columns if column.startswith("_")))
+
+
+def _bucket(columns: Sequence[str], n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(n_buckets))
+
+
+def _write_buckets(rows: DataFrame, bucket_by: Sequence[str], folder: str) -> list[int]:
+    """Returns the number of rows and of buckets. Rebalancing shares the bucket of a hot key among many tasks."""
+    rows = reusable(rows)
+    n_rows = rows.count()
+    n_buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, 2 ** (n_rows // BUCKET_ROWS.of(rows.sparkSession)).bit_length()))
+    dealt = rows.withColumn(_BUCKET, _bucket(bucket_by, n_buckets)).hint("rebalance", _BUCKET)
+    dealt.sortWithinPartitions(_BUCKET, *bucket_by).write.partitionBy(_BUCKET).parquet(folder)
+    return [n_rows, n_buckets]

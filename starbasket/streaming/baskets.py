@@ -1,21 +1,22 @@
 """Baskets and frequent pairs that stay current as user-business pairs arrive.
 
-Each batch adds the pairs that are new to the ``edges`` table, and expands only the baskets that grew.
+Each batch adds the pairs that are new to the ``edges`` table, and expands only the baskets that grew. That table is
+bucketed by user, so a small batch reads a small part of it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbasket.functions.sets import pair_members
-from starbasket.operators.baskets import basket_lists, grown_baskets, memberships
+from starbasket.operators.baskets import basket_lists, memberships
+from starbasket.operators.history import BasketHistory, MiningHistory, stored_matches
 from starbasket.operators.increments import Increment
 from starbasket.operators.pairs import frequent_pairs
 from starbasket.plans.defaults import QUALIFIED_ABOVE, SUPPORT
 from starbasket.plans.outputs import open_store
 from starbasket.streaming.batches import publish_batches, stream_table
-from starbasket.streaming.state import first_arrivals
 
-_EDGE = ["basket", "item"]
+_PAIR = ["item_a", "item_b"]
 _PAIRS = "item_a string, item_b string, support bigint"
 
 
@@ -28,10 +29,12 @@ def stream_qualified_baskets(
 ) -> DataFrame:
     """Keep the ``baskets`` of the users with more than k distinct businesses current."""
     store = open_store(spark, output_dir)
+    history = BasketHistory(store, "edges")
 
     def absorb(batch: DataFrame) -> None:
-        added = first_arrivals(store, "edges", batch, _EDGE)
-        grown = basket_lists(grown_baskets(store.read("edges"), added)).where(F.col("n_items") > k)
+        added = history.unseen(batch.distinct())
+        history.add(added)
+        grown = basket_lists(history.of_baskets(added)).where(F.col("n_items") > k)
         store.upsert("baskets", grown.withColumnRenamed("basket", "user_id"), ["user_id"])
 
     publish_batches(_arriving_edges(spark, data_dir), store, absorb)
@@ -49,17 +52,21 @@ def stream_frequent_pairs(
     so no pair has to go.
     """
     store = open_store(spark, output_dir)
+    history = MiningHistory(store, "edges")
+
+    def listed(sets: DataFrame) -> DataFrame:
+        pairs = stored_matches(store, "pairs", sets.selectExpr("items[0] AS item_a", "items[1] AS item_b"))
+        return pairs.select(F.array(*_PAIR).alias("items"), "support")
 
     def absorb(batch: DataFrame) -> None:
-        old = store.read("edges") if "edges" in store else None
-        added = first_arrivals(store, "edges", batch, _EDGE)
-        if old is not None and (increment := Increment(old, added)).is_small():
-            listed = store.read("pairs").selectExpr("array(item_a, item_b) AS items", "support")
+        added, pairs = history.unseen(batch.distinct()), None
+        if history.n_edges() and (increment := Increment(history, added)).is_small():
             risen = increment.risen_sets(listed, support, max_size=2).where("size(items) = 2")
             pairs = risen.selectExpr("items[0] AS item_a", "get(items, 1) AS item_b", "support")
-        else:
-            pairs = frequent_pairs(store.read("edges"), support).select(*pair_members(), "support")
-        store.upsert("pairs", pairs, ["item_a", "item_b"])
+        history.add(added)
+        if pairs is None:
+            pairs = frequent_pairs(history.edges(), support).select(*pair_members(), "support")
+        store.upsert("pairs", pairs, _PAIR, bucket_by=_PAIR)
 
     publish_batches(_arriving_edges(spark, data_dir), store, absorb)
     return store.read("pairs", if_absent=_PAIRS)

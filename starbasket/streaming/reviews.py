@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbasket.functions.fields import calendar_month, finite_stars, mentions_year
+from starbasket.operators.history import add_to_totals, first_arrivals
 from starbasket.operators.ranking import top_rows
 from starbasket.operators.ratings import category_totals, star_totals
 from starbasket.operators.summary import (
@@ -25,7 +26,6 @@ from starbasket.sources.records import parse_json_lines, review_fields
 from starbasket.sources.scratch import materialize, measure
 from starbasket.sources.tables import on_all_cores, read_table, table_path
 from starbasket.streaming.batches import publish_batches, stream_lines, stream_table
-from starbasket.streaming.state import add_to_totals, first_arrivals
 
 
 def _contenders(earlier_top: DataFrame, changed: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,9 @@ import pytest
 
 from starbasket.plans import (
     activity,
+    archive,
     audits,
+    basket_store,
     baskets,
     categories,
     deliveries,
@@ -95,6 +97,9 @@ DEFINITIONS = {
     deliveries.state_extract_refresh: deliveries_sql.REFRESHED_EXTRACT,
     itemset_reports.two_pass_mining_audit: deliveries_sql.CHUNK_ACCOUNTS,
     rules.rule_backtest: mining_sql.RULE_BACKTEST,
+    basket_store.basket_store_history: deliveries_sql.BASKET_ADDITIONS,
+    deliveries.itemset_report_check: deliveries_sql.CHECKED_REPORT,
+    archive.review_archive: deliveries_sql.ARCHIVED_REVIEWS,
     itemsets.frequent_business_sets: mining_sql.BUSINESS_SETS,
     itemsets.frequent_user_sets: mining_sql.USER_SETS,
     streaming_reviews.stream_review_summary: results_sql.REVIEW_SUMMARY,
@@ -109,7 +114,9 @@ DEFINITIONS = {
 
 # Jobs that join or count in another way once their tables are large. The operators have own tests.
 WITH_LARGE_TABLE_PATHS = [
+    extracts.state_extract_csv,
     extracts.all_state_extracts,
+    basket_store.basket_store_history,
     upserts.review_upsert,
     upserts.business_upsert,
     categories.category_rating_trend,

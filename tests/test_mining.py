@@ -12,13 +12,16 @@ from starbasket.functions.sets import pair_members
 from starbasket.limits import BASKET_ITEMS, TASK_CELLS
 from starbasket.operators.baskets import qualified
 from starbasket.operators.candidates import chunk_candidates
+from starbasket.operators.history import MiningHistory
 from starbasket.operators.increments import Increment
 from starbasket.operators.itemsets import frequent_itemsets, frequent_sequences
 from starbasket.operators.overlap import overlap_candidates
-from starbasket.operators.pairs import PairBuckets, frequent_pairs
+from starbasket.operators.pair_buckets import PairBuckets
+from starbasket.operators.pairs import frequent_pairs
 from starbasket.operators.projection import Projection
 from starbasket.operators.threshold import Threshold
 from starbasket.operators.top_sets import most_shared_sets
+from starbasket.sources.store import Store
 from tests import brute_force
 from tests.brute_force import by_items, edges_of, skewed_baskets, stored
 
@@ -114,17 +117,19 @@ def test_active_users_of_busy_businesses_meet_only_if_they_share_enough(spark):
 
 
 @pytest.mark.parametrize("max_size", [2, None])
-def test_a_small_increment_expands_only_the_grown_baskets(spark, max_size):
+def test_a_small_increment_expands_only_the_grown_baskets(spark, out, max_size):
     old = skewed_baskets(2, n_long=0)
     added = {"short1": {"90", "91", "92"} - old["short1"], "short40": {"hot"}, "fresh": {"hot", "93", "94", "95", "x"}}
     merged = old | {basket: old.get(basket, set()) | items for basket, items in added.items()}
-    increment = Increment(edges_of(spark, old), edges_of(spark, added))
+    history = MiningHistory(Store(spark, out), "edges")
+    history.add(edges_of(spark, old))
+    increment = Increment(history, edges_of(spark, added))
     assert increment.is_small()
     assert {row.basket for row in increment.grown.collect()} == set(added)
 
     listed = stored(spark, list(brute_force.frequent(old, 5).items()), "items array<string>, support long")
-    risen = increment.risen_sets(listed, 5, max_size).withColumn("both", F.array("support", "old_support"))
-    assert by_items(risen, "both") == {
+    risen = increment.risen_sets(lambda sets: listed.join(sets, "items"), 5, max_size)
+    assert by_items(risen.withColumn("both", F.array("support", "old_support")), "both") == {
         items: [n, brute_force.support(old, items)]
         for items, n in brute_force.frequent(merged, 5).items()
         if n > brute_force.support(old, items) and len(items) <= (max_size or math.inf)
