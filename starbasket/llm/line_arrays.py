@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starbasket.llm.batches import ROW_BYTES, as_lists, as_strings, chunk_rows
 from starbasket.llm.characters import MULTIPLIER, scrambled
-from starbasket.llm.line_minhash import BITMAP_WORDS, FEW_SHINGLES, LineSimilarity
+from starbasket.llm.line_minhash import BITMAP_WORDS, LineSimilarity
 from starbasket.llm.rows import with_fields
 
 # The hashes of a chunk this small stay in the processor's cache.
@@ -89,16 +89,16 @@ class ArrayLineSimilarity(LineSimilarity):
         return F.arrow_udf(by_chunks, result_type)(*columns)
 
     def with_signature(self, lines: DataFrame) -> DataFrame:
-        n_bands, band_rows, fields = self.n_bands, self.band_rows, ["n_shingles", "buckets"]
+        n_bands, band_rows, fields, few = self.n_bands, self.band_rows, ["n_shingles", "buckets"], self.few_shingles
 
         def signatures(sets: ShingleSets) -> pa.Array:
-            is_short = sets.sizes <= FEW_SHINGLES
+            is_short = sets.sizes <= few
             bands = np.pad(sets.rotated_bands(n_bands, band_rows), ((0, 0), (0, n_bands)))
             bands[is_short, n_bands:] = sets.independent_bands(is_short, n_bands, band_rows)
             return pa.StructArray.from_arrays([sets.sizes, as_lists(bands.view(np.int64))], fields)
 
         signature = self._over_shingles(signatures, "n_shingles int, buckets array<long>", "line")
-        used = F.slice("buckets", 1, F.when(F.col("n_shingles") <= FEW_SHINGLES, 2 * n_bands).otherwise(n_bands))
+        used = F.slice("buckets", 1, F.when(F.col("n_shingles") <= few, 2 * n_bands).otherwise(n_bands))
         return with_fields(lines, signature, fields).withColumn("buckets", used).drop("line")
 
     def in_shared_buckets(self, members: DataFrame) -> DataFrame:

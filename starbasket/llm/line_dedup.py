@@ -7,6 +7,8 @@ first line stays.
 A bucket is not expanded into its pairs. Each member is compared with one pivot, which settles a group of
 near copies in linear time. Only members that are still outside their bucket's main component afterwards are
 compared with the rest of it, in tiles and behind an exact bitmap bound, so no link inside a bucket is lost.
+Where such *strays* are many, as among lines from one template, the lines leave their buckets and meet on their
+rarest shingles instead, once for all bands.
 
 With a ``LineSimilarity`` everything runs in the JVM. An ``ArrayLineSimilarity`` hashes in numpy, for less.
 """
@@ -14,15 +16,18 @@ With a ``LineSimilarity`` everything runs in the JVM. An ``ArrayLineSimilarity``
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starbasket.limits import Limit
 from starbasket.llm.line_minhash import LineSimilarity
 from starbasket.llm.rows import document_key, spare_name
 from starbasket.operators.graph import connected_components
 from starbasket.operators.skew import lookup_join, split_off_hot_keys, tiled_join
-from starbasket.sources.scratch import materialize
+from starbasket.sources.scratch import materialize, measure
 
 MARGIN = " \t\r"
 # A task gets about this many bitmap comparisons of one bucket.
 COMPARISONS_PER_TILE = 4_000_000
+# A MinHash bucket with more strays than this is crowded. In the others, a line meets at most so many.
+BUCKET_STRAYS = Limit("spark.starbasket.bucketStrays", 256)
 
 
 def _content(line: Column) -> Column:
@@ -87,26 +92,49 @@ def _with_pivots(members: DataFrame, suspects: DataFrame) -> DataFrame:
     return lookup_join(members, pivots, ["bucket"]).where("line_id != pivot")
 
 
-def _unsettled_pairs(members: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs that share a bucket, lie in different components and pass the bitmap bound."""
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of the buckets with several components, beside the ``main`` one and the ``n_strays`` outside it."""
     groups = members.groupBy("bucket", "component").count()
     mixed = groups.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("main"),
-        F.ceil((F.sum("count") - F.max("count")) / COMPARISONS_PER_TILE * F.sum("count")).alias("n_tiles"),
+        F.expr("sum(count) - max(count) AS n_strays"),
+        F.expr(f"ceil((sum(count) - max(count)) / {COMPARISONS_PER_TILE} * sum(count)) AS n_tiles"),
     )
-    members = materialize(lookup_join(members, mixed.where("n_tiles > 0"), ["bucket"]))
-    sketches = suspects.join(members.select("line_id"), "line_id", "left_semi")
-    sketches = materialize(similarity.with_sketch(sketches.select("line_id", "line")))
-    members = lookup_join(members, sketches, ["line_id"])
+    return lookup_join(members, mixed.where("n_strays > 0"), ["bucket"])
+
+
+def _unsettled_members(members: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The members of mixed buckets. Those of crowded ones come under the buckets of their rarest shingles."""
+    is_crowded = F.col("n_strays") > BUCKET_STRAYS.of(members.sparkSession)
+    members = _in_mixed_buckets(members).withColumn("is_front", F.lit(None).cast("boolean"))
+    members, found = measure(members, n_crowded=F.count_if(is_crowded))
+    if not found["n_crowded"]:
+        return members
+    crowd = materialize(suspects.join(members.where(is_crowded).select("line_id", "component").distinct(), "line_id"))
+    finer = materialize(similarity.rare_shingle_buckets(crowd).join(crowd.select("line_id", "component"), "line_id"))
+    return members.where(~is_crowded).unionByName(materialize(_in_mixed_buckets(finer)))
+
+
+def _comparisons(members: DataFrame) -> DataFrame:
+    """Each stray ``a`` beside each member ``b`` of its bucket. A shingle must lie in the front of one of them."""
     a, b = (
         members.selectExpr(
-            *("bucket", "n_tiles", f"line_id AS {side}", f"sketch AS sketch_{side}"),
+            *("bucket", "n_tiles", "is_front", f"line_id AS {side}", f"sketch AS sketch_{side}"),
             *(f"component AS component_{side}", f"component = main AS in_main_{side}"),
         )
         for side in "ab"
     )
+    b = b.withColumn("is_front", F.expr("explode(if(is_front, array(true, false), array(true)))"))
+    return tiled_join(a.where("NOT in_main_a").fillna(True, "is_front"), b, ["bucket", "is_front"], F.col("n_tiles"))
+
+
+def _unsettled_pairs(members: DataFrame, suspects: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The pairs that share a bucket, lie in different components and pass the bitmap bound."""
+    members = _unsettled_members(members, suspects, similarity)
+    sketches = suspects.join(members.select("line_id"), "line_id", "left_semi")
+    sketches = materialize(similarity.with_sketch(sketches.select("line_id", "line")))
     return (
-        tiled_join(a.where("NOT in_main_a"), b, ["bucket"], F.col("n_tiles"))
+        _comparisons(lookup_join(members, sketches, ["line_id"]))
         .where("in_main_b OR component_a < component_b")
         .where(similarity.may_be_alike("sketch_a", "sketch_b"))
         .select("a", "b", "component_a", "component_b")
@@ -138,7 +166,8 @@ def without_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
     Lines end at line feeds, and are compared without case and without the spaces, tabs and carriage returns
     around them. Of each component the first line stays, in the order of ``doc_id`` (nulls last) and position.
     Blank lines always stay. A null text stays null and has no lines. Rows that are equal in id and text are
-    one document, and all get its result. Other columns are kept, unless they have one of the two new names.
+    one document, and all get its result. Lines of any length are compared whole, and an empty table gives no rows.
+    Other columns are kept, unless they have one of the two new names.
     """
     lines, buckets = _banded_lines(docs, similarity)
     key, kept, split = (spare_name(docs, name) for name in ("key", "kept", "split"))

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starbasket.limits import require_at_least
+from starbasket.operators.skew import lookup_join
+from starbasket.sources.scratch import materialize
 
-# Lines with up to this many shingles get the second set of bands.
-FEW_SHINGLES = 40
 BITMAP_WORDS = 16
 # In UTF-32 every character takes this many bytes, so a shingle is found without scanning the line.
 CHAR_BYTES = 4
@@ -28,13 +28,14 @@ class LineSimilarity:
     """Lines are alike from a Jaccard similarity of ``threshold`` between their lower-cased shingles on.
 
     With the defaults, a pair shares a band with a probability of about 0.99 at a similarity of 0.8, and of
-    0.9999 at 0.9.
+    0.9999 at 0.9. Lines with at most ``few_shingles`` get the second set of bands besides the first.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 5
     n_bands: int = 16
     band_rows: int = 6
+    few_shingles: int = 40
 
     def __post_init__(self):
         require_at_least(1, shingle_chars=self.shingle_chars, n_bands=self.n_bands, band_rows=self.band_rows)
@@ -62,7 +63,7 @@ class LineSimilarity:
         seeds = f"sequence(band * {rows} + 1L, band * {rows} + {rows}L)"
         minima = f"transform({seeds}, seed -> array_min(transform(hashes, h -> xxhash64(h ^ seed))))"
         independent = f"transform(sequence(0, {n_bands - 1}), band -> xxhash64({minima}))"
-        buckets = f"concat({rotated}, if(size(hashes) <= {FEW_SHINGLES}, {independent}, array()))"
+        buckets = f"concat({rotated}, if(size(hashes) <= {self.few_shingles}, {independent}, array()))"
         signed = _with_step(self._with_circle(lines), "buckets", buckets)
         return signed.selectExpr("* EXCEPT (hashes)", "size(hashes) AS n_shingles")
 
@@ -70,6 +71,25 @@ class LineSimilarity:
         """The rows whose ``bucket`` has other rows too."""
         return members.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n")
 
+    def rare_shingle_buckets(self, lines: DataFrame) -> DataFrame:
+        """``line_id``, ``bucket`` and ``is_front`` for those shingles of each line that are rarest among the lines.
+
+        At the threshold t, the rarest shingle that two alike lines share is among the rarest ``1 - t`` of either, and
+        among the rarest ``(1 - t) / (1 + t)``, the *front*, of the shorter one (Xiao et al., 2008). So these buckets
+        lose no pair.
+        """
+        shingles = materialize(self._with_circle(lines.select("line_id", "line")))
+        shingles = shingles.selectExpr("line_id", "explode(hashes) AS bucket")
+        prefix, front = 1 - self.threshold + 1e-9, (1 - self.threshold) / (1 + self.threshold) + 1e-9
+        return (
+            lookup_join(shingles, shingles.groupBy("bucket").count(), ["bucket"])
+            .groupBy("line_id")
+            .agg(F.expr("sort_array(collect_list(struct(count, bucket))) AS rarest"))
+            .selectExpr("*", f"posexplode(slice(rarest, 1, int({prefix}D * size(rarest)) + 1)) AS (at, shingle)")
+            .where("shingle.count > 1")
+            .selectExpr("line_id", "shingle.bucket", f"at <= {front}D * size(rarest) AS is_front")
+        )
+
     def _with_shared_count(self, pairs: DataFrame) -> DataFrame:
         for side in "ab":
             pairs = _with_step(pairs, f"line_{side}", self._shingles(f"line_{side}"))

@@ -11,8 +11,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starbasket.llm import line_dedup
 from starbasket.llm.line_arrays import ArrayLineSimilarity, ShingleSets
-from starbasket.llm.line_dedup import without_repeated_lines
+from starbasket.llm.line_dedup import BUCKET_STRAYS, without_repeated_lines
 from starbasket.llm.line_minhash import LineSimilarity
 from starbasket.sources import scratch
 from tests.brute_force import stored
@@ -76,6 +77,23 @@ def test_the_first_line_of_each_component_stays_and_sql_runs_no_python(request,
     assert bool(re.search("Python|Pandas|Arrow", "".join(plans))) == isinstance(similarity, ArrayLineSimilarity)
 
 
+def test_lines_of_one_template_cost_comparisons_in_step_with_their_number(spark, monkeypatch):
+    session, draw, costs, comparisons = spark.newSession(), random.Random(0), [], line_dedup._comparisons
+    session.conf.set(BUCKET_STRAYS.key, 8)
+
+    def counting(members):
+        costs.append(comparisons(members).count())
+        return comparisons(members)
+
+    monkeypatch.setattr(line_dedup, "_comparisons", counting)
+    for n_lines in (400, 800):
+        lines = [f"{prose('template', 20)} {draw.randbytes(11).hex()}" for _ in range(n_lines)]
+        rows = list(enumerate(lines + [f"{line[:-9]}{draw.randbytes(4).hex()}" for line in lines[::10]]))
+        found = without_repeated_lines(documents(session, rows)).select("doc_id", "text", "n_lines", "n_removed")
+        assert Counter(rows_of(found)) == brute_force(rows)
+    assert costs[1] < 2.6 * costs[0] and costs[1] < 20 * len(rows)
+
+
 @in_both_forms
 @pytest.mark.parametrize(("n_words", "n_edits"), [(4, 0), (9, 1), (60, 7)])
 def test_pairs_just_above_the_threshold_share_a_band_and_pass_the_bound(spark, n_words, n_edits, similarity):
