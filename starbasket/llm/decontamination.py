@@ -3,8 +3,12 @@
 Both sides become windows of templates (see ``templates``), which are joined on their hashes. The windows
 that line up form a passage. A passage is a leak if it follows most of the item's template and fills the
 slots consistently, or if it quotes enough of the item word for word.
+
+Many items open with the same *stem*, and so do many texts. A stem that is too short to be a leak by itself brings
+no text and item together; it is only looked up for the pairs that a rarer window has found.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starbasket.llm.rows import spare_name, with_fields
-from starbasket.llm.templates import NAME, NUMBER, UNIT, WINDOW_COLUMNS, template_windows
+from starbasket.llm.templates import NAME, NUMBER, UNIT, WINDOW_COLUMNS, Shape, template_windows
 from starbasket.operators.skew import lookup_join, repeating_join
 from starbasket.sources.scratch import materialize, measure
 
@@ -23,7 +27,8 @@ MAX_SIEVE_BITS = 22
 # Each window sets the bits of its word that are named by the six hash bits from these positions on.
 SIEVE_SHIFTS = (0, 6, 12)
 
-PASSAGE = ["digest", "item_id", "item_hash", "cased", "passage"]
+READING = ["item", "cased"]
+PASSAGE = ["digest", *READING, "passage"]
 LEAK_FIELDS = ["item_id", "coverage", "changed_slots", "span_start", "span_end"]
 
 
@@ -31,7 +36,8 @@ LEAK_FIELDS = ["item_id", "coverage", "changed_slots", "span_start", "span_end"]
 class LeakRules:
     """What counts as a leak.
 
-    ``window``: tokens in a window. An item with fewer tokens proves nothing and is never found.
+    ``window``: tokens in a window. An item with fewer is one window of its own length, and must be quoted.
+    ``min_embedded``: an item with fewer tokens is an everyday phrase, and leaks only as a whole text.
     ``max_shift``: tokens that may be inserted or left out at one place within a passage.
     ``min_coverage``: the share of an item's tokens that a re-parameterised passage must follow.
     ``min_consistency``: the item's distinct slot values over the ways in which the passage fills them. It
@@ -40,6 +46,7 @@ class LeakRules:
     """
 
     window: int = 6
+    min_embedded: int = 4
     max_shift: int = 4
     min_coverage: float = 0.6
     min_consistency: float = 0.8
@@ -57,23 +64,59 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     ``changed_slots`` the number of its slot values that were replaced, and ``span_start`` and ``span_end``
     are the passage's offsets in code points. Null and empty texts match nothing, on either side.
     """
-    items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct()
-    item_windows, counted = measure(_windows(items, rules.window), n=F.count("*"))
-    sieve = partial(_passes_sieve, _sieve(item_windows, counted["n"]))
+    item_windows, found = measure(
+        _item_windows(benchmark, rules), n=F.count("*"), lengths=F.collect_set(F.size("item_tokens"))
+    )
+    short = [Shape(n, literal=True, entire=n < rules.min_embedded) for n in found["lengths"] if n < rules.window]
+    sieve = partial(_passes_sieve, _sieve(item_windows, found["n"]))
     # Copies of a text leave the same few windows, which are merged before they are shuffled.
-    suspects = _windows(docs.select(_text_digest().alias("digest"), "text"), rules.window, sieve)
+    suspects = _windows(docs.select(_text_digest().alias("digest"), "text"), [Shape(rules.window), *short], sieve)
     suspects = materialize(suspects.drop("n_tokens", "kinds").distinct())
-    item_windows = item_windows.drop("span_start", "span_end").withColumnsRenamed(
-        {"position": "item_position", "tokens": "item_tokens"}
-    )
-    passages = _passages(repeating_join(suspects, item_windows, ["template", "cased"]), rules.max_shift)
+    passages = _passages(_hits(suspects, item_windows, rules), rules.max_shift)
     follows_template = (F.col("coverage") >= rules.min_coverage) & (F.col("consistency") >= rules.min_consistency)
-    return passages.where(follows_template | (F.col("n_quoted") >= rules.min_quoted)).select("digest", *LEAK_FIELDS)
+    leaks = passages.where(follows_template | (F.col("n_quoted") >= rules.min_quoted))
+    return leaks.withColumn("item_id", F.col("item.item_id")).select("digest", *LEAK_FIELDS)
 
 
-def _windows(texts: DataFrame, length: int, sieve: partial | None = None) -> DataFrame:
+def _windows(texts: DataFrame, shapes: Sequence[Shape], sieve: partial | None = None) -> DataFrame:
     schema = f"{texts.drop('text').schema.toNullable().toDDL()}, {WINDOW_COLUMNS}"
-    return texts.mapInArrow(partial(template_windows, length, sieve), schema)
+    return texts.mapInArrow(partial(template_windows, shapes, sieve), schema)
+
+
+def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct()
+    short = [Shape(length, literal=True, entire=True) for length in range(1, rules.window)]
+    return _windows(items, [Shape(rules.window), *short]).selectExpr(
+        *("struct(item_id, item_hash) AS item", "cased", "template", "n_tokens", "kinds"),
+        *("position AS item_position", "tokens AS item_tokens"),
+    )
+
+
+def _with_stems(windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """Add ``is_stem`` to the windows that most items share, as far as they cover too little of theirs for a leak."""
+    shares = windows.groupBy("template").agg(F.count("*").alias("n_holders"))
+    commonest_first = F.struct(-F.col("n_holders"), "item_position")
+    ranked = lookup_join(windows, shares.where("n_holders > 1"), ["template"]).withColumn("rank", commonest_first)
+    tokens = ranked.withColumn("token", F.expr("explode(sequence(item_position, item_position + size(kinds) - 1))"))
+    firsts = tokens.groupBy(*READING, "n_tokens", "token").agg(F.min("rank").alias("rank"))
+    n_harmless = F.expr(f"int(least({rules.min_quoted}, ceil({rules.min_coverage}D * n_tokens - 1e-9)) - 1)")
+    # The window that covers one token too many, or null if all shared windows together are harmless.
+    telling = F.get(F.sort_array(F.collect_list("rank")), F.greatest(n_harmless, F.lit(0))).alias("telling")
+    stems = ranked.join(firsts.groupBy(*READING, "n_tokens").agg(telling), READING)
+    stems = stems.where("telling IS NULL OR rank < telling")
+    marks = stems.select(*READING, "item_position", F.lit(True).alias("is_stem"))
+    return windows.join(marks, [*READING, "item_position"], "left").fillna(False, "is_stem")
+
+
+def _hits(suspects: DataFrame, item_windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """All equal windows of each text and item that have more in common than a stem."""
+    item_windows, found = measure(_with_stems(item_windows, rules), n_stems=F.count_if("is_stem"))
+    hits = repeating_join(suspects, item_windows.where("NOT is_stem"), ["template", "cased"])
+    if not found["n_stems"]:
+        return hits
+    hits = materialize(hits)
+    stems = lookup_join(hits.select("digest", *READING).distinct(), item_windows.where("is_stem"), READING)
+    return hits.unionByName(stems.join(suspects, ["digest", "template", "cased"]))
 
 
 def _sieve(windows: DataFrame, n_windows: int) -> np.ndarray:
@@ -130,7 +173,9 @@ def _passages(hits: DataFrame, max_shift: int) -> DataFrame:
 def with_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add ``contaminated`` and the ``LEAK_FIELDS`` of each row's fullest leak, in place of columns so named.
 
-    The fields are null for a clean row. Among equally full leaks the smallest item id is shown.
+    The fields are null for a clean row. Among equally full leaks the smallest item id is shown, null first. Null
+    and empty texts are clean, repeated rows get the same verdict, and texts are searched whole. An empty table gives
+    no rows, and against an empty benchmark every row is clean.
     """
     digest, leak = spare_name(docs, "digest"), spare_name(docs, "leak")
     fullest = F.min(F.struct((-F.col("coverage")).alias("order"), *LEAK_FIELDS)).alias(leak)

@@ -2,12 +2,15 @@
 
 "Tom buys 5 kg of rice" and "Mary Ann buys twelve pounds of rice" have the same template. Case, punctuation
 and spacing do not count. Names are known by their capitals, which a copy may have lost, so every text has
-two readings: a *cased* one with name slots, and a caseless one in which names stay words.
+two readings: a *cased* one with name slots, and a caseless one in which names stay words. In scripts that are
+written without spaces, each character with its marks is a token.
 """
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +42,10 @@ COUNTED_UNITS = """
     cent dollar euro rupee degree
 """
 UNIT_SIGNS = "%°"
+# How the Unicode names of the letters begin in scripts that are written without spaces.
+UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
+# Classes of such characters, which last only until the tokens have been found.
+_UNSPACED_LETTER, _UNSPACED_MARK = 7, 8
 
 # A window with fewer plain words says too little as a template, and matches only with the same slot values.
 MIN_PLAIN_WORDS = 2
@@ -56,12 +63,22 @@ def known_kinds() -> WordTable:
 
 def _kind_of(character: str) -> int:
     if is_letter(character):
+        if unicodedata.name(character, "").startswith(UNSPACED_SCRIPTS):
+            return _UNSPACED_LETTER if character.isalpha() else _UNSPACED_MARK
         return WORD
     if character.isnumeric():
         return NUMBER
     return UNIT if character in UNIT_SIGNS or unicodedata.category(character) == "Sc" else 0
 
 
+class Shape(NamedTuple):
+    """A kind of window. A ``literal`` one is caseless and has no slots, and an ``entire`` one is all of its text."""
+
+    length: int
+    literal: bool = False
+    entire: bool = False
+
+
 @dataclass(frozen=True)
 class Reading:
     """The tokens of a chunk of texts: where each lies, its kind, and the hash of its case-folded characters."""
@@ -73,10 +90,10 @@ class Reading:
     kinds: np.ndarray
     values: np.ndarray
 
-    def window_hashes(self, length: int) -> np.ndarray:
+    def window_hashes(self, length: int, literal: bool = False) -> np.ndarray:
         """The hash of the template of the ``length`` tokens from each token on, as far as there are so many."""
         n_windows = max(0, len(self.kinds) - length + 1)
-        is_plain = self.kinds <= FUNCTION_WORD
+        is_plain = (self.kinds <= FUNCTION_WORD) | literal
         symbols = np.where(is_plain, self.values, self.kinds.astype(np.uint64))
         hashes, n_plain = np.full(n_windows, self.cased, np.uint64), np.zeros(n_windows, np.int16)
         for step in range(length):
@@ -95,7 +112,11 @@ def readings(characters: Characters, known: WordTable) -> tuple[Reading, Reading
     digits = classes == NUMBER
     between_digits = np.flatnonzero(digits[:-2] & digits[2:]) + 1
     classes[between_digits[np.isin(characters.codes[between_digits], [ord("."), ord(",")])]] = NUMBER
+    # The two classes take turns from letter to letter, so that each starts a run of its own.
+    unspaced = np.flatnonzero(classes >= _UNSPACED_LETTER)
+    classes[unspaced] = _UNSPACED_LETTER + np.cumsum(classes[unspaced] == _UNSPACED_LETTER) % 2
     starts, ends = runs(classes)
+    classes[unspaced] = WORD
     rows, values = characters.rows_of(starts), SpanHashes(characters.map(folded, np.uint64))(starts, ends)
     kinds = np.maximum(classes[starts], known[values].astype(np.int8))
     caseless = Reading(False, rows, starts, ends, kinds, values)
@@ -110,18 +131,22 @@ def readings(characters: Characters, known: WordTable) -> tuple[Reading, Reading
 
 
 def template_windows(
-    length: int, is_wanted: Callable[[np.ndarray], np.ndarray] | None, batches: Iterator[pa.RecordBatch]
+    shapes: Sequence[Shape], is_wanted: Callable[[np.ndarray], np.ndarray] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """``WINDOW_COLUMNS`` of the wanted windows of each ``text``, after the row's other columns."""
     known = known_kinds()
     for chunk in text_chunks(batches):
         characters = Characters(as_strings(chunk["text"]))
-        for reading in readings(characters, known):
-            hashes = reading.window_hashes(length)
+        for reading, (length, literal, entire) in product(readings(characters, known), shapes):
+            if literal and reading.cased:
+                continue
+            hashes = reading.window_hashes(length, literal)
+            row_starts = np.searchsorted(reading.rows, np.arange(len(chunk) + 1))
             firsts = np.flatnonzero(is_wanted(hashes)) if is_wanted else np.arange(len(hashes))
             firsts = firsts[reading.rows[firsts] == reading.rows[firsts + length - 1]]
+            if entire:
+                firsts = firsts[np.diff(row_starts)[reading.rows[firsts]] == length]
             rows, members = reading.rows[firsts], firsts[:, None] + np.arange(length)
-            row_starts = np.searchsorted(reading.rows, np.arange(len(chunk) + 1))
             owners = chunk.drop_columns("text").take(rows)
             windows = {
                 "cased": np.full(len(firsts), reading.cased),

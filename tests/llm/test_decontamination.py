@@ -1,9 +1,12 @@
 """Quoted and re-parameterised benchmark items are found. All questions are made up for the tests."""
 
+import random
+import re
+
 import pytest
 
-from starbasket.llm import jobs
-from starbasket.llm.decontamination import with_contamination, without_contamination
+from starbasket.llm import decontamination, jobs
+from starbasket.llm.decontamination import LeakRules, with_contamination, without_contamination
 from tests.brute_force import stored
 from tests.compare import rows_of
 from tests.llm.corpus import documents, prose, read_records, with_clashing_columns
@@ -13,6 +16,7 @@ ORIGINAL = QUESTION.format("Tom", 12, "kg", 5, "kg", "Sara", "Tom", "Sara")
 VARIANT = QUESTION.format("Mary Ann", "1,250.5", "pounds", "twenty five", "pounds", "Li", "Mary Ann", "Li")
 PASSAGE = prose("item", 80).split()
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (None, " ".join(PASSAGE)), (3, None), (4, ""), (5, "Yes it is.")]
+UNITS = ["kg", "miles", "hours", "dollars"]
 
 LEAKY = {
     1: f"{prose(1, 20)}. {ORIGINAL} {prose(2, 20)}",
@@ -53,3 +57,74 @@ def test_the_sample_documents_with_a_benchmark_item_and_no_others(spark, sample_
     expected = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
     found = jobs.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated")
     assert any(expected.values()) and dict(found.collect()) == expected
+
+
+def verdicts(spark, texts: list[str], items: list[str]) -> list[int | None]:
+    benchmark = stored(spark, list(enumerate(items)), "item_id long, text string")
+    judged = with_contamination(documents(spark, enumerate(texts)), benchmark)
+    return [row.item_id for row in judged.orderBy("doc_id").collect()]
+
+
+def test_short_items_and_unspaced_scripts_are_found_and_a_tie_goes_to_the_smaller_id(spark):
+    items = ["Who wrote The Brothers Karamazov?", "小明有12个苹果，给了小红5个，还剩几个？", "Yes it is.", "42"]
+    texts = {
+        "Quiz: who wrote the brothers Karamazov, and when?": 0,
+        "Who wrote The Brothers Lionheart?": None,
+        "请回答小明有30个苹果，给了小红7个，还剩几个呢": 1,
+        "小明有很多朋友": None,
+        "yes, it is": 2,
+        "Yes it is 42.": None,
+        "42!": 3,
+    }
+    assert verdicts(spark, list(texts), items * 2) == list(texts.values())
+
+
+def test_a_stem_that_all_items_and_texts_share_brings_none_of_them_together(spark, monkeypatch):
+    n_hits, passages = [], decontamination._passages
+    monkeypatch.setattr(decontamination, "_passages", lambda hits, n: n_hits.append(hits.count()) or passages(hits, n))
+    stem = "which of the following statements is true about"
+    items = [f"{stem} item{'x' * n} {prose(n, 6)}" for n in range(100)]
+    # Without the windows of the stem, the last text would follow too little of its item.
+    texts = [*(f"{stem} text {prose(~n, 7)}" for n in range(300)), items[7], " ".join(items[9].split()[:10])]
+    assert verdicts(spark, texts, items) == [None] * 300 + [7, 9]
+    assert n_hits[0] < 50
+
+
+def matches_template(item: str, text: str, cased: bool) -> bool:
+    """Whether windows of a stretch of the text cover most of the item, and fill the slots there consistently."""
+
+    def kind(token: str) -> str:
+        is_slot = {"<number>": token.isdigit(), "<unit>": token in UNITS, "<name>": cased and token.istitle()}
+        return next((name for name in is_slot if is_slot[name]), token)
+
+    wanted, tokens = re.findall(r"\w+", item), re.findall(r"\w+", text)
+    template, kinds = list(map(kind, wanted)), list(map(kind, tokens))
+    for shift in range(len(tokens)):
+        starts = [at for at in range(len(wanted) - 5) if template[at : at + 6] == kinds[shift + at : shift + at + 6]]
+        covered = {start + step for start in starts for step in range(6)}
+        fillings = {(wanted[at], tokens[shift + at]) for at in covered if template[at] != wanted[at]}
+        names = [value for _, value in fillings if value.istitle()]
+        if len(covered) >= 0.6 * len(wanted):
+            return len(dict(fillings)) / (len(fillings) + len(names) - len(set(names))) >= 0.8
+    return False
+
+
+def test_random_variants_get_the_verdict_of_a_plain_template_matcher(spark):
+    draw = random.Random(0)
+    pools = [["Tom", "Ann", "Li", "Omar"], ["3", "17", "250", "8"], UNITS]
+
+    def filled(number: int, slots: list[tuple[int, int]], n_slips: int) -> str:
+        values = [draw.sample(pool, 4) for pool in pools]
+        chosen = [values[pool][index if at >= n_slips else draw.randrange(4)] for at, (pool, index) in enumerate(slots)]
+        return " ".join(f"{prose((number, at), 3).replace(' ', 'q ')}q {value}" for at, value in enumerate(chosen))
+
+    templates = [[(draw.randrange(3), draw.randrange(2)) for _ in range(8)] for _ in range(30)]
+    items = [filled(number, slots, 0) for number, slots in enumerate(templates[:20])]
+    texts = [f"{prose(n, 9)} so {filled(n % 30, templates[n % 30], n % 7)} so {prose(-n, 9)}" for n in range(210)]
+    readings = [(item, cased) for item in items for cased in (True, False)]
+    expected = {n for n, text in enumerate(texts) for item, cased in readings if matches_template(item, text, cased)}
+    assert 40 < len(expected) < 120
+
+    benchmark = stored(spark, list(enumerate(items)), "item_id long, text string")
+    judged = with_contamination(documents(spark, enumerate(texts)), benchmark, LeakRules(min_quoted=100))
+    assert {row.doc_id for row in judged.where("contaminated").collect()} == expected
