@@ -23,6 +23,7 @@ from starbasket.sources.scratch import materialize
 from starbasket.sources.tables import literal_table
 
 UNDETERMINED = "und"
+MIN_LANDMARKS_PER_LANGUAGE = 4
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ class LanguageModel:
         rows = [row for row, text in enumerate(strings) if any(map(str.isalpha, text))]
         if self.languages and rows:
             outputs = self.landmarks.kernel([strings[row] for row in rows]) @ self.weights
-            names[rows], scores[rows] = np.array(self.languages, object)[outputs.argmax(axis=1)], _top_share(outputs)
+            best = outputs.round(9).argmax(axis=1)
+            names[rows], scores[rows] = np.array(self.languages, object)[best], _top_share(outputs)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
 
@@ -60,20 +62,20 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` distinct whole texts per language.
 
     Rows with a null language or without a letter are ignored. If none is left, the model knows no language
-    and calls every text undetermined. The landmarks are shared equally among the languages.
+    and calls every text undetermined. The ``n_landmarks`` are shared equally among the languages, and grow in number
+    where that would leave too few for each. A landmark is a passage from anywhere in an example.
     """
     require_at_least(1, max_examples=max_examples, n_landmarks=n_landmarks, longest_gram=longest_gram)
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    counts = usable.groupBy("lang").agg(F.approx_count_distinct("text")).limit(n_landmarks + 1).collect()
-    if len(counts) > n_landmarks:
-        raise ValueError(f"{n_landmarks} landmarks are too few for more than {n_landmarks} languages")
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("text")).collect()
     if not counts:
         return LanguageModel([])
 
     languages = sorted(language for language, _ in counts)
     examples = materialize(_examples(usable, counts, max_examples))
-    chosen = examples.where(F.col("rank") <= n_landmarks // len(languages))
-    texts = sorted(text for (text,) in chosen.select(F.left("text", F.lit(PASSAGE_CHARS))).collect())
+    chosen = examples.where(F.col("rank") <= max(n_landmarks // len(languages), MIN_LANDMARKS_PER_LANGUAGE))
+    start = f"int(pmod(xxhash64(text, 1), greatest(1, length(text) - {PASSAGE_CHARS - 1}))) + 1"
+    texts = sorted(text for (text,) in chosen.selectExpr(f"substring(text, {start}, {PASSAGE_CHARS})").collect())
     landmarks = Landmarks(texts, longest_gram)
 
     spread = examples.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
@@ -106,7 +108,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1 for each whole ``text``, in place of columns so named.
 
     A text that is null or has no letter is ``und`` with score 0. A text that resembles none of n languages
-    scores about 1/n, and a tie goes to the language that sorts first.
+    scores about 1/n, and a tie goes to the language that sorts first. Repeated rows get the same prediction, and an
+    empty table gives no rows.
     """
     return with_fields(docs, over_texts(model.predict, "lang_pred string, score double"), ["lang_pred", "score"])
 

@@ -48,14 +48,14 @@ def spectra(texts: Sequence[str], longest_gram: int) -> tuple[np.ndarray, np.nda
 
 
 class Landmarks:
-    """The passages with which every text is compared, as a presence matrix of n-grams by landmarks."""
+    """The passages with which every text is compared, as a matrix of bits: n-grams by landmarks."""
 
     def __init__(self, texts: Sequence[str], longest_gram: int):
         landmark, grams, _ = spectra(texts, longest_gram)
         self.longest_gram = longest_gram
         self.grams, row = np.unique(grams, return_inverse=True)
-        self.presence = np.zeros((len(self.grams), len(texts)), bool)
-        self.presence[row, landmark] = True
+        self.presence = np.zeros((len(self.grams), -(-len(texts) // 8)), np.uint8)
+        np.bitwise_or.at(self.presence, (row, landmark // 8), (128 >> landmark % 8).astype(np.uint8))
         self.norms = np.sqrt(np.bincount(landmark))
 
     def __len__(self) -> int:
@@ -85,5 +85,6 @@ class Landmarks:
         shared = np.zeros((len(texts), len(self)))
         for first in range(0, len(used), GRAMS_PER_PRODUCT):
             some = slice(first, first + GRAMS_PER_PRODUCT)
-            shared += presence[:, some].astype(np.float32) @ self.presence[used[some]].astype(np.float32)
+            in_landmarks = np.unpackbits(self.presence[used[some]], axis=1, count=len(self))
+            shared += presence[:, some].astype(np.float32) @ in_landmarks.astype(np.float32)
         return shared / np.outer(np.sqrt(np.bincount(passage)), self.norms), n_letters

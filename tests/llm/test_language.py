@@ -1,6 +1,7 @@
 """The string kernel against its definition, and the classifier on held-out documents."""
 
 import math
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -66,3 +67,44 @@ def test_without_labels_no_language_is_known_and_only_letterless_texts_go(spark)
     model = fit_language_model(docs)
     assert {row.lang_pred for row in with_language(docs, model).collect()} == {"und"}
     assert rows_of(in_known_language(docs, model)) == [("some words", None)]
+
+
+def fitted(spark, rows: list[tuple[str, str]], **options):
+    return fit_language_model(stored(spark, rows, "text string, lang string"), **options)
+
+
+def predictions(model, texts: list[str]) -> list[str]:
+    return model.predict(pa.array(texts)).field("lang_pred").to_pylist()
+
+
+def test_with_every_example_a_landmark_the_scores_are_those_of_plain_kernel_ridge_regression(spark):
+    def kernel(left: list[str], right: list[str]) -> np.ndarray:
+        grams = {t: {f" {t} "[at : at + n] for n in (1, 2, 3) for at in range(len(t) + 3 - n)} for t in left + right}
+        shared = np.array([[len(grams[a] & grams[b]) for b in right] for a in left])
+        return shared / np.sqrt(np.outer([len(grams[a]) for a in left], [len(grams[b]) for b in right]))
+
+    rows = [(prose(number, 8, lang), lang) for number in range(15) for lang in ("aa", "bb")]
+    known, texts = [text for text, _ in rows], [f"{prose(-n, n)} {prose(-n, 7 - n, 'bb')}" for n in range(1, 7)]
+    outputs = kernel(texts, known) @ np.linalg.solve(kernel(known, known) + 0.1 * np.eye(30), [[1, 0], [0, 1]] * 15)
+    found = fitted(spark, rows, ridge=0.1).predict(pa.array(texts))
+    assert found.field("lang_pred").to_pylist() == [("aa", "bb")[best] for best in outputs.argmax(axis=1)]
+    assert np.allclose(found.field("score"), np.minimum(1, (1 + np.ptp(outputs, axis=1)) / 2), atol=1e-5)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    draw = random.Random(0)
+    alphabets = {f"l{number}": [chr(0x4E00 + code) for code in draw.sample(range(900), 6)] for number in range(300)}
+    rows = [("".join(draw.choices(letters, k=40)), lang) for _ in range(3) for lang, letters in alphabets.items()]
+    assert predictions(fitted(spark, rows[300:]), [text for text, _ in rows[:300]]) == list(alphabets)
+
+
+def test_a_language_that_shows_only_late_in_its_texts_is_learned(spark):
+    opening = "одно и то же вступление " * 100
+    rows = [(opening + prose(number, 900, lang), lang) for number in range(12) for lang in ("aa", "bb")]
+    found = fitted(spark, rows).predict(pa.array([prose("new", 60, lang) for lang in ("aa", "bb")])).to_pylist()
+    assert [row["lang_pred"] for row in found if row["score"] > 0.9] == ["aa", "bb"]
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    rows = [(prose(number, 20), lang) for number in range(5) for lang in ("zz", "mm")]
+    assert set(predictions(fitted(spark, rows), [prose(-number, 20) for number in range(9)])) == {"mm"}
