@@ -28,8 +28,6 @@ LEAF_EXAMPLES = 20
 # In the calibration, the examples that the trees have seen weigh this many together. That steadies a small
 # held-out fold and hardly moves a large one.
 PRIOR_EXAMPLES = 300
-# Longer runs of letters are no words, and would make the size of a lexicon unbounded.
-LONGEST_TERM = 64
 # The feature rows are few and small, and every level of every tree is a job over all their partitions.
 EXAMPLES_PER_TASK = 20_000
 
@@ -48,17 +46,16 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 50_000,
     n_trees: int = 15,
     depth: int = 3,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` documents that ``labels`` marks as ``toxic`` or not.
 
     Labels with a null ``doc_id`` or mark are ignored. Copies of a text are one example, which is toxic if any
-    of their labels says so. Of several texts under one id, one is taken. The lexicon holds the ``max_terms``
-    most telling words and stems.
+    of their labels says so. Of several texts under one id, one is taken. The lexicon holds every word and stem of
+    the examples that is evidence enough, so ``max_examples`` bounds it too.
     """
-    require_at_least(1, max_examples=max_examples, max_terms=max_terms, n_trees=n_trees, depth=depth)
+    require_at_least(1, max_examples=max_examples, n_trees=n_trees, depth=depth)
     examples = materialize(_examples(docs, labels, max_examples))
     sizes = np.zeros((N_FOLDS, 2))
     for fold, label, n in examples.groupBy("fold", "label").count().collect():
@@ -67,7 +64,7 @@ def fit_toxicity_model(
     if not sizes.sum(axis=0).all():
         return ToxicityModel(prior)
 
-    lexicon, without_fold = _lexicons(examples, max_terms)
+    lexicon, without_fold = _lexicons(examples)
     folds = [
         examples.where(F.col("fold") == fold).select("fold", "draw", "label", _features(others).alias("features"))
         for fold, others in enumerate(without_fold)
@@ -103,13 +100,13 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
 
 
-def _lexicons(examples: DataFrame, max_terms: int) -> tuple[Lexicon, list[Lexicon]]:
+def _lexicons(examples: DataFrame) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of all examples, and for each fold the lexicon of the other folds."""
     spread = examples.repartition(examples.sparkSession.sparkContext.defaultParallelism)
     words = spread.select(
         F.expr("fold * 2 + label").alias("cell"),
         F.explode(F.array_distinct(F.split(over_texts(plain_texts, "string"), " "))).alias("word"),
-    ).where(F.length("word").between(1, LONGEST_TERM))
+    ).where("word != ''")
     counts = materialize(words.groupBy("word", "cell").count())
     totals = np.zeros((N_FOLDS, 2))
     for cell, n in counts.groupBy("cell").agg(F.sum("count")).collect():
@@ -121,7 +118,7 @@ def _lexicons(examples: DataFrame, max_terms: int) -> tuple[Lexicon, list[Lexico
     lift = _lift(sum(cells[0::2]), sum(cells[1::2]), totals.sum(axis=0))
     # Leaving a fold out can raise a lift, so terms somewhat below the weakest grade are fetched too.
     telling = terms.groupBy("term").agg(F.array(*cells).alias("cells"), lift.alias("lift")).where(f"lift > {WEAK / 2}")
-    found = telling.orderBy(F.desc("lift"), "term").limit(max_terms).toArrow()
+    found = telling.select("term", "cells").toArrow()
     names = np.array(found["term"].to_pylist(), object)
     by_fold = as_matrix(found["cells"]).reshape(-1, N_FOLDS, 2) if len(found) else np.zeros((0, N_FOLDS, 2))
 
@@ -144,7 +141,8 @@ def _features(lexicon: Lexicon) -> Column:
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, in place of a column so named.
 
-    A null text scores like an empty one, and equal texts score equally. No other column is an input.
+    A null text scores like an empty one, and equal texts score equally. No other column is an input, and an
+    empty table gives no rows.
     """
     if model.trees is None:
         return docs.withColumn("score", F.lit(model.prior))

@@ -1,8 +1,13 @@
 """Toxicity features by hand, and scores on held-out documents. The insults are made up for the tests."""
 
+import math
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from starbasket.llm import jobs
 from starbasket.llm.toxicity import fit_toxicity_model, with_toxicity
@@ -39,6 +44,52 @@ def test_features_of_a_small_insult():
     assert empty == null == dict.fromkeys(FEATURES, 0)
 
 
+# Each written word with its plain form and its lift.
+WRITTEN = {"you": ("you", 0), "DU": ("du", 0), "fine": ("fine", 0), "FINE": ("fine", 0), "meh": ("meh", 4)}
+WRITTEN |= {"Ugh": ("ugh", 7), "1d10t": ("idiot", 12), "LOOOSER": ("loser", 12), "bl0rfing": ("blorfing", 50)}
+
+
+def plain_features(words: list[str], text: str) -> dict[str, float]:
+    lifts = [WRITTEN[word][1] for word in words]
+    hits = [at for at, lift in enumerate(lifts) if lift >= 6]
+    addresses = [at for at, word in enumerate(words) if WRITTEN[word][0] in ("you", "du")]
+    distances = [min((abs(hit - at) for at in addresses), default=math.inf) for hit in hits]
+    evidence = [math.log(max(lift / 3, 1)) for lift in lifts]
+    disguised, stretched = ([bool(re.search(pattern, word)) for word in words] for pattern in (r"\d", r"(.)\1\1"))
+    per_word = {
+        "weak_density": sum(lift >= 3 for lift in lifts),
+        "fair_density": len(hits),
+        "strong_density": sum(lift >= 12 for lift in lifts),
+        "mean_evidence": sum(evidence),
+        "second_person_rate": len(addresses),
+        "addressed_density": sum(distance <= 5 for distance in distances),
+        "shouted_rate": sum(word.isupper() and len(word) > 2 for word in words),
+        "disguised_rate": sum(disguised),
+        "stretched_rate": sum(stretched),
+        "obfuscated_density": sum(disguised[hit] or stretched[hit] for hit in hits),
+    }
+    per_character = {"capital_rate": "[A-Z]", "punctuation_rate": "[,!€]", "exclamation_rate": "!"}
+    return {
+        **{name: total / max(1, len(words)) for name, total in per_word.items()},
+        **{name: len(re.findall(pattern, text)) / max(1, len(text)) for name, pattern in per_character.items()},
+        "top_evidence": max((evidence[hit] for hit in hits), default=0),
+        "passage_hits": max((sum(first <= hit < first + 100 for hit in hits) for first in hits), default=0),
+        "second_person_closeness": 1 / min(distances, default=math.inf),
+    }
+
+
+PIECES = st.lists(st.tuples(st.sampled_from(list(WRITTEN)), st.sampled_from([" ", ", ", "! ", " € ", "\n"])))
+
+
+@given(st.lists(st.tuples(PIECES, st.sampled_from([1, 12])), min_size=1, max_size=4))
+def test_all_features_equal_their_plain_definitions(drawn):
+    pieces = [own * n_repeats for own, n_repeats in drawn]
+    texts = ["".join(word + gap for word, gap in own) for own in pieces]
+    found = toxicity_features(Lexicon({"blorf-": 50.0, "meh": 4.0, "ugh": 7.0}), pa.array(texts)).to_pylist()
+    for values, own, text in zip(found, pieces, texts, strict=True):
+        assert dict(zip(FEATURES, values)) == pytest.approx(plain_features([word for word, _ in own], text))
+
+
 def test_held_out_sample_documents_are_told_apart(spark, sample_dir):
     toxic = {row["doc_id"]: row["toxic"] for row in read_records(sample_dir, "labels")}
     rows = jobs.toxicity_scores(spark, sample_dir).collect()
