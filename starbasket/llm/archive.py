@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starbasket.llm.warc import joined_record, split_records
 from starbasket.operators.skew import lookup_join
+from starbasket.sources.scratch import measure
 from starbasket.sources.store import Store
 
 
@@ -25,16 +26,23 @@ def _digest() -> Column:
 def add_to_archive(records: DataFrame, folder: str) -> None:
     """Add records to a new or existing archive: all of them or, if the job stops, none.
 
-    A repeated record is kept as often as it comes, and a null is no record. Copies of a payload are merged
-    before the shuffle, so even one that a third of all records share travels once from each task.
+    A load is known by its records, so a rerun with the same ones changes nothing. Within a load a repeated record
+    is kept as often as it comes, a null is no record, and an empty table gives an empty archive. Copies of a payload
+    are merged before the shuffle, so even one that a third of all records share travels once from each task.
     """
     store = Store(records.sparkSession, folder)
     parts = split_records(records.where(F.isnotnull("record"))).withColumn("digest", _digest())
+    # Sums of hashes depend on how often each record comes, but not on their order.
+    sums = (F.sum(F.xxhash64(F.lit(seed), "head", "digest").cast("decimal(20)")) for seed in (0, 1))
+    heads, found = measure(parts.select("head", "digest"), load=F.md5(F.concat_ws(" ", *sums)))
+    loads = store.facts.get("loads", [])
+    if found["load"] in loads:
+        return
     payloads = parts.select("digest", "payload").distinct()
     if "payloads" in store:
         payloads = payloads.join(store.read("payloads"), ["digest", "payload"], "left_anti")
-    with store.publishing():
-        store.append("heads", parts.select("head", "digest"))
+    with store.publishing(loads=[*loads, found["load"]]):
+        store.append("heads", heads)
         store.append("payloads", payloads)
         # Payloads were merged by their bytes, so a digest that is stored twice stands for different bytes.
         collision = store.read("payloads").groupBy("digest").count().where("count > 1").first()

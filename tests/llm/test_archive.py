@@ -65,6 +65,11 @@ def test_foreign_and_own_records_come_back_exactly_and_each_payload_is_stored_on
     assert payloads[b"hot " * 40] == max(payloads.values()) == 1
 
 
+def test_a_load_that_comes_again_is_not_archived_again(spark, sample_dir, out):
+    first = jobs.page_archive(spark, sample_dir, out).toArrow()
+    assert_same_rows(jobs.page_archive(spark, sample_dir, out), first)
+
+
 def test_a_changed_payload_is_noticed(spark, records, out):
     add_to_archive(records, out)
     store = Store(spark, out)
