@@ -13,7 +13,7 @@ from starbasket.llm.line_arrays import ArrayLineSimilarity
 from starbasket.llm.line_dedup import without_repeated_lines
 from starbasket.llm.line_minhash import LineSimilarity
 from starbasket.llm.manifest import build_manifest, verify_documents
-from starbasket.llm.neighbours import build_index, nearest_neighbours
+from starbasket.llm.neighbours import neighbours_by_length
 from starbasket.llm.simhash import near_duplicate_groups
 from starbasket.llm.spelling import spelling_variants, word_occurrences
 from starbasket.llm.suffix_dedup import kept_bytes, with_repeated_spans
@@ -113,7 +113,7 @@ def fuzzy_line_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.8,
 def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """The nearest embeddings, among all, of each one whose id is a multiple of ``query_every``."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+    return neighbours_by_length(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str, shingle_words: int = 3, distance: int = 2) -> DataFrame:

@@ -34,6 +34,7 @@ QUERIES_PER_BATCH = 64
 ROUNDING_MARGIN = 1e-9
 VISITS = "query_id long, query array<double>, shard long, leaves array<long>"
 MATCHES = "query_id long, vec_id long, score double, leaf int"
+NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -63,23 +64,36 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
 def build_index(vectors: DataFrame, branching: int = 16, leaf_size: int = 16, max_sample: int = 20_000) -> VectorIndex:
     """Index every row of ``vec_id`` and ``embedding``, with a tree fitted on at most ``max_sample`` of them.
 
-    A row takes no part if its id is null, or if its vector is null, zero, holds a null or non-finite
-    component, or has another length than most. Repeated rows count once. Other columns are ignored.
+    A row takes no part if its id is null, or if its vector is null, zero, or holds a null or non-finite
+    component. Repeated rows count once, and other columns are ignored. An index has one dimension, so vectors of
+    several lengths are refused; ``neighbours_by_length`` takes those.
     """
     require_at_least(1, leaf_size=leaf_size, max_sample=max_sample)
     require_at_least(2, branching=branching)
     rows = _usable(vectors)
-    commonest = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if commonest is None:
+    shortest, dimension = rows.selectExpr("min(size(vector))", "max(size(vector))").first()
+    if dimension is None:
         return VectorIndex(rows.withColumn("leaf", F.lit(0)), 0, None)
-    rows = rows.where(F.size("vector") == commonest.length)
+    if shortest != dimension:
+        raise ValueError(f"an index needs vectors of one length, got lengths from {shortest} to {dimension}")
     tree = KMeansTree(as_matrix(_sample(rows, max_sample).toArrow()["vector"]), branching, leaf_size)
 
     @F.arrow_udf("int")
     def leaf_of(vectors: pa.Array) -> pa.Array:
         return pa.array(tree.leaves_of(as_matrix(vectors)))
 
-    return VectorIndex(materialize(rows.withColumn("leaf", leaf_of("vector")).distinct()), commonest.length, tree)
+    return VectorIndex(materialize(rows.withColumn("leaf", leaf_of("vector")).distinct()), dimension, tree)
+
+
+def neighbours_by_length(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+    """``nearest_neighbours`` with an index for each length among the queries, since only equal lengths have a cosine.
+
+    Empty tables give no rows.
+    """
+    found = literal_table(queries.sparkSession, [], NEIGHBOURS)
+    for (length,) in sorted(_usable(queries).select(F.size("vector")).distinct().collect()):
+        found = found.union(nearest_neighbours(build_index(vectors.where(F.size("embedding") == length)), queries, k))
+    return found
 
 
 def nearest_neighbours(
@@ -100,7 +114,7 @@ def nearest_neighbours(
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
     if index.tree is None:
-        return literal_table(queries.sparkSession, [], "query_id long, rank int, vec_id long, score double")
+        return literal_table(queries.sparkSession, [], NEIGHBOURS)
     # Ties go to the smaller id, so of many copies of a vector only the first k beside a query can be found.
     contenders = materialize(top_per_group(index.rows, ["vector"], ["vec_id"], k + 1).drop("rank"))
     leaf_sizes = dict(contenders.groupBy("leaf").count().collect())

@@ -65,3 +65,9 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     rows += [(50 * number, vector) for number, vector in enumerate(unusable, 1)]
     found = jobs.embedding_neighbours(spark, write_corpus(tmp_path, embeddings=rows))
     assert rows_of(found) == [(0, 1, 2, 0.0), (0, 2, 1, -1.0)]
+
+
+def test_each_length_is_searched_among_itself(spark, tmp_path):
+    rows = [(0, [1, 0]), (1, [0, 1]), (2, [-1, 0]), (50, [0, 0, 2]), (51, [0, 0, 1]), (7, [1])]
+    found = jobs.embedding_neighbours(spark, write_corpus(tmp_path, embeddings=rows))
+    assert rows_of(found) == [(0, 1, 1, 0.0), (0, 2, 2, -1.0), (50, 1, 51, 1.0)]
