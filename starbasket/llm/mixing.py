@@ -100,7 +100,7 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, block_words: int = 2_048, see
     A piece is ``n_words`` words from ``first_word`` on of the document with that ``row`` and ``key``, in its
     ``epoch``. Each source gives its target, rounded to whole words, so only its last block may be short.
     Documents without words are never taken. The same rows and seed give the same mix, however they are
-    partitioned.
+    partitioned. Repeated rows count as documents of their own, and an empty table gives an empty mix.
     """
     require_at_least(1, block_words=block_words)
     by_source = Window.orderBy(F.asc_nulls_last("source"))

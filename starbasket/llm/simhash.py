@@ -64,7 +64,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row, repeated ones included.
 
     ``component_id`` is the smallest id that links of at most ``distance`` bits reach from the row's text. It
-    is null only where all those ids are. Other columns are ignored.
+    is null only where all those ids are. Texts without words have the fingerprint 0, other columns are ignored, and
+    an empty table gives no rows.
     """
     prints, classes, firsts = _groups(docs, shingle_words, distance)
     named = lookup_join(classes, firsts, ["component"]).selectExpr("fingerprint", "first.doc_id AS component_id")

@@ -57,6 +57,7 @@ def write_token_files(
     A null text is empty and so has only the end id. Rows that share an id are all written, in an order
     fixed by their texts, and null ids come last. Other columns are ignored. A block holds about
     ``block_bytes`` of text. The files take the place of earlier ones in the folder only once all are written.
+    An empty table gives an index without blocks.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     bits = bits_for(max(Encoder(definition).largest_id(), end_id))
@@ -67,6 +68,7 @@ def write_token_files(
 
     store = Store(spark, folder)
     with store.publishing(bits=bits, end_id=end_id):
+        store.withdraw_tables()
         layout = _Layout(Location(spark, store.new_folder("ids")).uri(), bits, end_id, block_bytes)
         write = partial(_write_part, spark.sparkContext.broadcast({"definition": definition}), layout)
         blocks = store.replace("blocks", _with_corpus_starts(materialize(ordered.mapInArrow(write, WRITTEN_BLOCKS))))

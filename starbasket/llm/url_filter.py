@@ -89,7 +89,8 @@ def with_url_verdicts(pages: DataFrame, index: RuleIndex, default: str = ALLOW)
     """Add ``host``, ``path``, ``rule`` and ``verdict`` for each row's ``url``, in place of columns so named.
 
     The longest fitting rule decides, and among equally long ones that with the longer host. Without one,
-    as for a null or a url with no ``://``, ``rule`` is null and the verdict is ``default``.
+    as for a null or a url with no ``://``, ``rule`` is null and the verdict is ``default``. Repeated rows each get
+    their verdict, and an empty table gives no rows.
     """
     context = pages.sparkSession.sparkContext
     for file in set(index.files) - {added.rpartition("/")[2] for added in context.listFiles}:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,10 @@ def write_corpus(folder: Path, **tables: Sequence[tuple]) -> str:
     for name, columns in COLUMNS.items():
         records = [dict(zip(columns, row, strict=True)) | extras for row in tables.get(name, [])]
         schema = pa.schema(columns | dict.fromkeys(CLASHING, _TEXT))
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, schema)
+        if name == "documents":
+            table = table.append_column("n_chars", pc.utf8_length(table["text"]))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -10,6 +11,7 @@ from starbasket import cli
 from starbasket.llm import jobs
 from starbasket.llm.tables import read_documents
 from starbasket.llm.token_files import TokenFiles
+from starbasket.sources.store import Store
 from tests.llm.corpus import prose, write_corpus
 
 
@@ -39,9 +41,29 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, ou
     assert TokenFiles(spark, out).span(packed[1].start - 1, 1).tolist() == [0]
 
 
+def test_every_prefix_of_the_tokens_in_training_order_has_the_source_weights(spark, tmp_path, out):
+    # Each source has a word of its own, so a token tells where it comes from.
+    words = ["apple", "house", "water"]
+    rows = [(n, f" {words[n // 150]}" * (900 + n), "aa", words[n // 150]) for n in range(450)]
+    data = write_corpus(tmp_path / "data", documents=rows)
+    mixed = corpus_pipeline.mix_sources(spark, read_documents(spark, data), data)
+    corpus_pipeline.pack_tokens(spark, corpus_pipeline.write_table(mixed, str(tmp_path / "mixed")), data, out)
+
+    ids = np.concatenate([row.ids for row in TokenFiles(spark, out).documents().orderBy("start").collect()])
+    pieces = Store(spark, out).read("order").orderBy("slot", "block_offset").collect()
+    positions = np.concatenate([np.arange(piece.start, piece.start + piece.n_tokens) for piece in pieces])
+    assert np.array_equal(np.sort(positions), np.arange(len(ids)))
+    read = ids[positions][ids[positions] > 0]
+    for weight, token in enumerate(dict.fromkeys(ids[ids > 0]), 1):
+        assert np.abs(np.cumsum(read == token) - np.arange(len(read)) * weight / 6).max() < 4 * 2_048 < len(read) / 50
+
+
 @pytest.mark.parametrize("job", [*cli.jobs([jobs]).values(), corpus_pipeline.run], ids=lambda job: job.__name__)
-def test_empty_tables_give_empty_results(spark, tmp_path, job):
-    assert job(spark, write_corpus(tmp_path)).collect() == []
+def test_empty_tables_give_empty_results(spark, tmp_path, out, job):
+    data, options = write_corpus(tmp_path / "data"), {}
+    if job is jobs.corpus_verification:
+        jobs.corpus_manifest(spark, data, options.setdefault("manifest_dir", out))
+    assert job(spark, data, **options).collect() == []
 
 
 def test_a_job_runs_from_the_command_line(spark, sample_dir, out):
