@@ -2,8 +2,8 @@
 the sources, and encode.
 
 Every stage is a function of a session, the documents that the stage before kept, and the data folder. All
-but the last return the columns that they were given. Nulls, repeated rows and empty tables have the results
-that the operators state.
+but the last return the columns that they were given. Every stage reads whole texts, leaves further columns
+alone whatever their names, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,39 +15,55 @@ from starbasket.llm.mixing import document_sizes, mixed_documents, plan_mix
 from starbasket.llm.simhash import without_near_duplicates
 from starbasket.llm.tables import read_corpus_table, read_documents
 from starbasket.llm.token_files import write_token_files
-from starbasket.sources.scratch import scratch_path, short_lived_scratch, write_table
+from starbasket.llm.training_order import publish_training_order
+from starbasket.sources.scratch import materialize, scratch_path, short_lived_scratch, write_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or resemble none of the languages that ``lang`` marks.
 
-    A row's own ``lang``, null or not, plays no part in its verdict.
+    A row's own ``lang``, null or not, plays no part in its verdict, so repeated rows stay or go together.
+    An empty table stays empty.
     """
     return in_known_language(docs, fit_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of texts linked by at most 2 SimHash bits."""
+    """Keep one row, that with the smallest id, of each group of texts linked by at most 2 SimHash bits.
+
+    Null ids come last. Repeated rows are one group, and so are all texts without words. An empty table stays empty.
+    """
     return without_near_duplicates(docs, shingle_words=3, distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text quotes or re-parameterises an item of the folder's benchmark."""
+    """Drop every row whose text quotes or re-parameterises an item of the folder's benchmark.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table stays empty.
+    """
     return without_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each whole document up to three times, under its own id, so that the sources meet their weights.
 
-    Null is a source of its own, and texts without words are not taken.
+    Null is a source of its own, and texts without words are not taken. Repeated rows count as documents of their
+    own, and an empty table stays empty.
     """
     sizes = document_sizes(docs)
     return mixed_documents(docs, plan_mix(sizes, cyclic_targets(sizes)), position=None)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the token files, and read back ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` of every row."""
-    return write_token_files(docs, output_dir or scratch_path(spark, "tokens"), default_tokenizer()).checksums()
+    """Write the token files, and read back ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` of every row.
+
+    The files are in the order of the ids, and their table ``order`` is the low-discrepancy schedule in which to train
+    on them. A null text is empty, every repeated row is written, and an empty table gives no rows.
+    """
+    folder = output_dir or scratch_path(spark, "tokens")
+    written = materialize(write_token_files(docs, folder, default_tokenizer()).checksums())
+    publish_training_order(docs, written, folder)
+    return written
 
 
 STAGES = [
