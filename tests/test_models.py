@@ -140,6 +140,15 @@ def test_topics_tell_two_kinds_of_business_apart(spark, tmp_path):
         assert main.weight > 0.8 and math.isclose(main.weight + other.weight, 1)
 
 
+def test_the_commonest_words_never_share_a_term(spark, tmp_path):
+    common = [f"common{number}" for number in range(12)]
+    reviews = [(str(n), "u", f"b{n % 5}", 3.0, "", " ".join([*common, f"rare{n}"])) for n in range(40)]
+    data = write_tables(tmp_path, reviews=[*reviews, ("odd", "u", "odd", 3.0, "", "unheard")])
+    rows = review_topics(spark, data, n_topics=2, n_words=20, n_terms=12, n_passes=2).collect()
+    assert Counter(row.word for row in rows if row.word) == dict.fromkeys(common, 2)
+    assert sum(row.weight for row in rows if row.business_id == "odd") == pytest.approx(1)
+
+
 def test_a_business_with_only_rare_words_has_a_mix_of_topics(spark, tmp_path):
     common = " ".join(f"word{number}" for number in range(6_000))
     reviews = [(name, "u", name, 3.0, "", text) for name, text in (("a", common), ("b", common), ("odd", "unheard"))]
