@@ -189,10 +189,14 @@ class Projection:
     def _tails_of_long(self, heads: DataFrame) -> DataFrame:
         """Each head meets each segment of its basket, and different segments lie in different tasks."""
         by_segment = [*self._by_basket, "segment"]
+        # The members are sorted, so a binary search finds where the tail starts.
+        steps = "transform(sequence(length(bin(size(members))) - 1, 0), power -> shiftleft(1, power))"
+        follows = self._follows.replace("member", "get(members, n + step - 1)")
+        n_before = f"aggregate({steps}, 0, (n, step) -> n + if(NOT {follows}, step, 0))"
         return (
             heads.selectExpr("*", "explode(sequence(0, n_segments - 1)) AS segment")
             .join(over_all_tasks(self._long, *by_segment).hint("merge"), by_segment)
-            .selectExpr(*self._by_basket, "anchor", f"filter(members, member -> {self._follows}) AS tail")
+            .selectExpr(*self._by_basket, "anchor", f"slice(members, {n_before} + 1, size(members)) AS tail")
         )
 
     def _open_tails(self) -> DataFrame:
