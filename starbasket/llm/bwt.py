@@ -34,13 +34,20 @@ def transform(strings: Sequence[bytes]) -> Transform:
     places = np.arange(len(text))
     lengths = np.repeat(ends, sizes) - places
     words, leap = _words(text, places + (lengths > 0), lengths)
-    suffixes = np.argsort(words, kind="stable")
+    suffixes = _stable_order(words)
     _refine(suffixes, words, leap, sizes.max())
     rows = np.empty_like(suffixes)
     rows[suffixes] = places
     return Transform(text[suffixes - 1], rows[ends - sizes + 1])
 
 
+def _stable_order(words: np.ndarray) -> np.ndarray:
+    """Sorting values is much quicker than sorting their places, so the places first ride in the lowest bits."""
+    low_bits = np.uint64(2 ** len(words).bit_length() - 1)
+    nearly = (np.sort(words & ~low_bits | np.arange(len(words), dtype=np.uint64)) & low_bits).view(np.int64)
+    return nearly.take(np.argsort(words.take(nearly), kind="stable"))
+
+
 class Merge:
     """Some transforms, merged on the first ``depth`` bytes of their suffixes.
 
@@ -92,48 +99,57 @@ def _first_and_successor(shard: Transform, base: int) -> tuple[np.ndarray, np.nd
 
 def _words(first: np.ndarray, successor: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The word with which each suffix begins, and the suffix that follows this word."""
-    words, jumps = first, [successor, successor[successor]]
-    jumps.append(jumps[1][jumps[1]])
+    words, jumps = first, [successor, successor.take(successor)]
+    jumps.append(jumps[1].take(jumps[1]))
     for wider, jump in zip((np.uint16, np.uint32, np.uint64), jumps, strict=True):
-        words = words.astype(wider) << 8 * words.itemsize | words[jump]
+        words = words.astype(wider) << 8 * words.itemsize | words.take(jump)
     words = words & ~np.uint64(255) | np.minimum(lengths, WORD_BYTES).astype(np.uint8)
-    return words, jumps[2][jumps[1][successor]]
+    return words, jumps[2].take(jumps[1].take(successor))
 
 
 def _refine(order: np.ndarray, words: np.ndarray, leap: np.ndarray, depth: int) -> np.ndarray:
     """Settle, in place, an order that is right in the first word. Returns the neighbours' common prefixes."""
-    common = np.full(len(order), depth, np.int32)
-    slots, cursors, opens = np.arange(len(order)), order.copy(), np.zeros(len(order), bool)
-    common[0], opens[0] = 0, True
-    for known in range(0, depth, WORD_BYTES):
-        word, is_tied = words[cursors], ~opens[1:]
+    words, slots = words.take(order), np.arange(len(order))
+    common = np.pad(_shared_bytes(words[:-1], words[1:]), (1, 0))
+    opens = common < WORD_BYTES
+    common += ~opens * np.int32(depth)
+    # A word is known by the slot at which its first block opens. That and the next row make one number, so a pass
+    # fetches both at once.
+    steps = np.empty_like(order)
+    steps[order] = np.maximum.accumulate(slots * opens) << 32
+    steps |= leap
+    step, n_parted = steps.take(order), len(order)
+    for known in range(WORD_BYTES, depth, WORD_BYTES):
+        if n_parted > len(slots) // 8:
+            unsettled = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+            slots, step, opens, n_parted = slots.take(unsettled), step.take(unsettled), opens.take(unsettled), 0
+        if not len(slots):
+            break
+        step = steps.take(step & 0xFFFFFFFF)
+        word, is_tied = (step >> 32).astype(np.int32), ~opens[1:]
         disordered = np.flatnonzero(is_tied & (word[1:] < word[:-1]))
         if len(disordered):
             at, block = _blocks_around(disordered, opens)
-            source = at[np.lexsort((word[at], block))]
-            word[at], cursors[at], order[slots[at]] = word[source], cursors[source], order[slots[source]]
-        has_ended = word[1:].astype(np.uint8) < WORD_BYTES
-        parted = np.flatnonzero(is_tied & ((word[1:] != word[:-1]) | has_ended)) + 1
-        common[slots[parted]] = known + _shared_bytes(word[parted - 1], word[parted])
+            source = at.take(np.argsort(block << 32 | word.take(at), kind="stable"))
+            word[at], step[at], order[slots[at]] = word[source], step[source], order[slots[source]]
+        parted = np.flatnonzero(is_tied & (word[1:] != word[:-1])) + 1
+        common[slots[parted]] = known + _shared_bytes(words.take(word[parted - 1]), words.take(word[parted]))
         opens[parted] = True
-        unsettled = np.flatnonzero(~(opens & np.append(opens[1:], True)))
-        if not len(unsettled):
-            break
-        slots, cursors, opens = slots[unsettled], leap[cursors[unsettled]], opens[unsettled]
+        n_parted += len(parted)
     return np.minimum(common, depth)
 
 
 def _blocks_around(members: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All places of the blocks that hold some ascending members, and a rising number for each block."""
-    bounds = np.append(np.flatnonzero(opens), len(opens))
+    """All places of the blocks that hold some ascending members, and beside each the end of its block."""
+    bounds = np.flatnonzero(np.append(opens, True))
     blocks = np.searchsorted(bounds, members, side="right")
-    blocks = blocks[np.diff(blocks, prepend=0) > 0]
-    sizes = bounds[blocks] - bounds[blocks - 1]
-    numbers = np.arange(len(blocks), dtype=np.min_scalar_type(len(blocks)))
-    return np.arange(sizes.sum()) + np.repeat(bounds[blocks] - np.cumsum(sizes), sizes), np.repeat(numbers, sizes)
+    blocks = blocks[np.append(True, blocks[1:] != blocks[:-1])]
+    stops = bounds[blocks]
+    sizes = stops - bounds[blocks - 1]
+    return np.arange(sizes.sum()) + np.repeat(stops - np.cumsum(sizes), sizes), np.repeat(stops, sizes)
 
 
 def _shared_bytes(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
-    differences = (lower ^ upper).byteswap()
+    differences = (lower ^ upper).astype(">u8").view("<u8")
     n_equal = np.bitwise_count(~differences & (differences - np.uint64(1))) >> 3
     return np.minimum(n_equal, lower.astype(np.uint8)).astype(np.int32)

@@ -133,7 +133,13 @@ def _merged_spans(segments: DataFrame, n_families: int, depth: int) -> DataFrame
     return materialize(shards.groupBy("family").applyInArrow(lambda family: _merge_family(family, depth), _SPAN))
 
 
+def _keep_freed_memory() -> None:
+    """Once glibc has freed so large a block, it reuses smaller ones instead of asking the kernel for new pages."""
+    np.empty(30 * 2**20, np.uint8)
+
+
 def _transform_shard(segments: pa.Table) -> pa.Table:
+    _keep_freed_memory()
     symbols, heads = transform(segments["data"].to_pylist())
     lists = {"heads": heads, "digests": segments["digest"].to_pylist(), "n_copies": segments["n_copies"].to_numpy()}
     return pa.Table.from_pylist([{"family": segments["family"][0].as_py(), "symbols": symbols.tobytes(), **lists}])
@@ -141,6 +147,7 @@ def _transform_shard(segments: pa.Table) -> pa.Table:
 
 def _merge_family(shards: pa.Table, depth: int) -> pa.Table:
     """One span for each run of repeated windows in a segment."""
+    _keep_freed_memory()
     stored = zip(shards["symbols"].to_pylist(), shards["heads"].to_numpy(), strict=True)
     merge = Merge([Transform(np.frombuffer(symbols, np.uint8), heads) for symbols, heads in stored], depth)
     digests, n_copies = (shards[name].combine_chunks().flatten() for name in ("digests", "n_copies"))

@@ -8,7 +8,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from starbasket.llm import anchors, suffix_dedup
@@ -41,6 +41,7 @@ def measures(doc_id: int, text: str | None, spans: list[tuple[int, int]]) -> tup
     return doc_id, len(data), len(data) - len(kept), len(spans), sha256(kept).hexdigest()
 
 
+@example([[b"ab" * 30, b"b" + b"ab" * 9 + b"b"], [b"ab" * 12 + b"a" * 20]], 23)
 @given(st.lists(st.lists(strings, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 70))
 def test_a_merge_is_the_transform_of_all_strings_with_their_common_prefixes(shards, depth):
     everything, transforms = [string for shard in shards for string in shard], list(map(transform, shards))
