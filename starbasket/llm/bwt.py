@@ -35,7 +35,7 @@ def transform(strings: Sequence[bytes]) -> Transform:
     lengths = np.repeat(ends, sizes) - places
     words, leap = _words(text, places + (lengths > 0), lengths)
     suffixes = _stable_order(words)
-    _refine(suffixes, words, leap, sizes.max())
+    _refine(suffixes, *_steps(suffixes, words, leap), sizes.max())
     rows = np.empty_like(suffixes)
     rows[suffixes] = places
     return Transform(text[suffixes - 1], rows[ends - sizes + 1])
@@ -53,18 +53,19 @@ class Merge:
 
     Rows and strings are numbered through all shards. ``interleave`` lists the rows in merged order, and ``common``
     the prefix that each shares with the one before it, up to ``depth``. ``string``, ``offset`` and ``length`` say
-    of each row which suffix it is.
+    of each row which suffix it is. Suffixes of fewer than ``shortest`` bytes are read, but get no place in the order.
     """
 
-    def __init__(self, shards: Sequence[Transform], depth: int):
+    def __init__(self, shards: Sequence[Transform], depth: int, shortest: int = 0):
         self.depth = depth
         bases = np.cumsum([0, *(len(shard.symbols) for shard in shards)])
         first, successor = map(np.concatenate, zip(*map(_first_and_successor, shards, bases), strict=True))
         self._locate(np.concatenate([shard.heads + base for shard, base in zip(shards, bases)]), successor)
         words, leap = _words(first, successor, self.length)
         # Each shard's words already ascend, and a stable sort only merges such runs.
-        self.interleave = np.argsort(words, kind="stable")
-        self.common = _refine(self.interleave, words, leap, depth)
+        rows = np.argsort(words, kind="stable")
+        self.interleave = rows.compress(self.length.take(rows) >= shortest)
+        self.common = _refine(self.interleave, *_steps(rows, words, leap), depth)
 
     def _locate(self, heads: np.ndarray, successor: np.ndarray) -> None:
         """Walk all strings from their heads at once."""
@@ -107,18 +108,24 @@ def _words(first: np.ndarray, successor: np.ndarray, lengths: np.ndarray) -> tup
     return words, jumps[2].take(jumps[1].take(successor))
 
 
-def _refine(order: np.ndarray, words: np.ndarray, leap: np.ndarray, depth: int) -> np.ndarray:
+def _steps(order: np.ndarray, words: np.ndarray, leap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted words, and for each suffix one number that a pass fetches: its word's place and the next suffix.
+
+    Equal words have one place, unless they end their suffixes; those keep the order that they have.
+    """
+    words, steps = words.take(order), np.empty_like(order)
+    is_new = np.append(True, words[1:] != words[:-1]) | (words.astype(np.uint8) < WORD_BYTES)
+    steps[order] = np.maximum.accumulate(np.arange(len(order)) * is_new) << 32
+    return words, steps | leap
+
+
+def _refine(order: np.ndarray, words: np.ndarray, steps: np.ndarray, depth: int) -> np.ndarray:
     """Settle, in place, an order that is right in the first word. Returns the neighbours' common prefixes."""
-    words, slots = words.take(order), np.arange(len(order))
-    common = np.pad(_shared_bytes(words[:-1], words[1:]), (1, 0))
+    slots, step, n_parted = np.arange(len(order)), steps.take(order), len(order)
+    firsts = words.take(step >> 32)
+    common = np.pad(_shared_bytes(firsts[:-1], firsts[1:]), (1, 0))[: len(order)]
     opens = common < WORD_BYTES
     common += ~opens * np.int32(depth)
-    # A word is known by the slot at which its first block opens. That and the next row make one number, so a pass
-    # fetches both at once.
-    steps = np.empty_like(order)
-    steps[order] = np.maximum.accumulate(slots * opens) << 32
-    steps |= leap
-    step, n_parted = steps.take(order), len(order)
     for known in range(WORD_BYTES, depth, WORD_BYTES):
         if n_parted > len(slots) // 8:
             unsettled = np.flatnonzero(~(opens & np.append(opens[1:], True)))

@@ -149,7 +149,8 @@ def _merge_family(shards: pa.Table, depth: int) -> pa.Table:
     """One span for each run of repeated windows in a segment."""
     _keep_freed_memory()
     stored = zip(shards["symbols"].to_pylist(), shards["heads"].to_numpy(), strict=True)
-    merge = Merge([Transform(np.frombuffer(symbols, np.uint8), heads) for symbols, heads in stored], depth)
+    transforms = [Transform(np.frombuffer(symbols, np.uint8), heads) for symbols, heads in stored]
+    merge = Merge(transforms, depth, shortest=depth)
     digests, n_copies = (shards[name].combine_chunks().flatten() for name in ("digests", "n_copies"))
     rows = merge.repeated_rows(n_copies.to_numpy())
     windows = np.sort(merge.string[rows].astype(np.int64) << 32 | merge.offset[rows])

@@ -51,10 +51,11 @@ def test_a_merge_is_the_transform_of_all_strings_with_their_common_prefixes(shar
     assert np.concatenate([shard.symbols for shard in transforms])[whole.interleave].tolist() == before
     assert transform(everything).symbols.tolist() == before
 
-    merge = Merge(transforms, depth)
-    prefixes = [suffix[:depth] for suffix, _, _ in suffixes]
-    assert [everything[merge.string[row]][merge.offset[row] :][:depth] for row in merge.interleave] == prefixes
-    assert merge.common.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([b"", *prefixes], prefixes)]
+    for shortest in (0, depth):
+        merge = Merge(transforms, depth, shortest)
+        prefixes = [suffix[:depth] for suffix, _, _ in suffixes if len(suffix) >= shortest]
+        assert [everything[merge.string[row]][merge.offset[row] :][:depth] for row in merge.interleave] == prefixes
+        assert merge.common.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([b"", *prefixes], prefixes)]
 
 
 @given(st.lists(strings, min_size=1, max_size=6), st.integers(1, 6), st.integers(0, 6), st.sampled_from([3, 1000]))
