@@ -18,6 +18,7 @@ from starbasket.sources.files import Location
 from starbasket.sources.joining import join_parts
 from starbasket.sources.part_folder import PartFolder, SingleFile
 from starbasket.sources.records import read_pairs
+from starbasket.sources.tables import SCHEMAS, literal_table
 
 EXTRACT = "extract"
 HEADER = "user_id,business_id"
@@ -72,6 +73,8 @@ def _line() -> Column:
 def read_extract(spark: SparkSession, path: str, partitioned_by: str | None = None) -> DataFrame:
     """The pairs in an extract. A file of any size is read by many tasks, even if ids hold line breaks."""
     keep = [partitioned_by] if partitioned_by else []
+    if partitioned_by and not Location(spark, f"{path}/{partitioned_by}=*").matches():
+        return literal_table(spark, [], f"{SCHEMAS['interactions']}, {partitioned_by} string")
     reader = spark.read.schema(", ".join(f"{name} string" for name in ["value", *keep]))
     names = None if Location(spark, path).is_file() else "part-*.csv"
     records = _whole_records(reader.text(path, lineSep="\n", pathGlobFilter=names), keep)
