@@ -51,13 +51,14 @@ def spelling_variants(words: DataFrame, min_length: int = 6, min_count: int = 5,
         "n",
         F.zeroifnull("n_near").alias("n_near"),
         form["n_other"].alias("form_n"),
+        form.isNull().alias("is_rooted"),
     )
-    return fixed_point(materialize(formed), _towards_roots)
+    return fixed_point(materialize(formed), _towards_roots).drop("is_rooted")
 
 
 def _towards_roots(words: DataFrame) -> tuple[DataFrame, bool]:
     """Double the distance that each ``root`` has come. Counts multiply along a chain, so a few passes end all."""
-    onward = words.where("form IS NOT NULL").selectExpr("word AS root", "root AS further")
+    onward = words.where("form IS NOT NULL").selectExpr("word AS root", "root AS further", "is_rooted AS ends")
     jumped = lookup_join(words, onward, ["root"], "left").withColumn("root", F.ifnull("further", "root"))
-    jumped, found = measure(jumped, n_moved=F.count("further"))
-    return jumped.select(*words.columns), not found["n_moved"]
+    jumped, found = measure(jumped.withColumn("is_rooted", F.expr("ends IS NOT FALSE")), n=F.expr("count_if(NOT ends)"))
+    return jumped.select(*words.columns), not found["n"]

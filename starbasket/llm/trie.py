@@ -14,10 +14,9 @@ word, where the trie is bushy: one half of a word is always intact (Mihov and Sc
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starbasket.operators.ranking import with_running_total
 from starbasket.operators.skew import lookup_join
 from starbasket.sources.scratch import fixed_point, materialize, measure, scratch_path, write_table
 
@@ -28,10 +27,11 @@ FORWARD, BACKWARD = ">", "<"
 def one_edit_neighbours(words: DataFrame) -> DataFrame:
     """``word`` and ``other``, in both orders, for the words that one inserted, deleted or replaced character parts.
 
-    ``words`` has each ``word`` once. Nulls and the empty word have no neighbours, and an empty table gives no rows.
+    ``words`` has each ``word`` once, and should be stored. Nulls and the empty word have no neighbours, and an empty
+    table gives no rows.
     """
     spelled = F.array(F.concat(F.lit(FORWARD), "word"), F.concat(F.lit(BACKWARD), F.reverse("word")))
-    spellings = materialize(words.where("word != ''").select(F.explode(spelled).alias("word")))
+    spellings = words.where("word != ''").select(F.explode(spelled).alias("word"))
     edges = materialize(edge_table(spellings))
     folder, levels = scratch_path(words.sparkSession), count()
 
@@ -64,13 +64,16 @@ def edge_table(spellings: DataFrame) -> DataFrame:
 
 def _with_shared_prefix(words: DataFrame) -> DataFrame:
     """Add ``shared``: the longest prefix that a word has in common with the one that sorts before it."""
-    ranked = materialize(with_running_total(words.withColumn("root", F.expr("left(word, 1)")), ["root"], ["word"]))
-    earlier = ranked.selectExpr("root", "running + 1 AS running", "word AS earlier")
+    ranged = materialize(words.repartitionByRange("word").withColumn("range", F.spark_partition_id()))
+    # Each range borrows the last word of the range before it. Only those few words are sorted together.
+    lasts = ranged.groupBy("range").agg(F.max("word").alias("word"), F.lit(True).alias("is_borrowed"))
+    borrowed = lasts.withColumn("range", F.lead("range").over(Window.orderBy("range")))
+    earlier = F.lag("word").over(Window.partitionBy("range").orderBy("word"))
+    neighbours = ranged.unionByName(borrowed, allowMissingColumns=True).withColumn("earlier", earlier)
     steps = "transform(sequence(length(bin(length(word))) - 1, 0), power -> shiftleft(1, power))"
     longer = "n + step <= length(word) AND startswith(earlier, left(word, n + step))"
     shared = f"left(word, aggregate({steps}, 0, (n, step) -> n + if({longer}, step, 0)))"
-    neighbours = ranked.join(earlier, ["root", "running"], "left")
-    return neighbours.selectExpr(*words.columns, f"explode(array({shared})) AS shared")
+    return neighbours.where("is_borrowed IS NULL").selectExpr(*words.columns, f"explode(array({shared})) AS shared")
 
 
 def _moves(steps: DataFrame) -> DataFrame:
