@@ -39,7 +39,7 @@ FILTER_BYTES = Limit("spark.starbasket.filterBytes", 64 * 2**20)
 # A bucket of a stored table has about this many rows at most, which a lookup of one key reads in each folder.
 BUCKET_ROWS = Limit("spark.starbasket.bucketRows", 1_000_000)
 
-# A task renders about this many bytes of a JSON report. The driver joins parts only up to this size, if it can.
+# A task renders about this many bytes of a JSON report. On a mount, tasks also join the parts of any larger output.
 REPORT_PART_BYTES = Limit("spark.starbasket.reportPartBytes", 32 * 2**20)
 
 # A stream takes a backlog in batches of this many files, so a stop loses at most one batch of work.

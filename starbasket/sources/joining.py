@@ -1,8 +1,8 @@
-"""Turn the part files that many tasks wrote into one file, without reading them on the driver where possible.
+"""Turn the part files that many tasks wrote into one file, where possible without one machine reading them all.
 
 * A file system with ``concat``, such as HDFS, relinks the blocks of the parts and moves no byte.
 * On a mounted file system, tasks copy large parts side by side, each to its own range of the file.
-* Anywhere else, and for small outputs, the bytes are streamed through a buffer on the driver.
+* Anywhere else, and for small outputs, the bytes are streamed through a buffer on the submitting machine.
 """
 
 import logging
