@@ -12,15 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starbasket.llm import task_files
 
-# The seed of Spark's xxhash64, which makes the stored keys.
-SEED = 42
-
 
 class Shard(NamedTuple):
     first_key: int
@@ -55,10 +51,20 @@ class DigestArray:
         self._keys = [shard["key"].to_numpy(zero_copy_only=True) for shard in self._shards]
         self._first_keys = np.array([keys[0] for keys in self._keys])
 
-    def find(self, names: Sequence[str]) -> pa.Table:
-        """The stored rows of those names that have one, each with the name's position as ``probe``."""
-        wanted = pa.array(names, pa.string())
-        probes = np.array([xxhash.xxh64_intdigest(name.encode(), SEED) for name in names], np.uint64).view(np.int64)
+    def find_in_lists(self, names: pa.ListArray, keys: pa.ListArray) -> pa.ListArray:
+        """For each list of names and of their keys, the stored rows of those that have one, in the list's order."""
+        found = self.find(names.flatten(), keys.flatten().to_numpy()).sort_by("probe")
+        starts = names.offsets.to_numpy()
+        offsets = np.searchsorted(found["probe"].to_numpy(), starts - starts[0]).astype(np.int32)
+        rows = found.drop_columns(["key", "probe"])
+        values = pa.StructArray.from_arrays([column.combine_chunks() for column in rows.columns], rows.column_names)
+        return pa.ListArray.from_arrays(offsets, values)
+
+    def find(self, names: pa.Array, probes: np.ndarray) -> pa.Table:
+        """The stored rows of those names that have one, each with the name's position as ``probe``.
+
+        ``probes`` are the names' keys, as Spark's ``xxhash64`` gives them.
+        """
         order = np.argsort(probes)
         by_shard = np.split(order, np.searchsorted(probes[order], self._first_keys[1:]))
         found = []
@@ -68,5 +74,5 @@ class DigestArray:
             # Different names may share a key, so every entry of an equal key is held against the full name.
             entries = shard.take(np.repeat(first - np.cumsum(n_equal) + n_equal, n_equal) + np.arange(n_equal.sum()))
             asked = pa.array(np.repeat(asked, n_equal))
-            found.append(entries.append_column("probe", asked).filter(pc.equal(entries["name"], wanted.take(asked))))
+            found.append(entries.append_column("probe", asked).filter(pc.equal(entries["name"], names.take(asked))))
         return pa.Table.from_batches(found)

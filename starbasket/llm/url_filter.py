@@ -2,20 +2,21 @@
 
 A rule fits a URL if it names the URL's host or a parent domain, and the URL's path starts with the rule's.
 The rules lie in a sorted digest array. A URL first probes its few domains, learns from their entries which
-path lengths have rules, and then probes just those prefixes.
+path lengths have rules, and then probes just those prefixes. Spark builds and hashes the probes, and Python only
+searches the array, a batch at a time.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbasket.llm.batches import as_strings
 from starbasket.llm.digest_array import DigestArray, write_digest_array
-from starbasket.llm.rows import with_fields
+from starbasket.llm.rows import spare_name, with_fields
 from starbasket.sources.files import Location
 from starbasket.sources.scratch import measure
 from starbasket.sources.store import Store
@@ -25,6 +26,7 @@ UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # What an entry takes in a shard besides its name.
 ENTRY_BYTES = 32
+ENTRIES = "array<struct<name: string, blocks: boolean, path_lengths: array<int>>>"
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -92,39 +94,57 @@ def with_url_verdicts(pages: DataFrame, index: RuleIndex, default: str = ALLOW)
     as for a null or a url with no ``://``, ``rule`` is null and the verdict is ``default``. Repeated rows each get
     their verdict, and an empty table gives no rows.
     """
-    context = pages.sparkSession.sparkContext
+    entries = spare_name(pages, "entries")
+    parsed = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
+    known = _with_entries(parsed, entries, _domains(F.col("host"), index.longest_host), index)
+    fitting = _with_entries(known, entries, _prefixes(F.col(entries), F.col("path")), index)
+    return with_fields(fitting, _decision(F.col(entries), default), ["rule", "verdict"]).drop(entries)
+
+
+def _with_entries(rows: DataFrame, column: str, names: Column, index: RuleIndex) -> DataFrame:
+    """Put into ``column`` the entries of those of a row's names that have one, in the order of the names."""
+    if not index.files:
+        return rows.withColumn(column, F.array().cast(ENTRIES))
+    context = rows.sparkSession.sparkContext
     for file in set(index.files) - {added.rpartition("/")[2] for added in context.listFiles}:
         context.addFile(f"{index.folder}/{file}")
 
-    @F.arrow_udf("rule string, verdict string")
-    def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        array = DigestArray([SparkFiles.get(file) for file in index.files]) if index.files else None
-        for hosts, paths in batches:
-            rules, verdicts = [None] * len(hosts), [default] * len(hosts)
-            fitting = _fitting_rules(array, as_strings(hosts), as_strings(paths), index.longest_host) if array else []
-            for row, rule, blocks in fitting:
-                if len(rule) > len(rules[row] or ""):
-                    rules[row], verdicts[row] = rule, BLOCK if blocks else ALLOW
-            yield pa.StructArray.from_arrays([pa.array(rules, pa.string()), pa.array(verdicts)], ["rule", "verdict"])
+    @F.arrow_udf(ENTRIES)
+    def probe(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        array = DigestArray([SparkFiles.get(file) for file in index.files])
+        for name_lists, key_lists in batches:
+            yield array.find_in_lists(name_lists, key_lists)
 
-    parsed = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
-    return with_fields(parsed, judge("host", "path"), ["rule", "verdict"])
+    probes = F.transform(names, lambda name: F.struct(name.alias("name"), F.xxhash64(name).alias("key")))
+    # Spark fails to plan the Python call with these lambdas among its arguments. A generator keeps them out.
+    rows = rows.withColumn(column, F.explode(F.array(probes)))
+    return rows.withColumn(column, probe(F.col(column)["name"], F.col(column)["key"]))
 
 
-def _domains(host: str, longest: int) -> list[str]:
+def _domains(host: Column, longest: int) -> Column:
     """The host and its parent domains, longest first, as far as they are short enough to have a rule."""
-    labels = host[-longest - 1 :].split(".")
-    return [".".join(labels[first:]) for first in range(len(host) > longest, len(labels))]
-
-
-def _fitting_rules(
-    array: DigestArray, hosts: list[str], paths: list[str], longest_host: int
-) -> list[tuple[int, str, bool]]:
-    """Row, rule and whether it blocks, for every rule that fits. A row's longer hosts come first."""
-    domains = [(row, domain) for row, host in enumerate(hosts) for domain in _domains(host, longest_host)]
-    prefixes = []
-    for entry in array.find([domain for _, domain in domains]).sort_by("probe").to_pylist():
-        row, domain = domains[entry["probe"]]
-        prefixes += [(row, domain + paths[row][:n]) for n in entry["path_lengths"] if n <= len(paths[row])]
-    found = array.find([prefix for _, prefix in prefixes]).sort_by("probe").select(["probe", "blocks"]).drop_null()
-    return [(*prefixes[entry["probe"]], entry["blocks"]) for entry in found.to_pylist()]
+    ending = F.right(host, F.lit(longest + 1))
+    n_labels = F.sequence(F.size(F.split(ending, r"\.")), F.lit(1))
+    domains = F.transform(n_labels, lambda n: F.call_function("substring_index", ending, F.lit("."), -n))
+    return F.filter(domains, lambda domain: F.length(domain) <= longest)
+
+
+def _prefixes(hosts: Column, path: Column) -> Column:
+    """Each known domain followed by those starts of the path that are as long as one of its rules' paths."""
+
+    def of_host(host: Column) -> Column:
+        lengths = F.filter(host["path_lengths"], lambda n: n <= F.length(path))
+        return F.transform(lengths, lambda n: F.concat(host["name"], F.left(path, n)))
+
+    return F.flatten(F.transform(hosts, of_host))
+
+
+def _decision(entries: Column, default: str) -> Column:
+    """``rule`` and ``verdict`` of the longest entry that is a rule, and of the first among equally long ones."""
+
+    def ranked(rule: Column, position: Column) -> Column:
+        verdict = F.when(rule["blocks"], BLOCK).otherwise(ALLOW)
+        return F.struct(F.length(rule["name"]), -position, rule["name"].alias("rule"), verdict.alias("verdict"))
+
+    best = F.array_max(F.transform(F.filter(entries, lambda entry: entry["blocks"].isNotNull()), ranked))
+    return F.struct(best["rule"].alias("rule"), F.ifnull(best["verdict"], F.lit(default)).alias("verdict"))

@@ -4,10 +4,9 @@ import random
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from starbasket.llm import jobs, jobs_sql
-from starbasket.llm.digest_array import SEED, DigestArray, write_shard
+from starbasket.llm.digest_array import DigestArray, write_shard
 from starbasket.llm.url_filter import build_rule_index, open_rule_index, with_url_verdicts
 from tests.brute_force import stored
 from tests.compare import assert_same_rows, rows_of
@@ -57,8 +56,8 @@ def test_without_rules_every_url_gets_the_default(spark, out):
 
 
 def test_names_that_share_a_key_are_told_apart(tmp_path):
-    keys = np.array([xxhash.xxh64_intdigest(name, SEED) for name in (b"real", b"absent")], np.uint64).view(np.int64)
-    entries = pa.record_batch({"name": ["twin", "real", "other twin", "impostor"], "key": keys[[0, 0, 0, 1]]})
+    entries = pa.record_batch({"name": ["twin", "real", "other twin", "impostor"], "key": [7, 7, 7, -3]})
     (written,) = write_shard(f"file:{tmp_path}", [entries.sort_by("key")])
-    found = DigestArray([str(tmp_path / written["file"][0].as_py())]).find(["absent", "unknown", "real"])
+    array = DigestArray([str(tmp_path / written["file"][0].as_py())])
+    found = array.find(pa.array(["absent", "unknown", "real"]), np.array([-3, 5, 7]))
     assert found.select(["probe", "name"]).to_pylist() == [{"probe": 2, "name": "real"}]
