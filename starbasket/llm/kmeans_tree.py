@@ -1,11 +1,14 @@
 """A hierarchical k-means tree over unit vectors, searched best bin first (Muja and Lowe, 2009)."""
 
 import heapq
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 
 KMEANS_PASSES = 10
+# Unit vectors that agree in this many decimals are one direction: their cosines differ by little more than rounding.
+DIRECTION_DECIMALS = 6
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -37,7 +40,9 @@ class KMeansTree:
         random = np.random.default_rng(seed)
         self.children: dict[int, tuple[range, np.ndarray]] = {}
         self.leaf_numbers: dict[int, int] = {}
-        pending, n_nodes = [(0, np.unique(unit_rows(sample), axis=0))], 1
+        sample = np.unique(unit_rows(sample), axis=0)
+        _, distinct = np.unique(sample.round(DIRECTION_DECIMALS), axis=0, return_index=True)
+        pending, n_nodes = [(0, sample[distinct])], 1
         while pending:
             node, points = pending.pop()
             centres, nearest = _spherical_kmeans(points, min(branching, -(-len(points) // leaf_size)), random)
@@ -48,6 +53,16 @@ class KMeansTree:
             pending += [(n_nodes + child, points[nearest == child]) for child in range(len(centres))]
             n_nodes += len(centres)
 
+    def to_bytes(self) -> bytes:
+        """The nodes without the class, which workers get by value and so cannot name."""
+        return pickle.dumps((self.children, self.leaf_numbers))
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "KMeansTree":
+        tree = cls.__new__(cls)
+        tree.children, tree.leaf_numbers = pickle.loads(stored)
+        return tree
+
     @property
     def n_leaves(self) -> int:
         return len(self.leaf_numbers)
@@ -66,18 +81,18 @@ class KMeansTree:
             pending += [(children[child], rows[nearest == child]) for child in np.unique(nearest)]
         return leaves
 
-    def best_bins(self, point: np.ndarray) -> Iterator[int]:
-        """All leaves, the most promising for a unit vector first.
+    def best_bins(self, point: np.ndarray) -> Iterator[tuple[int, float]]:
+        """All leaves with the cosines of their centres, the most promising for a unit vector first.
 
         Each descent takes the nearest child and queues the others. The next starts from the queued node whose
         centre is nearest, on whatever level it lies.
         """
         queue = [(0.0, 0)]
         while queue:
-            _, node = heapq.heappop(queue)
+            priority, node = heapq.heappop(queue)
             while node in self.children:
                 children, centres = self.children[node]
-                (_, node), *others = sorted(zip((-(centres @ point)).tolist(), children, strict=True))
+                (priority, node), *others = sorted(zip((-(centres @ point)).tolist(), children, strict=True))
                 for other in others:
                     heapq.heappush(queue, other)
-            yield self.leaf_numbers[node]
+            yield self.leaf_numbers[node], -priority

@@ -1,97 +1,58 @@
 """Approximate nearest neighbours by cosine, for a table of queries against a table of vectors.
 
-A k-means tree is fitted on a bounded sample, and every row is filed under its leaf. Each query walks the
-tree best bin first and is sent to the shards that hold its leaves. How many leaves it takes is calibrated:
-some queries are searched exhaustively, and the visits widen until they find enough of the true neighbours.
+Every row is filed under a leaf of a k-means tree (see ``vector_index``). Each query walks the tree best bin
+first and is sent to the shards that hold its leaves. How many leaves it takes is calibrated: some queries are
+searched exhaustively, and the visits widen until they find enough of the true neighbours.
 """
 
 import logging
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starbasket.limits import require_at_least
-from starbasket.llm.batches import as_matrix
-from starbasket.llm.kmeans_tree import KMeansTree, rescaled, unit_rows
-from starbasket.llm.rows import hash_fraction
-from starbasket.operators.ranking import top_per_group
+from starbasket.llm.batches import as_lists, as_matrix
+from starbasket.llm.kmeans_tree import rescaled, unit_rows
+from starbasket.llm.vector_index import (
+    QUERIES_PER_TILE,
+    QUERY_KEY,
+    VectorIndex,
+    best_leaves,
+    build_index,
+    in_tiles,
+    keyed,
+    sample_vectors,
+    usable_vectors,
+)
+from starbasket.operators.ranking import top_per_group, with_running_total
 from starbasket.operators.skew import lookup_join
 from starbasket.sources.scratch import materialize
 from starbasket.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
-# A task compares about this many queries with one shard at a time.
-QUERIES_PER_TILE = 512
-QUERIES_PER_BATCH = 64
+# Calibration tries walks of this many leaves first, and widens them by this factor.
+FIRST_WIDTH = 20
+WIDENING = 3
 # Matrix products round differently from row to row. What they put this close to the cut is scored again.
 ROUNDING_MARGIN = 1e-9
-VISITS = "query_id long, query array<double>, shard long, leaves array<long>"
-MATCHES = "query_id long, vec_id long, score double, leaf int"
+MATCHES = "query_id long, vec_id long, score double, leaf string"
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 
-@dataclass(frozen=True)
-class VectorIndex:
-    """``rows`` is a stored table of ``vec_id``, ``vector`` and ``leaf``. An index without rows has no tree."""
-
-    rows: DataFrame
-    dimension: int
-    tree: KMeansTree | None
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    return rows.where(
-        "vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
-    )
-
-
-def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct vectors with an id each, the same in every run."""
-    n_distinct = rows.agg(F.approx_count_distinct(F.xxhash64("vector"))).first()[0]
-    drawn = rows.where(hash_fraction("vector", F.lit(size)) * n_distinct < 1.2 * size + 50)
-    distinct = drawn.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
-    return distinct.orderBy(hash_fraction("vector", F.lit(size))).limit(size)
-
-
-def build_index(vectors: DataFrame, branching: int = 16, leaf_size: int = 16, max_sample: int = 20_000) -> VectorIndex:
-    """Index every row of ``vec_id`` and ``embedding``, with a tree fitted on at most ``max_sample`` of them.
-
-    A row takes no part if its id is null, or if its vector is null, zero, or holds a null or non-finite
-    component. Repeated rows count once, and other columns are ignored. An index has one dimension, so vectors of
-    several lengths are refused; ``neighbours_by_length`` takes those.
-    """
-    require_at_least(1, leaf_size=leaf_size, max_sample=max_sample)
-    require_at_least(2, branching=branching)
-    rows = _usable(vectors)
-    shortest, dimension = rows.selectExpr("min(size(vector))", "max(size(vector))").first()
-    if dimension is None:
-        return VectorIndex(rows.withColumn("leaf", F.lit(0)), 0, None)
-    if shortest != dimension:
-        raise ValueError(f"an index needs vectors of one length, got lengths from {shortest} to {dimension}")
-    tree = KMeansTree(as_matrix(_sample(rows, max_sample).toArrow()["vector"]), branching, leaf_size)
-
-    @F.arrow_udf("int")
-    def leaf_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(tree.leaves_of(as_matrix(vectors)))
-
-    return VectorIndex(materialize(rows.withColumn("leaf", leaf_of("vector")).distinct()), dimension, tree)
-
-
 def neighbours_by_length(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``nearest_neighbours`` with an index for each length among the queries, since only equal lengths have a cosine.
 
     Empty tables give no rows.
     """
     found = literal_table(queries.sparkSession, [], NEIGHBOURS)
-    for (length,) in sorted(_usable(queries).select(F.size("vector")).distinct().collect()):
+    for (length,) in sorted(usable_vectors(queries).select(F.size("vector")).distinct().collect()):
         found = found.union(nearest_neighbours(build_index(vectors.where(F.size("embedding") == length)), queries, k))
     return found
 
@@ -113,100 +74,86 @@ def nearest_neighbours(
     require_at_least(1, k=k, calibration_queries=calibration_queries, shard_rows=shard_rows)
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
-    if index.tree is None:
+    if index.trunk is None:
         return literal_table(queries.sparkSession, [], NEIGHBOURS)
     # Ties go to the smaller id, so of many copies of a vector only the first k beside a query can be found.
     contenders = materialize(top_per_group(index.rows, ["vector"], ["vec_id"], k + 1).drop("rank"))
-    leaf_sizes = dict(contenders.groupBy("leaf").count().collect())
-    router = _Router(index.tree, [leaf_sizes.get(leaf, 0) for leaf in range(index.tree.n_leaves)], k, shard_rows)
-
-    queries = materialize(_usable(queries).where(F.size("vector") == index.dimension).distinct())
-    n_visits = _calibrated_visits(router, contenders, materialize(_sample(queries, calibration_queries)), recall)
-    return _search(router, contenders, queries, n_visits).select("query_id", "rank", "vec_id", "score")
-
-
-def _calibrated_visits(router: "_Router", rows: DataFrame, sample: DataFrame, recall: float) -> int:
-    """The number of leaf visits at which the sample of queries finds that share of its true neighbours."""
-    tree = router.tree
-    truth = _search(router, rows, sample, tree.n_leaves).groupBy("query_id").agg(F.collect_list("leaf"))
-    true_leaves, needed = dict(truth.collect()), []
-    for vector, query_id in sample.collect():
-        visit_of_leaf = np.argsort(list(tree.best_bins(unit_rows(np.array([vector]))[0]))) + 1
-        needed += visit_of_leaf[true_leaves.get(query_id, [])].tolist()
-    n_visits = 1
-    while sum(visit <= n_visits for visit in needed) < recall * len(needed):
-        n_visits += 1 + n_visits // 20
-    log.info("a recall of %s takes %d of %d leaves", recall, n_visits, tree.n_leaves)
-    return n_visits
-
-
-def _search(router: "_Router", rows: DataFrame, queries: DataFrame, n_visits: int) -> DataFrame:
-    """The ranked matches. A shard that many queries visit is compared with them in as many tiles."""
-    spark, k = rows.sparkSession, router.k
-    spread = queries.repartition(spark.sparkContext.defaultParallelism)
-    visits = materialize(spread.mapInArrow(partial(router.visits, n_visits), VISITS))
-    tiles = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_TILE).alias("n_tiles")))
-    dealt = lookup_join(visits, tiles, ["shard"]).selectExpr("*", "pmod(xxhash64(query_id, query), n_tiles) AS tile")
-
-    places = zip(range(router.tree.n_leaves), router.leaf_starts, router.leaf_sizes, strict=True)
-    placed = rows.join(F.broadcast(literal_table(spark, places, "leaf int, start long, size long")), "leaf")
-    shard = f"(start + pmod(xxhash64(vec_id, vector), size)) DIV {router.shard_rows} AS shard"
-    sharded = lookup_join(placed.selectExpr("vec_id", "vector", "leaf", shard), tiles, ["shard"])
-    repeated = sharded.selectExpr("*", "explode(sequence(0, n_tiles - 1)) AS tile")
-
-    paired = dealt.drop("n_tiles").groupBy("shard", "tile").cogroup(repeated.drop("n_tiles").groupBy("shard", "tile"))
-    matches = paired.applyInArrow(lambda left, right: _best_in_tile(k, left, right), MATCHES)
-    return top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
+    queries = materialize(usable_vectors(queries).where(F.size("vector") == index.dimension).distinct())
+    sample = materialize(sample_vectors(queries, calibration_queries))
+    leaves = calibrated_leaves(index, queries, sample, exact_neighbours(contenders, sample, k), k, recall)
+    return _search(contenders, queries, leaves, k, shard_rows).select("query_id", "rank", "vec_id", "score")
+
 
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    return top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
 
-class _Router:
-    """Leaves are packed into shards of about equal size: small ones side by side, a large one over several."""
 
-    def __init__(self, tree: KMeansTree, leaf_sizes: list[int], k: int, shard_rows: int):
-        self.tree, self.leaf_sizes, self.k, self.shard_rows = tree, leaf_sizes, k, shard_rows
-        self.leaf_starts = (np.cumsum(leaf_sizes) - leaf_sizes).tolist()
-        self.leaf_shards = [
-            range(start // shard_rows, (start + size - 1) // shard_rows + 1 if size else 0)
-            for start, size in zip(self.leaf_starts, leaf_sizes, strict=True)
-        ]
+def exact_neighbours(rows: DataFrame, sample: DataFrame, k: int) -> DataFrame:
+    """The true neighbours, with their leaves, of a bounded sample of queries. The indexed rows are not shuffled."""
+    queries = sample.toArrow()
+    visits = queries.append_column("places", as_lists(np.zeros((len(queries), 1), np.int64)))
 
-    def visits(self, n_visits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each query and each shard that it visits, with the leaves that it looks at there."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), QUERIES_PER_BATCH):
-                some = batch.slice(first, QUERIES_PER_BATCH)
-                visits = [
-                    (row, shard, leaves)
-                    for row, point in enumerate(unit_rows(as_matrix(some["vector"])))
-                    for shard, leaves in self._leaves_by_shard(point, n_visits).items()
-                ]
-                rows, shards, leaves = map(list, zip(*visits, strict=True))
-                owners = some.take(rows)
-                yield pa.record_batch(
-                    {"query_id": owners["vec_id"], "query": owners["vector"], "shard": shards, "leaves": leaves}
-                )
-
-    def _leaves_by_shard(self, point: np.ndarray, n_visits: int) -> dict[int, list[int]]:
-        """The first ``n_visits`` leaves, and further ones while those hold too few rows to fill a list."""
-        by_shard, n_rows = {}, 0
-        for visit, leaf in enumerate(self.tree.best_bins(point)):
-            if visit >= n_visits and n_rows > self.k:
-                break
-            n_rows += self.leaf_sizes[leaf]
-            for shard in self.leaf_shards[leaf]:
-                by_shard.setdefault(shard, []).append(leaf)
-        return by_shard
+            yield from _best_in_tile(k, visits, pa.table(batch)).to_batches()
+
+    return materialize(_ranked(rows.withColumn("place", F.lit(0)).mapInArrow(compare, MATCHES), k))
+
+
+def calibrated_leaves(
+    index: VectorIndex, queries: DataFrame, sample: DataFrame, truth: DataFrame, k: int, recall: float
+) -> DataFrame:
+    """The leaves that each query visits: as many as it takes the sample to find that share of its true neighbours.
+
+    A query visits further ones while those hold too few rows to fill its list.
+    """
+    n_wanted, width = math.ceil(recall * truth.count()), max(FIRST_WIDTH, k + 1)
+    wanted = truth.selectExpr("query_id AS vec_id", "rank AS neighbour", "leaf")
+    while True:
+        met = best_leaves(index, sample, width).join(F.broadcast(wanted), ["vec_id", "leaf"])
+        ranks = sorted(rank for *_, rank in met.groupBy("vec_id", "neighbour").min("rank").collect())
+        if len(ranks) >= n_wanted:
+            break
+        width *= WIDENING
+    n_visits = max(ranks[:n_wanted], default=1)
+    log.info("a recall of %s takes %d leaves, from walks of %d", recall, n_visits, width)
+    most = max(n_visits, k + 1)
+    # Without subtrees there is one walk, and its first steps do not depend on its length.
+    leaves = best_leaves(index, queries, width if index.tiers else most).where(F.col("rank") <= most)
+    if n_visits == most:
+        return leaves
+    sized = lookup_join(leaves, index.rows.groupBy("leaf").agg(F.count("*").alias("size")), ["leaf"])
+    n_before = F.sum("size").over(Window.partitionBy(*QUERY_KEY).orderBy("rank")) - F.col("size")
+    return sized.withColumn("n_before", n_before).where(f"rank <= {n_visits} OR n_before <= {k}").select(leaves.columns)
+
+
+def _search(rows: DataFrame, queries: DataFrame, leaves: DataFrame, k: int, shard_rows: int) -> DataFrame:
+    """The ranked matches of the queries in their leaves.
+
+    Leaves are packed into shards of about equal size: small ones side by side, a large one over several. A
+    leaf's ``place`` is the number of rows before it.
+    """
+    sizes = rows.groupBy(F.lit(0).alias("tree"), "leaf").agg(F.count("*").alias("size"))
+    places = with_running_total(sizes, ["tree"], ["leaf"], "size").selectExpr("leaf", "size", "running - size AS place")
+    places = materialize(places)
+    shard = F.expr(f"(place + pmod(xxhash64(vec_id, vector), size)) DIV {shard_rows}")
+    sharded = lookup_join(rows, places, ["leaf"]).withColumn("shard", shard).drop("size")
+
+    shards = F.expr(f"explode(sequence(place DIV {shard_rows}, (place + size - 1) DIV {shard_rows}))")
+    stops = lookup_join(leaves, places, ["leaf"]).withColumn("shard", shards).groupBy(*QUERY_KEY, "shard")
+    visits = materialize(stops.agg(F.collect_list("place").alias("places")).join(keyed(queries), QUERY_KEY))
+    return _ranked(in_tiles(visits, sharded, "shard", QUERIES_PER_TILE, partial(_best_in_tile, k), MATCHES), k)
 
 
 def _best_in_tile(k: int, visits: pa.Table, rows: pa.Table) -> pa.Table:
     """The ``k`` best rows of one shard for each query, among the leaves that it visits."""
-    rows = rows.sort_by("leaf")
+    rows = rows.sort_by("place")
     query, row, scores = _close_pairs(k, visits, rows) if len(visits) and len(rows) else np.zeros((3, 0), int)
     order = np.lexsort((rows["vec_id"].to_numpy()[row], -scores, query))
     best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
     return pa.table(
         {
-            "query_id": visits["query_id"].take(query[best]),
+            "query_id": visits["vec_id"].take(query[best]),
             "vec_id": rows["vec_id"].take(row[best]),
             "score": scores[best].astype(np.float64),
             "leaf": rows["leaf"].take(row[best]),
@@ -216,15 +163,15 @@ def _best_in_tile(k: int, visits: pa.Table, rows: pa.Table) -> pa.Table:
 
 def _close_pairs(k: int, visits: pa.Table, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query, row and exact cosine of the pairs that may be among a query's best, in the order of the queries."""
-    queries, vectors = rescaled(as_matrix(visits["query"])), rescaled(as_matrix(rows["vector"]))
+    queries, vectors = rescaled(as_matrix(visits["vector"])), rescaled(as_matrix(rows["vector"]))
     unit_queries, unit_vectors = unit_rows(queries), unit_rows(vectors)
-    visitors = np.asarray(pc.list_parent_indices(visits["leaves"]))
-    visited = np.asarray(pc.list_flatten(visits["leaves"]))
+    visitors = np.asarray(pc.list_parent_indices(visits["places"]))
+    visited = np.asarray(pc.list_flatten(visits["places"]))
     scores = np.full((len(queries), len(vectors)), -np.inf)
-    for leaf, start, size in zip(*np.unique(rows["leaf"], return_index=True, return_counts=True), strict=True):
-        here = visitors[visited == leaf]
+    for place, start, size in zip(*np.unique(rows["place"], return_index=True, return_counts=True), strict=True):
+        here = visitors[visited == place]
         scores[here, start : start + size] = unit_queries[here] @ unit_vectors[start : start + size].T
-    scores[visits["query_id"].to_numpy()[:, None] == rows["vec_id"].to_numpy()] = -np.inf
+    scores[visits["vec_id"].to_numpy()[:, None] == rows["vec_id"].to_numpy()] = -np.inf
 
     last = max(0, len(vectors) - k)
     cut = np.maximum(np.partition(scores, last)[:, last], -1) - ROUNDING_MARGIN

@@ -7,7 +7,8 @@ import pytest
 
 from starbasket.llm import jobs
 from starbasket.llm.kmeans_tree import KMeansTree, unit_rows
-from starbasket.llm.neighbours import build_index, nearest_neighbours
+from starbasket.llm.neighbours import calibrated_leaves, exact_neighbours, nearest_neighbours
+from starbasket.llm.vector_index import build_index, usable_vectors
 from tests.brute_force import stored
 from tests.compare import rows_of
 from tests.llm.corpus import read_records, write_corpus
@@ -48,12 +49,49 @@ def test_full_recall_over_many_shards_is_exact_and_ties_go_to_the_smaller_id(str
     assert {row[:3]: row.score for row in found.collect()} == pytest.approx(exhaustive(vectors, range(0, 600, 20)))
 
 
+def small_clusters(spark, n_rows: int):
+    """Unit vectors in clusters of 20, so that a larger table has more clusters, and their table."""
+    random = np.random.default_rng(1)
+    centres = np.repeat(random.normal(size=(n_rows // 20, 8)), 20, axis=0)
+    points = unit_rows(centres + 0.05 * random.normal(size=centres.shape))
+    return points, stored(spark, list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+
+
+def test_rows_scored_per_query_stay_flat_when_the_table_outgrows_the_sample(spark):
+    scored = {}
+    for n_rows in (2_000, 20_000):
+        points, table = small_clusters(spark, n_rows)
+        index = build_index(table, max_sample=200, max_leaf_rows=100)
+        sizes = index.rows.groupBy("leaf").count()
+        assert tuple(sizes.selectExpr("sum(count)", "max(count) <= 100").first()) == (n_rows, True)
+        sample = usable_vectors(table.where(f"vec_id % {n_rows // 100} = 0"))
+        leaves = calibrated_leaves(index, sample, sample, exact_neighbours(index.rows, sample, 5), 5, 0.97)
+        scored[n_rows] = leaves.join(sizes, "leaf").groupBy().sum("count").first()[0] / 100
+    assert scored[20_000] < 1.5 * scored[2_000]
+
+    cosines = points[::50] @ points.T
+    truth = {(50 * row, other) for row, others in enumerate(np.argsort(-cosines)[:, 1:6].tolist()) for other in others}
+    found = nearest_neighbours(index, table.where("vec_id % 50 = 0"), calibration_queries=100).collect()
+    assert len(found) == len(truth) and len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
+
+
+def test_a_tree_of_several_tiers_is_exact_at_full_recall_and_leaves_one_direction_whole(spark):
+    vectors = dict(enumerate(clustered(400).tolist()))
+    vectors |= {400 + power: [x * 2.0**power for x in vectors[0]] for power in range(60)}
+    table = stored(spark, list(vectors.items()), "vec_id long, embedding array<double>")
+    index = build_index(table, branching=3, leaf_size=4, max_sample=12, max_leaf_rows=40)
+    found = nearest_neighbours(index, table.where("vec_id % 20 = 0"), recall=1, shard_rows=25)
+    assert len(index.tiers) > 1 and index.rows.where("vec_id >= 400").select("leaf").distinct().count() == 1
+    assert {row[:3]: row.score for row in found.collect()} == pytest.approx(exhaustive(vectors, range(0, 460, 20)))
+    assert nearest_neighbours(index, table.where("vec_id < 0")).isEmpty()
+
+
 def test_clustered_neighbours_lie_in_the_first_few_bins():
     points = unit_rows(clustered(2_000))
     tree = KMeansTree(points, branching=4, leaf_size=16)
     leaves, visits = tree.leaves_of(points), []
     for point, leaf in zip(points[:100], leaves, strict=False):
-        order = list(tree.best_bins(point))
+        order = [number for number, _ in tree.best_bins(point)]
         assert order[0] == leaf and sorted(order) == list(range(tree.n_leaves))
         visits += [order.index(leaves[other]) for other in np.argsort(-points @ point)[1:6]]
     assert np.quantile(visits, 0.95) < 0.1 * tree.n_leaves
