@@ -1,12 +1,17 @@
 """A chunk of texts as one array of code points, so that words and n-grams are found without a loop per word."""
 
+import re
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 # An odd 64-bit multiplier: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A text is cut into pieces of about this many characters, each time after one that no word or number contains.
+PIECE_CHARS = 2**19
+_GAP = re.compile(r"[\s;:?。、，]")
 
 
 def is_letter(character: str) -> bool:
@@ -40,6 +45,29 @@ class Characters:
         return np.repeat(np.arange(len(counts)), counts)
 
 
+class Pieces(NamedTuple):
+    """One piece each of some texts: the ``rows`` of those texts, and the ``offsets`` at which the pieces start."""
+
+    rows: np.ndarray
+    offsets: np.ndarray
+    characters: Characters
+    is_last: bool
+
+
+def in_pieces(texts: Sequence[str], piece_chars: int = PIECE_CHARS) -> Iterator[Pieces]:
+    """All of a chunk of texts in order, with a pause wherever a long text is cut. No word is ever cut."""
+    rows, offsets, pieces = [], [], []
+    for row, text in enumerate(texts):
+        rows.append(row)
+        offsets.append(0)
+        while gap := _GAP.search(text, offsets[-1] + piece_chars):
+            piece = text[offsets[-1] : gap.end()]
+            yield Pieces(np.array(rows), np.array(offsets), Characters([*pieces, piece]), is_last=False)
+            rows, offsets, pieces = [row], [gap.end()], []
+        pieces.append(text[offsets[-1] :])
+    yield Pieces(np.array(rows, np.int64), np.array(offsets, np.int64), Characters(pieces), is_last=True)
+
+
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of one non-zero value starts and ends."""
     padded = np.pad(values, 1)

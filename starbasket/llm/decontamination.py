@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starbasket.llm.characters import PIECE_CHARS
 from starbasket.llm.rows import spare_name, with_fields
 from starbasket.llm.templates import NAME, NUMBER, UNIT, WINDOW_COLUMNS, Shape, template_windows
 from starbasket.operators.skew import lookup_join, repeating_join
@@ -26,6 +27,8 @@ from starbasket.sources.scratch import materialize, measure
 MAX_SIEVE_BITS = 22
 # Each window sets the bits of its word that are named by the six hash bits from these positions on.
 SIEVE_SHIFTS = (0, 6, 12)
+# No string in Spark is this long. Items are read in one piece, since each of their windows needs their length.
+UNCUT = 2**31
 
 READING = ["item", "cased"]
 PASSAGE = ["digest", *READING, "passage"]
@@ -70,7 +73,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     short = [Shape(n, literal=True, entire=n < rules.min_embedded) for n in found["lengths"] if n < rules.window]
     sieve = partial(_passes_sieve, _sieve(item_windows, found["n"]))
     # Copies of a text leave the same few windows, which are merged before they are shuffled.
-    suspects = _windows(docs.select(_text_digest().alias("digest"), "text"), [Shape(rules.window), *short], sieve)
+    texts = docs.select(_text_digest().alias("digest"), "text")
+    suspects = _windows(texts, [Shape(rules.window), *short], PIECE_CHARS, sieve)
     suspects = materialize(suspects.drop("n_tokens", "kinds").distinct())
     passages = _passages(_hits(suspects, item_windows, rules), rules.max_shift)
     follows_template = (F.col("coverage") >= rules.min_coverage) & (F.col("consistency") >= rules.min_consistency)
@@ -78,15 +82,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     return leaks.withColumn("item_id", F.col("item.item_id")).select("digest", *LEAK_FIELDS)
 
 
-def _windows(texts: DataFrame, shapes: Sequence[Shape], sieve: partial | None = None) -> DataFrame:
+def _windows(texts: DataFrame, shapes: Sequence[Shape], piece_chars: int, sieve: partial | None = None) -> DataFrame:
     schema = f"{texts.drop('text').schema.toNullable().toDDL()}, {WINDOW_COLUMNS}"
-    return texts.mapInArrow(partial(template_windows, shapes, sieve), schema)
+    return texts.mapInArrow(partial(template_windows, shapes, sieve, piece_chars), schema)
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), "text").distinct()
     short = [Shape(length, literal=True, entire=True) for length in range(1, rules.window)]
-    return _windows(items, [Shape(rules.window), *short]).selectExpr(
+    return _windows(items, [Shape(rules.window), *short], UNCUT).selectExpr(
         *("struct(item_id, item_hash) AS item", "cased", "template", "n_tokens", "kinds"),
         *("position AS item_position", "tokens AS item_tokens"),
     )

@@ -9,14 +9,23 @@ written without spaces, each character with its marks is a token.
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from starbasket.llm.batches import as_lists, as_strings, text_chunks
-from starbasket.llm.characters import MULTIPLIER, Characters, SpanHashes, WordTable, folded, is_letter, runs, scrambled
+from starbasket.llm.characters import (
+    MULTIPLIER,
+    Pieces,
+    SpanHashes,
+    WordTable,
+    folded,
+    in_pieces,
+    is_letter,
+    runs,
+    scrambled,
+)
 
 # The kinds of token. A pronoun changes with the name that it stands for, and a function word is never a name.
 WORD, FUNCTION_WORD, NUMBER, UNIT, NAME, PRONOUN = 1, 2, 3, 4, 5, 6
@@ -81,7 +90,7 @@ class Shape(NamedTuple):
 
 @dataclass(frozen=True)
 class Reading:
-    """The tokens of a chunk of texts: where each lies, its kind, and the hash of its case-folded characters."""
+    """The tokens of some texts: where each lies in its text, its kind, and the hash of its case-folded characters."""
 
     cased: bool
     rows: np.ndarray
@@ -90,6 +99,28 @@ class Reading:
     kinds: np.ndarray
     values: np.ndarray
 
+    @property
+    def columns(self) -> tuple[np.ndarray, ...]:
+        return self.rows, self.starts, self.ends, self.kinds, self.values
+
+    def after(self, earlier: "Reading") -> "Reading":
+        return Reading(self.cased, *map(np.concatenate, zip(earlier.columns, self.columns, strict=True)))
+
+    def since(self, first: int) -> "Reading":
+        return Reading(self.cased, *(column[first:] for column in self.columns))
+
+    def with_whole_slots(self) -> "Reading":
+        """In a cased reading, a run of names or numbers is one slot."""
+        if not self.cased:
+            return self
+        rows, starts, ends, kinds, values = self.columns
+        continues = (kinds == NAME) | (kinds == NUMBER)
+        continues[1:] &= (kinds[1:] == kinds[:-1]) & (rows[1:] == rows[:-1])
+        continues[:1] = False
+        firsts, lasts = np.flatnonzero(~continues), np.flatnonzero(~np.roll(continues, -1))
+        merged = np.diff(np.pad(np.cumsum(values)[lasts], (1, 0)))
+        return Reading(True, rows[firsts], starts[firsts], ends[lasts], kinds[firsts], merged)
+
     def window_hashes(self, length: int, literal: bool = False) -> np.ndarray:
         """The hash of the template of the ``length`` tokens from each token on, as far as there are so many."""
         n_windows = max(0, len(self.kinds) - length + 1)
@@ -106,8 +137,9 @@ class Reading:
         return scrambled(hashes)
 
 
-def readings(characters: Characters, known: WordTable) -> tuple[Reading, Reading]:
-    """The caseless and the cased reading. In the latter, a run of names or numbers is one slot."""
+def readings(pieces: Pieces, known: WordTable) -> tuple[Reading, Reading]:
+    """The caseless and the cased reading, word by word."""
+    characters = pieces.characters
     classes = characters.map(_kind_of, np.int8)
     digits = classes == NUMBER
     between_digits = np.flatnonzero(digits[:-2] & digits[2:]) + 1
@@ -117,45 +149,64 @@ def readings(characters: Characters, known: WordTable) -> tuple[Reading, Reading
     classes[unspaced] = _UNSPACED_LETTER + np.cumsum(classes[unspaced] == _UNSPACED_LETTER) % 2
     starts, ends = runs(classes)
     classes[unspaced] = WORD
-    rows, values = characters.rows_of(starts), SpanHashes(characters.map(folded, np.uint64))(starts, ends)
+    owners, values = characters.rows_of(starts), SpanHashes(characters.map(folded, np.uint64))(starts, ends)
     kinds = np.maximum(classes[starts], known[values].astype(np.int8))
-    caseless = Reading(False, rows, starts, ends, kinds, values)
-
-    kinds = np.where((kinds == WORD) & characters.map(str.isupper, bool)[starts], np.int8(NAME), kinds)
-    continues = (kinds == NAME) | (kinds == NUMBER)
-    continues[1:] &= (kinds[1:] == kinds[:-1]) & (rows[1:] == rows[:-1])
-    continues[:1] = False
-    firsts, lasts = np.flatnonzero(~continues), np.flatnonzero(~np.roll(continues, -1))
-    merged = np.diff(np.pad(np.cumsum(values)[lasts], (1, 0)))
-    return caseless, Reading(True, rows[firsts], starts[firsts], ends[lasts], kinds[firsts], merged)
+    cased_kinds = np.where((kinds == WORD) & characters.map(str.isupper, bool)[starts], np.int8(NAME), kinds)
+    shifts = (pieces.offsets - characters.starts)[owners]
+    places = pieces.rows[owners], starts + shifts, ends + shifts
+    return Reading(False, *places, kinds, values), Reading(True, *places, cased_kinds, values)
+
+
+def _overlapping_readings(
+    texts: Sequence[str], known: WordTable, overlap: int, piece_chars: int
+) -> Iterator[tuple[Reading, int, np.ndarray]]:
+    """Readings piece by piece, each with the number of its own tokens and the tokens of every text before it.
+
+    The ``overlap`` tokens after its own come again in the next, where the last of them may still grow.
+    """
+    carried, n_before = {}, {cased: np.zeros(len(texts), np.int64) for cased in (False, True)}
+    for pieces in in_pieces(texts, piece_chars):
+        for reading in readings(pieces, known):
+            cased = reading.cased
+            reading = (reading.after(carried[cased]) if cased in carried else reading).with_whole_slots()
+            n_own = len(reading.rows) if pieces.is_last else max(0, len(reading.rows) - overlap)
+            yield reading, n_own, n_before[cased]
+            n_before[cased] = n_before[cased] + np.bincount(reading.rows[:n_own], minlength=len(texts))
+            carried[cased] = reading.since(n_own)
 
 
 def template_windows(
-    shapes: Sequence[Shape], is_wanted: Callable[[np.ndarray], np.ndarray] | None, batches: Iterator[pa.RecordBatch]
+    shapes: Sequence[Shape],
+    is_wanted: Callable[[np.ndarray], np.ndarray] | None,
+    piece_chars: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """``WINDOW_COLUMNS`` of the wanted windows of each ``text``, after the row's other columns."""
-    known = known_kinds()
+    """``WINDOW_COLUMNS`` of the wanted windows of each ``text``, after the row's other columns.
+
+    A text of over ``piece_chars`` characters is read in overlapping pieces. It gives the same windows, but their
+    ``n_tokens`` counts only what has been read by then.
+    """
+    known, overlap = known_kinds(), max(shape.length for shape in shapes)
     for chunk in text_chunks(batches):
-        characters = Characters(as_strings(chunk["text"]))
-        for reading, (length, literal, entire) in product(readings(characters, known), shapes):
-            if literal and reading.cased:
-                continue
-            hashes = reading.window_hashes(length, literal)
+        for reading, n_own, n_before in _overlapping_readings(as_strings(chunk["text"]), known, overlap, piece_chars):
             row_starts = np.searchsorted(reading.rows, np.arange(len(chunk) + 1))
-            firsts = np.flatnonzero(is_wanted(hashes)) if is_wanted else np.arange(len(hashes))
-            firsts = firsts[reading.rows[firsts] == reading.rows[firsts + length - 1]]
-            if entire:
-                firsts = firsts[np.diff(row_starts)[reading.rows[firsts]] == length]
-            rows, members = reading.rows[firsts], firsts[:, None] + np.arange(length)
-            owners = chunk.drop_columns("text").take(rows)
-            windows = {
-                "cased": np.full(len(firsts), reading.cased),
-                "template": hashes[firsts].view(np.int64),
-                "position": firsts - row_starts[rows],
-                "n_tokens": np.diff(row_starts)[rows],
-                "span_start": reading.starts[firsts] - characters.starts[rows],
-                "span_end": reading.ends[firsts + length - 1] - characters.starts[rows],
-                "tokens": as_lists(reading.values[members].view(np.int64)),
-                "kinds": as_lists(reading.kinds[members]),
-            }
-            yield pa.record_batch(dict(zip(owners.column_names, owners.columns, strict=True)) | windows)
+            n_tokens = n_before + np.diff(row_starts)
+            for length, literal, entire in (shape for shape in shapes if not (shape.literal and reading.cased)):
+                hashes = reading.window_hashes(length, literal)[:n_own]
+                firsts = np.flatnonzero(is_wanted(hashes)) if is_wanted else np.arange(len(hashes))
+                firsts = firsts[reading.rows[firsts] == reading.rows[firsts + length - 1]]
+                if entire:
+                    firsts = firsts[n_tokens[reading.rows[firsts]] == length]
+                rows, members = reading.rows[firsts], firsts[:, None] + np.arange(length)
+                owners = chunk.drop_columns("text").take(rows)
+                windows = {
+                    "cased": np.full(len(firsts), reading.cased),
+                    "template": hashes[firsts].view(np.int64),
+                    "position": n_before[rows] + firsts - row_starts[rows],
+                    "n_tokens": n_tokens[rows],
+                    "span_start": reading.starts[firsts],
+                    "span_end": reading.ends[firsts + length - 1],
+                    "tokens": as_lists(reading.values[members].view(np.int64)),
+                    "kinds": as_lists(reading.kinds[members]),
+                }
+                yield pa.record_batch(dict(zip(owners.column_names, owners.columns, strict=True)) | windows)

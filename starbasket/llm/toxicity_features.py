@@ -1,12 +1,13 @@
-"""Dense features of abusive writing, for a chunk of whole texts at once."""
+"""Dense features of abusive writing, for a chunk of whole texts at once. A long text is tallied piece by piece."""
 
 import unicodedata
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 
 from starbasket.llm.batches import as_lists, as_strings
-from starbasket.llm.characters import Characters, SpanHashes, WordTable, folded, is_letter, runs
+from starbasket.llm.characters import PIECE_CHARS, Characters, SpanHashes, WordTable, folded, in_pieces, is_letter, runs
 
 # Common English insults and profanity, which count even where the labelled texts happen to lack them.
 INSULTS = """
@@ -88,60 +89,88 @@ class PlainWords:
         return lifts, lexicon.second_person[whole] > 0
 
 
-def plain_texts(texts: pa.Array) -> pa.Array:
+def plain_texts(texts: pa.Array, piece_chars: int = PIECE_CHARS) -> pa.Array:
     """The plain words of each text, with spaces in place of everything else."""
-    words = PlainWords(Characters(as_strings(texts)))
-    texts = np.split(words.codes.astype("<u4"), words.text_starts[1:])
-    return pa.array([codes.tobytes().decode("utf-32-le") for codes in texts], pa.string())
-
-
-def toxicity_features(lexicon: Lexicon, texts: pa.Array) -> pa.ListArray:
-    """The values of ``FEATURES`` for each text; all zero for a null or empty one."""
-    characters = Characters(as_strings(texts))
-    words = PlainWords(characters)
-    lifts, pronouns = words.lifts_and_pronouns(lexicon)
-    is_hit, evidence = lifts >= FAIR, np.log(np.maximum(lifts / WEAK, 1))
-    hits = np.flatnonzero(is_hit)
-    # Words of different texts are so far apart on this line that they are never near each other.
-    places = np.arange(len(lifts)) + (words.rows << 32)
-    distances = _distance_to_nearest(places[hits], places[pronouns])
-    passage_hits = np.searchsorted(places[hits], places[hits] + PASSAGE_WORDS) - np.arange(len(hits))
-    capitals = characters.map(str.isupper, bool)
-    shouted = capitals[words.raw_starts] & capitals[words.raw_ends - 1] & (words.raw_ends - words.raw_starts > 2)
-    n_words = np.maximum(np.bincount(words.rows, minlength=len(texts)), 1)
-
-    def per_word(chosen: np.ndarray) -> np.ndarray:
-        return np.bincount(words.rows[chosen], minlength=len(texts)) / n_words
-
-    def per_character(chosen: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(chosen, characters.starts, dtype=np.int64) / np.maximum(characters.lengths - 1, 1)
+    plain = [[] for _ in range(len(texts))]
+    for pieces in in_pieces(as_strings(texts), piece_chars):
+        words = PlainWords(pieces.characters)
+        for row, codes in zip(pieces.rows, np.split(words.codes.astype("<u4"), words.text_starts[1:]), strict=False):
+            plain[row].append(codes.tobytes().decode("utf-32-le"))
+    return pa.array(["".join(own) for own in plain], pa.string())
+
+
+def toxicity_features(lexicon: Lexicon, texts: pa.Array, piece_chars: int = PIECE_CHARS) -> pa.ListArray:
+    """The values of ``FEATURES`` for each text; all zero for a null or empty one.
+
+    Of a piece only its sums and the places of its hits and pronouns are kept, so the cuts change no value.
+    """
+    per_word, per_character = (defaultdict(lambda: np.zeros(len(texts))) for _ in range(2))
+    strings, n_words, found = as_strings(texts), np.zeros(len(texts), np.int64), []
+    for pieces in in_pieces(strings, piece_chars):
+        words = PlainWords(pieces.characters)
+        rows, capitals = pieces.rows[words.rows], pieces.characters.map(str.isupper, bool)
+        lifts, pronouns = words.lifts_and_pronouns(lexicon)
+        for name, values in _word_values(words, lifts, pronouns, capitals).items():
+            some = np.flatnonzero(values)
+            per_word[name] += np.bincount(rows[some], values[some], len(texts))
+        for name, values in _character_values(pieces.characters, capitals).items():
+            per_character[name][pieces.rows] += np.add.reduceat(values, pieces.characters.starts, dtype=np.int64)
+        # Words of different texts are so far apart on this line that they are never near each other.
+        places = n_words.sum() + np.arange(len(rows)) + (rows << 32)
+        found.append((places[lifts >= FAIR], lifts[lifts >= FAIR], places[pronouns]))
+        n_words += np.bincount(rows, minlength=len(texts))
+
+    hits, hit_lifts, addresses = map(np.concatenate, zip(*found, strict=True))
+    distances = _distance_to_nearest(hits, addresses)
+    per_word["addressed_density"] = np.bincount(hits[distances <= NEAR_WORDS] >> 32, minlength=len(texts))
+    n_characters = np.array([len(text) for text in strings])
 
     def largest_of_hits(values: np.ndarray) -> np.ndarray:
         largest = np.zeros(len(texts))
-        np.maximum.at(largest, words.rows[hits], values)
+        np.maximum.at(largest, hits >> 32, values)
         return largest
 
     features = {
-        "weak_density": per_word(lifts >= WEAK),
-        "fair_density": per_word(is_hit),
-        "strong_density": per_word(lifts >= STRONG),
-        "mean_evidence": np.bincount(words.rows, evidence, len(texts)) / n_words,
-        "top_evidence": largest_of_hits(evidence[hits]),
-        "passage_hits": largest_of_hits(passage_hits),
-        "second_person_rate": per_word(pronouns),
-        "addressed_density": per_word(hits[distances <= NEAR_WORDS]),
+        **{name: total / np.maximum(n_words, 1) for name, total in per_word.items()},
+        **{name: total / np.maximum(n_characters, 1) for name, total in per_character.items()},
+        "top_evidence": largest_of_hits(_evidence(hit_lifts)),
+        "passage_hits": largest_of_hits(np.searchsorted(hits, hits + PASSAGE_WORDS) - np.arange(len(hits))),
         "second_person_closeness": largest_of_hits(np.where(distances < 2**31, 1 / np.maximum(distances, 1), 0)),
-        "capital_rate": per_character(capitals),
-        "shouted_rate": per_word(shouted),
-        "punctuation_rate": per_character(characters.map(lambda c: unicodedata.category(c)[0] in "PS", bool)),
-        "exclamation_rate": per_character(characters.codes == ord("!")),
-        "disguised_rate": per_word(words.disguised),
-        "stretched_rate": per_word(words.stretched),
-        "obfuscated_density": per_word(is_hit & (words.disguised | words.stretched)),
     }
     return as_lists(np.column_stack([features[name] for name in FEATURES]))
 
 
+def _evidence(lifts: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(lifts / WEAK, 1))
+
+
+def _word_values(
+    words: PlainWords, lifts: np.ndarray, pronouns: np.ndarray, capitals: np.ndarray
+) -> dict[str, np.ndarray]:
+    """What each word adds to the features that are means over a text's words."""
+    long = words.raw_ends - words.raw_starts > 2
+    return {
+        "weak_density": lifts >= WEAK,
+        "fair_density": lifts >= FAIR,
+        "strong_density": lifts >= STRONG,
+        "mean_evidence": _evidence(lifts),
+        "second_person_rate": pronouns,
+        "shouted_rate": capitals[words.raw_starts] & capitals[words.raw_ends - 1] & long,
+        "disguised_rate": words.disguised,
+        "stretched_rate": words.stretched,
+        "obfuscated_density": (lifts >= FAIR) & (words.disguised | words.stretched),
+    }
+
+
+def _character_values(characters: Characters, capitals: np.ndarray) -> dict[str, np.ndarray]:
+    """What each character adds to the features that are means over a text's characters."""
+    return {
+        "capital_rate": capitals,
+        "punctuation_rate": characters.map(lambda c: unicodedata.category(c)[0] in "PS", bool),
+        "exclamation_rate": characters.codes == ord("!"),
+    }
+
+
 def _distance_to_nearest(places: np.ndarray, others: np.ndarray) -> np.ndarray:
     others = np.concatenate([[-(2**61)], others, [2**61]])
     after = np.searchsorted(others, places)

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts, pages and addresses here are made up for the tests."""
 
 import random
+import tracemalloc
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -74,3 +75,12 @@ def components(nodes: Iterable, links: Iterable[tuple]) -> dict:
             merged = groups[a] | groups[b]
             groups |= dict.fromkeys(merged, merged)
     return groups
+
+
+def peak_bytes(compute) -> tuple:
+    """The result of a computation, and the most memory that Python and numpy held for it."""
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

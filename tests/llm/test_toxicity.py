@@ -6,14 +6,14 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starbasket.llm import jobs
 from starbasket.llm.toxicity import fit_toxicity_model, with_toxicity
 from starbasket.llm.toxicity_features import FEATURES, Lexicon, plain_texts, toxicity_features
 from tests.brute_force import stored
-from tests.llm.corpus import documents, prose, read_records, with_clashing_columns, write_corpus
+from tests.llm.corpus import documents, peak_bytes, prose, read_records, with_clashing_columns, write_corpus
 
 
 def features_of(*texts: str | None) -> list[dict[str, float]]:
@@ -81,15 +81,26 @@ def plain_features(words: list[str], text: str) -> dict[str, float]:
 PIECES = st.lists(st.tuples(st.sampled_from(list(WRITTEN)), st.sampled_from([" ", ", ", "! ", " € ", "\n"])))
 
 
-@given(st.lists(st.tuples(PIECES, st.sampled_from([1, 12])), min_size=1, max_size=4))
-def test_all_features_equal_their_plain_definitions(drawn):
+@given(st.lists(st.tuples(PIECES, st.sampled_from([1, 12])), min_size=1, max_size=4), st.sampled_from([40, 10**6]))
+@settings(deadline=None, max_examples=200)
+def test_all_features_equal_their_plain_definitions_wherever_texts_are_cut(drawn, piece_chars):
     pieces = [own * n_repeats for own, n_repeats in drawn]
     texts = ["".join(word + gap for word, gap in own) for own in pieces]
-    found = toxicity_features(Lexicon({"blorf-": 50.0, "meh": 4.0, "ugh": 7.0}), pa.array(texts)).to_pylist()
+    lexicon = Lexicon({"blorf-": 50.0, "meh": 4.0, "ugh": 7.0})
+    plain = plain_texts(pa.array(texts), piece_chars).to_pylist()
+    assert [text.split() for text in plain] == [[WRITTEN[word][0] for word, _ in own] for own in pieces]
+    found = toxicity_features(lexicon, pa.array(texts), piece_chars).to_pylist()
     for values, own, text in zip(found, pieces, texts, strict=True):
         assert dict(zip(FEATURES, values)) == pytest.approx(plain_features([word for word, _ in own], text))
 
 
+def test_a_text_of_50_megabytes_is_read_to_its_end_in_little_memory():
+    texts = pa.array(["you " + "quite fine " * 4_600_000 + "idiot"])
+    found, peak = peak_bytes(lambda: toxicity_features(Lexicon({}), texts).to_pylist()[0])
+    assert dict(zip(FEATURES, found, strict=True))["second_person_closeness"] == 1 / 9_200_001
+    assert peak < 3 * texts.nbytes
+
+
 def test_held_out_sample_documents_are_told_apart(spark, sample_dir):
     toxic = {row["doc_id"]: row["toxic"] for row in read_records(sample_dir, "labels")}
     rows = jobs.toxicity_scores(spark, sample_dir).collect()
