@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbasket.llm import mixing
@@ -50,8 +50,8 @@ def in_fold(fold: int, n_folds: int) -> Column:
 
 def cyclic_targets(sizes: DataFrame, max_epochs: int = 3) -> DataFrame:
     """Targets for sources that weigh 1, 2, 3, 1, 2, 3 and so on in code point order, with null last."""
-    weight = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % 3 + 1
-    return materialize(mixing.with_targets(mixing.source_sizes(sizes).withColumn("weight", weight), max_epochs))
+    ranked = mixing.in_source_order(mixing.source_sizes(sizes))
+    return mixing.with_targets(ranked.selectExpr("* EXCEPT (running)", "(running - 1) % 3 + 1 AS weight"), max_epochs)
 
 
 def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ in the share of one source, and the n-th slot of a source is joined to its n-th
 take part; the texts are joined last.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starbasket.limits import require_at_least
@@ -37,24 +37,40 @@ def source_sizes(sizes: DataFrame) -> DataFrame:
     return sizes.groupBy(F.col("origin.source").alias("source")).agg(F.sum("size").alias("source_size"))
 
 
+def _words_per_weight(sources: DataFrame, weight: Column, cap: Column, n_words: int) -> float:
+    """What a unit of weight gets once the excess of all full sources is reshared.
+
+    Each pass is one aggregate. It halves the words that are still unplaced or the weight that is still open, so
+    the passes stay few however many sources there are.
+    """
+    level = 0.0
+    while True:
+        is_full = cap <= level * weight
+        placed, open_weight = sources.agg(F.sum(F.when(is_full, cap)), F.sum(F.when(~is_full, weight))).first()
+        risen = (n_words - (placed or 0)) / open_weight if open_weight else level
+        if not risen > level:
+            return level
+        level = risen
+
+
 def with_targets(sources: DataFrame, max_epochs: int, n_words: int | None = None) -> DataFrame:
     """Add each source's ``target``: its share by ``weight`` of ``n_words``, by default of all sizes.
 
     No target exceeds ``max_epochs`` times the source's size, and the excess goes to the other sources by
-    weight. A source whose weight is null or not positive gets 0. This sorts one row per source.
+    weight. A source whose weight is null or not positive gets 0. The sources never come together in one task,
+    so each host of a crawl may be one.
     """
     require_at_least(1, max_epochs=max_epochs)
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     cap = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
-    everything = Window.partitionBy()
-    # Sources fill up in this order. Had all before one of them filled up, a unit of weight would get ``level``.
-    filling = Window.orderBy(F.try_divide(cap, weight), "source")
-    total = F.sum("source_size").over(everything) if n_words is None else F.lit(n_words)
-    left = total - F.zeroifnull(F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, -1)))
-    weight_left = F.sum(weight).over(everything) - F.sum(weight).over(filling) + weight
-    levels = sources.withColumn("level", F.try_divide(left, weight_left))
-    target = F.least(cap.cast("double"), F.zeroifnull(F.max("level").over(everything)) * weight)
-    return levels.withColumn("target", target).drop("level")
+    sources, found = measure(sources, n_words=F.zeroifnull(F.sum("source_size")))
+    level = _words_per_weight(sources, weight, cap, found["n_words"] if n_words is None else n_words)
+    return sources.withColumn("target", F.least(cap.cast("double"), level * weight))
+
+
+def in_source_order(sources: DataFrame, weight: str = "1") -> DataFrame:
+    """Add ``running``, the weight of the sources up to this one in code point order, with null last."""
+    return with_running_total(sources, [], [F.asc_nulls_last("source")], weight).drop("total")
 
 
 def slot_schedule(shares: DataFrame, n_blocks: int) -> DataFrame:
@@ -103,14 +119,14 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, block_words: int = 2_048, see
     partitioned. Repeated rows count as documents of their own, and an empty table gives an empty mix.
     """
     require_at_least(1, block_words=block_words)
-    by_source = Window.orderBy(F.asc_nulls_last("source"))
     streams = (
         targets.selectExpr("source", "struct(source) AS origin", "source_size", "bigint(round(target)) AS quota")
         .where("quota > 0")
         .selectExpr("*", "(quota - 1) DIV source_size + 1 AS n_epochs")
         .selectExpr("*", f"(quota - 1) DIV {block_words} + 1 AS n_blocks")
-        .withColumns({"stream": F.row_number().over(by_source), "last_point": F.sum("n_blocks").over(by_source) - 1})
-        .withColumn("first_point", F.expr("last_point - n_blocks + 1"))
+    )
+    streams = in_source_order(streams, "n_blocks").selectExpr(
+        "* EXCEPT (running)", "running AS stream", "running - n_blocks AS first_point", "running - 1 AS last_point"
     )
     streams, totals = measure(streams, n_blocks=F.zeroifnull(F.sum("n_blocks")))
     pieces = _block_pieces(sizes, streams, block_words, seed)

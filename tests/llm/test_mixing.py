@@ -1,5 +1,6 @@
 """Targets against repeated resharing, and the laws of the schedule."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starbasket.llm import jobs, mixing
 from starbasket.llm.tables import read_documents
+from starbasket.sources import scratch
 from starbasket.sources.scratch import materialize
 from tests.brute_force import stored
 from tests.compare import rows_of
@@ -71,3 +73,28 @@ def test_sources_without_a_positive_weight_get_nothing(spark):
     sources = [("a", 10, 1.0), ("b", 100, 0.25), ("c", 50, None), ("d", 50, -1.0)]
     targets = mixing.with_targets(stored(spark, sources, "source string, source_size long, weight double"), 2, 120)
     assert dict(targets.select("source", "target").collect()) == {"a": 20, "b": 100, "c": 0, "d": 0}
+
+
+def test_more_words_than_the_sources_can_give_fill_them_all(spark):
+    sources = stored(spark, [("a", 10, 1.0), ("b", 100, 0.25)], "source string, source_size long, weight double")
+    assert dict(mixing.with_targets(sources, 2, 1_000).select("source", "target").collect()) == {"a": 20, "b": 200}
+
+
+def test_thousands_of_sources_are_weighed_and_scheduled_in_many_tasks(spark, monkeypatch):
+    session, plans, write_table = spark.newSession(), [], scratch.write_table
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def recording(table, path):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return write_table(table, path)
+
+    monkeypatch.setattr(scratch, "write_table", recording)
+    n_words = {f"host {n}" if n else None: 1 + 30_000 // (n + 1) for n in range(3_000)}
+    rows = [(doc_id, "word " * n, source) for doc_id, (source, n) in enumerate(n_words.items())]
+    sizes = mixing.document_sizes(stored(session, rows, "doc_id long, text string, source string"))
+    targets = jobs.cyclic_targets(sizes)
+    taken = dict(mixing.plan_mix(sizes, targets).groupBy("key.source").sum("n_words").collect())
+
+    assert dict(targets.select("source", "target").collect()) == pytest.approx(reshared(n_words))
+    assert taken == pytest.approx(reshared(n_words), abs=0.5)
+    assert not re.search(r"source.*\n.*Exchange SinglePartition", "".join(plans))
