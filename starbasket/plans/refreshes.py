@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starbasket.functions.sets import label_and_size, set_digest
 from starbasket.operators.baskets import basket_edges
-from starbasket.operators.history import MiningHistory
+from starbasket.operators.history import MiningHistory, stored_matches
 from starbasket.operators.increments import Increment
 from starbasket.operators.itemsets import frequent_itemsets
 from starbasket.operators.merge import latest_per_key
@@ -85,8 +85,10 @@ def itemsets_refresh(
 ) -> DataFrame:
     """Apply new user-business pairs to the stored frequent sets, and flag the newly frequent ones.
 
-    Only the baskets that grew are read, from their buckets, and expanded; all other sets carry over. A delivery
-    so large that this would cost more is mined together with the stored baskets, to the same result.
+    Only the baskets that grew are read, from their buckets, and expanded. The sets in them are looked up in their own
+    buckets, and only those whose support rose are written. A delivery so large that this would cost more is mined
+    together with the stored baskets, to the same result. A stored set names the last ``delivery`` that wrote it, and
+    its ``old_support`` before that one.
     """
     store = open_store(spark, output_dir)
     history = MiningHistory(store, "baskets")
@@ -94,29 +96,43 @@ def itemsets_refresh(
         with store.publishing(support=support):
             if "baskets" not in store:
                 history.add(history.unseen(basket_edges(read_table(spark, data_dir, "interactions"))))
-            store.replace("itemsets", frequent_itemsets(history.edges(), support))
+            store.withdraw("itemsets")
+            _store_sets(store, frequent_itemsets(history.edges(), support).withColumn("old_support", F.col("support")))
 
     pairs = read_pairs(spark, delivery_path or table_path(data_dir, "interaction_lines"))
     delivered, digest = _with_digest(basket_edges(pairs))
     snapshot = f"moved_{digest}_{support}"
     if snapshot not in store:
         with store.publishing():
-            added = history.unseen(delivered)
-            store.replace("itemsets", _refreshed_sets(history, added, store.read("itemsets"), support))
-            history.add(added)
+            _absorb_edges(store, history, history.unseen(delivered), support, digest)
             store.keep_as("itemsets", snapshot)
-    is_new = (F.col("old_support") < support).alias("is_new")
-    return store.read(snapshot).select(*label_and_size(), "support", "old_support", is_new)
+    before = F.when(F.col("delivery") == digest, F.col("old_support")).otherwise(F.col("support"))
+    changes = before.alias("old_support"), (before < support).alias("is_new")
+    return store.read(snapshot).select(*label_and_size(), "support", *changes)
 
 
-def _refreshed_sets(old: MiningHistory, added: DataFrame, old_sets: DataFrame, support: int) -> DataFrame:
-    increment, old_sets = Increment(old, added), old_sets.select("items", "support")
+def _store_sets(store: Store, sets: DataFrame, delivery: str | None = None) -> None:
+    sets = sets.select("items", "support", "old_support", F.lit(delivery).cast("string").alias("delivery"))
+    store.upsert("itemsets", materialize(sets), ["items"], bucket_by=["items"])
+
+
+def _absorb_edges(store: Store, history: MiningHistory, added: DataFrame, support: int, delivery: str) -> None:
+    def listed(sets: DataFrame) -> DataFrame:
+        return stored_matches(store, "itemsets", sets).select("items", "support")
+
+    increment = Increment(history, added)
     if increment.is_small():
-        risen = increment.risen_sets(lambda sets: lookup_join(old_sets, sets, ["items"], "left_semi"), support)
-        unchanged = lookup_join(old_sets, risen.select("items"), ["items"], "left_anti")
-        return risen.union(unchanged.select("items", "support", "support"))
+        sets = increment.risen_sets(listed, support)
+    else:
+        store.withdraw("itemsets")
+        sets = _sets_before_and_after(history.edges(), added, support)
+    _store_sets(store, sets, delivery)
+    history.add(added)
+
+
+def _sets_before_and_after(old: DataFrame, added: DataFrame, support: int) -> DataFrame:
     # Part 0 is the merged baskets and part 1 the old ones, counted side by side.
-    edges = old.edges().withColumn("parts", F.lit([0, 1])).union(added.withColumn("parts", F.lit([0])))
+    edges = old.withColumn("parts", F.lit([0, 1])).union(added.withColumn("parts", F.lit([0])))
     edges = edges.selectExpr("basket", "item", "explode(parts) AS part")
     return frequent_itemsets(edges, Threshold.in_any_part(support, support)).selectExpr(
         "items", "supports[0] AS support", "supports[1] AS old_support"

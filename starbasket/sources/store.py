@@ -128,6 +128,10 @@ class Store:
         """Publish none of the earlier tables any more."""
         self._tables = {}
 
+    def withdraw(self, name: str) -> None:
+        """Publish a table no more, so that the next rows written under its name start it anew."""
+        self._tables.pop(name, None)
+
     def keep_as(self, name: str, snapshot: str) -> None:
         """Let a table's present content stay readable under another name. No file is copied."""
         self._tables[snapshot] = copy.deepcopy(self._tables[name])

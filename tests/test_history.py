@@ -25,7 +25,7 @@ CIRCLES = [(f"u{user}", f"{name}{user // 8}") for user in range(4_000) for name
 
 
 def watch_reads(monkeypatch) -> dict[str, list]:
-    """From now on, the rows that are looked up in each table. No table of edges may be read whole."""
+    """From now on, the rows that are looked up in each table. No table of edges or sets may be read whole."""
     lookups, read, read_buckets = {}, Store.read, Store.read_buckets
 
     def looking_up(store: Store, name: str, *arguments):
@@ -34,7 +34,7 @@ def watch_reads(monkeypatch) -> dict[str, list]:
         return lookups[name][-1]
 
     def reading(store: Store, name: str, **options):
-        assert not re.match("edges|baskets", name)
+        assert not re.match("edges|baskets|itemsets", name)
         return read(store, name, **options)
 
     monkeypatch.setattr(Store, "read_buckets", looking_up)
@@ -70,7 +70,25 @@ def test_a_small_delivery_of_pairs_reads_only_its_buckets(in_small_buckets, tmp_
 
     lookups = watch_reads(monkeypatch)
     assert_same_rows(itemsets_refresh(in_small_buckets, data, out), run_sql(deliveries_sql.REFRESHED_ITEMSETS, data))
-    assert all(0 < largest_share_read(lookups, out, name) <= 1 / 8 for name in ("baskets", "baskets_by_item"))
+    for name in ("baskets", "baskets_by_item", "itemsets"):
+        assert 0 < largest_share_read(lookups, out, name) <= 1 / 8
+    written = in_small_buckets.read.parquet(Store(in_small_buckets, out).folders("itemsets")[-1])
+    assert sorted(",".join(row["items"]) for row in written.collect()) == ["a0,b0,c0", "a0,c0", "b0,c0", "c0"]
+
+
+def test_each_delivery_keeps_its_own_comparison_when_later_ones_raise_the_same_sets(spark, tmp_path, out):
+    data = write_tables(tmp_path / "data", interactions=[(f"u{user}", f"b{user // 2}") for user in range(20)])
+
+    def moved(*lines: str, support: int = 2) -> list[tuple]:
+        rows = rows_of(itemsets_refresh(spark, data, out, write_lines(tmp_path / "new.csv", lines), support))
+        assert all(row[2] >= support for row in rows)
+        return [row for row in rows if row[2] != row[3]]
+
+    first = [("b0", 1, 3, 2, False), ("b1", 1, 3, 2, False)]
+    assert moved("v,b0", "w,b1") == first
+    assert moved("x,b0") == [("b0", 1, 4, 3, False)]
+    assert moved("w,b1", "v,b0") == first
+    assert moved("y,b1", support=4) == [("b1", 1, 4, 3, True)]
 
 
 def test_keys_too_many_to_broadcast_still_leave_the_history_where_it_is(strained, out):
