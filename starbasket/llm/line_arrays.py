@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starbasket.llm.batches import ROW_BYTES, as_lists, as_strings, chunk_rows
-from starbasket.llm.characters import MULTIPLIER, scrambled
+from starbasket.llm.characters import MULTIPLIER, PIECE_CHARS, scrambled
 from starbasket.llm.line_minhash import BITMAP_WORDS, LineSimilarity
 from starbasket.llm.rows import with_fields
 
@@ -23,24 +23,53 @@ ROW_BITS = (CHUNK_BYTES // ROW_BYTES).bit_length()
 HASH_BITS = 64 - ROW_BITS
 
 
-class ShingleSets:
-    """The distinct lower-cased shingles of some lines, as sorted ``keys``: a line's number above a shingle's hash."""
-
-    def __init__(self, lines: pa.Array, width: int):
-        # No line holds a line feed, so a short one that is padded with them is a shingle of its own.
-        texts = [line.lower().ljust(width, "\n") for line in as_strings(lines)]
-        lengths = np.fromiter(map(len, texts), np.int64)
-        codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.uint64)
+def _shingle_keys(texts: list[str], origins: np.ndarray, width: int, piece_chars: int) -> Iterator[np.ndarray]:
+    """The keys of all shingles, repeats included, piece by piece. Pieces overlap, so no shingle is cut."""
+    joined, ends = "".join(texts), np.cumsum(np.fromiter(map(len, texts), np.int64))
+    for start in range(0, len(joined) - width + 1, piece_chars):
+        piece = joined[start : start + piece_chars + width - 1]
+        codes = np.frombuffer(piece.encode("utf-32-le"), "<u4").astype(np.uint64)
         hashes = np.zeros(len(codes) - width + 1, np.uint64)
         for offset in range(width):
             hashes += codes[offset : offset + len(hashes)]
             hashes *= MULTIPLIER
-        self.origins = np.arange(len(texts), dtype=np.uint64) << HASH_BITS
-        keys = np.repeat(self.origins, lengths)[: len(hashes)] | scrambled(hashes) >> ROW_BITS
+        counts = np.diff((ends - start).clip(0, len(hashes)), prepend=0)
+        keys = np.repeat(origins, counts) | scrambled(hashes) >> ROW_BITS
+        if start == 0:
+            first = keys[0]
         # Windows that span two lines become repeats of the first shingle, and go with the other repeats.
-        keys[np.cumsum(lengths)[:-1, None] - np.arange(1, width)] = keys[0]
+        spanning = ends[:, None] - start - np.arange(1, width)
+        keys[spanning[(spanning >= 0) & (spanning < len(keys))]] = first
+        yield keys
+
+
+def _distinct_keys(pieces: Iterator[np.ndarray]) -> np.ndarray:
+    """The sorted, distinct keys of all pieces. Pieces wait only until they outweigh what is merged already."""
+
+    def merged(parts: list[np.ndarray]) -> np.ndarray:
+        keys = np.concatenate(parts)
         keys.sort()
-        self.keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        return keys[np.append(True, keys[1:] != keys[:-1])]
+
+    known, waiting = np.empty(0, np.uint64), []
+    for piece in pieces:
+        waiting.append(piece)
+        if sum(map(len, waiting)) >= len(known):
+            known, waiting = merged([known, *waiting]), []
+    return merged([known, *waiting]) if waiting else known
+
+
+class ShingleSets:
+    """The distinct lower-cased shingles of some lines, as sorted ``keys``: a line's number above a shingle's hash.
+
+    A long line is hashed in pieces, so its arrays grow with its distinct shingles and not with its length.
+    """
+
+    def __init__(self, lines: pa.Array, width: int, piece_chars: int = PIECE_CHARS):
+        # No line holds a line feed, so a short one that is padded with them is a shingle of its own.
+        texts = [line.lower().ljust(width, "\n") for line in as_strings(lines)]
+        self.origins = np.arange(len(texts), dtype=np.uint64) << HASH_BITS
+        self.keys = _distinct_keys(_shingle_keys(texts, self.origins, width, piece_chars))
         self.starts = np.searchsorted(self.keys, self.origins)
         self.sizes = np.diff(self.starts, append=len(self.keys)).astype(np.int32)
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -120,6 +121,24 @@ def test_the_shingles_of_a_chunk_are_those_of_each_line_alone(pairs):
     assert left.rotated_bands(16, 6).tolist() == alone
 
 
+@given(st.lists(st.text("aB é😀", min_size=1, max_size=40), min_size=1, max_size=6), st.integers(1, 20))
+def test_no_size_of_piece_changes_the_shingles(lines, piece_chars):
+    in_pieces = ShingleSets(pa.array(lines), 5, piece_chars)
+    assert in_pieces.keys.tolist() == ShingleSets(pa.array(lines), 5).keys.tolist()
+    assert in_pieces.sizes.tolist() == [len(shingles(line)) for line in lines]
+
+
+def test_a_line_of_50_megabytes_is_hashed_to_its_end_in_little_memory():
+    passage = random.Random(0).randbytes(50_000).hex()
+    lines = pa.array(["short", f"{passage * 500} the very end"])
+    tracemalloc.start()
+    sizes = ShingleSets(lines, 5).sizes.tolist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [1, len(shingles(f"{passage * 2} the very end"))]
+    assert peak < 3 * lines.nbytes
+
+
 @pytest.mark.parametrize("batch_rows", [1, 2, 5])
 def test_a_bucket_is_shared_across_the_end_of_a_batch(spark, batch_rows):
     session = spark.newSession()
