@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbasket.functions.sets import canonical
-from starbasket.operators.baskets import basket_count, basket_edges, basket_sizes
+from starbasket.operators.baskets import basket_count, basket_edges, basket_sizes, memberships, pruned
 from starbasket.operators.containment import containing_baskets, count_holders, with_set_key
 from starbasket.operators.skew import lookup_join, repeating_join
 from starbasket.plans.defaults import SUPPORT
@@ -12,17 +12,22 @@ from starbasket.sources.scratch import materialize
 from starbasket.sources.tables import read_table
 
 
-def _sets_and_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _watched_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = read_table(spark, data_dir, "watch_sets").withColumn("items", canonical("business_ids"))
-    edges = materialize(basket_edges(read_table(spark, data_dir, "interactions")))
-    return with_set_key(sets).withColumn("size", F.size("items")), edges
+    return with_set_key(sets).withColumn("size", F.size("items"))
+
+
+def _matches(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``set_key`` and ``basket`` of every match. Pairs of businesses that nobody watches go before any is stored."""
+    watched = sets.selectExpr("explode(items) AS item").distinct()
+    return containing_baskets(sets, materialize(pruned(memberships(pairs), watched).distinct()))
 
 
 def watch_set_support(spark: SparkSession, data_dir: str, support: int = SUPPORT) -> DataFrame:
     """Count the users whose baskets contain each watched set. Every basket contains an empty set."""
-    sets, edges = _sets_and_edges(spark, data_dir)
-    supports = count_holders(containing_baskets(sets, edges))
-    n_holders = F.when(F.col("size") == 0, basket_count(edges).scalar()).otherwise(F.zeroifnull("support"))
+    sets, pairs = _watched_sets(spark, data_dir), read_table(spark, data_dir, "interactions")
+    supports, n_baskets = count_holders(_matches(sets, pairs)), basket_count(memberships(pairs)).scalar()
+    n_holders = F.when(F.col("size") == 0, n_baskets).otherwise(F.zeroifnull("support"))
     return (
         lookup_join(sets.select("set_id", "set_key", "size"), supports, ["set_key"], "left")
         .select("set_id", "size", n_holders.alias("support"))
@@ -32,7 +37,7 @@ def watch_set_support(spark: SparkSession, data_dir: str, support: int = SUPPORT
 
 def watch_set_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the users whose baskets contain each watched set, and how many other businesses they have."""
-    sets, edges = _sets_and_edges(spark, data_dir)
-    matches = lookup_join(containing_baskets(sets, edges), basket_sizes(edges), ["basket"])
+    sets, pairs = _watched_sets(spark, data_dir), read_table(spark, data_dir, "interactions")
+    matches = lookup_join(_matches(sets, pairs), basket_sizes(basket_edges(pairs)), ["basket"])
     named = repeating_join(matches, sets.select("set_id", "set_key", "size"), ["set_key"])
     return named.selectExpr("set_id", "basket AS user_id", "n_items - size AS n_other")
