@@ -27,6 +27,9 @@ BASKET_ITEMS = Limit("spark.starbasket.basketItems", 512)
 # The item occurrences that one task mines in memory. Larger subproblems are split by Spark.
 TASK_CELLS = Limit("spark.starbasket.taskCells", 2_000_000)
 
+# The item occurrences that a task works on at once. Smaller subproblems are batched up to this size.
+STEP_CELLS = Limit("spark.starbasket.stepCells", 100_000)
+
 # Pairs of up to this many items are counted in a square matrix of 8-byte cells in each task.
 MATRIX_ITEMS = Limit("spark.starbasket.matrixItems", 4_096)
 
@@ -49,6 +52,11 @@ FILES_PER_BATCH = Limit("spark.starbasket.filesPerBatch", 10_000)
 POLL_SECONDS = Limit("spark.starbasket.pollSeconds", 0)
 
 
+def step_cells(spark: SparkSession) -> int:
+    """The cells of one step, which never exceed those of a task."""
+    return min(STEP_CELLS.of(spark), TASK_CELLS.of(spark))
+
+
 def require_at_least(minimum: int, **arguments: int) -> None:
     """Reject a bad argument by name before any Spark work starts."""
     for name, value in arguments.items():

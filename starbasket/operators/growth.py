@@ -1,7 +1,8 @@
 """The last step of mining: finish a batch of small subproblems inside one task.
 
-Spark hands each task the tails of many anchors, none above the cell limit. They are grown together,
-one pattern length at a time, on flat arrays. A *cell* is one item in one tail.
+Spark hands each task the tails of many anchors, none above the cell limit. They are grown together on flat
+arrays, depth first and a bounded *step* at a time. A *cell* is one item in one tail. The cells are held once, and
+a longer pattern only points at those that may follow it.
 
 This module travels to the executors with its tasks, so it imports nothing from the package.
 """
@@ -14,17 +15,20 @@ import pyarrow.compute as pc
 
 
 class Cells(NamedTuple):
-    """Parallel arrays. ``place`` orders the cells of a tail, and ``pattern`` is what the item would extend."""
+    """Parallel arrays. ``place`` orders the cells of a tail."""
 
-    pattern: np.ndarray
-    tail: np.ndarray
     place: np.ndarray
     item: np.ndarray
     part: np.ndarray
     weight: np.ndarray
 
-    def take(self, index: np.ndarray) -> "Cells":
-        return Cells(*(column[index] for column in self))
+
+class Matches(NamedTuple):
+    """Parallel arrays, sorted by ``tail`` and place. ``pattern`` is what the item of the ``cell`` would extend."""
+
+    pattern: np.ndarray
+    tail: np.ndarray
+    cell: np.ndarray
 
 
 class Grower(NamedTuple):
@@ -37,63 +41,77 @@ class Grower(NamedTuple):
     max_cells: int
 
     def mine(self, tails: pa.Table) -> Iterator[pa.RecordBatch]:
+        subproblems, names, cells, matches = self._encoded(tails)
+        # A path is a subproblem, then items. Each length has its paths and the steps that are left to extend them.
+        pending = [(np.arange(len(subproblems))[:, None], iter([matches]))]
+        while pending:
+            paths, steps = pending[-1]
+            if (matches := next(steps, None)) is None:
+                pending.pop()
+                continue
+            paths, counts, matches = self._extended(paths, cells, matches, len(names))
+            if not len(paths):
+                continue
+            found = subproblems.take(paths[:, 0])
+            found = found.append_column("items", _lists(names.take(paths[:, 1:].ravel()), len(paths)))
+            found = found.append_column("support", pa.array(counts.sum(axis=1)))
+            if self.per_part:
+                found = found.append_column("supports", _lists(pa.array(counts.ravel()), len(paths)))
+            yield from found.to_batches(max_chunksize=50_000)
+            if paths.shape[1] <= self.max_items:
+                pending.append((paths, self._next_steps(cells, matches)))
+
+    def _encoded(self, tails: pa.Table) -> tuple[pa.Table, pa.Array, Cells, Matches]:
+        """The keys of each subproblem, the name of each item, the cells, and their matches with the subproblems."""
         subproblem, example_row = number_rows(tails, self.keys)
         basket_keys = [*self.keys, "basket", *(["part"] if self.per_part else [])]
         lists = tails["items"].combine_chunks()
         row = pc.list_parent_indices(lists).to_numpy()
         names = lists.flatten().dictionary_encode()
-        item = names.indices.to_numpy().astype(np.int64)
+        item = names.indices.to_numpy()
         # Sets may grow in any fixed order of the items; sequences must follow time.
         place = item
         if "steps" in tails.column_names:
             place = np.unique(pc.list_flatten(tails["steps"]).to_numpy(), return_inverse=True)[1]
         part = tails["part"].to_numpy()[row] if self.per_part else np.zeros(len(row), np.int8)
+        cells = Cells(place, item, part, tails["weight"].to_numpy()[row])
         tail = number_rows(tails, basket_keys)[0][row]
-        cells = Cells(subproblem[row], tail, place, item, part, tails["weight"].to_numpy()[row])
-
-        roots = np.arange(len(example_row))[:, None]
-        for paths, counts in self._grow(roots, cells):
-            found = tails.select(self.keys).take(example_row[paths[:, 0]])
-            items = names.dictionary.take(paths[:, 1:].ravel())
-            found = found.append_column("items", _lists(items, len(paths)))
-            found = found.append_column("support", pa.array(counts.sum(axis=1)))
-            if self.per_part:
-                found = found.append_column("supports", _lists(pa.array(counts.ravel()), len(paths)))
-            yield from found.to_batches(max_chunksize=50_000)
-
-    def _grow(self, paths: np.ndarray, cells: Cells) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield the frequent extensions of ``paths`` (a subproblem, then items) and their counts."""
-        if not len(cells.item):
-            return
-        n_items, n_parts = cells.item.max() + 1, len(self.per_part) or 1
-        grown, child = np.unique(cells.pattern * n_items + cells.item, return_inverse=True)
-        counts = np.bincount(child * n_parts + cells.part, cells.weight, minlength=len(grown) * n_parts)
+        cell = np.argsort(tail * len(place) + place)
+        matches = Matches(subproblem[row[cell]], tail[cell], cell)
+        return tails.select(self.keys).take(example_row), names.dictionary, cells, matches
+
+    def _extended(
+        self, paths: np.ndarray, cells: Cells, matches: Matches, n_items: int
+    ) -> tuple[np.ndarray, np.ndarray, Matches]:
+        """The frequent extensions of the paths, their counts, and the matches in which they end."""
+        pattern, tail, cell = matches
+        n_parts = len(self.per_part) or 1
+        grown, child = np.unique(pattern * n_items + cells.item[cell], return_inverse=True)
+        counts = np.bincount(child * n_parts + cells.part[cell], cells.weight[cell], minlength=len(grown) * n_parts)
         counts = counts.astype(np.int64).reshape(-1, n_parts)
         frequent = (counts.sum(axis=1) >= self.support) & (counts >= (self.per_part or 0)).any(axis=1)
-        if not frequent.any():
-            return
         parent, last = np.divmod(grown[frequent], n_items)
-        paths = np.column_stack([paths[parent], last])
-        yield paths, counts[frequent]
-        if paths.shape[1] <= self.max_items:
-            survivors = cells._replace(pattern=(np.cumsum(frequent) - 1)[child]).take(frequent[child])
-            for batch in self._next_cells(survivors):
-                yield from self._grow(paths, batch)
-
-    def _next_cells(self, cells: Cells) -> Iterator[Cells]:
-        """Give each cell the later cells of its tail as a new tail, a bounded batch at a time."""
-        order = cells.tail * (cells.place.max() + 1) + cells.place
-        by_order = np.argsort(order, kind="stable")
-        cells, order = cells.take(by_order), order[by_order]
+        kept = frequent[child]
+        survivors = Matches((np.cumsum(frequent) - 1)[child[kept]], tail[kept], cell[kept])
+        return np.column_stack([paths[parent], last]), counts[frequent], survivors
+
+    def _next_steps(self, cells: Cells, matches: Matches) -> Iterator[Matches]:
+        """Give each match the later ones of its tail as a new tail, in steps of whole patterns."""
+        pattern, tail, cell = matches
+        order = tail * len(cells.place) + cells.place[cell]
         start = np.searchsorted(order, order, side="right")
-        length = np.searchsorted(cells.tail, cells.tail, side="right") - start
-        batch_of = (np.cumsum(np.bincount(cells.pattern, length)) // self.max_cells)[cells.pattern]
-        for batch in np.unique(batch_of):
-            heads = np.flatnonzero(batch_of == batch)
+        length = np.searchsorted(tail, tail, side="right") - start
+        heads = np.flatnonzero(length)
+        step_of = (np.cumsum(np.bincount(pattern, length)) // self.max_cells)[pattern[heads]]
+        by_step = np.argsort(step_of, kind="stable")
+
+        def following(heads: np.ndarray) -> Matches:
             sizes = length[heads]
             head = np.repeat(heads, sizes)
-            within = np.arange(len(head)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            yield cells.take(start[head] + within)._replace(pattern=cells.pattern[head], tail=head)
+            later = np.arange(len(head)) + np.repeat(start[heads] + sizes - np.cumsum(sizes), sizes)
+            return Matches(pattern[head], head, cell[later])
+
+        return map(following, np.split(heads[by_step], np.flatnonzero(np.diff(step_of[by_step])) + 1))
 
 
 def task_function(miner):

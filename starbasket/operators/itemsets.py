@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starbasket.limits import TASK_CELLS, require_at_least
+from starbasket.limits import TASK_CELLS, require_at_least, step_cells
 from starbasket.operators import growth
 from starbasket.operators.projection import Projection
 from starbasket.operators.skew import lookup_join
@@ -83,7 +83,7 @@ class Subproblems:
     def __init__(self, tails: DataFrame, n_cells: int, scope: list[str], timed: bool = False):
         self.keys = [*scope, f"anchor_{len(scope)}"]
         self._n_cells, self._timed = n_cells, timed
-        self._limit = TASK_CELLS.of(tails.sparkSession)
+        self._limit, self._step = TASK_CELLS.of(tails.sparkSession), step_cells(tails.sparkSession)
         self._small, self.large_edges = tails.withColumnRenamed("anchor", self.keys[-1]), None
         if n_cells > self._limit:
             self._split_off_large()
@@ -100,7 +100,7 @@ class Subproblems:
     def patterns(self, threshold: Threshold, max_size: float = math.inf, search: Search | None = None) -> DataFrame:
         """The scope, the ``items``, anchor first, and the counts of the patterns of two or more."""
         if search is None:
-            miner = growth.Grower(self.keys, threshold.support, threshold.per_part, max_size - 1, self._limit)
+            miner = growth.Grower(self.keys, threshold.support, threshold.per_part, max_size - 1, self._step)
         else:
             miner = search(self.keys)
         rest = self.finished_by(miner, *(["supports array<bigint>"] if threshold.per_part else []))
@@ -110,11 +110,12 @@ class Subproblems:
         return rest.selectExpr(*scope, f"concat(array({anchor}), items) AS items", *threshold.count_columns)
 
     def finished_by(self, miner: Miner, *further_fields: str) -> DataFrame:
-        """Deal the small subproblems into batches of about the cell limit, and mine one batch at a time."""
+        """Deal the small subproblems into batches of about one step, and mine one batch at a time."""
         spark = self._small.sparkSession
         n_cores = spark.sparkContext.defaultParallelism
-        n_batches = n_cores * max(1, math.ceil(self._n_cells / self._limit / n_cores))
-        n_tasks = min(n_batches, max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        n_tasks = n_cores * max(1, math.ceil(self._n_cells / self._limit / n_cores))
+        n_tasks = min(n_tasks, max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        n_batches = n_tasks * max(1, math.ceil(self._n_cells / self._step / n_tasks))
         results = StructType.fromDDL(", ".join(["items array<string>", "support bigint", *further_fields]))
         schema = StructType([*(self._small.schema[key] for key in self.keys), *results]).toNullable()
         return (
