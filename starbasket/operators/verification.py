@@ -3,6 +3,7 @@
 Every set belongs to its rarest item, and meets the tails of that anchor (see ``projection``) in one task, which
 matches them against a prefix tree. Counts add up, so an anchor with too many tails is cut into *slices* of its
 baskets, and one with too many sets into several *trees*. Nothing is broadcast, and no task's share grows with the data.
+A task takes its anchors in batches of about one step of cells, and extends that many matches at a time.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from starbasket.limits import TASK_CELLS
+from starbasket.limits import TASK_CELLS, step_cells
 from starbasket.operators import growth, prefix_tree
 from starbasket.operators.baskets import pruned
 from starbasket.operators.projection import Projection
@@ -55,13 +56,13 @@ def count_anchored(
     if max(set_cells, tail_cells) > limit:
         sets, tails, n_repeated = _in_pieces(sets, tails, limit)
         piece, n_cells = ["anchor", "tree", "slice"], n_cells + n_repeated
-    n_batches = max(spark.sparkContext.defaultParallelism, math.ceil(n_cells / limit))
+    n_batches = max(spark.sparkContext.defaultParallelism, math.ceil(n_cells / step_cells(spark)))
     batch = F.pmod(F.xxhash64(*piece), F.lit(n_batches)).alias("batch")
 
     schema = sets.select(*kept).schema.toNullable().add("support", LongType())
     sets, tails = sets.select(*kept, "anchor", "others", batch), tails.select(*by_tail, "weight", "items", batch)
     met = sets.groupBy("batch").cogroup(tails.groupBy("batch"))
-    counted = met.applyInArrow(prefix_tree.task_function(by_tail, limit), schema)
+    counted = met.applyInArrow(prefix_tree.task_function(by_tail, step_cells(spark)), schema)
     if "slice" in piece:
         counted = counted.groupBy(*kept).agg(F.sum("support").alias("support"))
     return counted.union(singles.select(*kept, F.zeroifnull("support")))

@@ -4,8 +4,63 @@ import math
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
-from starbasket.operators import growth
+from starbasket.limits import STEP_CELLS
+from starbasket.operators import growth, prefix_tree
+from starbasket.plans import itemset_reports
+from tests.compare import rows_of
+from tests.tables import write_tables
+
+STEP = 20
+
+
+@pytest.fixture(scope="module")
+def n_circles(spark) -> int:
+    return 100 * spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture(scope="module")
+def circles_dir(tmp_path_factory, n_circles) -> str:
+    """Circles of three users, who visit the same three businesses in the same order."""
+    visits = [(f"u{c}-{u}", f"b{c}-{b}", b + 1) for c in range(n_circles) for u in range(3) for b in range(3)]
+    return write_tables(
+        tmp_path_factory.mktemp("circles"),
+        interactions=[visit[:2] for visit in visits],
+        interaction_lines=[(n, "pairs.csv", f"{user},{business}") for n, (user, business, _) in enumerate(visits)],
+        reviews=[(user + business, user, business, 3.0, f"2018-01-0{day}", "") for user, business, day in visits],
+    )
+
+
+@pytest.fixture
+def stepwise(spark, monkeypatch):
+    """A session with small steps, whose tasks fail if they are handed many steps at once."""
+    mining, counting, most = growth.task_function, prefix_tree.task_function, 10 * STEP
+
+    class Guarded:
+        def __init__(self, miner):
+            self.miner = miner
+
+        def mine(self, tails):
+            if len(tails["items"].combine_chunks().flatten()) > most:
+                raise MemoryError("too many cells to mine at once")
+            return self.miner.mine(tails)
+
+    def guarded_counting(*arguments):
+        count = counting(*arguments)
+
+        def guarded(sets, tails):
+            if len(sets) + len(tails) > most:
+                raise MemoryError("too many rows to count at once")
+            return count(sets, tails)
+
+        return guarded
+
+    monkeypatch.setattr(growth, "task_function", lambda miner: mining(Guarded(miner)))
+    monkeypatch.setattr(prefix_tree, "task_function", guarded_counting)
+    session = spark.newSession()
+    session.conf.set(STEP_CELLS.key, STEP)
+    return session
 
 
 def test_long_patterns_do_not_copy_the_cells_for_each_length():
@@ -21,3 +76,8 @@ def test_long_patterns_do_not_copy_the_cells_for_each_length():
     tracemalloc.stop()
     assert n_found == 2 ** len(items) - 1
     assert peak < 700 * n_cells
+
+
+def test_a_report_verifies_its_candidates_step_by_step(stepwise, circles_dir, n_circles, out):
+    found = itemset_reports.run_itemsets(stepwise, f"{circles_dir}/interaction_lines.parquet", out, case=2, support=3)
+    assert sorted(rows_of(found.groupBy("support").count())) == [(3, 7 * n_circles)]
