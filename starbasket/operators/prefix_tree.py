@@ -77,14 +77,14 @@ def _find(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, ascending[at] == values
 
 
-def task_function(by_tail: Sequence[str], max_cells: int):
-    """Adds ``support`` to a batch of sets, in the form that a cogroup's ``applyInArrow`` takes."""
+def task_function(by_tail: Sequence[str], max_cells: int, kept: Sequence[str]):
+    """Adds ``support`` to the ``kept`` columns of a batch of sets, in the form that a cogroup's ``applyInArrow`` takes."""
 
     def with_supports(sets: pa.Table, tails: pa.Table) -> pa.Table:
         supports = np.zeros(sets.num_rows, np.int64)
         if sets.num_rows and tails.num_rows:
             tree = PrefixTree(sets)
             supports = tree.count(tails, by_tail, max_cells)[tree.ends]
-        return sets.drop_columns(["anchor", "others", "batch"]).append_column("support", pa.array(supports))
+        return sets.select(kept).append_column("support", pa.array(supports))
 
     return with_supports

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starbasket.operators.baskets import basket_count, grown_baskets, item_supports
+from starbasket.functions.sets import fingerprint
+from starbasket.limits import BASKET_ITEMS
+from starbasket.operators.baskets import basket_count, basket_sizes, grown_baskets, item_supports
 from starbasket.operators.containment import containing_baskets, with_set_key
-from starbasket.operators.skew import lookup_join
-from starbasket.sources.scratch import materialize
+from starbasket.operators.skew import lookup_join, repeating_join
+from starbasket.operators.verification import SET_CELLS, count_in_tails
+from starbasket.sources.scratch import materialize, measure
 
 
 def confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
@@ -17,11 +20,12 @@ def confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     splits = (
         itemsets.where("size(items) > 1")
         .selectExpr("*", "explode(items) AS consequent")
-        .selectExpr("array_remove(items, consequent) AS antecedent", "consequent", "support")
+        .select(fingerprint(F.expr("array_remove(items, consequent)")).alias("set_key"), "consequent", "support")
     )
-    antecedents = itemsets.selectExpr("items AS antecedent", "support AS n_antecedent")
+    # A set has as many splits as items, so a split carries only the key of its antecedent.
+    antecedents = with_set_key(itemsets).selectExpr("set_key", "items AS antecedent", "support AS n_antecedent")
     return (
-        lookup_join(splits, antecedents, ["antecedent"])
+        lookup_join(splits, antecedents, ["set_key"])
         .selectExpr("antecedent", "consequent", "support", "n_antecedent", "support / n_antecedent AS confidence")
         .where(F.col("confidence") >= min_confidence)
     )
@@ -52,23 +56,51 @@ def backtest(rules: DataFrame, edges: DataFrame, later: DataFrame) -> DataFrame:
 
     ``n_offered`` baskets hold the antecedent but not the consequent, and ``n_followed`` of them got it later.
     ``base_rate`` is the share that got it among all baskets without it, and null if there are none.
+
+    The rules of a consequent meet the baskets that gained it in one prefix tree (see ``verification``), so no row is
+    made for a rule and a basket.
     """
-    by_edge = ["basket", "item"]
-    rules = materialize(with_set_key(rules, "antecedent").withColumnRenamed("consequent", "item"))
-    known = lookup_join(later.join(edges, by_edge, "left_anti"), edges.select("basket").distinct(), ["basket"])
-    gained = materialize(lookup_join(known, rules.select("item").distinct(), ["item"]))
-    # Only the baskets that gained some consequent have to be searched for antecedents.
-    triggered = containing_baskets(
-        rules.selectExpr("set_key", "antecedent AS items"), materialize(grown_baskets(edges, gained))
-    )
-    followed = lookup_join(triggered, rules.select("set_key", "item"), ["set_key"]).join(gained, by_edge)
+    fresh = later.join(edges, ["basket", "item"], "left_anti")
+    gained = materialize(lookup_join(fresh, basket_sizes(edges), ["basket"], skewed_like=later))
     per_item = item_supports(edges).toDF("item", "n_holders").join(item_supports(gained), "item", "left")
     base_rate = F.try_divide(F.zeroifnull("support"), basket_count(edges).scalar() - F.col("n_holders"))
+    base_rates = per_item.select(F.col("item").alias("anchor"), base_rate.alias("base_rate"))
+
+    rules = rules.selectExpr(
+        *("antecedent AS others", "consequent AS anchor", "support AS n_both", "confidence"),
+        "n_antecedent - support AS n_offered",
+    )
+    has_chance = F.expr("n_offered > 0 AND zeroifnull(base_rate) > 0")
+    rules, in_rules = measure(
+        lookup_join(rules, base_rates, ["anchor"], skewed_like=edges.selectExpr("item AS anchor")),
+        n_cells=F.zeroifnull(F.sum(F.when(has_chance, F.size("others") + 1))),
+    )
+    tried = rules.where(has_chance)
+    tails, in_tails = measure(_held_before(gained, tried, edges), n_cells=F.expr(SET_CELLS))
     return (
-        lookup_join(rules, per_item.select("item", base_rate.alias("base_rate")), ["item"])
-        .join(followed.groupBy("set_key", "item").count(), ["set_key", "item"], "left")
+        count_in_tails(tried, in_rules["n_cells"], tails, in_tails["n_cells"], rules.columns)
+        .union(rules.where(~has_chance).selectExpr("*", "0L"))
         .selectExpr(
-            *("antecedent", "item AS consequent", "support", "confidence"),
-            *("n_antecedent - support AS n_offered", "zeroifnull(count) AS n_followed", "base_rate"),
+            *("others AS antecedent", "anchor AS consequent", "n_both AS support", "confidence"),
+            *("n_offered", "zeroifnull(support) AS n_followed", "base_rate"),
         )
     )
+
+
+def _held_before(gained: DataFrame, rules: DataFrame, edges: DataFrame) -> DataFrame:
+    """Tails: for each basket that gained the ``anchor`` of some rules, the ``items`` that it held before.
+
+    A short basket is listed whole for each gain. In a long one, only the ``others`` of those rules are looked up.
+    """
+    gained = gained.withColumnRenamed("item", "anchor")
+    is_long = F.col("n_items") > BASKET_ITEMS.of(edges.sparkSession)
+    gained, found = measure(lookup_join(gained, rules.select("anchor").distinct(), ["anchor"]), n=F.count_if(is_long))
+    short, long = (gained.where(side).select("basket", "anchor") for side in (~is_long, is_long))
+    lists = grown_baskets(edges, short).groupBy("basket").agg(F.collect_list("item").alias("items"))
+    tails = short.join(lists, "basket")
+    if found["n"]:
+        asked = lookup_join(rules, long.select("anchor").distinct(), ["anchor"])
+        partners = asked.selectExpr("anchor", "explode(others) AS item").distinct()
+        held = repeating_join(partners, long, ["anchor"]).join(edges, ["basket", "item"], "left_semi")
+        tails = tails.unionByName(held.selectExpr("basket", "anchor", "array(item) AS items"))
+    return tails.selectExpr("*", "1L AS weight")

@@ -7,6 +7,7 @@ A task takes its anchors in batches of about one step of cells, and extends that
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -44,7 +45,6 @@ def count_anchored(
     sets: DataFrame, set_cells: int, projection: Projection, tails: DataFrame, tail_cells: int
 ) -> DataFrame:
     """Replace the ``anchor`` of stored, distinct sets by their ``support``. The tails must hold all their items."""
-    spark, limit = sets.sparkSession, TASK_CELLS.of(sets.sparkSession)
     kept = [column for column in sets.columns if column != "anchor"]
     alone = projection.items.selectExpr("item AS anchor", "support")
     singles = sets.where("size(items) = 1").join(alone, "anchor", "left")
@@ -52,6 +52,20 @@ def count_anchored(
     by_tail = ["anchor", *projection.threshold.part_columns, "basket"]
     sets = sets.where("size(items) > 1").withColumn("others", F.expr("array_remove(items, anchor)"))
     tails = tails.select(*by_tail, "weight", F.col("tail.item").alias("items"))
+    counted = count_in_tails(sets, set_cells, tails, tail_cells, kept)
+    return counted.union(singles.select(*kept, F.zeroifnull("support")))
+
+
+def count_in_tails(
+    sets: DataFrame, set_cells: int, tails: DataFrame, tail_cells: int, kept: Sequence[str]
+) -> DataFrame:
+    """The ``kept`` columns, which tell the sets apart, and the ``support`` of each ``anchor`` with its ``others``.
+
+    Tails have an ``anchor``, a ``basket``, its ``weight`` and distinct ``items``. Rows that differ only in their items
+    are one tail. Both sides are read several times.
+    """
+    spark, limit = sets.sparkSession, TASK_CELLS.of(sets.sparkSession)
+    by_tail = [column for column in tails.columns if column != "items"]
     piece, n_cells = ["anchor"], set_cells + tail_cells
     if max(set_cells, tail_cells) > limit:
         sets, tails, n_repeated = _in_pieces(sets, tails, limit)
@@ -60,17 +74,18 @@ def count_anchored(
     batch = F.pmod(F.xxhash64(*piece), F.lit(n_batches)).alias("batch")
 
     schema = sets.select(*kept).schema.toNullable().add("support", LongType())
-    sets, tails = sets.select(*kept, "anchor", "others", batch), tails.select(*by_tail, "weight", "items", batch)
-    met = sets.groupBy("batch").cogroup(tails.groupBy("batch"))
-    counted = met.applyInArrow(prefix_tree.task_function(by_tail, step_cells(spark)), schema)
-    if "slice" in piece:
-        counted = counted.groupBy(*kept).agg(F.sum("support").alias("support"))
-    return counted.union(singles.select(*kept, F.zeroifnull("support")))
+    # Two pieces of one anchor repeat its sets or its tails, so they must stay apart even in the same batch.
+    cut = piece[1:]
+    sets = sets.select(*dict.fromkeys([*kept, "anchor", "others"]), batch, *cut)
+    tails = tails.select(*by_tail, "items", batch, *cut)
+    met = sets.groupBy("batch", *cut).cogroup(tails.groupBy("batch", *cut))
+    counted = met.applyInArrow(prefix_tree.task_function(by_tail, step_cells(spark), kept), schema)
+    return counted.groupBy(*kept).agg(F.sum("support").alias("support")) if "slice" in piece else counted
 
 
 def _in_pieces(sets: DataFrame, tails: DataFrame, limit: int) -> tuple[DataFrame, DataFrame, int]:
     """Both sides with a ``tree`` and a ``slice``, and the cells that are repeated so that each two of these meet."""
-    cells = sets.selectExpr("anchor", "size(items) AS in_sets", "0 AS in_tails")
+    cells = sets.selectExpr("anchor", "size(others) + 1 AS in_sets", "0 AS in_tails")
     cuts, found = measure(
         cells.union(tails.selectExpr("anchor", "0", "size(items)"))
         .groupBy("anchor")
@@ -86,4 +101,4 @@ def _in_pieces(sets: DataFrame, tails: DataFrame, limit: int) -> tuple[DataFrame
             f"explode(sequence(0, ifnull(n_{other}s, 1) - 1)) AS {other}",
         )
 
-    return dealt(sets, "items", "tree", "slice"), dealt(tails, "basket", "slice", "tree"), found["n_pieces"] * limit
+    return dealt(sets, "others", "tree", "slice"), dealt(tails, "basket", "slice", "tree"), found["n_pieces"] * limit
