@@ -118,7 +118,10 @@ def task_function(miner):
     """A grower, or a search like it, in the form that ``applyInArrow`` takes, with its output streamed."""
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from miner.mine(pa.Table.from_batches(list(batches)))
+        # Empty tails, as ties in time leave them, count towards no cell limit, so they must not pile up.
+        filled = (batch.filter(pc.greater(pc.list_value_length(batch["items"]), 0)) for batch in batches)
+        if tails := list(filter(len, filled)):
+            yield from miner.mine(pa.Table.from_batches(tails))
 
     return finish
 

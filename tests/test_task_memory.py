@@ -8,7 +8,7 @@ import pytest
 
 from starbasket.limits import STEP_CELLS
 from starbasket.operators import growth, prefix_tree
-from starbasket.plans import itemset_reports
+from starbasket.plans import itemset_reports, itemsets
 from tests.compare import rows_of
 from tests.tables import write_tables
 
@@ -81,3 +81,18 @@ def test_long_patterns_do_not_copy_the_cells_for_each_length():
 def test_a_report_verifies_its_candidates_step_by_step(stepwise, circles_dir, n_circles, out):
     found = itemset_reports.run_itemsets(stepwise, f"{circles_dir}/interaction_lines.parquet", out, case=2, support=3)
     assert sorted(rows_of(found.groupBy("support").count())) == [(3, 7 * n_circles)]
+
+
+def test_empty_tails_are_let_go_as_they_arrive():
+    class Echo:
+        def mine(self, tails):
+            return tails.to_batches()
+
+    batch = pa.record_batch({"items": [["later"], *[[]] * 999]})
+    assert sum(map(len, growth.task_function(Echo())(iter([batch] * 5)))) == 5
+    assert not list(growth.task_function(Echo())(iter([batch[1:]])))
+
+
+def test_routes_are_mined_step_by_step(stepwise, circles_dir, n_circles):
+    found = itemsets.frequent_visit_sequences(stepwise, circles_dir, support=3)
+    assert sorted(rows_of(found.groupBy("size", "support").count())) == [(2, 3, 3 * n_circles), (3, 3, n_circles)]
