@@ -96,3 +96,8 @@ def test_empty_tails_are_let_go_as_they_arrive():
 def test_routes_are_mined_step_by_step(stepwise, circles_dir, n_circles):
     found = itemsets.frequent_visit_sequences(stepwise, circles_dir, support=3)
     assert sorted(rows_of(found.groupBy("size", "support").count())) == [(2, 3, 3 * n_circles), (3, 3, n_circles)]
+
+
+def test_chunks_are_mined_step_by_step(stepwise, circles_dir, n_circles):
+    found = itemsets.chunk_candidates(stepwise, circles_dir, support=3)
+    assert sorted(rows_of(found.groupBy("n_chunks", "support").count())) == [(2, 3, 7 * n_circles)]
