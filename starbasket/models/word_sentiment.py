@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbasket.models.holdout import HELD_OUT_YEAR, mean_stars, on_star_scale, rated_once, split_by_year
-from starbasket.operators.skew import lookup_join
-from starbasket.operators.words import distinct_words, without_stopwords
+from starbasket.operators.words import distinct_words, in_vocabulary, without_stopwords
 from starbasket.plans.outputs import open_store
 from starbasket.sources.lines import stored_stopwords
 from starbasket.sources.scratch import materialize, reusable
@@ -39,7 +38,7 @@ def train(reviews: DataFrame, stopwords: DataFrame, model: Store) -> None:
         # Otherwise rare words would seem to foretell the one review they come from.
         weight = (F.col("total") - offset) / (F.col("n") - 1 + DAMPING)
         slope, intercept = (
-            lookup_join(used, totals.where("n > 1"), ["word"])
+            in_vocabulary(used, totals.where("n > 1"))
             .groupBy("review_id", "stars")
             .agg(_score(weight))
             .agg(F.regr_slope("stars", "score"), F.regr_intercept("stars", "score"))
@@ -53,7 +52,7 @@ def train(reviews: DataFrame, stopwords: DataFrame, model: Store) -> None:
 def predict(reviews: DataFrame, model: Store) -> DataFrame:
     """Add ``predicted_stars`` to rows with a unique ``review_id`` and a ``text``."""
     reviews = reusable(reviews)
-    known = lookup_join(distinct_words(reviews, ["review_id"]), model.read("words"), ["word"])
+    known = in_vocabulary(distinct_words(reviews, ["review_id"]), model.read("words"))
     scores = known.groupBy("review_id").agg(_score(F.col("total") / (F.col("n") + DAMPING)))
     stars = model.facts["intercept"] + model.facts["slope"] * F.zeroifnull("score")
     return reviews.join(scores, "review_id", "left").select(
