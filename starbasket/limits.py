@@ -45,6 +45,9 @@ COMMON_WORDS = Limit("spark.starbasket.commonWords", 100_000)
 # A bucket of a stored table has about this many rows at most, which a lookup of one key reads in each folder.
 BUCKET_ROWS = Limit("spark.starbasket.bucketRows", 1_000_000)
 
+# The stored bytes that a task gets of rows which it expands many times over, as texts into their words.
+EXPANDED_BYTES = Limit("spark.starbasket.expandedBytes", 4 * 2**20)
+
 # A task renders about this many bytes of a JSON report. On a mount, tasks also join the parts of any larger output.
 REPORT_PART_BYTES = Limit("spark.starbasket.reportPartBytes", 32 * 2**20)
 

@@ -3,6 +3,8 @@
 Each word votes for the category that it makes most likelier than usual, with that gain as its
 strength. A business gets the category with the strongest votes. With one vote per word, predicting
 is one join, whatever the number of categories.
+
+A business's words travel as arrays, and become rows only inside tasks of a bounded size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +12,12 @@ from pyspark.sql import functions as F
 
 from starbasket.operators.listings import business_categories
 from starbasket.operators.ranking import top_per_group
-from starbasket.operators.skew import lookup_join
+from starbasket.operators.skew import in_small_tasks, lookup_join, split_off_hot_keys
 from starbasket.operators.words import word_occurrences
 from starbasket.plans.outputs import open_store
-from starbasket.sources.scratch import materialize, measure, reusable
+from starbasket.sources.scratch import materialize, measure
 from starbasket.sources.store import Store
-from starbasket.sources.tables import read_review_texts, read_table
+from starbasket.sources.tables import read_table
 
 # A word's gain is averaged as if this many further businesses had used it without telling anything.
 DAMPING = 10
@@ -23,10 +25,21 @@ DAMPING = 10
 # Businesses whose MD5 starts with one of these hex digits are kept out of training, to measure it.
 HELD_OUT_DIGITS = ("0", "1", "2")
 
+# The words of a business with very many reviews are dealt into this many rows.
+HOT_BUSINESS_ROWS = 1_024
+
 
 def business_words(reviews: DataFrame) -> DataFrame:
-    """Each distinct ``business_id`` and ``word``, so a busy business weighs no more than another."""
-    return word_occurrences(reviews.where("business_id IS NOT NULL"), ["business_id"]).distinct()
+    """``business_id`` and ``words``, each once among a business's rows, so a busy one weighs no more than another."""
+    texts = reviews.where("business_id IS NOT NULL").select("business_id", "text")
+    ordinary, hot = split_off_hot_keys(texts, ["business_id"])
+    words = F.collect_set("word").alias("words")
+    lists = word_occurrences(in_small_tasks(ordinary, "business_id"), ["business_id"]).groupBy("business_id").agg(words)
+    if hot is None:
+        return lists
+    used = word_occurrences(hot, ["business_id"]).distinct()
+    pieces = used.groupBy("business_id", F.pmod(F.xxhash64("word"), F.lit(HOT_BUSINESS_ROWS))).agg(words)
+    return lists.union(pieces.select("business_id", "words"))
 
 
 def train(words: DataFrame, labels: DataFrame, model: Store) -> None:
@@ -36,8 +49,17 @@ def train(words: DataFrame, labels: DataFrame, model: Store) -> None:
     shares, commonest = measure(
         labels.groupBy("category").agg(share.alias("share")), fallback=F.expr("min(struct(-share, category)).category")
     )
-    usage = lookup_join(words, labelled, ["business_id"]).groupBy("word").agg(F.count("*").alias("n"))
-    together = reusable(lookup_join(words, labels, ["business_id"]).groupBy("word", "category").count())
+    categories = labels.groupBy("business_id").agg(F.collect_list("category").alias("categories"))
+    # Under the null category a word is counted once for each business.
+    counts = materialize(
+        in_small_tasks(materialize(lookup_join(words, categories, ["business_id"])), "business_id", "words")
+        .selectExpr("explode(array_append(categories, string(NULL))) AS category", "words")
+        .selectExpr("explode(words) AS word", "category")
+        .groupBy("word", "category")
+        .count()
+    )
+    usage = counts.where("category IS NULL").selectExpr("word", "count AS n")
+    together = counts.where("category IS NOT NULL")
 
     evidence = lookup_join(lookup_join(together, shares, ["category"]), usage, ["word"], skewed_like=together)
     gains = evidence.selectExpr("word", "category", f"(count - n * share) / (n + {DAMPING}) AS gain")
@@ -48,9 +70,9 @@ def train(words: DataFrame, labels: DataFrame, model: Store) -> None:
 
 def predict(businesses: DataFrame, words: DataFrame, model: Store) -> DataFrame:
     """Add ``predicted_category`` per ``business_id``; the commonest one where no word has a vote."""
-    own_words = lookup_join(words, businesses.select("business_id"), ["business_id"])
+    own_words = materialize(lookup_join(words, businesses.select("business_id"), ["business_id"]))
     tallies = (
-        lookup_join(own_words, model.read("votes"), ["word"], skewed_like=words)
+        lookup_join(own_words.selectExpr("business_id", "explode(words) AS word"), model.read("votes"), ["word"])
         .groupBy("business_id", "category")
         # Squared, so that a few telling words outweigh many vague ones. Decimals add up in any order.
         .agg(F.expr("sum(CAST(gain * gain AS decimal(8, 7)))").alias("strength"))
@@ -64,15 +86,15 @@ def predict(businesses: DataFrame, words: DataFrame, model: Store) -> DataFrame:
 
 def category_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Suggest a category for reviewed businesses that lack one, and for a held-out check sample."""
-    listing = read_table(spark, data_dir, "businesses")
-    with_text = read_table(spark, data_dir, "reviews").where("text != ''").select("business_id").distinct()
+    listing, reviews = read_table(spark, data_dir, "businesses"), read_table(spark, data_dir, "reviews")
+    with_text = reviews.where("text != ''").select("business_id").distinct()
     role = (
         F.when(F.count("categories") == 0, "missing")
         .when(F.substring(F.md5("business_id"), 1, 1).isin(*HELD_OUT_DIGITS), "held_out")
         .otherwise("training")
     )
     roles = materialize(listing.groupBy("business_id").agg(role.alias("role")).join(with_text, "business_id"))
-    words = materialize(business_words(read_review_texts(spark, data_dir)))
+    words = materialize(business_words(reviews))
 
     training = roles.where("role = 'training'").select("business_id")
     model = open_store(spark, output_dir)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starbasket.limits import HOT_KEY_ROWS
+from starbasket.limits import EXPANDED_BYTES, HOT_KEY_ROWS
 from starbasket.sources.scratch import reusable
-from starbasket.sources.sizes import fits_broadcast, reads_little
+from starbasket.sources.sizes import bytes_read, fits_broadcast, reads_little
 
 # Bounds the list of hot keys. A key beyond it holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
@@ -121,6 +121,14 @@ def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def in_small_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to be expanded, so that a larger table makes more tasks and not larger ones."""
+    spark, n_bytes = rows.sparkSession, bytes_read(rows)
+    if n_bytes is None:
+        return over_all_tasks(rows, *keys)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, 1 + n_bytes // EXPANDED_BYTES.of(spark)), *keys)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], n_tiles: Column) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 

@@ -22,10 +22,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _is_small(rows, rows._jdf.queryExecution().optimizedPlan())
 
 
+def _tables(rows: DataFrame) -> list[JavaObject]:
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [tables.apply(index) for index in range(tables.size())]
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether every table behind the rows is small."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(_is_small(rows, tables.apply(index)) for index in range(tables.size()))
+    return all(_is_small(rows, table) for table in _tables(rows))
+
+
+def bytes_read(rows: DataFrame) -> int | None:
+    """The size of the tables behind the rows, or None if the planner does not know it."""
+    total = sum(table.stats().sizeInBytes() for table in _tables(rows))
+    return total if total < rows.sparkSession._jconf.defaultSizeInBytes() else None
 
 
 def needs_shuffle(rows: DataFrame) -> bool:
