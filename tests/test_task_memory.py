@@ -101,3 +101,8 @@ def test_routes_are_mined_step_by_step(stepwise, circles_dir, n_circles):
 def test_chunks_are_mined_step_by_step(stepwise, circles_dir, n_circles):
     found = itemsets.chunk_candidates(stepwise, circles_dir, support=3)
     assert sorted(rows_of(found.groupBy("n_chunks", "support").count())) == [(2, 3, 7 * n_circles)]
+
+
+def test_business_sets_are_mined_step_by_step(stepwise, circles_dir, n_circles):
+    found = itemsets.frequent_business_sets(stepwise, circles_dir, support=3)
+    assert sorted(rows_of(found.groupBy("support").count())) == [(3, 7 * n_circles)]
