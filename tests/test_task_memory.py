@@ -8,7 +8,7 @@ import pytest
 
 from starbasket.limits import STEP_CELLS
 from starbasket.operators import growth, prefix_tree
-from starbasket.plans import itemset_reports, itemsets
+from starbasket.plans import estimates, itemset_reports, itemsets
 from tests.compare import rows_of
 from tests.tables import write_tables
 
@@ -106,3 +106,8 @@ def test_chunks_are_mined_step_by_step(stepwise, circles_dir, n_circles):
 def test_business_sets_are_mined_step_by_step(stepwise, circles_dir, n_circles):
     found = itemsets.frequent_business_sets(stepwise, circles_dir, support=3)
     assert sorted(rows_of(found.groupBy("support").count())) == [(3, 7 * n_circles)]
+
+
+def test_a_sample_is_mined_step_by_step(stepwise, circles_dir, n_circles):
+    found = estimates.sampled_itemsets(stepwise, circles_dir, support=3, fraction=1.0)
+    assert sorted(rows_of(found.groupBy("support_estimate").count())) == [(3, 7 * n_circles)]
