@@ -77,7 +77,8 @@ def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flags = [f"--{parameter.name}", *OPTION_ALIASES.get(parameter.name, [])]
     if parameter.annotation is bool:
-        command.add_argument(*flags, action="store_true")
+        action = argparse.BooleanOptionalAction if parameter.default else "store_true"
+        command.add_argument(*flags, action=action, default=parameter.default)
         return
     required = parameter.default is parameter.empty
     command.add_argument(

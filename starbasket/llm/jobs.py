@@ -101,10 +101,10 @@ def packed_tokens(
     return write_token_files(docs, output_folder(spark, output_dir), tokenizer_path or default_tokenizer()).checksums()
 
 
-def fuzzy_line_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.8, jvm_only: bool = False) -> DataFrame:
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.8, jvm_only: bool = True) -> DataFrame:
     """Every document without the lines that came earlier in the corpus, exactly or nearly.
 
-    With ``jvm_only`` no Python runs on the executors, but hashing the shingles costs several times as much.
+    No Python runs on the executors. Where it may, ``jvm_only=False`` hashes the shingles in numpy for less CPU time.
     """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return without_repeated_lines(docs, (LineSimilarity if jvm_only else ArrayLineSimilarity)(threshold))

@@ -12,7 +12,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starbasket.llm import line_dedup
+from starbasket.cli import build_parser
+from starbasket.llm import jobs, line_dedup
 from starbasket.llm.line_arrays import ArrayLineSimilarity, ShingleSets
 from starbasket.llm.line_dedup import BUCKET_STRAYS, without_repeated_lines
 from starbasket.llm.line_minhash import LineSimilarity
@@ -20,6 +21,7 @@ from starbasket.sources import scratch
 from tests.brute_force import stored
 from tests.compare import rows_of
 from tests.llm.corpus import components, documents, prose, with_clashing_columns
+from tests.plans import plan_of
 
 in_both_forms = pytest.mark.parametrize("similarity", [LineSimilarity(), ArrayLineSimilarity()], ids=["sql", "arrays"])
 
@@ -78,6 +80,21 @@ def test_the_first_line_of_each_component_stays_and_sql_runs_no_python(request,
     assert bool(re.search("Python|Pandas|Arrow", "".join(plans))) == isinstance(similarity, ArrayLineSimilarity)
 
 
+def test_the_job_hashes_its_lines_without_python_by_default(spark, tmp_path, monkeypatch):
+    def signatures(docs, similarity):
+        return similarity.with_signature(docs.withColumnRenamed("text", "line"))
+
+    documents(spark, [(0, "one line")]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(jobs, "without_repeated_lines", signatures)
+    assert not re.search("Python|Pandas|Arrow", plan_of(jobs.fuzzy_line_dedup(spark, str(tmp_path))))
+    assert "ArrowEvalPython" in plan_of(jobs.fuzzy_line_dedup(spark, str(tmp_path), jvm_only=False))
+
+
+def test_the_command_line_can_turn_numpy_on():
+    parser, command = build_parser([jobs]), ["fuzzy_line_dedup", "--data_dir", "data"]
+    assert parser.parse_args(command).jvm_only and not parser.parse_args([*command, "--no-jvm_only"]).jvm_only
+
+
 def test_lines_of_one_template_cost_comparisons_in_step_with_their_number(spark, monkeypatch):
     session, draw, costs, comparisons = spark.newSession(), random.Random(0), [], line_dedup._comparisons
     session.conf.set(BUCKET_STRAYS.key, 8)
