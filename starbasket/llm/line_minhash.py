@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starbasket.limits import require_at_least
-from starbasket.operators.skew import lookup_join
+from starbasket.operators.skew import split_off_hot_keys
 from starbasket.sources.scratch import materialize
 
 BITMAP_WORDS = 16
@@ -82,7 +82,7 @@ class LineSimilarity:
         shingles = shingles.selectExpr("line_id", "explode(hashes) AS bucket")
         prefix, front = 1 - self.threshold + 1e-9, (1 - self.threshold) / (1 + self.threshold) + 1e-9
         return (
-            lookup_join(shingles, shingles.groupBy("bucket").count(), ["bucket"])
+            _with_commonness(shingles)
             .groupBy("line_id")
             .agg(F.expr("sort_array(collect_list(struct(count, bucket))) AS rarest"))
             .selectExpr("*", f"posexplode(slice(rarest, 1, int({prefix}D * size(rarest)) + 1)) AS (at, shingle)")
@@ -121,6 +121,16 @@ class LineSimilarity:
         return f"{differing} <= {share}D * ({left}.size + {right}.size)"
 
 
+def _with_commonness(shingles: DataFrame) -> DataFrame:
+    """Add the ``count`` of the rows of each ``bucket``. Hot ones are not brought together, and tie as the commonest.
+
+    The prefixes lose no pair under any order of the shingles, as long as it is the same for all lines.
+    """
+    ordinary, hot = split_off_hot_keys(shingles, ["bucket"])
+    counted = ordinary.withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
+    return counted if hot is None else counted.union(hot.withColumn("count", F.lit(2**63 - 1)))
+
+
 def _given(name: str, value: str, body: str) -> str:
     """Evaluate a value once for an expression. A lambda would else compute or copy it for each element."""
     return f"transform(array({value}), {name} -> {body})[0]"

@@ -21,7 +21,7 @@ from starbasket.sources import scratch
 from tests.brute_force import stored
 from tests.compare import rows_of
 from tests.llm.corpus import components, documents, prose, with_clashing_columns
-from tests.plans import plan_of
+from tests.plans import measured, plan_of
 
 in_both_forms = pytest.mark.parametrize("similarity", [LineSimilarity(), ArrayLineSimilarity()], ids=["sql", "arrays"])
 
@@ -112,6 +112,34 @@ def test_lines_of_one_template_cost_comparisons_in_step_with_their_number(spark,
     assert costs[1] < 2.6 * costs[0] and costs[1] < 20 * len(rows)
 
 
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_rare_shingles_lose_no_pair_and_no_join_carries_all_shingles(request, session):
+    # Made up for the test: one passage with random endings of many lengths.
+    draw = random.Random(0)
+    lines = [f"{prose('template', 20)} {draw.randbytes(2 + n % 12).hex()}" for n in range(60)]
+    table = stored(request.getfixturevalue(session), list(enumerate(lines)), "line_id long, line string")
+    found, sets = LineSimilarity().rare_shingle_buckets(table), list(map(shingles, lines))
+    assert sum(measured(found, ".*Join", "numOutputRows")) < sum(map(len, sets)) / 4
+
+    rows = rows_of(found)
+    buckets = [{bucket: is_front for line_id, bucket, is_front in rows if line_id == n} for n in range(len(lines))]
+    alike = [(a, b) for (a, set_a), (b, set_b) in combinations(zip(buckets, sets), 2) if jaccard(set_a, set_b) >= 0.8]
+    assert len(alike) > 100
+    assert all(any(a[bucket] or b[bucket] for bucket in a.keys() & b.keys()) for a, b in alike)
+
+
+def test_crowded_lines_do_not_meet_on_a_shingle_that_is_in_no_front(spark):
+    session, draw = spark.newSession(), random.Random(0)
+    session.conf.set(BUCKET_STRAYS.key, 8)
+    # Made up for the test: each line's own ending fills its front, but not all of its prefix.
+    template = draw.randbytes(85).hex()
+    lines = [template + draw.randbytes(15).hex() for _ in range(30)]
+    suspects = stored(session, list(enumerate([*lines, f"{lines[0]}!"])), "line_id long, line string")
+    members = suspects.selectExpr("0L AS bucket", "line_id", "line_id AS component")
+    unsettled = line_dedup._unsettled_members(members, suspects, LineSimilarity())
+    assert set(rows_of(unsettled.select("line_id"))) == {(0,), (30,)}
+
+
 @in_both_forms
 @pytest.mark.parametrize(("n_words", "n_edits"), [(4, 0), (9, 1), (60, 7)])
 def test_pairs_just_above_the_threshold_share_a_band_and_pass_the_bound(spark, n_words, n_edits, similarity):
