@@ -21,6 +21,8 @@ from starbasket.sources.scratch import materialize
 BITMAP_WORDS = 16
 # In UTF-32 every character takes this many bytes, so a shingle is found without scanning the line.
 CHAR_BYTES = 4
+# One row hashes this many shingles. Many more would make a method too long for the JVM to compile.
+BLOCK_SHINGLES = 24
 
 
 @dataclass(frozen=True)
@@ -42,30 +44,53 @@ class LineSimilarity:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, got {self.threshold}")
 
+    def _hash_at(self, start: str) -> str:
+        return f"xxhash64(substring(chars, {start}, {CHAR_BYTES * self.shingle_chars}))"
+
+    def _last_start(self) -> str:
+        """The byte of ``chars`` at which the last shingle starts. A line shorter than a shingle is one shingle."""
+        return f"greatest(1, length(chars) - {CHAR_BYTES * self.shingle_chars - 1})"
+
     def _shingles(self, line: str) -> str:
-        """The hashes of a line's shingles, repeats included. A line shorter than a shingle is one shingle."""
-        width = CHAR_BYTES * self.shingle_chars
-        starts = f"sequence(1, greatest(1, length(chars) - {width - 1}), {CHAR_BYTES})"
-        hashes = f"transform({starts}, start -> xxhash64(substring(chars, start, {width})))"
-        return _given("chars", f"encode(lower({line}), 'UTF-32')", hashes)
+        """The hashes of a line's shingles, repeats included."""
+        hashes = f"transform(sequence(1, {self._last_start()}, {CHAR_BYTES}), start -> {self._hash_at('start')})"
+        return _given("chars", _chars(line), hashes)
 
     def _with_circle(self, lines: DataFrame) -> DataFrame:
         """Replace ``line`` by its sorted, distinct ``hashes``."""
         hashed = _with_step(lines, "hashes", self._shingles("line")).drop("line")
         return _with_step(hashed, "hashes", "sort_array(array_distinct(hashes))")
 
+    def _with_circle_from_blocks(self, lines: DataFrame) -> DataFrame:
+        """``_with_circle`` in generated code: a line becomes rows of some shingles each, which are gathered again."""
+        others, step = lines.drop("line").columns, CHAR_BYTES * BLOCK_SHINGLES
+        hashes = ", ".join(self._hash_at(f"start + {offset}") for offset in range(0, step, CHAR_BYTES))
+        block = f"slice(array({hashes}), 1, int(({self._last_start()} - start) div {CHAR_BYTES}) + 1)"
+        gathered = (
+            _with_step(lines.withColumn("row_id", F.monotonically_increasing_id()), "chars", _chars("line"))
+            .withColumn("start", F.expr(f"explode(sequence(1, {self._last_start()}, {step}))"))
+            .withColumn("block", F.explode(F.array(F.expr(block))))
+            .groupBy("row_id", *others)
+            .agg(F.collect_list("block").alias("hashes"))
+        )
+        return _with_step(gathered.drop("row_id"), "hashes", "sort_array(array_distinct(flatten(hashes)))")
+
     def with_signature(self, lines: DataFrame) -> DataFrame:
-        """Replace ``line`` by its ``n_shingles`` and the ``buckets`` of its bands."""
+        """Replace ``line`` by its ``n_shingles`` and the ``buckets`` of its bands.
+
+        The lines should come partitioned by some of their other columns. Otherwise their hashes are shuffled.
+        """
         rows, n_bands = self.band_rows, self.n_bands
-        wrapped = f"greatest(0, before + least({rows}, size(hashes)) - size(hashes))"
-        digest = f"xxhash64(band, slice(hashes, before + 1, {rows}), slice(hashes, 1, {wrapped}))"
-        rotated = f"transform({_counts_before(n_bands)}, (before, band) -> {digest})"
+        circles = _with_counts_before(self._with_circle_from_blocks(lines), n_bands)
+        circles = _with_step(circles, "wrapped", f"concat(hashes, slice(hashes, 1, {rows}))")
+        arcs = (f"slice(wrapped, before[{band}] + 1, least({rows}, size(hashes)))" for band in range(n_bands))
+        rotated = ", ".join(f"xxhash64({band}, {arc})" for band, arc in enumerate(arcs))
         seeds = f"sequence(band * {rows} + 1L, band * {rows} + {rows}L)"
         minima = f"transform({seeds}, seed -> array_min(transform(hashes, h -> xxhash64(h ^ seed))))"
         independent = f"transform(sequence(0, {n_bands - 1}), band -> xxhash64({minima}))"
-        buckets = f"concat({rotated}, if(size(hashes) <= {self.few_shingles}, {independent}, array()))"
-        signed = _with_step(self._with_circle(lines), "buckets", buckets)
-        return signed.selectExpr("* EXCEPT (hashes)", "size(hashes) AS n_shingles")
+        buckets = f"concat(array({rotated}), if(size(hashes) <= {self.few_shingles}, {independent}, array()))"
+        others = "* EXCEPT (hashes, before, wrapped)"
+        return circles.selectExpr(others, f"{buckets} AS buckets", "size(hashes) AS n_shingles")
 
     def in_shared_buckets(self, members: DataFrame) -> DataFrame:
         """The rows whose ``bucket`` has other rows too."""
@@ -104,11 +129,11 @@ class LineSimilarity:
         """Replace ``line`` by a ``sketch``: its ``size`` in shingles, and a bitmap in which each flips a bit."""
         flip = "if(at < stop, bits ^ shiftleft(1L, int(hashes[at] & 63)), bits)"
         word = f"aggregate(sequence(start, stop), 0L, (bits, at) -> {flip})"
-        stops = f"array_append(slice(starts, 2, {BITMAP_WORDS}), size(hashes))"
-        arcs = f"zip_with(starts, {stops}, (start, stop) -> {word})"
-        bitmap = _given("starts", _counts_before(BITMAP_WORDS), arcs)
+        stops = f"array_append(slice(before, 2, {BITMAP_WORDS}), size(hashes))"
+        bitmap = f"zip_with(before, {stops}, (start, stop) -> {word})"
         words = ", ".join(f"bitmap[{at}] AS word_{at}" for at in range(BITMAP_WORDS))
-        sketched = _with_step(self._with_circle(lines), "bitmap", bitmap)
+        circles = _with_counts_before(self._with_circle(lines), BITMAP_WORDS)
+        sketched = _with_step(circles, "bitmap", bitmap).drop("before")
         return sketched.selectExpr("* EXCEPT (hashes, bitmap)", f"struct(size(hashes) AS size, {words}) AS sketch")
 
     def may_be_alike(self, left: str, right: str) -> str:
@@ -131,6 +156,10 @@ def _with_commonness(shingles: DataFrame) -> DataFrame:
     return counted if hot is None else counted.union(hot.withColumn("count", F.lit(2**63 - 1)))
 
 
+def _chars(line: str) -> str:
+    return f"encode(lower({line}), 'UTF-32')"
+
+
 def _given(name: str, value: str, body: str) -> str:
     """Evaluate a value once for an expression. A lambda would else compute or copy it for each element."""
     return f"transform(array({value}), {name} -> {body})[0]"
@@ -141,9 +170,9 @@ def _with_step(rows: DataFrame, name: str, value: str) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(F.expr(value))))
 
 
-def _counts_before(n_points: int) -> str:
-    """The number of ``hashes`` below each of some evenly spaced points of the circle, by binary search."""
-    points = ", ".join(f"{-(2**63) + step * (2**64 // n_points)}L" for step in range(n_points))
-    steps = "transform(sequence(length(bin(size(hashes))) - 1, 0), power -> shiftleft(1, power))"
-    search = "aggregate(steps, 0, (before, step) -> before + if(get(hashes, before + step - 1) < point, step, 0))"
-    return _given("steps", steps, f"transform(array({points}), point -> {search})")
+def _with_counts_before(circles: DataFrame, n_points: int) -> DataFrame:
+    """Add ``before``: the number of ``hashes`` below each of some evenly spaced points of the circle."""
+    points = [f"{-(2**63) + step * (2**64 // n_points)}L" for step in range(n_points)]
+    marked = _with_step(circles, "marked", f"sort_array(concat(hashes, array({', '.join(points)})))")
+    counts = ", ".join(f"int(array_position(marked, {point})) - {number}" for number, point in enumerate(points, 1))
+    return _with_step(marked, "before", f"array({counts})").drop("marked")

@@ -90,6 +90,33 @@ def test_the_job_hashes_its_lines_without_python_by_default(spark, tmp_path, mon
     assert "ArrowEvalPython" in plan_of(jobs.fuzzy_line_dedup(spark, str(tmp_path), jvm_only=False))
 
 
+def test_copies_are_signed_once_and_no_hash_is_shuffled(spark):
+    signed = []
+
+    class Recording(LineSimilarity):
+        def with_signature(self, lines):
+            signed.append(super().with_signature(lines))
+            return signed[-1]
+
+    docs = documents(spark, [(n, f"{prose(n, 40)}\n{' ' * (n % 2)}one footer") for n in range(30)])
+    lines, _ = line_dedup._banded_lines(scratch.materialize(docs), Recording())
+    assert rows_of(lines.where("n_copies > 1").select("place.document.doc_id", "n_copies")) == [(0, 30)]
+    assert signed[0].count() == 31
+    assert len(measured(signed[0], "Exchange", "shuffleRecordsWritten")) == 1
+
+
+def test_blocks_hold_every_shingle_and_need_no_lambda(spark):
+    # Made up for the test: random characters, in lines that end at every place of their first blocks.
+    draw, similarity = random.Random(0), LineSimilarity()
+    lines = ["".join(draw.choices("aB é😀", k=length)) for length in [*range(1, 110), 5_000]] + ["-" * 300] * 2
+    table = stored(spark, [(line, line) for line in lines], "name string, line string")
+    circles = similarity._with_circle_from_blocks(table)
+    assert "lambda" not in plan_of(circles)
+    assert sorted(circles.collect()) == sorted(similarity._with_circle(table).collect())
+    sizes = rows_of(similarity.with_signature(table).select("name", "n_shingles"))
+    assert Counter(sizes) == Counter((line, len(shingles(line))) for line in lines)
+
+
 def test_the_command_line_can_turn_numpy_on():
     parser, command = build_parser([jobs]), ["fuzzy_line_dedup", "--data_dir", "data"]
     assert parser.parse_args(command).jvm_only and not parser.parse_args([*command, "--no-jvm_only"]).jvm_only
