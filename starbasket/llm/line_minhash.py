@@ -61,35 +61,41 @@ class LineSimilarity:
         hashed = _with_step(lines, "hashes", self._shingles("line")).drop("line")
         return _with_step(hashed, "hashes", "sort_array(array_distinct(hashes))")
 
-    def _with_circle_from_blocks(self, lines: DataFrame) -> DataFrame:
-        """``_with_circle`` in generated code: a line becomes rows of some shingles each, which are gathered again."""
+    def _with_blocks(self, lines: DataFrame) -> DataFrame:
+        """Replace ``line`` by a ``row_id`` and blocks of ``hashes``. Each block is made in a row, by generated code."""
         others, step = lines.drop("line").columns, CHAR_BYTES * BLOCK_SHINGLES
         hashes = ", ".join(self._hash_at(f"start + {offset}") for offset in range(0, step, CHAR_BYTES))
         block = f"slice(array({hashes}), 1, int(({self._last_start()} - start) div {CHAR_BYTES}) + 1)"
-        gathered = (
+        return (
             _with_step(lines.withColumn("row_id", F.monotonically_increasing_id()), "chars", _chars("line"))
             .withColumn("start", F.expr(f"explode(sequence(1, {self._last_start()}, {step}))"))
             .withColumn("block", F.explode(F.array(F.expr(block))))
             .groupBy("row_id", *others)
             .agg(F.collect_list("block").alias("hashes"))
         )
-        return _with_step(gathered.drop("row_id"), "hashes", "sort_array(array_distinct(flatten(hashes)))")
+
+    def _with_circle_from_blocks(self, lines: DataFrame) -> DataFrame:
+        """``_with_circle`` in generated code."""
+        gathered = self._with_blocks(lines).drop("row_id")
+        return _with_step(gathered, "hashes", "sort_array(array_distinct(flatten(hashes)))")
 
     def with_signature(self, lines: DataFrame) -> DataFrame:
         """Replace ``line`` by its ``n_shingles`` and the ``buckets`` of its bands.
 
         The lines should come partitioned by some of their other columns. Otherwise their hashes are shuffled.
         """
-        rows, n_bands = self.band_rows, self.n_bands
-        circles = _with_counts_before(self._with_circle_from_blocks(lines), n_bands)
+        rows, n_bands, circles = self.band_rows, self.n_bands, self._with_circle_from_blocks(lines)
+        points = [f"{-(2**63) + band * (2**64 // n_bands)}L" for band in range(n_bands)]
+        circles = _with_step(circles, "marked", f"sort_array(concat(hashes, array({', '.join(points)})))")
         circles = _with_step(circles, "wrapped", f"concat(hashes, slice(hashes, 1, {rows}))")
-        arcs = (f"slice(wrapped, before[{band}] + 1, least({rows}, size(hashes)))" for band in range(n_bands))
+        starts = (f"int(array_position(marked, {point})) - {band}" for band, point in enumerate(points))
+        arcs = (f"slice(wrapped, {start}, least({rows}, size(hashes)))" for start in starts)
         rotated = ", ".join(f"xxhash64({band}, {arc})" for band, arc in enumerate(arcs))
         seeds = f"sequence(band * {rows} + 1L, band * {rows} + {rows}L)"
         minima = f"transform({seeds}, seed -> array_min(transform(hashes, h -> xxhash64(h ^ seed))))"
         independent = f"transform(sequence(0, {n_bands - 1}), band -> xxhash64({minima}))"
         buckets = f"concat(array({rotated}), if(size(hashes) <= {self.few_shingles}, {independent}, array()))"
-        others = "* EXCEPT (hashes, before, wrapped)"
+        others = "* EXCEPT (hashes, marked, wrapped)"
         return circles.selectExpr(others, f"{buckets} AS buckets", "size(hashes) AS n_shingles")
 
     def in_shared_buckets(self, members: DataFrame) -> DataFrame:
@@ -118,7 +124,8 @@ class LineSimilarity:
     def _with_shared_count(self, pairs: DataFrame) -> DataFrame:
         for side in "ab":
             pairs = _with_step(pairs, f"line_{side}", self._shingles(f"line_{side}"))
-        return _with_step(pairs, "n_shared", "size(array_intersect(line_a, line_b))")
+        # A union fills one hash set, and an intersection two.
+        return _with_step(pairs, "n_shared", "n_a + n_b - size(array_union(line_a, line_b))")
 
     def alike(self, pairs: DataFrame) -> DataFrame:
         """The rows whose ``line_a`` and ``line_b``, with ``n_a`` and ``n_b`` shingles, reach the threshold."""
@@ -126,15 +133,23 @@ class LineSimilarity:
         return self._with_shared_count(pairs).where(f"n_shared / (n_a + n_b - n_shared) >= {self.threshold}D")
 
     def with_sketch(self, lines: DataFrame) -> DataFrame:
-        """Replace ``line`` by a ``sketch``: its ``size`` in shingles, and a bitmap in which each flips a bit."""
-        flip = "if(at < stop, bits ^ shiftleft(1L, int(hashes[at] & 63)), bits)"
-        word = f"aggregate(sequence(start, stop), 0L, (bits, at) -> {flip})"
-        stops = f"array_append(slice(before, 2, {BITMAP_WORDS}), size(hashes))"
-        bitmap = f"zip_with(before, {stops}, (start, stop) -> {word})"
-        words = ", ".join(f"bitmap[{at}] AS word_{at}" for at in range(BITMAP_WORDS))
-        circles = _with_counts_before(self._with_circle(lines), BITMAP_WORDS)
-        sketched = _with_step(circles, "bitmap", bitmap).drop("before")
-        return sketched.selectExpr("* EXCEPT (hashes, bitmap)", f"struct(size(hashes) AS size, {words}) AS sketch")
+        """Replace ``line`` by a ``sketch``: its ``size`` in shingles, and a bitmap in which each flips a bit.
+
+        The lines should come partitioned as for ``with_signature``.
+        """
+        # The highest bits of a hash choose its word, and the lowest its bit.
+        word = f"shiftright(shingle, {65 - BITMAP_WORDS.bit_length()})"
+        flips = (
+            f"bit_xor(if({word} = {at - BITMAP_WORDS // 2}, shiftleft(1L, int(shingle & 63)), 0L)) AS word_{at}"
+            for at in range(BITMAP_WORDS)
+        )
+        return (
+            self._with_blocks(lines)
+            .withColumn("shingle", F.expr("explode(array_distinct(flatten(hashes)))"))
+            .groupBy("row_id", *lines.drop("line").columns)
+            .agg(F.expr(f"struct(int(count(*)) AS size, {', '.join(flips)}) AS sketch"))
+            .drop("row_id")
+        )
 
     def may_be_alike(self, left: str, right: str) -> str:
         """Whether two sketches leave room for the threshold. It is never false for lines that are alike.
@@ -168,11 +183,3 @@ def _given(name: str, value: str, body: str) -> str:
 def _with_step(rows: DataFrame, name: str, value: str) -> DataFrame:
     """Compute a column behind a generator. It then runs once, and as generated code if it has no lambda."""
     return rows.withColumn(name, F.explode(F.array(F.expr(value))))
-
-
-def _with_counts_before(circles: DataFrame, n_points: int) -> DataFrame:
-    """Add ``before``: the number of ``hashes`` below each of some evenly spaced points of the circle."""
-    points = [f"{-(2**63) + step * (2**64 // n_points)}L" for step in range(n_points)]
-    marked = _with_step(circles, "marked", f"sort_array(concat(hashes, array({', '.join(points)})))")
-    counts = ", ".join(f"int(array_position(marked, {point})) - {number}" for number, point in enumerate(points, 1))
-    return _with_step(marked, "before", f"array({counts})").drop("marked")

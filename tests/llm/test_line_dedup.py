@@ -21,7 +21,7 @@ from starbasket.sources import scratch
 from tests.brute_force import stored
 from tests.compare import rows_of
 from tests.llm.corpus import components, documents, prose, with_clashing_columns
-from tests.plans import measured, plan_of
+from tests.plans import measured, plan_of, rows_shuffled
 
 in_both_forms = pytest.mark.parametrize("similarity", [LineSimilarity(), ArrayLineSimilarity()], ids=["sql", "arrays"])
 
@@ -117,6 +117,44 @@ def test_blocks_hold_every_shingle_and_need_no_lambda(spark):
     assert Counter(sizes) == Counter((line, len(shingles(line))) for line in lines)
 
 
+def test_each_distinct_shingle_flips_one_bit_of_a_sketch_without_a_lambda(spark):
+    # Made up for the test: random characters, in lines from shorter than a shingle to longer than the bitmap.
+    draw, similarity = random.Random(0), LineSimilarity()
+    lines = ["".join(draw.choices("aB é😀", k=length)) for length in (1, 5, 28, 29, 300, 5_000)] + ["-" * 300] * 2
+    table = stored(spark, [(line, line) for line in lines], "name string, line string")
+    expected = Counter()
+    for name, hashes in similarity._with_circle(table).collect():
+        words = [0] * 16
+        for value in hashes:
+            words[(value >> 60) + 8] ^= 1 << value % 64
+        expected[(name, len(hashes), *words)] += 1
+    sketches = similarity.with_sketch(table.repartition("name"))
+    assert "lambda" not in plan_of(sketches)
+    assert rows_shuffled(sketches) == len(lines)
+    assert Counter((name, *(value % 2**64 for value in sketch)) for name, sketch in sketches.collect()) == expected
+
+
+def test_a_bucket_of_two_lines_is_settled_by_its_pivot(spark, monkeypatch):
+    left_over, unsettled_pairs = [], line_dedup._unsettled_pairs
+
+    def counting(members, *others):
+        left_over.append(members.count())
+        return unsettled_pairs(members, *others)
+
+    monkeypatch.setattr(line_dedup, "_unsettled_pairs", counting)
+    rows = [(n, prose(n // 2, 60) + "!" * (n % 2)) for n in range(6)]
+    found = without_repeated_lines(documents(spark, rows)).select("doc_id", "text", "n_lines", "n_removed")
+    assert Counter(rows_of(found)) == brute_force(rows)
+    assert left_over == [0]
+
+
+def test_the_staying_lines_reach_their_documents_in_one_shuffle(spark):
+    lines = scratch.materialize(line_dedup._occurrences(documents(spark, [(1, "a\nb\n\nc"), (2, "d"), (None, "e\nf")])))
+    staying = line_dedup._staying_lines(lines, lines.where("line IN ('b', 'd', 'e')"))
+    assert len(measured(staying, "Exchange", "shuffleRecordsWritten")) == 1 and "Join" not in plan_of(staying)
+    assert {row.document.doc_id: sorted(row.numbers) for row in staying.collect()} == {1: [0, 3], 2: [], None: [1]}
+
+
 def test_the_command_line_can_turn_numpy_on():
     parser, command = build_parser([jobs]), ["fuzzy_line_dedup", "--data_dir", "data"]
     assert parser.parse_args(command).jvm_only and not parser.parse_args([*command, "--no-jvm_only"]).jvm_only
